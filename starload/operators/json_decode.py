@@ -85,7 +85,7 @@ def _decode_field(cell: str, fields: Sequence[Field], field: Field) -> tuple[Col
     holder, wrong_holder = F.col(f"_object_{cell}"), F.lit(False)
     if field.within is not None:
         alone = F.from_json(cell, StructType().add(field.within, VariantType()), STRICT)[field.within]
-        is_other = F.when(had_errors(F.col(f"_parsed_{cell}")), ~F.schema_of_variant(alone).startswith("OBJECT"))
+        is_other = F.when(had_errors(F.col(f"_parsed_{cell}")), ~F.schema_of_variant(alone).rlike("^(OBJECT|VOID)"))
         wrong_holder = F.coalesce(is_other, F.lit(False))
         holder = F.when(~wrong_holder, holder[f"in_{field.within}"])
     raw = holder[f"f{fields.index(field)}"]
@@ -93,4 +93,4 @@ def _decode_field(cell: str, fields: Sequence[Field], field: Field) -> tuple[Col
         return raw, wrong_holder
     kind, accepted = F.schema_of_variant(raw), _ACCEPTED[field.type].split("|")
     value = F.when(any_of(kind.startswith(name) for name in accepted), raw.try_cast(field.type))
-    return value, wrong_holder | (raw.isNotNull() & value.isNull())
+    return value, wrong_holder | (raw.isNotNull() & ~F.is_variant_null(raw) & value.isNull())

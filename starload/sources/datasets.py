@@ -25,7 +25,17 @@ def export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "export_files")
 
 
+def stored_members(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The keys that earlier loads handed out, by dimension name; values may be dirty or repeated."""
+    tables = {"host": "stored_hosts", "ip": "stored_ips", "dhcp": "stored_leases"}
+    return {dimension: read_table(spark, data_dir, table) for dimension, table in tables.items()}
+
+
+def batches(rows: DataFrame) -> list[tuple[int, DataFrame]]:
+    """Each ``batch_no`` with its rows, ascending. An empty table is one empty batch."""
+    return [(no, rows.where(F.col("batch_no") == no)) for no in distinct_values(rows, "batch_no") or [0]]
+
+
 def numbered_batches(rows: DataFrame) -> list[tuple[int, DataFrame]]:
-    """The rows of each ``batch_no`` in ascending order, counted from 1; no rows are one empty batch."""
-    batch_nos = distinct_values(rows, "batch_no") or [None]
-    return [(load_no, rows.where(F.col("batch_no") == no)) for load_no, no in enumerate(batch_nos, start=1)]
+    """The batches as loads, which count from 1."""
+    return [(load_no, batch) for load_no, (_, batch) in enumerate(batches(rows), start=1)]

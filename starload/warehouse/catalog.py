@@ -79,8 +79,8 @@ class Table:
     def clear_partition(self, values: Mapping[str, object]) -> None:
         """Replace one partition with no rows and forget it."""
         spec = ", ".join(f"{name} = {_literal(values[name])}" for name in self.partition_by)
-        columns = ", ".join(quoted(name) for name in self.read().columns if name not in self.partition_by)
-        self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({spec}) SELECT {columns} FROM {self.name} LIMIT 0")
+        nulls = ", ".join("NULL" for name in self.read().columns if name not in self.partition_by)
+        self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({spec}) SELECT {nulls} WHERE false")
         self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({spec})")
 
     def _attach(self) -> None:

@@ -64,7 +64,7 @@ class DimensionTable:
         default = self._complete(default, DEFAULT_LOAD)
         loads = table.create(default.schema).partitions()
         if adopt is not None and str(ADOPTED_LOAD) not in loads:
-            if loads:
+            if loads - {str(DEFAULT_LOAD)}:
                 raise ValueError(f"{table.name} already has members of its own")
             table.replace_partitions(self._complete(adopt, ADOPTED_LOAD))
             loads = table.partitions()
