@@ -99,17 +99,17 @@ def build_dim_dhcp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_fact_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One fact per cleaned record, keyed by six lookups in the stored dimensions."""
-    return load_log_star(spark, data_dir).facts()
+    return _load_log_star(spark, data_dir).facts()
 
 
 def load_star_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load step; returns the size and key range of each of the seven tables it wrote."""
-    return load_log_star(spark, data_dir).describe()
+    return _load_log_star(spark, data_dir).describe()
 
 
 def star_flat_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored star as one wide table, with values in place of keys."""
-    return load_log_star(spark, data_dir).flat_view().select(*FLAT_COLUMNS)
+    return _load_log_star(spark, data_dir).flat_view().select(*FLAT_COLUMNS)
 
 
 def declared_star_for_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,8 +145,7 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return restarted.star.facts()
 
 
-def load_log_star(spark: SparkSession, data_dir: str) -> StarLoader:
-    """Load the cleaned syslog records into a new warehouse."""
+def _load_log_star(spark: SparkSession, data_dir: str) -> StarLoader:
     loader = StarLoader(scratch_warehouse(spark, create_databases=False), LOG_STAR)
     loader.load(transform(syslog_records(spark, data_dir)))
     return loader
