@@ -48,6 +48,7 @@ def build_parser() -> argparse.ArgumentParser:
     load = command("load", _load, "load CSV files into a new warehouse and show 20 facts", "input", "warehouse")
     load.add_argument("--no-create-databases", action="store_true", help="they are in the catalog already")
     load.add_argument("--no-create-dimension-tables", action="store_true", help="they are prepared already")
+    load.add_argument("--infer-schema", action="store_true", help="accept any CSV columns and keep unknown fields")
 
     step = command("step", _step, "run one step of the first load, for a scheduler")
     step.add_argument("step", choices=STEPS)
@@ -91,6 +92,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
         args.prefix,
         create_databases=not args.no_create_databases,
         create_dimension_tables=not args.no_create_dimension_tables,
+        infer_schema=args.infer_schema,
     )
 
 

@@ -74,7 +74,8 @@ def conflicts(records: DataFrame, within_ms: int = CONFLICT_MS) -> DataFrame:
     right = entries.select("ip", "slot", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), stay.alias("b"))
     a, b = F.col("a"), F.col("b")
     in_reach = (a["mac"] != b["mac"]) & (_first(b) <= _last(a))
-    pairs = left.join(right, ["ip", "slot", "block"]).where(F.when(b["follows"], in_reach).otherwise(a["mac"] < b["mac"]))
+    in_conflict = F.when(b["follows"], in_reach).otherwise(a["mac"] < b["mac"])
+    pairs = left.join(right, ["ip", "slot", "block"]).where(in_conflict)
 
     figures = F.when(b["follows"], _across_slots(a, b, within_ms)).otherwise(_within_slot(a, b))
     return (
@@ -102,7 +103,8 @@ def _merged(a: Column, b: Column) -> Column:
     def tagged(stay: Column, is_a: bool) -> Column:
         return F.transform(stay["moments"], lambda m: F.struct(m["at"], F.lit(is_a).alias("is_a"), m["leases"]))
 
-    return F.sort_array(F.concat(tagged(a, True), tagged(b, False)).cast("array<struct<at long, is_a boolean, leases long>>"))
+    both = F.concat(tagged(a, True), tagged(b, False))
+    return F.sort_array(both.cast("array<struct<at long, is_a boolean, leases long>>"))
 
 
 def _figures(pairs: Column, first: Column, gap: Column) -> Column:

@@ -48,8 +48,8 @@ def turnover(records: DataFrame) -> DataFrame:
 
 def circuit_groups(cleaned: DataFrame) -> DataFrame:
     """Group the clients that a chain of shared lines connects; a group is named by its least MAC."""
-    described = cleaned.select(F.col(LEASE_MAC).alias("mac"), F.col(LEASE_LINE).alias("line"), is_filled(LEASE_NAME).alias("named"))
-    links = checkpoint(described.where(F.col("named") & is_filled("mac", "line")).select("mac", "line").distinct())
+    described = cleaned.where(is_filled(LEASE_MAC, LEASE_NAME, LEASE_LINE))
+    links = checkpoint(described.select(LEASE_MAC, LEASE_LINE).toDF("mac", "line").distinct())
     # Tying a line's clients to the least of them connects as much as all their pairs would.
     anchored = checkpoint(with_group_totals(links, ["line"], {"anchor": F.min("mac")}, spread_by=["mac"]))
     roots = connected_components(anchored, "mac", "anchor").withColumnRenamed("node", "mac")

@@ -27,7 +27,8 @@ def fact_cube(records: DataFrame) -> DataFrame:
     )
     cube = finest.count().cube(*axes)
     totals = F.sum("count").alias("facts"), F.count_distinct("mac").alias("clients")
-    return cube.agg(F.grouping_id().cast("int").alias("rolled_up"), *totals).select("rolled_up", *axes, "facts", "clients")
+    rolled_up = F.grouping_id().cast("int").alias("rolled_up")
+    return cube.agg(rolled_up, *totals).select("rolled_up", *axes, "facts", "clients")
 
 
 def silences(records: DataFrame, longer_than_ms: int = SILENCE_MS) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.functions.messages import mask_numbers
+from starload.functions.messages import extract_or_null, mask_numbers
 from starload.operators.groups import with_group_totals
 from starload.plans.transform import events
 from starload.session import checkpoint
@@ -90,7 +90,9 @@ def _pattern() -> Column:
 
 
 def _field_names() -> Column:
-    before = F.split("template", r"<\*>")
-    words = F.transform(F.slice(before, 1, F.size(before) - 1), lambda text: F.regexp_extract(text, r"\b(\w++)\W*+\z", 1))
-    names = F.transform(words, lambda word, i: F.concat_ws("_", F.lower(F.nullif(word, F.lit(""))), (i + 1).cast("string")))
-    return F.array_join(names, ",")
+    def name(text_before: Column, index: Column) -> Column:
+        last_word = F.lower(extract_or_null(r"\b(\w++)\W*+\z", text_before))
+        return F.concat_ws("_", last_word, (index + 1).cast("string"))
+
+    fixed_parts = F.split("template", r"<\*>")
+    return F.array_join(F.transform(F.slice(fixed_parts, 1, F.size(fixed_parts) - 1), name), ",")

@@ -37,7 +37,9 @@ WITH {leases},
 flagged AS (
     SELECT *, mac IS DISTINCT FROM lag(mac) OVER (PARTITION BY ip ORDER BY log_timestamp, mac) AS starts FROM leases
 ),
-numbered AS (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY ip ORDER BY log_timestamp, mac) AS period_no FROM flagged)
+numbered AS (
+    SELECT *, count(*) FILTER (starts) OVER (PARTITION BY ip ORDER BY log_timestamp, mac) AS period_no FROM flagged
+)
 SELECT ip, period_no, mac, min(log_timestamp) AS held_from,
     lead(min(log_timestamp)) OVER (PARTITION BY ip ORDER BY period_no) AS held_to,
     max(log_timestamp) AS last_lease_at, count(*) AS leases
@@ -65,8 +67,11 @@ QUALIFY row_number() OVER (
 
 TOP_CLIENTS = f"""
 WITH {leases},
-clients AS (SELECT coalesce(host, '') AS host, mac, count(*) AS leases, count(DISTINCT ip) AS addresses FROM leases GROUP BY ALL)
-SELECT host, (row_number() OVER (PARTITION BY host ORDER BY leases DESC, mac))::INTEGER AS place, mac, leases, addresses,
+clients AS (
+    SELECT coalesce(host, '') AS host, mac, count(*) AS leases, count(DISTINCT ip) AS addresses FROM leases GROUP BY ALL
+)
+SELECT host, (row_number() OVER (PARTITION BY host ORDER BY leases DESC, mac))::INTEGER AS place,
+    mac, leases, addresses,
     leases / sum(leases) OVER (PARTITION BY host) AS host_share
 FROM clients QUALIFY place <= 5"""
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starload.functions.addresses import address_number, is_valid
 from starload.functions.epochs import utc_date
-from starload.operators.columns import distinct_values
+from starload.operators.columns import distinct_values, one_row
 from starload.plans.transform import leases
 
 PREFIX_BYTES = ["byte1", "byte2", "byte3"]
@@ -28,7 +28,7 @@ def prefix_rollup(records: DataFrame) -> DataFrame:
         )
     )
     # A rollup of no rows has no total.
-    zero = records.sparkSession.range(1, numPartitions=1).select([F.lit(0).alias(n) for n in ["prefix_len", *counts]])
+    zero = one_row(records.sparkSession, *[F.lit(0).alias(name) for name in ["prefix_len", *counts]])
     with_total = rollup.unionByName(zero, allowMissingColumns=True).groupBy("prefix_len", *PREFIX_BYTES)
     return with_total.agg(*[F.sum(name).alias(name) for name in counts])
 

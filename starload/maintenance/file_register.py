@@ -43,7 +43,7 @@ class FileLoader:
         statuses = dict(files.groupBy("status").count().collect())
         if not statuses:
             return
-        load_no = max(map(int, self.register.partitions()), default=0) + 1
+        load_no = max(self.register.loads(), default=0) + 1
         to_load = files.where(F.col("status") == "loaded").select("file_path")
         if statuses.get("loaded", 0) <= _BROADCAST_FILES:
             to_load = F.broadcast(to_load)

@@ -34,16 +34,17 @@ def tracking_last_seen(dimension: Dimension) -> Dimension:
     """The dimension with the further attribute ``last_seen``, which starts out null."""
 
     def attributes(*values):
-        return {**(dimension.attributes(*values) if dimension.attributes else {}), LAST_SEEN: F.lit(None).cast("bigint")}
+        declared = dimension.attributes(*values) if dimension.attributes else {}
+        return {**declared, LAST_SEEN: F.lit(None).cast("bigint")}
 
     return replace(dimension, attributes=attributes)
 
 
-def upsert_last_seen(table: DimensionTable, rows: DataFrame, lookup: Lookup, time: str, load_no: int = 1) -> None:
+def upsert_last_seen(table: DimensionTable, rows: DataFrame, lookup: Lookup, time: str) -> None:
     """Add the new members in ``rows`` and move ``last_seen`` forward for all members they use."""
     names = list(table.dimension.columns)
     latest = rows.groupBy(*lookup.sources).agg(F.max(time).alias("_seen"))
     seen = checkpoint(latest.where(table.dimension.is_member(lookup.sources)))
-    table.add_members(seen, [lookup], load_no)
+    table.add_members(seen, [lookup])
     updated = table.stored().join(seen.toDF(*names, "_seen"), names, "left")
     table.table.replace_partitions(updated.withColumn(LAST_SEEN, F.greatest(LAST_SEEN, "_seen")).drop("_seen"))

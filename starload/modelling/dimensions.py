@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starload.functions.epochs import utc_date
 from starload.functions.values import is_filled, or_empty
-from starload.operators.columns import distinct_values, stack, union_all
+from starload.operators.columns import distinct_values, one_row, stack, union_all
 from starload.operators.ordered import runs
 from starload.plans.transform import lease_records
 from starload.session import checkpoint, concurrently
@@ -110,7 +110,5 @@ def client_history(records: DataFrame) -> DataFrame:
 def _counted_with_default(uses: DataFrame, key: str) -> DataFrame:
     """Sum the other columns per key; the default member is there even if nothing uses it."""
     counts = [name for name in uses.columns if name != key]
-    default = uses.sparkSession.range(1, numPartitions=1).select(
-        F.lit(DEFAULT_KEY).alias(key), *[F.lit(0).alias(name) for name in counts]
-    )
+    default = one_row(uses.sparkSession, F.lit(DEFAULT_KEY).alias(key), *[F.lit(0).alias(name) for name in counts])
     return uses.unionByName(default).groupBy(key).agg(*[F.sum(name).alias(name) for name in counts])

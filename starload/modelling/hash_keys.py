@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.operators.columns import stack
+from starload.operators.columns import one_row, stack
 from starload.warehouse.facts import BrokenStarError
 from starload.warehouse.model import DEFAULT_KEY, Dimension, Lookup, Star
 
@@ -39,7 +39,7 @@ def hashed_members(rows: DataFrame, star: Star) -> DataFrame:
     used = stack(keyed, [member(x.dimension, F.col(x.key), [*map(F.col, x.sources)], 1) for x in star.lookups])
     default_key = F.lit(DEFAULT_KEY).cast("bigint")
     defaults = stack(
-        rows.sparkSession.range(1, numPartitions=1),
+        one_row(rows.sparkSession),
         [member(dimension, default_key, [*map(F.lit, dimension.default)], 0) for dimension in star.dimensions],
     )
     return used.unionByName(defaults).groupBy("dimension", *names, "member_id").agg(F.sum("uses").alias("uses"))

@@ -32,7 +32,8 @@ def auto_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stateless_member_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members of the five dimensions under keys that depend on nothing but their values."""
-    members = _stored("dw.hashed_members", hash_keys.hashed_members(transform(syslog_records(spark, data_dir)), LOG_STAR))
+    cleaned = transform(syslog_records(spark, data_dir))
+    members = _stored("dw.hashed_members", hash_keys.hashed_members(cleaned, LOG_STAR))
     hash_keys.check_no_collisions(members)
     return members
 

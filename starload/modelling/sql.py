@@ -66,7 +66,8 @@ states AS (
 ),
 changes AS (
     SELECT * FROM states
-    QUALIFY (client_name, opt82) IS DISTINCT FROM lag((client_name, opt82)) OVER (PARTITION BY mac ORDER BY log_timestamp)
+    QUALIFY (client_name, opt82)
+        IS DISTINCT FROM lag((client_name, opt82)) OVER (PARTITION BY mac ORDER BY log_timestamp)
 )
 SELECT mac, row_number() OVER client AS version_no, client_name, opt82, log_timestamp AS valid_from,
     lead(log_timestamp) OVER client AS valid_to, lead(log_timestamp) OVER client IS NULL AS is_current
@@ -75,13 +76,16 @@ FROM changes WINDOW client AS (PARTITION BY mac ORDER BY log_timestamp)"""
 FIELDS_BY_KIND = f"""
 WITH {events},
 labelled AS (
-    SELECT *, if({_kind} IN ('DHCP_LEASE', 'DHCP_RELEASE', 'LINK_DOWN', 'LINK_UP', 'LOGIN_FAILED'), {_kind}, 'OTHER') AS kind
+    SELECT *,
+        if({_kind} IN ('DHCP_LEASE', 'DHCP_RELEASE', 'LINK_DOWN', 'LINK_UP', 'LOGIN_FAILED'), {_kind}, 'OTHER') AS kind
     FROM events_once
 )
 SELECT {position}, kind,
-    CASE kind WHEN 'DHCP_LEASE' THEN nullif(dhcp_lease_ip_addr, '') WHEN 'DHCP_RELEASE' THEN {_word_after('DHCP_RELEASE":')}
+    CASE kind WHEN 'DHCP_LEASE' THEN nullif(dhcp_lease_ip_addr, '')
+        WHEN 'DHCP_RELEASE' THEN {_word_after('DHCP_RELEASE":')}
         WHEN 'LOGIN_FAILED' THEN {_word_after("from")} END AS ip,
-    CASE kind WHEN 'DHCP_LEASE' THEN nullif(dhcp_lease_mac_addr, '') WHEN 'DHCP_RELEASE' THEN {_word_after("from")} END AS mac,
+    CASE kind WHEN 'DHCP_LEASE' THEN nullif(dhcp_lease_mac_addr, '')
+        WHEN 'DHCP_RELEASE' THEN {_word_after("from")} END AS mac,
     CASE WHEN kind = 'LOGIN_FAILED' THEN {_word_after("user")} END AS user_name,
     CASE WHEN kind IN ('LINK_DOWN', 'LINK_UP') THEN {_word_after("port")} END AS port
 FROM labelled"""

@@ -2,8 +2,9 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import chain, count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.values import as_column, quoted
@@ -15,6 +16,21 @@ def drop_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
     return df.select([quoted(name) for name in df.columns if name not in unwanted])
 
 
+def distinct_names(names: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
+    """The names, with a number after each one that Spark, ignoring case, would find twice."""
+    used, result = {name.lower() for name in taken}, []
+    for name in names:
+        candidates = chain([name], (f"{name}_{number}" for number in count(2)))
+        result.append(next(candidate for candidate in candidates if candidate.lower() not in used))
+        used.add(result[-1].lower())
+    return result
+
+
+def one_row(spark: SparkSession, *columns: Column) -> DataFrame:
+    """A single row of constants."""
+    return spark.range(1, numPartitions=1).select(*columns)
+
+
 def with_columns_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add costly columns so that each is computed once per row.
 

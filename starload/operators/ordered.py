@@ -35,8 +35,9 @@ def sliced(df: DataFrame, order: Sequence[str]) -> DataFrame:
 def number_rows(df: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
     """Number all rows ``after + 1``, ``after + 2``, ... in ``order``, without gaps."""
     rows = sliced(df, order)
-    sizes = dict(rows.groupBy(SLICE).count().collect())
-    firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=after + 1)
+    slices = rows.rdd.getNumPartitions()
+    sizes = dict(rows.groupBy(SLICE).count().collect()) if slices > 1 else {}
+    firsts = accumulate((sizes.get(index, 0) for index in range(slices - 1)), initial=after + 1)
     first_of_slice = F.expr(f"array({', '.join(f'{first}L' for first in firsts)})")[F.col(SLICE)]
     number = first_of_slice + F.col(SEQUENCE).bitwiseAND(_ROW_IN_SLICE)
     return rows.withColumn(name, number).drop(SLICE, SEQUENCE)

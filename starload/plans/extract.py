@@ -1,13 +1,16 @@
 """The extract step: from CSV files of JSON cells to flat, typed records."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from starload.functions.values import quoted
+from starload.operators.columns import distinct_names
 from starload.operators.json_decode import Field, decode_json
 from starload.operators.structs import flatten_structs, infer_schemas, parse_json_columns, promote_field
-from starload.sources.csv_files import CELL_COLUMNS, read_csv_cells
+from starload.sources.csv_files import CELL_COLUMNS, read_csv_cells, read_header
 
 METADATA_CELL, VALUE_CELL = CELL_COLUMNS
 CELL_LABELS = {"metadata": METADATA_CELL, "value": VALUE_CELL}
@@ -71,17 +74,38 @@ def extract(spark: SparkSession, path: str, columns: Collection[str] | None = No
     return decode_records(read_csv_cells(spark, path).drop("file_path"), columns)
 
 
-def extract_inferred(spark: SparkSession, path: str, first_row_only: bool = False) -> DataFrame:
-    """Like ``extract`` for exports of unknown layout: every JSON field becomes a column of its name.
+def extract_inferred(
+    spark: SparkSession, path: str, header: Sequence[str] | None = None, first_row_only: bool = False
+) -> DataFrame:
+    """Flatten CSV files whose cells are all JSON objects: every field becomes a column of its name.
 
-    The host in the Kafka key replaces the one in the value. Other names that both cells use get
-    the prefix ``metadata_`` or ``value_``.
+    The files may have any columns; ``header`` names them if their own header should not. The host
+    in the Kafka key replaces any other host. A name that several cells use gets the cell's name
+    as a prefix.
     """
-    cells = read_csv_cells(spark, path).select(*CELL_COLUMNS).toDF(*CELL_LABELS)
-    schemas = infer_schemas(cells, cells.columns, first_row_only)
-    keyed = "key" in schemas["metadata"].names
-    if keyed:
-        # A few keys that are no objects must not turn all the others into text.
-        schemas["metadata"]["key"].dataType = StructType().add("host", StringType())
+    header = header or read_header(spark, path) or list(CELL_LABELS)
+    cells = read_csv_cells(spark, path, header).drop("file_path")
+    schemas = infer_schemas(cells, header, first_row_only)
+    keyed_cell = next((cell for cell in header if "key" in schemas[cell].names), None)
+    if keyed_cell is None:
+        return flatten_structs(parse_json_columns(cells, schemas), on_clash="prefix")
+    # A few keys that are no objects must not turn all the others into text.
+    schemas[keyed_cell]["key"].dataType = StructType().add("host", StringType())
     flat = flatten_structs(parse_json_columns(cells, schemas), on_clash="prefix")
-    return promote_field(flat, "key", "host") if keyed and "key" in flat.columns else flat
+    return promote_field(flat, "key" if "key" in flat.columns else f"{keyed_cell}_key", "host")
+
+
+def extract_any_layout(spark: SparkSession, path: str) -> DataFrame:
+    """Like ``extract``, whichever cell holds a field; fields it does not know follow as further columns."""
+    header = read_header(spark, path)
+    flat = extract_inferred(spark, path, header)
+    further, known = list(flat.columns), []
+    for field in METADATA_FIELDS + VALUE_FIELDS + SPARSE_FIELDS:
+        spellings = [field.name, *(f"{cell}_{field.name}" for cell in header)]
+        value = F.lit(None)
+        if source := next((name for name in spellings if name in further), None):
+            further.remove(source)
+            value = F.col(quoted(source))
+        known.append(value.try_cast(field.type).alias(field.column))
+    names = distinct_names([*MAIN_COLUMNS, *SPARSE_COLUMNS, *further])
+    return flat.select(*known, *map(quoted, further)).toDF(*names)

@@ -3,6 +3,8 @@
 Jobs that store tables do so in a new warehouse in the session's shared folder.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -125,24 +127,26 @@ def incremental_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     batches = numbered_batches(kafka_export(spark, data_dir))
     for load_no, cells in batches + batches[-1:]:
         load.load(_cleaned_export(cells), load_no)
-    return load.star.facts()
+    return load.loader.facts()
 
 
 def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A restart drill: stop the last load after its dimensions, then let a new run complete it."""
     warehouse, star = scratch_warehouse(spark), LOG_STAR.carrying("topic", "kafka_partition", "batch_no")
     *earlier, (last_no, last) = batches = numbered_batches(transform(syslog_records(spark, data_dir)))
+    # Flat records come straight from Kafka, so even a position with a blank topic names one record.
+    start_run = partial(IncrementalLoad, warehouse, star, first_by=["create_time"], identified=F.lit(True))
 
-    interrupted = IncrementalLoad(warehouse, star)
+    interrupted = start_run()
     for load_no, records in earlier:
         interrupted.load(records, load_no)
     interrupted.write_raw(last, last_no)
-    interrupted.star.fill_dimensions(last_no)
+    interrupted.loader.fill_dimensions(last_no)
 
-    restarted = IncrementalLoad(warehouse, star)
+    restarted = start_run()
     for load_no, records in batches:
         restarted.load(records, load_no)
-    return restarted.star.facts()
+    return restarted.loader.facts()
 
 
 def _load_log_star(spark: SparkSession, data_dir: str) -> StarLoader:

@@ -43,9 +43,10 @@ def flatten_inferred_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store sound records in ``raw.accepted`` and the others in ``raw.rejects``, which is returned."""
     warehouse = scratch_warehouse(spark)
-    tables = warehouse.table("raw.accepted"), warehouse.table("raw.rejects")
-    concurrently(spark, lambda pair: pair[0].append(pair[1]), zip(tables, records.validate(kafka_export(spark, data_dir))))
-    return tables[1].read()
+    accepted, rejected = records.validate(kafka_export(spark, data_dir))
+    routes = {"raw.accepted": accepted, "raw.rejects": rejected}
+    concurrently(spark, lambda name: warehouse.table(name).append(routes[name]), routes)
+    return warehouse.table("raw.rejects").read()
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

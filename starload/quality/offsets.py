@@ -51,7 +51,8 @@ def partition_health(records: DataFrame) -> DataFrame:
 
     def step(seen: Column, record: Column) -> Column:
         late = F.when(record["create_time"] < seen["high"], 1).otherwise(0)
-        return F.struct(F.greatest(seen["high"], record["create_time"]).alias("high"), (seen["late"] + late).alias("late"))
+        high = F.greatest(seen["high"], record["create_time"])
+        return F.struct(high.alias("high"), (seen["late"] + late).alias("late"))
 
     start = F.struct(F.col("high_before").alias("high"), F.lit(0).alias("late"))
     size = F.size("records")

@@ -1,13 +1,12 @@
 """The shape of the JSON cells: what it is, how it drifts and what a sampled schema would lose."""
 
 import string
-from collections import Counter
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.functions.values import or_empty, quoted
-from starload.operators.columns import distinct_values, stack
+from starload.operators.columns import distinct_names, distinct_values, stack
 from starload.operators.json_decode import Field, decode_json
 from starload.operators.json_profile import infer_fields, json_fields, json_objects
 from starload.operators.structs import collect_fields
@@ -83,17 +82,14 @@ def plan_flat_columns(cells: DataFrame, reserved: list[str]) -> dict[str, list[F
         found["metadata"]["host"] = ("string", "key")
     found["value"].pop("host", None)
 
-    cells_using = Counter(name for fields in found.values() for name in {n.translate(_ASCII_LOWER) for n in fields})
-    taken = Counter(name.lower() for name in reserved)
+    in_both = set.intersection(*[{name.translate(_ASCII_LOWER) for name in fields} for fields in found.values()])
+    origins = [(label, name) for label, fields in found.items() for name in fields]
+    wanted = [
+        name if name and name.translate(_ASCII_LOWER) not in in_both else f"{label}_{name}" for label, name in origins
+    ]
     planned = {label: [] for label in found}
-    for label, fields in found.items():
-        for name, (kind, within) in fields.items():
-            column = base = f"{label}_{name}" if cells_using[name.translate(_ASCII_LOWER)] > 1 or not name else name
-            while taken[column.lower()]:
-                taken[base.lower()] += 1
-                column = f"{base}_{taken[base.lower()]}"
-            taken[column.lower()] += 1
-            planned[label].append(Field(column, name, kind, within))
+    for column, (label, name) in zip(distinct_names(wanted, taken=reserved), origins):
+        planned[label].append(Field(column, name, *found[label][name]))
     return planned
 
 

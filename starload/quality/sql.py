@@ -129,7 +129,8 @@ SELECT host AS key_host, {base.text_of(base.member("v", "host"))} AS value_host,
 FROM decoded WHERE m IS NOT NULL AND v IS NOT NULL AND host IS DISTINCT FROM value_host GROUP BY ALL"""
 
 COLUMN_FILL = "\nUNION ALL\n".join(
-    f"""SELECT '{name}' AS column_name, count({name}) AS non_null, count(*) FILTER ({name}::VARCHAR = '') AS empty_strings,
+    f"""SELECT '{name}' AS column_name, count({name}) AS non_null,
+        count(*) FILTER ({name}::VARCHAR = '') AS empty_strings,
     count({name}) = 0 AS dropped, {name in base.sparse_fields} AS on_fixed_list FROM syslog_records"""
     for name in [*base.record_columns.replace(",", " ").split(), "batch_no", "message", *base.sparse_fields]
 )
@@ -189,7 +190,8 @@ members AS (
         + (SELECT count(*) FROM kept WHERE dhcp_lease_ip_addr = s.ip AND remote_address IS DISTINCT FROM s.ip)
     FROM stored_ips s
     UNION ALL
-    SELECT 'dhcp', dhcp_id, coalesce('' NOT IN ({lease_triple}), false), min(dhcp_id) OVER (PARTITION BY {lease_triple}),
+    SELECT 'dhcp', dhcp_id, coalesce('' NOT IN ({lease_triple}), false),
+        min(dhcp_id) OVER (PARTITION BY {lease_triple}),
         (SELECT count(*) FROM kept k WHERE k.dhcp_lease_mac_addr = s.dhcp_lease_mac_addr
             AND k.dhcp_lease_client_name = s.dhcp_lease_client_name AND k.dhcp_lease_opt82 = s.dhcp_lease_opt82)
     FROM stored_leases s

@@ -1,6 +1,7 @@
 """The Spark session, its shared scratch folder and running independent steps side by side."""
 
 import tempfile
+import time
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -22,12 +23,21 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line behind every column expression makes plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Successive loads run the same generated code, more of it than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# Appends stage their files in a folder named after this number. If every application used the
+# default 0, a restarted one would commit the files that a killed one left there along with its own.
+_ATTEMPT_SETTING = "spark.hadoop.mapreduce.job.application.attempt.id"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the settings the jobs are tuned for; ``settings`` override them."""
-    builder = SparkSession.builder.appName("starload").config(map={**SETTINGS, **(settings or {})})
+    chosen = {**SETTINGS, _ATTEMPT_SETTING: str(int(time.time()) % 2**31), **(settings or {})}
+    builder = SparkSession.builder.appName("starload").config(map=chosen)
     return (builder.master(master) if master else builder).getOrCreate()
 
 

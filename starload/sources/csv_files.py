@@ -1,8 +1,11 @@
 """CSV exports: a header, then one record per Kafka message with two quoted JSON cells."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starload.functions.values import all_of, quoted
 from starload.sources.split_csv import read_in_splits
 
 CELL_COLUMNS = ("metadata_json", "value_json")
@@ -10,23 +13,25 @@ CELL_COLUMNS = ("metadata_json", "value_json")
 # Spark reads a CSV file with line breaks in its cells in one task; larger files are split.
 SPLIT_ABOVE_BYTES = 256 * 1024 * 1024
 
-_SCHEMA = ", ".join(f"{name} string" for name in CELL_COLUMNS)
-
 # Left to itself the reader guesses one line ending per file and rewrites it inside cells too.
 # Ending records at LF keeps the cells as they are; _cells drops what is left of a CRLF.
 _FORMAT = {"header": True, "multiLine": True, "escape": '"', "lineSep": "\n"}
 
 
 def read_csv_cells(
-    spark: SparkSession, path: str, numbered: bool = False, split_above: int = SPLIT_ABOVE_BYTES
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str] = CELL_COLUMNS,
+    numbered: bool = False,
+    split_above: int = SPLIT_ABOVE_BYTES,
 ) -> DataFrame:
-    """One row per record of the files at ``path``: ``file_path`` and the two unparsed cells.
+    """One row per record of the files at ``path``: ``file_path`` and the unparsed cells as ``columns``.
 
     Empty and missing cells are null, further cells are ignored and empty lines are no records.
     ``numbered`` adds ``record_no``, which counts from 1 in each file.
     """
     is_large = F.col("_metadata.file_size") > split_above
-    records = _cells(spark.read.schema(_SCHEMA).options(**_FORMAT).csv(str(path)).where(~is_large))
+    records = _cells(spark.read.schema(_schema(columns)).options(**_FORMAT).csv(str(path)).where(~is_large))
     if numbered:
         # One task reads a file from start to end, and split_above bounds the window's size.
         in_file = Window.partitionBy("file_path").orderBy("record_no")
@@ -34,14 +39,14 @@ def read_csv_cells(
         records = records.withColumn("record_no", F.row_number().over(in_file).cast("bigint"))
     if not list_files(spark, path).where(is_large).select("length").isEmpty():
         lines = spark.read.text(str(path), lineSep="\n").where(is_large)
-        records = records.unionByName(read_in_splits(lines, CELL_COLUMNS).select(records.columns))
+        records = records.unionByName(read_in_splits(lines, columns).select(*map(quoted, records.columns)))
     return records
 
 
 def stream_csv_cells(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The records of the files that appear in ``folder``, as a stream; each file is one task."""
     # By default the source ignores files that are a week older than the newest one it has seen.
-    reader = spark.readStream.schema(_SCHEMA).options(**_FORMAT, maxFileAge="36500d")
+    reader = spark.readStream.schema(_schema(CELL_COLUMNS)).options(**_FORMAT, maxFileAge="36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return _cells(reader.csv(str(folder)))
@@ -52,13 +57,25 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").load(str(path))
 
 
+def read_header(spark: SparkSession, path: str) -> list[str]:
+    """The column names of the largest file at ``path``, whose header is least likely to be cut off."""
+    largest = list_files(spark, path).agg(F.max_by("path", "length")).first()[0]
+    return spark.read.csv(largest, header=True, escape='"').columns if largest else []
+
+
+def _schema(columns: Sequence[str]) -> str:
+    return ", ".join(f"{quoted(name)} string" for name in columns)
+
+
 def _cells(records: DataFrame) -> DataFrame:
-    def tidy(name: str) -> Column:
-        cell = F.col(name)
-        cell = F.when(cell.endswith("\r"), F.substr(cell, F.lit(1), F.length(cell) - 1)).otherwise(cell)
-        # The reader hands over the opening quote if the file is cut off right after it.
-        return F.when(~cell.isin("", '"'), cell).alias(name)
-
-    first, second = map(F.col, CELL_COLUMNS)
-    is_empty_line = first.eqNullSafe("\r") & second.isNull()
-    return records.where(~is_empty_line).select("_metadata.file_path", *map(tidy, CELL_COLUMNS))
+    first, *others = cells = [F.col(quoted(name)) for name in records.columns]
+    is_empty_line = first.eqNullSafe("\r") & all_of(cell.isNull() for cell in others)
+    tidied = [_tidy(cell).alias(name) for name, cell in zip(records.columns, cells)]
+    return records.where(~is_empty_line).select("_metadata.file_path", *tidied)
+
+
+def _tidy(cell: Column) -> Column:
+    # Only an unquoted cell takes in the CR of a CRLF, and it cannot hold a quote, comma or LF.
+    cell = F.when(cell.endswith("\r"), F.regexp_replace(cell, r'\A([^",\n]*)\r\z', "$1")).otherwise(cell)
+    # The reader hands over the opening quote if the file is cut off right after it.
+    return F.when(~cell.isin("", '"'), cell)

@@ -10,6 +10,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
+def on_all_cores(table: DataFrame) -> DataFrame:
+    """Share a table that is costly to parse among all cores if its scan would leave some idle.
+
+    That happens only below a few megabytes per core; a larger table is not shuffled.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores) if table.rdd.getNumPartitions() < cores else table
+
+
 def syslog_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flat log records; rows that share a Kafka position are copies of each other."""
     return read_table(spark, data_dir, "syslog_records")
@@ -17,7 +26,7 @@ def syslog_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kafka_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exported rows with their two JSON cells still unparsed."""
-    return read_table(spark, data_dir, "kafka_export")
+    return on_all_cores(read_table(spark, data_dir, "kafka_export"))
 
 
 def export_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starload.sources.csv_files import CELL_COLUMNS
+
 
 def stream_kafka_cells(spark: SparkSession, servers: str, topics: Sequence[str], **options: str) -> DataFrame:
     """Subscribe to topics; the session needs Spark's Kafka connector on its class path."""
@@ -21,4 +23,4 @@ def kafka_cells(messages: DataFrame) -> DataFrame:
         "topic",
         F.try_parse_json(F.col("key").cast("string")).alias("key"),
     )
-    return messages.select(F.to_json(metadata).alias("metadata_json"), F.col("value").cast("string").alias("value_json"))
+    return messages.select(F.to_json(metadata), F.col("value").cast("string")).toDF(*CELL_COLUMNS)

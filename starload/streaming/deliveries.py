@@ -38,18 +38,14 @@ def append_first_deliveries(table: Table, rows: DataFrame) -> None:
 
 
 def drop_redeliveries(
-    records: DataFrame,
-    warehouse: Warehouse,
-    table: str = FIRST_DELIVERIES,
-    time: str = "create_time",
-    every: str | None = None,
+    records: DataFrame, warehouse: Warehouse, table: str = FIRST_DELIVERIES, every: str | None = None
 ) -> StreamingQuery:
-    """Append each position's first delivery to ``table``, which is partitioned by the day of ``time``."""
+    """Append each position's first delivery to ``table``, which is partitioned by the day it was sent."""
 
     def append(batch: DataFrame, warehouse: Warehouse, _: int) -> None:
         append_first_deliveries(daily_table(warehouse, table), batch)
 
-    dated = with_day(records, time)
+    dated = with_day(records, "create_time")
     daily_table(warehouse, table).create(dated.schema)
     return for_each_batch(dated, warehouse, table, append, every)
 
@@ -71,7 +67,11 @@ def divert_late_events(
         measured = with_day(kept(batch), "create_time").withColumn("behind_ms", behind)
         is_late = F.coalesce(F.col("behind_ms") > allowed_ms, F.lit(False))
         routes = {LATE_EVENTS: measured.where(is_late), ON_TIME_EVENTS: measured.where(~is_late)}
-        concurrently(warehouse.spark, lambda name: append_first_deliveries(daily_table(warehouse, name), routes[name]), routes)
+
+        def store(name: str) -> None:
+            append_first_deliveries(daily_table(warehouse, name), routes[name])
+
+        concurrently(warehouse.spark, store, routes)
 
     schema = with_day(records, "create_time").withColumn("behind_ms", F.lit(None).cast("bigint")).schema
     for name in (LATE_EVENTS, ON_TIME_EVENTS):

@@ -13,7 +13,7 @@ from starload.plans.incremental import IncrementalLoad
 from starload.plans.log_star import DHCP, FLAT_COLUMNS, LOG_STAR
 from starload.session import scratch_folder
 from starload.sources.archive import archived_file_id, unpack_files
-from starload.sources.csv_files import stream_csv_cells
+from starload.sources.csv_files import CELL_COLUMNS, stream_csv_cells
 from starload.sources.datasets import export_files, kafka_export, stored_members, syslog_records
 from starload.streaming import deliveries, loads, monitors
 from starload.streaming.deliveries import DAY, daily_table
@@ -25,7 +25,7 @@ def stream_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the star from a stream of Kafka records; returns the facts with their members' values."""
     warehouse, star, first_by = scratch_warehouse(spark), LOG_STAR.carrying("row_id"), ["batch_no", "row_id"]
     replay(kafka_export(spark, data_dir), lambda cells: loads.load_star(cells, warehouse, star, first_by))
-    return IncrementalLoad(warehouse, star).star.flat_view().select("row_id", *FLAT_COLUMNS)
+    return IncrementalLoad(warehouse, star).loader.flat_view().select("row_id", *FLAT_COLUMNS)
 
 
 def stream_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,14 +33,14 @@ def stream_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, folder = scratch_warehouse(spark), scratch_folder(spark, "watched")
     for files in in_waves(export_files(spark, data_dir)):
         cells = stream_csv_cells(spark, unpack_files(files, folder))
-        loads.load_raw(cells.withColumn("file_path", archived_file_id()).withColumnRenamed("file_path", "file_id"), warehouse)
+        loads.load_raw(cells.select(archived_file_id().alias("file_id"), *CELL_COLUMNS), warehouse)
     return warehouse.table(loads.RAW_TABLE).read()
 
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass on every Kafka position exactly once."""
     warehouse = scratch_warehouse(spark)
-    records = syslog_records(spark, data_dir).select(*POSITION, "create_time", "host", "message", "log_timestamp", "batch_no")
+    records = _messages(spark, data_dir).drop("log_level")
     replay(records, lambda stream: deliveries.drop_redeliveries(stream, warehouse))
     return daily_table(warehouse, deliveries.FIRST_DELIVERIES).read().drop(DAY, "batch_no")
 

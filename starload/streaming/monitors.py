@@ -20,8 +20,11 @@ from starload.streaming.running import for_each_batch
 from starload.warehouse.catalog import Warehouse, gathered
 from starload.warehouse.updates import upsert
 
+HOST_EVENTS = "raw.host_events"
 HOURLY_COUNTS = "dw.hourly_host_counts"
 LEASE_SESSIONS = "dw.daily_lease_sessions"
+LEASES = "raw.leases"
+RELEASES = "raw.releases"
 RELEASED_LEASES = "dw.released_leases"
 CLIENT_ALERTS = "dw.unknown_client_alerts"
 
@@ -40,19 +43,19 @@ def count_hourly(records: DataFrame, warehouse: Warehouse, every: str | None = N
     fields = messages.lease_fields()
     flagged = kept(records).dropna(subset="log_timestamp").select(
         *POSITION,
+        "create_time",
         "log_timestamp",
         or_empty("host").alias("host"),
         messages.is_error().alias("is_error"),
         (is_assignable(fields[LEASE_IP]) & (fields[LEASE_MAC] != "")).alias("is_lease"),
     )
-    deduplicating = drop_redeliveries(flagged, warehouse, "raw.host_events", "log_timestamp", every)
-
-    once = daily_table(warehouse, "raw.host_events")
-    counts = (
-        warehouse.spark.readStream.schema(once.read().schema)
-        .parquet(once.location)
-        .groupBy("host", hour_start("log_timestamp").alias("hour_start"), DAY)
-        .agg(F.count("*").alias("events"), F.count_if("is_error").alias("errors"), F.count_if("is_lease").alias("leases"))
+    deduplicating = drop_redeliveries(flagged, warehouse, HOST_EVENTS, every)
+
+    once = daily_table(warehouse, HOST_EVENTS)
+    first_deliveries = warehouse.spark.readStream.schema(once.read().schema).parquet(once.location)
+    hours = with_day(first_deliveries, "log_timestamp").withColumn("hour_start", hour_start("log_timestamp"))
+    counts = hours.groupBy("host", "hour_start", DAY).agg(
+        F.count("*").alias("events"), F.count_if("is_error").alias("errors"), F.count_if("is_lease").alias("leases")
     )
 
     def store(changed: DataFrame, warehouse: Warehouse, _: int) -> None:
@@ -95,39 +98,45 @@ def pair_releases(records: DataFrame, warehouse: Warehouse, every: str | None =
     Either may arrive first. Both are stored by day, and the days whose releases a micro-batch
     can affect are matched again.
     """
-    columns = [*POSITION, "ip", "mac", "log_timestamp"]
 
     def update(batch: DataFrame, warehouse: Warehouse, _: int) -> None:
-        fields = {name: F.regexp_extract("message", RELEASE_PATTERN, group) for group, name in ((1, "ip"), (2, "mac"))}
-        released = kept(batch).where(F.col("message").contains("DHCP_RELEASE") & F.col("message").rlike(RELEASE_PATTERN))
-        arrivals = {"raw.leases": lease_records(batch), "raw.releases": released.withColumns(fields)}
+        arrivals = {LEASES: lease_records(batch), RELEASES: _release_records(batch)}
 
         def store(name: str) -> list[int]:
-            rows = checkpoint(with_day(arrivals[name].select(columns).dropna(), "log_timestamp"))
+            rows = checkpoint(with_day(arrivals[name].select(*POSITION, "ip", "mac", "log_timestamp"), "log_timestamp"))
             append_first_deliveries(daily_table(warehouse, name), rows)
             return distinct_values(rows, DAY)
 
         lease_days, release_days = concurrently(warehouse.spark, store, arrivals)
         days = {*release_days, *lease_days, *(day + 1 for day in lease_days)}
-        releases = daily_table(warehouse, "raw.releases").read().where(F.col(DAY).isin(days))
-        leases = daily_table(warehouse, "raw.leases").read().where(F.col(DAY).isin(days | {day - 1 for day in days}))
-        matched = join_as_of(releases, leases.select("ip", "mac", "log_timestamp"), ["ip", "mac"], "log_timestamp", "lease")
-        leased_at = F.col("lease.log_timestamp")
-        leased_at = F.when(F.try_subtract("log_timestamp", leased_at) <= DAY_MS, leased_at)
-        pairs = matched.select(
-            *POSITION,
-            "ip",
-            "mac",
-            F.col("log_timestamp").alias("released_at"),
-            leased_at.alias("leased_at"),
-            (F.col("log_timestamp") - leased_at).alias("held_ms"),
-            DAY,
-        )
-        daily_table(warehouse, RELEASED_LEASES).replace_partitions(gathered(pairs, DAY))
+        releases = daily_table(warehouse, RELEASES).read().where(F.col(DAY).isin(days))
+        leases = daily_table(warehouse, LEASES).read().where(F.col(DAY).isin(days | {day - 1 for day in days}))
+        daily_table(warehouse, RELEASED_LEASES).replace_partitions(gathered(_ended_leases(releases, leases), DAY))
 
     return for_each_batch(records, warehouse, RELEASED_LEASES, update, every)
 
 
+def _release_records(records: DataFrame) -> DataFrame:
+    message = F.col("message")
+    released = kept(records).where(message.contains("DHCP_RELEASE") & message.rlike(RELEASE_PATTERN))
+    fields = {"ip": F.regexp_extract(message, RELEASE_PATTERN, 1), "mac": F.regexp_extract(message, RELEASE_PATTERN, 2)}
+    return released.dropna(subset="log_timestamp").withColumns(fields)
+
+
+def _ended_leases(releases: DataFrame, leases: DataFrame) -> DataFrame:
+    holder, time = ["ip", "mac"], "log_timestamp"
+    latest = F.col("lease")[time]
+    leased_at = F.when(F.try_subtract(time, latest) <= DAY_MS, latest)
+    return join_as_of(releases, leases.select(*holder, time), holder, time, "lease").select(
+        *POSITION,
+        *holder,
+        F.col(time).alias("released_at"),
+        leased_at.alias("leased_at"),
+        (F.col(time) - leased_at).alias("held_ms"),
+        DAY,
+    )
+
+
 def alert_unknown_clients(
     records: DataFrame, warehouse: Warehouse, known_macs: DataFrame, every: str | None = None
 ) -> StreamingQuery:

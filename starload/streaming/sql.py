@@ -3,7 +3,9 @@
 from starload.plans import sql as base
 from starload.plans.sql import events, leases, position
 
-FLAT_FIRST_DELIVERIES = f"WITH {base.kept_export}, {base.first_deliveries} SELECT row_id, {base.flat_columns} FROM loaded"
+FLAT_FIRST_DELIVERIES = f"""
+WITH {base.kept_export}, {base.first_deliveries}
+SELECT row_id, {base.flat_columns} FROM loaded"""
 
 RAW_ROWS_OF_FILES = f"WITH {base.kept_files} SELECT file_id, {base.cleaned_columns} FROM kept"
 
@@ -30,7 +32,8 @@ CLIENT_BURSTS = f"""
 WITH {leases},
 flagged AS (
     SELECT mac, log_timestamp,
-        coalesce(log_timestamp - lag(log_timestamp) OVER (PARTITION BY mac ORDER BY log_timestamp) > 300000, true) AS starts
+        coalesce(log_timestamp - lag(log_timestamp) OVER (PARTITION BY mac ORDER BY log_timestamp) > 300000, true)
+            AS starts
     FROM leases
 ),
 numbered AS (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY mac ORDER BY log_timestamp) AS session FROM flagged)

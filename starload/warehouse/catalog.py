@@ -1,12 +1,12 @@
 """The databases and Parquet tables under one warehouse path."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starload.functions.values import quoted
@@ -36,8 +36,8 @@ class Table:
         """Register the table, with any rows already in its folder, unless the catalog has it."""
         if self.spark.catalog.tableExists(self.name):
             return self
-        types = {f.name: f.dataType.simpleString() for f in schema if f.name not in self.partition_by}
-        columns = ", ".join(f"{quoted(name)} {kind}" for name, kind in {**types, **self.partition_by}.items())
+        data_columns = StructType([column for column in schema if column.name not in self.partition_by]).toNullable()
+        columns = ", ".join([data_columns.toDDL(), *(f"{name} {kind}" for name, kind in self.partition_by.items())])
         partitioning = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
         found = path_exists(self.spark, self.location)
         self.spark.sql(
@@ -56,11 +56,11 @@ class Table:
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
-    def partitions(self) -> set[str]:
-        """The values of the first partition column, as text, without reading any data."""
+    def loads(self) -> set[int]:
+        """The numbers in the first partition column, without reading any data."""
         self._attach()
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return {row[0].split("/")[0].partition("=")[2] for row in listed}
+        return {int(row[0].split("/")[0].partition("=")[2]) for row in listed}
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, matching columns by name; creates the table if it is missing."""
@@ -76,22 +76,24 @@ class Table:
             raise ValueError(f"{self.name} has no partitions to replace")
         self._arranged(rows).write.insertInto(self.name, overwrite=True)
 
-    def clear_partition(self, values: Mapping[str, object]) -> None:
-        """Replace one partition with no rows and forget it."""
-        spec = ", ".join(f"{name} = {_literal(values[name])}" for name in self.partition_by)
+    def clear_partitions(self, partitions: Sequence[Mapping[str, object]]) -> None:
+        """Replace the partitions with these values by no rows and forget them."""
         nulls = ", ".join("NULL" for name in self.read().columns if name not in self.partition_by)
-        self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({spec}) SELECT {nulls} WHERE false")
-        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({spec})")
+        for values in partitions:
+            spec = ", ".join(f"{name} = {_literal(values[name])}" for name in self.partition_by)
+            self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({spec}) SELECT {nulls} WHERE false")
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({spec})")
 
     def _attach(self) -> None:
         if not self.spark.catalog.tableExists(self.name) and path_exists(self.spark, self.location):
             self.create(self.spark.read.parquet(self.location).schema)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        columns = self.create(rows.schema).read().columns
+        self.create(rows.schema)
+        columns = self.spark.table(self.name).columns
         if set(rows.columns) != set(columns):
             raise ValueError(f"{self.name} has the columns {columns}, not {rows.columns}")
-        return rows.select([F.col(quoted(name)) for name in columns])
+        return rows.selectExpr(*map(quoted, columns))
 
 
 def gathered(rows: DataFrame, *partition_columns: str) -> DataFrame:
@@ -124,12 +126,16 @@ class Warehouse:
         return self
 
     def folder(self, *names: str) -> str:
-        return qualified(self.spark, "/".join([str(self.path), *names]))
+        return "/".join([self._root, *names])
 
     def table(self, name: str, partition_by: Mapping[str, str] | None = None) -> Table:
         """The table ``database.table``, whether or not it exists yet."""
         return Table(self.spark, self.prefix + name, self.folder(*name.split(".")), partition_by or {})
 
+    @cached_property
+    def _root(self) -> str:
+        return qualified(self.spark, self.path).rstrip("/")
+
 
 def scratch_warehouse(spark: SparkSession, create_databases: bool = True) -> Warehouse:
     """An empty warehouse in the shared folder, under names that no other run uses."""

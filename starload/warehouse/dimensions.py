@@ -6,12 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.operators.columns import stack
+from starload.operators.columns import one_row, stack
 from starload.operators.ordered import number_rows
 from starload.warehouse.catalog import Table, Warehouse
 from starload.warehouse.model import DEFAULT_KEY, Dimension, Lookup
 
-# Every table of a star is partitioned by the load that wrote its rows. Loads count from 1.
+# Every table of a star is partitioned by the load that wrote its rows. Loads count from 1; a
+# dimension counts only those that gave it members.
 LOAD_NO = "load_no"
 DEFAULT_LOAD = -1
 ADOPTED_LOAD = 0
@@ -37,6 +38,9 @@ def role_values(rows: DataFrame, roles: Sequence[Lookup]) -> DataFrame:
         {name: F.col(source).cast(kind) for source, (name, kind) in zip(role.sources, columns.items())}
         for role in roles
     ]
+    if len(roles) == 1:
+        # A plain projection lets the conditions on members reach the scan.
+        return rows.select([value.alias(name) for name, value in values[0].items()])
     return stack(rows, values)
 
 
@@ -55,38 +59,36 @@ class DimensionTable:
         ``adopt`` holds members whose keys were handed out elsewhere. They are stored as they
         are, however dirty, and one of them with the key -1 serves as the default member.
         """
-        dimension, table = self.dimension, self.table
-        typed_default = zip(dimension.columns.items(), dimension.default)
-        default = self.warehouse.spark.range(1, numPartitions=1).select(
-            F.lit(DEFAULT_KEY).alias(dimension.key),
-            *[F.lit(value).cast(kind).alias(name) for (name, kind), value in typed_default],
-        )
-        default = self._complete(default, DEFAULT_LOAD)
-        loads = table.create(default.schema).partitions()
-        if adopt is not None and str(ADOPTED_LOAD) not in loads:
-            if loads - {str(DEFAULT_LOAD)}:
+        table, default = self.table, self._as_stored(self._default_member(), DEFAULT_LOAD)
+        loads = table.create(default.schema).loads()
+        if adopt is not None and ADOPTED_LOAD not in loads:
+            if loads - {DEFAULT_LOAD}:
                 raise ValueError(f"{table.name} already has members of its own")
-            table.replace_partitions(self._complete(adopt, ADOPTED_LOAD))
-            loads = table.partitions()
-        if str(DEFAULT_LOAD) not in loads:
-            if not loads or table.read().where(F.col(dimension.key) == DEFAULT_KEY).isEmpty():
-                table.append(default)
+            table.replace_partitions(self._as_stored(adopt, ADOPTED_LOAD))
+            loads = table.loads()
+        if DEFAULT_LOAD not in loads:
+            if not loads or table.read().where(F.col(self.dimension.key) == DEFAULT_KEY).isEmpty():
+                table.replace_partitions(default)
         return self
 
-    def add_members(self, rows: DataFrame, roles: Sequence[Lookup], load_no: int = 1) -> "DimensionTable":
-        """Append the members in ``rows`` that are not stored yet, numbered after the highest key."""
-        dimension, names = self.dimension, list(self.dimension.columns)
-        match = match_columns(dimension, names)
-        # Validation follows the aggregation, so that it runs per value rather than per row.
-        values = role_values(rows, roles).withColumns(match).dropDuplicates(list(match))
-        new, highest = values.where(dimension.is_member(names)), 0
-        if self.table.partitions() - {str(DEFAULT_LOAD)}:
-            stored = self.stored()
+    def add_members(self, rows: DataFrame, roles: Sequence[Lookup]) -> "DimensionTable":
+        """Append the members in ``rows`` that are not stored yet, numbered after the highest key.
+
+        They arrive as one new partition, so a run that dies while writing has added none of them
+        and the next one hands out the same keys.
+        """
+        dimension, names, loads = self.dimension, list(self.dimension.columns), self.table.loads()
+        values = role_values(rows, roles).where(dimension.is_member(names))
+        if loads <= {DEFAULT_LOAD}:
+            new, highest = values.distinct(), 0
+        else:
+            stored, match = self.stored(), match_columns(dimension, names)
+            candidates = values.withColumns(match).dropDuplicates(list(match))
+            new = candidates.join(stored.select(*match), list(match), "left_anti").select(names)
             highest = max(stored.agg(F.max(dimension.key)).first()[0] or 0, 0)
-            new = new.join(stored.select(*match), list(match), "left_anti")
-        ordered = new.withColumns(dimension.attribute_columns())
-        numbered = number_rows(ordered, dimension.order or names, dimension.key, after=highest)
-        self.table.append(numbered.withColumn(LOAD_NO, F.lit(load_no)))
+        order = dimension.order or names
+        numbered = number_rows(new.withColumns(dimension.attribute_columns()), order, dimension.key, after=highest)
+        self.table.replace_partitions(self._as_stored(numbered, max(loads | {ADOPTED_LOAD}) + 1))
         return self
 
     def stored(self) -> DataFrame:
@@ -101,9 +103,14 @@ class DimensionTable:
 
     def is_unique(self) -> bool:
         """Whether no value can be stored under two keys, which only adopted members may be."""
-        return str(ADOPTED_LOAD) not in self.table.partitions()
+        return ADOPTED_LOAD not in self.table.loads()
+
+    def _default_member(self) -> DataFrame:
+        columns, default = self.dimension.columns, self.dimension.default
+        values = [F.lit(value).cast(kind).alias(name) for (name, kind), value in zip(columns.items(), default)]
+        return one_row(self.warehouse.spark, F.lit(DEFAULT_KEY).alias(self.dimension.key), *values)
 
-    def _complete(self, members: DataFrame, load_no: int) -> DataFrame:
+    def _as_stored(self, members: DataFrame, load_no: int) -> DataFrame:
         dimension, names = self.dimension, list(self.dimension.columns)
         return (
             members.select(F.col(dimension.key).cast("bigint"), *names)

@@ -66,7 +66,7 @@ class StarLoader:
 
     def write_first_raw(self, rows: DataFrame) -> None:
         """Store ``rows`` as load 1, but never in place of rows that are already there."""
-        if self.raw_table.create(rows.schema).partitions():
+        if self.raw_table.create(rows.schema).loads():
             raise AlreadyLoadedError(f"{self.raw_table.name} already holds rows")
         self.write_raw(rows)
 
@@ -80,7 +80,7 @@ class StarLoader:
         rows = self._raw_of(load_no)
 
         def fill(dimension: Dimension) -> None:
-            self.dimension_table(dimension).add_members(rows, self.star.roles(dimension), load_no)
+            self.dimension_table(dimension).add_members(rows, self.star.roles(dimension))
 
         concurrently(self.warehouse.spark, fill, self.star.dimensions)
 
@@ -113,8 +113,9 @@ class StarLoader:
     def describe(self) -> DataFrame:
         """One row per table of the star with its number of rows and, for dimensions, range of keys."""
 
-        def summary(name: str, rows: DataFrame, key=F.lit(None).cast("bigint")) -> DataFrame:
-            figures = F.count("*").alias("row_count"), F.min(key).alias("min_id"), F.max(key).alias("max_id")
+        def summary(name: str, rows: DataFrame, key: str | None = None) -> DataFrame:
+            ids = F.col(key) if key else F.lit(None).cast("bigint")
+            figures = F.count("*").alias("row_count"), F.min(ids).alias("min_id"), F.max(ids).alias("max_id")
             return rows.agg(F.lit(name).alias("table_name"), *figures)
 
         dimensions = [summary(d.table, self.dimension_table(d).members(), d.key) for d in self.star.dimensions]

@@ -48,6 +48,4 @@ def delete_rows(table: Table, rows: DataFrame, condition: Column) -> None:
         for name in names:
             rows = rows.where(is_among(name, {row[name] for row in shrunk}))
         table.replace_partitions(rows.where(~doomed).select(table.read().columns))
-    for row in affected:
-        if not row["left"]:
-            table.clear_partition(row.asDict())
+    table.clear_partitions([row.asDict() for row in affected if not row["left"]])

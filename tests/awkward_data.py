@@ -17,7 +17,8 @@ MINUTE, HOUR, DAY = 60_000, 3_600_000, 86_400_000
 BATCHES = [-2, 0, 3, 4, 9]
 # U+FF5E sorts before U+1F600 by code point, but after it in UTF-16.
 HOSTS = ["h1"] * 8 + ["H1", "h1 ", "h2", "h3", "", None, "é", "é", "～", "\U0001f600"]
-GOOD_IPS = ["10.0.0.1"] * 6 + ["010.0.0.1", "10.0.0.2", "10.0.1.9", "10.2.0.1", "9.255.255.255", "200.1.1.1", "0.0.0.00"]
+GOOD_IPS = ["10.0.0.1"] * 6 + ["010.0.0.1", "10.0.0.2", "10.0.1.9", "10.2.0.1"]
+GOOD_IPS += ["9.255.255.255", "200.1.1.1", "0.0.0.00"]
 BAD_IPS = ["", "0.0.0.0", "256.1.1.1", "1.2.3", "1.2.3.4.5", "1..2.3", "0001.2.3.4"]
 SENDERS = GOOD_IPS + BAD_IPS + [None, " 1.2.3.4", "1.2.3.4\n", "1e2.1.1.1", "+1.2.3.4", "１.2.3.4", "fd00::1", "n/a"]
 MACS = ["aa:01"] * 5 + [f"bb:{n:02}" for n in range(9)] + ["AA:01", "", "00:01"]
@@ -97,7 +98,8 @@ def _device_time(rng: random.Random) -> int | None:
     if rng.random() < 0.05:
         return rng.choice([None, None, 253_402_300_800_000, 253_402_300_799_999])
     midnight = rng.choice([-1, 0, 0, 1, 2, 9, 10]) * DAY
-    return midnight + rng.choice([0, 0, 0, 18 * HOUR]) + rng.randint(-4, 4) * 5 * MINUTE + rng.choice([-1, 0, 0, 1, 77_000])
+    limit = midnight + rng.choice([0, 0, 0, 18 * HOUR]) + rng.randint(-4, 4) * 5 * MINUTE
+    return limit + rng.choice([-1, 0, 0, 1, 77_000])
 
 
 def syslog_rows(rng: random.Random, count: int = 900) -> list[dict]:
@@ -194,12 +196,13 @@ def tables(seed: int = 7) -> dict[str, pa.Table]:
     hosts = [(9, "h1"), (4, "h1"), (5, ""), (6, ""), (7, None), (8, None), (-1, "h2"), (-5, "retired")]
     ips = [(-7, "10.0.0.2"), (-3, "10.0.0.2"), (-4, "0.0.0.0"), (-8, ""), (-9, None), (-10, "256.1.1.1")]
     ips += [(-11, "10.0.0.1"), (-12, "10.0.0.1")]
-    leases = [(3, "aa:01", "box", "00:01"), (2, "aa:01", "box", "00:01"), (1 << 40, "", "", ""), (5, None, "box", "00:01")]
-    leases += [(6, "bb:01", "", "00:01"), (7, "bb:02", "old", None), (8, None, None, None)]
-    subnets = [(1, "10.0.0.0", 8, "wide"), (5, "10.0.0.77", 24, None), (3, "010.0.0.0", 24, "twice"), (4, "10.0.0.2", 32, "one")]
+    leases = [(3, "aa:01", "box", "00:01"), (2, "aa:01", "box", "00:01"), (1 << 40, "", "", "")]
+    leases += [(5, None, "box", "00:01"), (6, "bb:01", "", "00:01"), (7, "bb:02", "old", None), (8, None, None, None)]
+    subnets = [(1, "10.0.0.0", 8, "wide"), (5, "10.0.0.77", 24, None), (3, "010.0.0.0", 24, "twice")]
     subnets += [(6, "10.0.1.0", 33, "x"), (7, None, 8, "x"), (8, "10.2.0", 16, "x"), (9, "9.0.0.0", None, "x")]
-    subnets += [(10, "128.0.0.0", 1, "upper half")]
-    props = ['{"k": 10}', '{"k": 9}', '{"k": -1}', '{"k": "9"}', '{"k": 1.0}', '{"k": 1, "k": 2}', '{"K": 3}', '{"k": 4} x']
+    subnets += [(4, "10.0.0.2", 32, "one"), (10, "128.0.0.0", 1, "upper half")]
+    props = ['{"k": 10}', '{"k": 9}', '{"k": -1}', '{"k": "9"}', '{"k": 1.0}', '{"k": 1, "k": 2}']
+    props += ['{"K": 3}', '{"k": 4} x']
     events = [
         (n // 2, rng.choice([None, -1, 0, 10, 9]), rng.choice(["b", "B", "", None]), rng.choice([None, 1.5]), prop)
         for n, prop in enumerate((props + BROKEN_CELLS) * 2)

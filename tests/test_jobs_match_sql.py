@@ -124,8 +124,8 @@ def comparisons(request, spark, sample_dir, awkward_dir):
         session, data_dir = inputs[data]
         assert_matches_sql(job(session, data_dir), data_dir, EXPECTED[job])
 
-    selected = [item.callspec.params for item in request.session.items if item.originalname == "test_job_matches_its_sql"]
-    pool = ThreadPoolExecutor(max_workers=4)
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=8)
     yield {(case["job"], case["data"]): pool.submit(compare, **case) for case in selected}
     pool.shutdown(cancel_futures=True)
 
