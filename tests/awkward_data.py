@@ -225,3 +225,22 @@ def write_tables(folder: Path, empty: bool = False, seed: int = 7) -> str:
     for name, table in tables(seed).items():
         pq.write_table(table.slice(0, 0) if empty else table, Path(folder) / f"{name}.parquet")
     return str(folder)
+
+
+def write_table(folder: Path, name: str, rows: list[dict], schema: pa.Schema | None = None) -> str:
+    pq.write_table(pa.Table.from_pylist(rows, schema), Path(folder) / f"{name}.parquet")
+    return str(folder)
+
+
+def log_record(offset: int, **values) -> dict:
+    """A plain lease record, apart from the given ``values``."""
+    message = lease_message("10.0.0.1", "aa:01")
+    position = {"topic": "a", "kafka_partition": 0, "kafka_offset": offset, "batch_no": 1}
+    texts = {"host": "h1", "log_type": "RFC3164", "message": message, "raw_message": message}
+    numbers = {"create_time": DAY, "log_timestamp": DAY, "facility": 16, "log_level": 6}
+    return {**position, **texts, "remote_address": "10.0.0.2", **numbers, **values}
+
+
+def write_log(folder: Path, rows: list[dict]) -> str:
+    """Write ``syslog_records`` with one ``log_record`` per row, at rising offsets."""
+    return write_table(folder, "syslog_records", [log_record(n, **row) for n, row in enumerate(rows)], SYSLOG_SCHEMA)

@@ -4,7 +4,7 @@ from contextlib import contextmanager
 import pytest
 
 from starload.session import CHECKPOINT_SETTING, build_session
-from starload.warehouse.catalog import scratch_warehouse
+from starload.warehouse.catalog import Table, scratch_warehouse
 from tests import awkward_data
 
 
@@ -65,3 +65,27 @@ def many_partitions(settings):
     """Keep tiny data spread over all shuffle partitions, as large data would be."""
     with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
+
+
+@pytest.fixture
+def failing_writes():
+    """Within a ``with`` block, every write to the named table fails, or fails just ``after`` it is done."""
+
+    @contextmanager
+    def failing(name: str, after: bool = False):
+        def guarded(write):
+            def attempt(table: Table, rows) -> None:
+                is_target = table.name.endswith(name)
+                if after or not is_target:
+                    write(table, rows)
+                if is_target:
+                    raise OSError(f"made-up failure at {name}")
+
+            return attempt
+
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(Table, "append", guarded(Table.append))
+            patch.setattr(Table, "replace_partitions", guarded(Table.replace_partitions))
+            yield
+
+    return failing
