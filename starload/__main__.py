@@ -16,6 +16,7 @@ from starload.sources.csv_files import stream_csv_cells
 from starload.streaming.loads import load_star
 from starload.warehouse.catalog import Warehouse
 from starload.warehouse.loader import StarLoader
+from starload.warehouse.model import DEFAULT_KEY
 
 JOB_PACKAGES = ("plans", "quality", "maintenance", "modelling", "analytics", "streaming")
 STEPS = ("databases", "dimension-tables", "raw", "dimensions", "facts")
@@ -49,6 +50,8 @@ def build_parser() -> argparse.ArgumentParser:
     load.add_argument("--no-create-databases", action="store_true", help="they are in the catalog already")
     load.add_argument("--no-create-dimension-tables", action="store_true", help="they are prepared already")
     load.add_argument("--infer-schema", action="store_true", help="accept any CSV columns and keep unknown fields")
+    load.add_argument("--export-names", action="store_true", help="name columns as the JSON fields, like CreateTime")
+    load.add_argument("--null-keys", action="store_true", help="leave keys without a member null instead of -1")
 
     step = command("step", _step, "run one step of the first load, for a scheduler")
     step.add_argument("step", choices=STEPS)
@@ -93,6 +96,8 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
         create_databases=not args.no_create_databases,
         create_dimension_tables=not args.no_create_dimension_tables,
         infer_schema=args.infer_schema,
+        export_names=args.export_names,
+        unmatched=None if args.null_keys else DEFAULT_KEY,
     )
 
 

@@ -1,4 +1,4 @@
-"""Blank values, quoted names and combined conditions."""
+"""Blank values, quoted names, digests and combined conditions."""
 
 import operator
 from collections.abc import Iterable
@@ -17,6 +17,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_literal(value: object) -> str:
+    """``value`` as a string literal of Spark SQL, or NULL."""
+    return "NULL" if value is None else "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def is_filled(*values: Column | str) -> Column:
     """True if none of the values is blank, that is null or ''. Never null."""
     return all_of(as_column(v).isNotNull() & (as_column(v).cast("string") != "") for v in values)
@@ -30,6 +35,14 @@ def or_zero(count: Column | str) -> Column:
     return F.coalesce(count, F.lit(0))
 
 
+def value_digest(*values: Column | str) -> Column:
+    """32 bytes of SHA-256 that stand for these values, however long they are; null if one is null."""
+    # With the lengths in front, ('ab', 'c') and ('a', 'bc') are different texts.
+    texts = [as_column(value).cast("string") for value in values]
+    framed = F.concat(*[F.concat(F.octet_length(text).cast("string"), F.lit(":"), text) for text in texts])
+    return F.unhex(F.sha2(framed, 256))
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 

@@ -6,12 +6,13 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starload.functions.epochs import utc_date
 from starload.functions.values import any_of, is_among
 from starload.operators.columns import distinct_values
 from starload.session import checkpoint
 from starload.warehouse.catalog import Table
 from starload.warehouse.facts import look_up_keys
-from starload.warehouse.loader import StarLoader
+from starload.warehouse.loader import FACT_DATE, StarLoader
 from starload.warehouse.model import DEFAULT_KEY, Dimension, Lookup
 from starload.warehouse.updates import delete_rows
 
@@ -61,7 +62,9 @@ def expire_facts(loader: StarLoader, keep_ms: int) -> None:
     facts, time = loader.fact_table.read(), F.col(loader.star.time)
     newest = facts.agg(F.max(time)).first()[0]
     if newest is not None:
-        delete_rows(loader.fact_table, facts, time < newest - keep_ms)
+        cutoff = F.lit(newest - keep_ms).cast("bigint")
+        is_later_day = (F.col(FACT_DATE) > utc_date(cutoff)).eqNullSafe(True)
+        delete_rows(loader.fact_table, facts.where(~is_later_day), time < cutoff)
 
 
 def member_uses(loader: StarLoader, dimension: Dimension) -> DataFrame:

@@ -1,53 +1,75 @@
 """Load each delivered CSV file once, recognising resent files by their content."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from starload.operators.columns import union_all
-from starload.operators.groups import with_group_totals
 from starload.plans.extract import MAIN_COLUMNS, decode_records
 from starload.plans.transform import transform
 from starload.session import checkpoint
-from starload.sources.csv_files import list_files, read_csv_cells
+from starload.sources.csv_files import content_digests, read_csv_cells
+from starload.sources.files import file_versions
 from starload.warehouse.catalog import Warehouse
 from starload.warehouse.dimensions import LOAD_NO
 
+_VERSION = ["file_path", "file_size", "modified_at"]
 _REGISTER_SCHEMA = (
-    "file_path string, digest string, status string, first_path string, records_read bigint, rows_loaded bigint"
+    "file_path string, file_size bigint, modified_at bigint, digest string, "
+    "status string, first_path string, records_read bigint, rows_loaded bigint"
 )
 
-# Up to this many paths, some tens of megabytes, are sent to every executor.
-_BROADCAST_FILES = 100_000
-
 
 class FileLoader:
     """Appends the cleaned records of new files to ``raw.raw_data`` and lists files in ``raw.file_register``.
 
-    A run writes its register entries last. One that stops before then has loaded nothing as far
-    as the next run is concerned, which takes over its number and replaces its raw rows.
-    ``arrival`` turns a path into the order in which a run's files count as having arrived.
+    A file that is registered with its path, size and time of change is not opened again, so a run
+    costs what its new files cost, however many old ones lie in the folder. New files are taken
+    ``files_per_load`` at a time, in the order that ``arrival`` derives from their paths.
+
+    A load writes its register entries last. One that stops before then has loaded nothing as far
+    as the next one is concerned, which takes over its number and replaces its raw rows.
     """
 
-    def __init__(self, warehouse: Warehouse, arrival: Callable[[Column], Column] = lambda path: path):
-        self._spark, self._arrival = warehouse.spark, arrival
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        arrival: Callable[[Column], Column] = lambda path: path,
+        files_per_load: int = 20_000,
+    ):
+        self._spark, self._files_per_load = warehouse.spark, files_per_load
+        self._arrival = F.struct(arrival(F.col("file_path")).alias("arrival"), "file_path")
         self.raw = warehouse.table("raw.raw_data", {LOAD_NO: "int"})
         self.register = warehouse.table("raw.file_register", {LOAD_NO: "int"})
-        self.register.create(self._spark.createDataFrame([], _REGISTER_SCHEMA).schema)
+        self.register.create(StructType.fromDDL(_REGISTER_SCHEMA))
 
     def load_folder(self, folder: str) -> None:
         """Register the folder's unknown files and load those whose content is new."""
-        files = checkpoint(self._classify(self._unregistered(folder)))
-        statuses = dict(files.groupBy("status").count().collect())
-        if not statuses:
-            return
+        versions, is_done = file_versions(self._spark, folder), False
+        while not is_done:
+            unknown = versions.join(self.register.read(), _VERSION, "left_anti")
+            next_files = checkpoint(unknown.orderBy(self._arrival).limit(self._files_per_load))
+            if paths := [row.file_path for row in next_files.collect()]:
+                self._load(folder, checkpoint(self._classify(folder, next_files, paths)))
+            is_done = len(paths) < self._files_per_load
+
+    def _classify(self, folder: str, files: DataFrame, paths: Sequence[str]) -> DataFrame:
+        """Add each file's ``digest``, the ``first_path`` that had this content, and its ``status``."""
+        digested = files.join(content_digests(self._spark, folder, paths), "file_path", "left")
+        digested = digested.withColumn("digest", F.coalesce("digest", F.sha2(F.lit(""), 256)))
+        # The window holds at most files_per_load rows, and the register one loaded file per digest.
+        earliest = F.min(self._arrival).over(Window.partitionBy("digest"))["file_path"]
+        known = self.register.read().where(F.col("status") == "loaded").select("digest", "first_path")
+        compared = digested.withColumn("earliest", earliest).join(known, "digest", "left")
+        is_new = F.col("first_path").isNull() & (F.col("file_path") == F.col("earliest"))
+        status = F.when(is_new, "loaded").otherwise("duplicate").alias("status")
+        return compared.select(*_VERSION, "digest", status, F.coalesce("first_path", "earliest").alias("first_path"))
+
+    def _load(self, folder: str, files: DataFrame) -> None:
         load_no = max(self.register.loads(), default=0) + 1
-        to_load = files.where(F.col("status") == "loaded").select("file_path")
-        if statuses.get("loaded", 0) <= _BROADCAST_FILES:
-            to_load = F.broadcast(to_load)
-        cells = read_csv_cells(self._spark, folder).join(to_load, "file_path", "left_semi")
+        new_paths = [row.file_path for row in files.collect() if row.status == "loaded"]
+        cells = read_csv_cells(self._spark, folder, only=new_paths)
         cleaned = transform(decode_records(cells, MAIN_COLUMNS))
         self.raw.replace_partitions(cleaned.withColumn(LOAD_NO, F.lit(load_no)))
 
@@ -56,22 +78,3 @@ class FileLoader:
         loaded = stored.groupBy("file_path").agg(F.count("*").alias("rows_loaded"))
         entries = files.join(read, "file_path", "left").join(loaded, "file_path", "left").fillna(0)
         self.register.replace_partitions(entries.withColumn(LOAD_NO, F.lit(load_no)))
-
-    def _unregistered(self, folder: str) -> DataFrame:
-        listing = list_files(self._spark, folder)
-        digests = listing.select("_metadata.file_path", F.sha2("content", 256).alias("digest"))
-        # The source gives no row for an empty file, but its listing has them.
-        paths = [path.replace(":///", ":/", 1) for path in listing.inputFiles()]
-        listed = self._spark.createDataFrame(pa.table({"file_path": pa.array(paths, pa.string())}))
-        files = listed.join(digests, "file_path", "left").withColumn(
-            "digest", F.coalesce("digest", F.sha2(F.lit(""), 256))
-        )
-        return checkpoint(files.join(self.register.read(), ["file_path", "digest"], "left_anti"))
-
-    def _classify(self, new: DataFrame) -> DataFrame:
-        known = self.register.read().where(F.col("status") == "loaded").select("file_path", "digest")
-        files = union_all([known.withColumn("is_new", F.lit(False)), new.withColumn("is_new", F.lit(True))])
-        first = F.min(F.struct("is_new", self._arrival(F.col("file_path")).alias("arrival"), "file_path"))
-        compared = with_group_totals(files, ["digest"], {"first_path": first["file_path"]}, spread_by=["file_path"])
-        status = F.when(F.col("file_path") == F.col("first_path"), "loaded").otherwise("duplicate")
-        return compared.where("is_new").select("file_path", "digest", status.alias("status"), "first_path")

@@ -3,21 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.functions.epochs import DAY_MS
+from starload.functions.epochs import DAY_MS, utc_date
 from starload.functions.messages import LEASE_IP, lease_fields
 from starload.maintenance import facts, members
 from starload.maintenance.file_register import FileLoader
 from starload.maintenance.summaries import CurrentLeases, DailySummary
 from starload.operators.positions import POSITION
 from starload.plans.log_star import BY_DHCP, BY_HOST, BY_LEASE_IP, BY_REMOTE_IP, DHCP, HOST, IP, LOG_STAR, RAW_MSG
+from starload.plans.pipeline import load_scratch_star
 from starload.plans.transform import events, transform
 from starload.session import checkpoint, concurrently
 from starload.sources.archive import archived_file_id, unpack_files
 from starload.sources.datasets import batches, export_files, stored_members, syslog_records
-from starload.warehouse.catalog import Warehouse, scratch_warehouse
+from starload.warehouse.catalog import Warehouse, gathered, scratch_warehouse
 from starload.warehouse.dimensions import ADOPTED_LOAD, LOAD_NO, DimensionTable
-from starload.warehouse.loader import StarLoader
 from starload.warehouse.model import DEFAULT_KEY, Dimension
+from starload.warehouse.updates import compact, partition_sizes
 
 RETENTION_MS = 14 * DAY_MS
 
@@ -67,8 +68,7 @@ def rekey_unmatched_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expire_old_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep two weeks of facts and the raw messages they use; returns those messages."""
-    loader = StarLoader(scratch_warehouse(spark, create_databases=False), LOG_STAR)
-    loader.load(transform(syslog_records(spark, data_dir)))
+    loader = load_scratch_star(syslog_records(spark, data_dir))
     facts.expire_facts(loader, RETENTION_MS)
     facts.delete_unused_members(loader, RAW_MSG)
     return facts.member_uses(loader, RAW_MSG).select(RAW_MSG.key, *RAW_MSG.columns, "facts")
@@ -105,6 +105,16 @@ def load_new_files_once(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def compact_small_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append batch after batch to a table by device day, then merge the small files that late records leave."""
+    table = scratch_warehouse(spark).table("raw.records_by_day", {"log_date": "date"})
+    for _, records in batches(syslog_records(spark, data_dir)):
+        table.append(gathered(transform(records).withColumn("log_date", utc_date("log_timestamp")), "log_date"))
+    before = compact(table).select(F.col("log_date").alias("day"), F.col("files").alias("files_before"))
+    sizes = partition_sizes(table).join(before, F.col("log_date").eqNullSafe(F.col("day")))
+    return sizes.select("log_date", "records", "files_before", F.col("files").alias("files_after"))
+
+
 def _merged(warehouse: Warehouse, dimension: Dimension, data_dir: str, cleaned: DataFrame) -> DimensionTable:
     stored = stored_members(warehouse.spark, data_dir)[dimension.name]
     return DimensionTable(warehouse, dimension).create(adopt=stored).add_members(cleaned, LOG_STAR.roles(dimension))

@@ -1,18 +1,26 @@
 """Decode JSON cells into flat, typed columns from a declared list of fields."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructType, VariantType
+from pyspark.sql import types as T
 
 from starload.functions.json_text import END_FIELD, STRICT, enclosed_object, had_errors, is_object, parse_enclosed
 from starload.functions.values import any_of, quoted
 from starload.operators.columns import with_columns_once
 
-# The JSON literals that each column type accepts, as patterns over schema_of_variant.
-_ACCEPTED = {"int": "BIGINT", "bigint": "BIGINT", "double": "BIGINT|DECIMAL|DOUBLE", "boolean": "BOOLEAN"}
+COLUMN_TYPES = {
+    "string": T.StringType(),
+    "int": T.IntegerType(),
+    "bigint": T.LongType(),
+    "double": T.DoubleType(),
+    "boolean": T.BooleanType(),
+}
+
+# The kinds of JSON literals that each column type accepts, as schema_of_variant names them.
+_ACCEPTED = {"int": "^BIGINT", "bigint": "^BIGINT", "double": "^(BIGINT|DECIMAL|DOUBLE)", "boolean": "^BOOLEAN"}
 
 
 @dataclass(frozen=True)
@@ -26,71 +34,84 @@ class Field:
 
 
 def decode_json(df: DataFrame, cells: Mapping[str, Sequence[Field]], diagnose: bool = False) -> DataFrame:
-    """Add a column for every field of every cell, parsing each cell once.
+    """Add a column for every field of every cell.
 
     A cell that is not exactly one JSON object gives null for all its fields. A value that does
     not fit its column is null and leaves the others alone; string columns take any value as
     its JSON text. Names are case-sensitive, and of a name given twice the last counts.
 
+    A sound cell is parsed once, straight into the columns' types. Only a cell on which that
+    parse reports an error is read again, value by value.
+
     ``diagnose`` adds ``<cell>_readable`` and ``<cell>_mistyped``, which tell why nulls appear.
     """
-    parsed = with_columns_once(
-        df, {f"_parsed_{cell}": parse_enclosed(cell, _object_type(fields)) for cell, fields in cells.items()}
-    )
-    objects = with_columns_once(
-        parsed, {f"_object_{cell}": _checked_object(cell, fields) for cell, fields in cells.items()}
-    )
+    first_reading, objects = {}, {}
     columns = [F.col(quoted(name)) for name in df.columns]
     for cell, fields in cells.items():
-        decoded = [_decode_field(cell, fields, field) for field in fields]
-        columns += [value.alias(field.column) for field, (value, _) in zip(fields, decoded)]
+        parsed, sound, flawed = (f"_{stage}_{cell}" for stage in ("parsed", "sound", "flawed"))
+        first_reading[parsed] = parse_enclosed(cell, _object_type(fields, _own_type))
+        objects[sound] = _sound_object(F.col(parsed), fields)
+        objects[flawed] = _flawed_object(F.col(parsed), cell, fields)
+
+        faults = []
+        for field in fields:
+            salvaged, fault = _salvage(F.col(flawed), cell, fields, field)
+            columns.append(F.coalesce(_member(F.col(sound), fields, field), salvaged).alias(field.column))
+            faults.append(fault)
         if diagnose:
-            readable = F.col(f"_object_{cell}").isNotNull()
-            mistyped = F.coalesce(any_of(wrong for _, wrong in decoded), F.lit(False))
-            columns += [readable.alias(f"{cell}_readable"), (readable & mistyped).alias(f"{cell}_mistyped")]
-    return objects.select(columns)
+            columns.append((F.col(sound).isNotNull() | F.col(flawed).isNotNull()).alias(f"{cell}_readable"))
+            columns.append((F.col(flawed).isNotNull() & any_of(faults)).alias(f"{cell}_mistyped"))
+    return with_columns_once(with_columns_once(df, first_reading), objects).select(columns)
+
+
+def _own_type(field: Field) -> T.DataType:
+    return COLUMN_TYPES[field.type]
 
 
-def _leaf_type(field: Field) -> DataType:
+def _tolerant_type(field: Field) -> T.DataType:
     # A variant takes any value and remembers its kind, so "6" and 6 can be told apart.
-    return StringType() if field.type == "string" else VariantType()
+    return T.StringType() if field.type == "string" else T.VariantType()
 
 
-def _object_type(fields: Sequence[Field], by_column: bool = False) -> StructType:
-    """The struct to parse into; ``by_column`` gives it names that cannot clash by case."""
-    members: dict[str, DataType] = {}
+def _object_type(
+    fields: Sequence[Field], leaf_type: Callable[[Field], T.DataType], numbered: bool = False
+) -> T.StructType:
+    """The struct to parse into; ``numbered`` gives it names that cannot clash by case."""
+    members: dict[str, T.DataType] = {}
     for index, field in enumerate(fields):
-        name = f"f{index}" if by_column else field.name
+        name = f"f{index}" if numbered else field.name
         if field.within is None:
-            members[name] = _leaf_type(field)
+            members[name] = leaf_type(field)
         else:
-            members.setdefault(f"in_{field.within}" if by_column else field.within, StructType()).add(
-                name, _leaf_type(field)
-            )
-    schema = StructType()
-    for name, data_type in members.items():
-        schema.add(name, data_type)
-    return schema.add(END_FIELD)
+            holder = f"in_{field.within}" if numbered else field.within
+            members.setdefault(holder, T.StructType()).add(name, leaf_type(field))
+    return T.StructType([*(T.StructField(name, kind) for name, kind in members.items()), END_FIELD])
+
+
+def _sound_object(parsed: Column, fields: Sequence[Field]) -> Column:
+    """The cell if it is one object and all its values fit, else null."""
+    return F.when(~had_errors(parsed), enclosed_object(parsed)).cast(_object_type(fields, _own_type, numbered=True))
+
+
+def _flawed_object(parsed: Column, cell: str, fields: Sequence[Field]) -> Column:
+    """The cell if it is one object in which some value does not fit, else null."""
+    again = F.from_json(cell, _object_type(fields, _tolerant_type), STRICT)
+    return F.when(had_errors(parsed) & is_object(cell), again).cast(_object_type(fields, _tolerant_type, numbered=True))
 
 
-def _checked_object(cell: str, fields: Sequence[Field]) -> Column:
-    """The parsed cell, or null. Only cells with errors are read again, to check their syntax."""
-    parsed = F.col(f"_parsed_{cell}")
-    well_formed = F.when(had_errors(parsed), is_object(cell)).otherwise(True)
-    return F.when(well_formed, enclosed_object(parsed)).cast(_object_type(fields, by_column=True))
+def _member(whole: Column, fields: Sequence[Field], field: Field) -> Column:
+    holder = whole if field.within is None else whole[f"in_{field.within}"]
+    return holder[f"f{fields.index(field)}"]
 
 
-def _decode_field(cell: str, fields: Sequence[Field], field: Field) -> tuple[Column, Column]:
-    """A field's value, and whether the cell held something of another type there."""
-    holder, wrong_holder = F.col(f"_object_{cell}"), F.lit(False)
+def _salvage(flawed: Column, cell: str, fields: Sequence[Field], field: Field) -> tuple[Column, Column]:
+    """A field's value in a flawed cell, and whether the cell holds something of another type there."""
+    raw, no_holder = _member(flawed, fields, field), F.lit(False)
     if field.within is not None:
-        alone = F.from_json(cell, StructType().add(field.within, VariantType()), STRICT)[field.within]
-        is_other = F.when(had_errors(F.col(f"_parsed_{cell}")), ~F.schema_of_variant(alone).rlike("^(OBJECT|VOID)"))
-        wrong_holder = F.coalesce(is_other, F.lit(False))
-        holder = F.when(~wrong_holder, holder[f"in_{field.within}"])
-    raw = holder[f"f{fields.index(field)}"]
+        holder = F.from_json(cell, T.StructType().add(field.within, T.VariantType()), STRICT)[field.within]
+        no_holder = F.when(flawed.isNotNull(), ~F.schema_of_variant(holder).rlike("^(OBJECT|VOID)")).eqNullSafe(True)
+        raw = F.when(~no_holder, raw)
     if field.type == "string":
-        return raw, wrong_holder
-    kind, accepted = F.schema_of_variant(raw), _ACCEPTED[field.type].split("|")
-    value = F.when(any_of(kind.startswith(name) for name in accepted), raw.try_cast(field.type))
-    return value, wrong_holder | (raw.isNotNull() & ~F.is_variant_null(raw) & value.isNull())
+        return raw, no_holder
+    value = F.when(F.schema_of_variant(raw).rlike(_ACCEPTED[field.type]), raw.try_cast(field.type))
+    return value, no_holder | (raw.isNotNull() & ~F.is_variant_null(raw) & value.isNull())

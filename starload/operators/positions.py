@@ -1,10 +1,10 @@
 """Kafka positions: topic, partition and offset identify a record across redeliveries."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from starload.functions.values import is_among, is_filled
-from starload.operators.columns import distinct_values
 
 POSITION = ["topic", "kafka_partition", "kafka_offset"]
 
@@ -13,12 +13,12 @@ def has_position() -> Column:
     return is_filled(*POSITION)
 
 
-def not_yet_stored(rows: DataFrame, stored: DataFrame, partition: str, touched_by: DataFrame) -> DataFrame:
+def not_yet_stored(rows: DataFrame, stored: DataFrame, partition: str, touched: Iterable) -> DataFrame:
     """The rows whose position ``stored`` lacks.
 
     ``partition`` is a partition column of the stored table on which the deliveries of a
-    position agree. Only the partitions that occur in ``touched_by``, the delivery that ``rows``
-    comes from, are read, so the cost follows its size and not that of the history.
+    position agree, and ``touched`` are its values in ``rows``. Only these partitions are read,
+    so the cost follows the size of the delivery and not that of the history.
     """
-    nearby = stored.where(is_among(F.col(partition), distinct_values(touched_by, partition)))
+    nearby = stored.where(is_among(partition, touched))
     return rows.join(nearby.select(POSITION), POSITION, "left_anti").select(rows.columns)

@@ -21,9 +21,11 @@ def in_lanes(df: DataFrame) -> GroupedData:
 
 def sketch_totals(df: DataFrame, sketched: Mapping[str, Column], summed: Mapping[str, Column]) -> DataFrame:
     """One row with an HLL sketch per ``sketched`` hash column and a sum per ``summed`` column."""
-    lanes = in_lanes(df).agg(
-        *[F.hll_sketch_agg(value, HLL_BITS).alias(name) for name, value in sketched.items()],
-        *[F.sum(value.cast("bigint")).alias(name) for name, value in summed.items()],
+    # Sketches are aggregated without generated code, so their inputs are computed beforehand.
+    inputs = df.select([value.cast("bigint").alias(name) for name, value in {**sketched, **summed}.items()])
+    lanes = in_lanes(inputs).agg(
+        *[F.hll_sketch_agg(name, HLL_BITS).alias(name) for name in sketched],
+        *[F.sum(name).alias(name) for name in summed],
     )
     return lanes.agg(
         *[F.hll_union_agg(name, True).alias(name) for name in sketched],

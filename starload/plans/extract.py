@@ -50,16 +50,21 @@ SPARSE_FIELDS = (
     Field("syslog_version", "version"),
 )
 
+CELL_FIELDS = {METADATA_CELL: METADATA_FIELDS, VALUE_CELL: VALUE_FIELDS + SPARSE_FIELDS}
+ALL_FIELDS = METADATA_FIELDS + VALUE_FIELDS + SPARSE_FIELDS
+
 MAIN_COLUMNS = tuple(field.column for field in METADATA_FIELDS + VALUE_FIELDS)
 SPARSE_COLUMNS = tuple(field.column for field in SPARSE_FIELDS)
 
+# The name that each column has in the export.
+EXPORT_NAMES = {field.column: field.name for field in ALL_FIELDS}
+
 
 def decode_cells(cells: DataFrame, columns: Collection[str] | None = None, diagnose: bool = False) -> DataFrame:
     """Add the record's columns to rows of JSON cells; the parser skips fields not in ``columns``."""
-    declared = {METADATA_CELL: METADATA_FIELDS, VALUE_CELL: VALUE_FIELDS + SPARSE_FIELDS}
     wanted = {
         cell: [field for field in fields if columns is None or field.column in columns]
-        for cell, fields in declared.items()
+        for cell, fields in CELL_FIELDS.items()
     }
     return decode_json(cells, wanted, diagnose)
 
@@ -100,7 +105,7 @@ def extract_any_layout(spark: SparkSession, path: str) -> DataFrame:
     header = read_header(spark, path)
     flat = extract_inferred(spark, path, header)
     further, known = list(flat.columns), []
-    for field in METADATA_FIELDS + VALUE_FIELDS + SPARSE_FIELDS:
+    for field in ALL_FIELDS:
         spellings = [field.name, *(f"{cell}_{field.name}" for cell in header)]
         value = F.lit(None)
         if source := next((name for name in spellings if name in further), None):

@@ -15,7 +15,7 @@ from starload.plans.events_star import EVENTS_STAR, flatten_events
 from starload.plans.extract import MAIN_COLUMNS, decode_records, extract, extract_inferred
 from starload.plans.incremental import IncrementalLoad
 from starload.plans.log_star import FLAT_COLUMNS, LOG_STAR
-from starload.plans.pipeline import run_pipeline
+from starload.plans.pipeline import load_scratch_star, run_pipeline
 from starload.plans.transform import keep_parsed_leases, transform
 from starload.sources.archive import archived_file_id, unpack_files
 from starload.sources.csv_files import CELL_COLUMNS, read_csv_cells
@@ -32,6 +32,12 @@ def csv_to_star_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_pipeline(spark, unpack_files(export_files(spark, data_dir)), warehouse.path, warehouse.prefix)
 
 
+def star_with_export_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole pipeline for SQL that expects the export's field names, and null for keys without a member."""
+    warehouse, folder = scratch_warehouse(spark, create_databases=False), unpack_files(export_files(spark, data_dir))
+    return run_pipeline(spark, folder, warehouse.path, warehouse.prefix, export_names=True, unmatched=None, show=0)
+
+
 def read_multiline_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the CSV files as a table of unparsed cells, each with its file and record number."""
     records = read_csv_cells(spark, unpack_files(export_files(spark, data_dir)), numbered=True)
@@ -101,17 +107,17 @@ def build_dim_dhcp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_fact_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One fact per cleaned record, keyed by six lookups in the stored dimensions."""
-    return _load_log_star(spark, data_dir).facts()
+    return load_scratch_star(syslog_records(spark, data_dir)).facts()
 
 
 def load_star_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load step; returns the size and key range of each of the seven tables it wrote."""
-    return _load_log_star(spark, data_dir).describe()
+    return load_scratch_star(syslog_records(spark, data_dir)).describe()
 
 
 def star_flat_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored star as one wide table, with values in place of keys."""
-    return _load_log_star(spark, data_dir).flat_view().select(*FLAT_COLUMNS)
+    return load_scratch_star(syslog_records(spark, data_dir)).flat_view().select(*FLAT_COLUMNS)
 
 
 def declared_star_for_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,12 +155,6 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return restarted.loader.facts()
 
 
-def _load_log_star(spark: SparkSession, data_dir: str) -> StarLoader:
-    loader = StarLoader(scratch_warehouse(spark, create_databases=False), LOG_STAR)
-    loader.load(transform(syslog_records(spark, data_dir)))
-    return loader
-
-
 def _cleaned_export(cells: DataFrame) -> DataFrame:
     return transform(decode_records(cells, MAIN_COLUMNS))
 

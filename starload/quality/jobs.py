@@ -42,13 +42,18 @@ def flatten_inferred_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store sound records in ``raw.accepted`` and the others in ``raw.rejects``, which is returned."""
-    warehouse = scratch_warehouse(spark)
-    accepted, rejected = records.validate(kafka_export(spark, data_dir))
-    routes = {"raw.accepted": accepted, "raw.rejects": rejected}
+    warehouse, validated = scratch_warehouse(spark), checkpoint(records.validate(kafka_export(spark, data_dir)))
+    routes = {"raw.accepted": records.accepted(validated), "raw.rejects": records.rejected(validated)}
     concurrently(spark, lambda name: warehouse.table(name).append(routes[name]), routes)
     return warehouse.table("raw.rejects").read()
 
 
+def repair_quarantined_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Win back the rejected records whose integers were merely written as text or as fractions."""
+    rejects = records.rejected(records.validate(kafka_export(spark, data_dir)))
+    return records.repaired(checkpoint(rejects)).drop(*SPARSE_COLUMNS)
+
+
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every exported row of each batch."""
     return records.reconcile(kafka_export(spark, data_dir))
@@ -74,6 +79,11 @@ def reparse_raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsing.reparsed_leases(syslog_records(spark, data_dir))
 
 
+def check_header_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events whose facility or level can be corrected from the header of their raw message."""
+    return parsing.header_priorities(syslog_records(spark, data_dir))
+
+
 def lease_parse_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which lease fields the patterns find on each host, to spot devices with another format."""
     return parsing.parse_coverage(syslog_records(spark, data_dir))
@@ -89,6 +99,11 @@ def default_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.default_key_shares(transform(syslog_records(spark, data_dir)), LOG_STAR, by="batch_no")
 
 
+def dimension_growth_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many members each batch adds to each dimension, to tell which ones level off."""
+    return keys.member_growth(transform(syslog_records(spark, data_dir)), LOG_STAR, by="batch_no")
+
+
 def stored_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invalid and twice-listed members of the existing dimensions, and the records they affect."""
     return keys.audit_members(transform(syslog_records(spark, data_dir)), LOG_STAR, stored_members(spark, data_dir))

@@ -2,10 +2,10 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starload.functions.values import all_of, any_of
+from starload.functions.values import all_of, any_of, value_digest
 from starload.operators.columns import stack, union_all
 from starload.operators.groups import with_group_totals
 from starload.warehouse.model import DEFAULT_KEY, Star
@@ -24,6 +24,23 @@ def default_key_shares(cleaned: DataFrame, star: Star, by: str) -> DataFrame:
     return stack(counted, rows, keep=[by]).withColumn("default_share", F.col("default_facts") / F.col("facts"))
 
 
+def member_growth(cleaned: DataFrame, star: Star, by: str) -> DataFrame:
+    """Per dimension and load, numbered in ``by``: the members it uses, those it adds, and all so far."""
+    uses = []
+    for lookup in star.lookups:
+        member = F.when(lookup.dimension.is_member(lookup.sources), value_digest(*lookup.sources))
+        uses.append({"dimension": F.lit(lookup.dimension.name), "member": member})
+    # After this a member has one row per load, however many facts use it.
+    used = stack(cleaned, uses, keep=[by]).dropna(subset="member").distinct()
+    is_new = F.col(by) == F.min(by).over(Window.partitionBy("dimension", "member"))
+    counted = (
+        used.withColumn("is_new", is_new)
+        .groupBy("dimension", by)
+        .agg(F.count("*").alias("used_members"), F.count_if("is_new").alias("new_members"))
+    )
+    return counted.withColumn("members", F.sum("new_members").over(Window.partitionBy("dimension").orderBy(by)))
+
+
 def audit_members(cleaned: DataFrame, star: Star, stored: Mapping[str, DataFrame]) -> DataFrame:
     """The invalid and twice-listed members of the ``stored`` dimensions, given by name.
 

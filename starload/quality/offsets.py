@@ -18,24 +18,27 @@ _BLOCK_OFFSETS = 1024
 def offset_gaps(records: DataFrame) -> DataFrame:
     """The ranges of offsets that are missing between a partition's first and last record."""
     # Each word of 64 offsets becomes a bitmap, in which repeats vanish before the shuffle.
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("kafka_offset").bitwiseAND(63).cast("int"))
+    bit = _shifted(1, F.col("kafka_offset").bitwiseAND(63))
     words = records.groupBy(*PARTITION, F.shiftright("kafka_offset", 6).alias("word")).agg(F.bit_or(bit).alias("bits"))
+    bits, base = F.col("bits"), F.col("word") * 64
 
-    def offsets_without(neighbours: Column) -> Column:
-        edges = F.col("bits").bitwiseAND(F.bitwise_not(neighbours))
-        places = F.filter(F.lit(list(range(64))), lambda place: F.bit_get(edges, place) == 1)
-        return F.transform(places, lambda place: F.col("word") * 64 + place)
+    def highest_offset(among: Column) -> Column:
+        return F.when(among != 0, base + (F.length(F.bin(among)) - 1))
 
-    firsts, lasts = offsets_without(F.shiftleft("bits", 1)), offsets_without(F.shiftrightunsigned("bits", 1))
-    stretches = words.select(*PARTITION, firsts.alias("first"), lasts.alias("last")).select(
-        *PARTITION, F.inline(F.arrays_zip("first", "last"))
+    words = with_earlier(sliced(words, [*PARTITION, "word"]), PARTITION, maxima={"before": highest_offset(bits)})
+    # A full word that follows on from the one before needs no closer look.
+    uneven = words.where((bits != -1) | (F.col("before") + 1 < base))
+    place = F.col("place")
+    resumptions = uneven.withColumn("place", F.explode(F.lit(list(range(64))))).where(
+        F.bit_get(bits.bitwiseAND(F.bitwise_not(F.shiftleft(bits, 1))), place) == 1
     )
-    ordered = with_earlier(sliced(stretches, [*PARTITION, "first"]), PARTITION, maxima={"before": F.col("last")})
-    return ordered.where(F.col("before") + 1 < F.col("first")).select(
+    below = bits.bitwiseAND(F.bitwise_not(_shifted(-1, place)))
+    previous, resumed = F.coalesce(highest_offset(below), "before"), base + place
+    return resumptions.where(previous + 1 < resumed).select(
         *PARTITION,
-        (F.col("before") + 1).alias("first_missing"),
-        (F.col("first") - 1).alias("last_missing"),
-        (F.col("first") - 1 - F.col("before")).alias("missing"),
+        (previous + 1).alias("first_missing"),
+        (resumed - 1).alias("last_missing"),
+        (resumed - 1 - previous).alias("missing"),
     )
 
 
@@ -64,3 +67,7 @@ def partition_health(records: DataFrame) -> DataFrame:
         F.sum(F.aggregate("records", start, step)["late"]).alias("out_of_order"),
     )
     return health.withColumn("topic_share", F.col("records") / F.sum("records").over(Window.partitionBy("topic")))
+
+
+def _shifted(pattern: int, places: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(pattern).cast("bigint"), places.cast("int"))

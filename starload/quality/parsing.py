@@ -4,7 +4,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.functions.addresses import is_valid, rejection_reason
-from starload.functions.messages import LEASE_IP, LEASE_LINE, LEASE_MAC, LEASE_NAME, extract, lease_fields
+from starload.functions.messages import (
+    LEASE_IP,
+    LEASE_LINE,
+    LEASE_MAC,
+    LEASE_NAME,
+    extract,
+    extract_or_null,
+    lease_fields,
+)
 from starload.functions.values import any_of, is_filled, or_empty
 from starload.operators.columns import stack, with_columns_once
 from starload.plans.transform import kept, once
@@ -14,6 +22,10 @@ TOLERANT_MAC = r'DHCP_LEASE": [0-9.]* to ([0-9A-Fa-f:]+)'
 TOLERANT_NAME = r"client name: (.*?)(?:,[ \n]+opt82: |\))"
 TOLERANT_LINE = r"opt82: ([0-9A-Fa-f:]*)"
 
+# A syslog header begins with the priority, which is the facility times 8 plus the level.
+PRIORITY_PATTERN = r"\A<([0-9]{1,3})>"
+HIGHEST_PRIORITY = 191
+
 
 def reparsed_leases(records: DataFrame) -> DataFrame:
     """The events whose raw message gives other lease fields under the tolerant patterns."""
@@ -29,6 +41,15 @@ def reparsed_leases(records: DataFrame) -> DataFrame:
     return once(parsed.where(any_of(F.col(name) != F.col(f"old_{name}") for name in new)), *old, *new)
 
 
+def header_priorities(records: DataFrame) -> DataFrame:
+    """The events whose facility or level is missing or differs from what their syslog header says."""
+    priority = extract_or_null(PRIORITY_PATTERN, "raw_message").cast("int")
+    stated = with_columns_once(kept(records), {"priority": priority}).where(F.col("priority") <= HIGHEST_PRIORITY)
+    facility, level = F.shiftright("priority", 3), F.col("priority") % 8
+    differing = stated.where(~(facility.eqNullSafe(F.col("facility")) & level.eqNullSafe(F.col("log_level"))))
+    return once(differing, "facility", "log_level", facility.alias("header_facility"), level.alias("header_level"))
+
+
 def parse_coverage(records: DataFrame) -> DataFrame:
     """Per host, how many lease messages yield each combination of the four fields."""
     flags = dict(zip(("has_ip", "has_mac", "has_name", "has_opt82"), lease_fields().values()))

@@ -87,16 +87,17 @@ SELECT if(count(DISTINCT cell) OVER (PARTITION BY lower(field)) > 1, cell || '_'
     cell, count(*) FILTER ({_is_filled}) AS non_null
 FROM flat GROUP BY cell, field"""
 
+_integers = {
+    "kafka_offset": ("m", "offset", "BIGINT"),
+    "kafka_partition": ("m", "partition", "INTEGER"),
+    "create_time": ("m", "CreateTime", "BIGINT"),
+    "facility": ("v", "facility", "INTEGER"),
+    "log_level": ("v", "level", "INTEGER"),
+    "log_timestamp": ("v", "timestamp", "BIGINT"),
+}
 _mistyped = " OR ".join(
-    f"(json_type({base.member(document, name)}) <> 'NULL' AND {column} IS NULL)"
-    for document, name, column in [
-        ("m", "CreateTime", "create_time"),
-        ("m", "offset", "kafka_offset"),
-        ("m", "partition", "kafka_partition"),
-        ("v", "facility", "facility"),
-        ("v", "level", "log_level"),
-        ("v", "timestamp", "log_timestamp"),
-    ]
+    f"(json_type({base.member(cell, name)}) <> 'NULL' AND {column} IS NULL)"
+    for column, (cell, name, _) in _integers.items()
 )
 
 REJECTED_RECORDS = f"""
@@ -109,6 +110,20 @@ SELECT row_id, batch_no,
     metadata_json, value_json
 FROM decoded WHERE reason IS NOT NULL"""
 
+_written = {column: base.text_of(base.member(cell, name)) for column, (cell, name, _) in _integers.items()}
+_mended = ", ".join(
+    rf"TRY_CAST(regexp_extract({_written[column]}, '^(-?[0-9]+)(\.0+)?$', 1) AS {kind}) AS {column}"
+    for column, (_, _, kind) in _integers.items()
+)
+
+REPAIRED_RECORDS = f"""
+WITH {base.decoded_from("kafka_export")},
+mistyped AS (SELECT * FROM decoded WHERE m IS NOT NULL AND v IS NOT NULL AND ({_mistyped})),
+mended AS (SELECT * REPLACE ({_mended}) FROM mistyped)
+SELECT row_id, batch_no, {base.record_columns}, message FROM mended
+WHERE {" AND ".join(f"({text} IS NULL OR {column} IS NOT NULL)" for column, text in _written.items())}
+    AND coalesce(json_type(kafka_key), 'NULL') IN ('NULL', 'OBJECT') AND {base.has_position}"""
+
 RECONCILIATION = f"""
 WITH {base.kept_export}, {base.first_deliveries},
 outcomes AS (
@@ -145,6 +160,31 @@ SELECT {position}, dhcp_lease_mac_addr AS old_mac, dhcp_lease_client_name AS old
 FROM events_once
 WHERE raw_message <> '' AND (mac <> old_mac OR client_name <> old_client_name OR opt82 <> old_opt82)"""
 
+HEADER_PRIORITIES = f"""
+WITH {events},
+stated AS (
+    SELECT *, TRY_CAST(regexp_extract(raw_message, '^<([0-9]{{1,3}})>', 1) AS INTEGER) AS priority FROM events_once
+)
+SELECT {position}, facility, log_level, priority // 8 AS header_facility, priority % 8 AS header_level
+FROM stated
+WHERE priority < 24 * 8 AND (facility IS DISTINCT FROM header_facility OR log_level IS DISTINCT FROM header_level)"""
+
+MEMBER_GROWTH = f"""
+WITH {kept},
+used AS (
+    SELECT 'host' AS dimension, batch_no, [host] AS member FROM kept WHERE host <> ''
+    UNION SELECT 'kafka', batch_no, [kafka_partition::VARCHAR, topic] FROM kept WHERE {base.has_partition}
+    UNION SELECT 'raw_msg', batch_no, [raw_message, log_type] FROM kept WHERE {base.has_message}
+    UNION SELECT 'dhcp', batch_no, [{lease_triple}] FROM kept WHERE {base.has_triple}
+    UNION SELECT 'ip', batch_no, [remote_address] FROM kept WHERE {base.assignable("remote_address")}
+    UNION SELECT 'ip', batch_no, [dhcp_lease_ip_addr] FROM kept WHERE {base.assignable("dhcp_lease_ip_addr")}
+),
+firsts AS (SELECT dimension, min(batch_no) AS since FROM used GROUP BY dimension, member)
+SELECT *,
+    (SELECT count(*) FROM firsts f WHERE f.dimension = u.dimension AND since = batch_no) AS new_members,
+    (SELECT count(*) FROM firsts f WHERE f.dimension = u.dimension AND since <= batch_no) AS members
+FROM (SELECT dimension, batch_no, count(*) AS used_members FROM used GROUP BY ALL) u"""
+
 PARSE_COVERAGE = f"""
 WITH {kept},
 counted AS (

@@ -1,18 +1,21 @@
 """CSV exports: a header, then one record per Kafka message with two quoted JSON cells."""
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starload.functions.values import all_of, quoted
+from starload.sources.files import SPLIT_ABOVE_BYTES, is_among_files, is_to_be_split, list_files
 from starload.sources.split_csv import read_in_splits
 
 CELL_COLUMNS = ("metadata_json", "value_json")
 
-# Spark reads a CSV file with line breaks in its cells in one task; larger files are split.
-SPLIT_ABOVE_BYTES = 256 * 1024 * 1024
-
 # Left to itself the reader guesses one line ending per file and rewrites it inside cells too.
 # Ending records at LF keeps the cells as they are; _cells drops what is left of a CRLF.
 _FORMAT = {"header": True, "multiLine": True, "escape": '"', "lineSep": "\n"}
@@ -24,21 +27,23 @@ def read_csv_cells(
     columns: Sequence[str] = CELL_COLUMNS,
     numbered: bool = False,
     split_above: int = SPLIT_ABOVE_BYTES,
+    only: Collection[str] | None = None,
 ) -> DataFrame:
     """One row per record of the files at ``path``: ``file_path`` and the unparsed cells as ``columns``.
 
     Empty and missing cells are null, further cells are ignored and empty lines are no records.
-    ``numbered`` adds ``record_no``, which counts from 1 in each file.
+    ``numbered`` adds ``record_no``, which counts from 1 in each file. If ``only`` lists values of
+    ``file_path``, no other file is opened.
+
+    Spark reads a CSV file with line breaks in its cells in one task, so files of more than
+    ``split_above`` bytes go to a reader that shares them among many.
     """
-    is_large = F.col("_metadata.file_size") > split_above
-    records = _cells(spark.read.schema(_schema(columns)).options(**_FORMAT).csv(str(path)).where(~is_large))
+    is_wanted, is_large = is_among_files(only), is_to_be_split(split_above)
+    records = _cells(spark.read.schema(_schema(columns)).options(**_FORMAT).csv(str(path)).where(is_wanted & ~is_large))
     if numbered:
-        # One task reads a file from start to end, and split_above bounds the window's size.
-        in_file = Window.partitionBy("file_path").orderBy("record_no")
-        records = records.withColumn("record_no", F.monotonically_increasing_id())
-        records = records.withColumn("record_no", F.row_number().over(in_file).cast("bigint"))
-    if not list_files(spark, path).where(is_large).select("length").isEmpty():
-        lines = spark.read.text(str(path), lineSep="\n").where(is_large)
+        records = _number_records(records)
+    if not list_files(spark, path).where(is_wanted & is_large).select("length").isEmpty():
+        lines = spark.read.text(str(path), lineSep="\n").where(is_wanted & is_large)
         records = records.unionByName(read_in_splits(lines, columns).select(*map(quoted, records.columns)))
     return records
 
@@ -52,17 +57,32 @@ def stream_csv_cells(spark: SparkSession, folder: str, max_files_per_trigger: in
     return _cells(reader.csv(str(folder)))
 
 
-def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """The files at ``path`` that are not empty; ``content`` is read only if it is selected."""
-    return spark.read.format("binaryFile").load(str(path))
-
-
 def read_header(spark: SparkSession, path: str) -> list[str]:
     """The column names of the largest file at ``path``, whose header is least likely to be cut off."""
     largest = list_files(spark, path).agg(F.max_by("path", "length")).first()[0]
     return spark.read.csv(largest, header=True, escape='"').columns if largest else []
 
 
+def content_digests(
+    spark: SparkSession, path: str, only: Collection[str] | None = None, split_above: int = SPLIT_ABOVE_BYTES
+) -> DataFrame:
+    """``file_path`` and a ``digest`` of the content, for the files at ``path`` that are not empty.
+
+    A file that is too large to hash in one task is known by its size and by the hashes of its
+    numbered records, which can be combined in any order.
+    """
+    files, is_large = list_files(spark, path).where(is_among_files(only)), is_to_be_split(split_above)
+    digests = files.where(~is_large).select("_metadata.file_path", F.sha2("content", 256).alias("digest"))
+    large = files.where(is_large).select("_metadata.file_path", "length")
+    if not (large_paths := [row.file_path for row in large.collect()]):
+        return digests
+    records = read_csv_cells(spark, path, numbered=True, split_above=split_above, only=large_paths)
+    hashed = records.select("file_path", F.sha2(F.to_json(F.struct("record_no", *CELL_COLUMNS)), 256).alias("hash"))
+    words = [F.bit_xor(F.conv(F.substring("hash", start, 15), 16, 10).cast("bigint")) for start in range(1, 60, 15)]
+    combined = large.join(hashed.groupBy("file_path").agg(F.array(*words).alias("words")), "file_path", "left")
+    return digests.union(combined.select("file_path", F.sha2(F.to_json(F.struct("length", "words")), 256)))
+
+
 def _schema(columns: Sequence[str]) -> str:
     return ", ".join(f"{quoted(name)} string" for name in columns)
 
@@ -79,3 +99,20 @@ def _tidy(cell: Column) -> Column:
     cell = F.when(cell.endswith("\r"), F.regexp_replace(cell, r'\A([^",\n]*)\r\z', "$1")).otherwise(cell)
     # The reader hands over the opening quote if the file is cut off right after it.
     return F.when(~cell.isin("", '"'), cell)
+
+
+def _number_records(records: DataFrame) -> DataFrame:
+    """Count each file's records in the task that reads it; a window would shuffle all the text."""
+
+    def number(batches):
+        seen = Counter()
+        for batch in batches:
+            files = pc.run_end_encode(batch["file_path"])
+            numbers, start = np.empty(batch.num_rows, np.int64), 0
+            for path, end in zip(files.values.to_pylist(), files.run_ends.to_pylist()):
+                numbers[start:end] = seen[path] + 1 + np.arange(end - start)
+                seen[path] += end - start
+                start = end
+            yield batch.append_column("record_no", pa.array(numbers))
+
+    return records.mapInArrow(number, StructType(list(records.schema)).add("record_no", "long"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starload.functions.epochs import HOUR_MS, day_number
+from starload.operators.columns import distinct_values
 from starload.operators.positions import POSITION, not_yet_stored
 from starload.plans.transform import kept
 from starload.session import concurrently
@@ -28,13 +29,16 @@ def with_day(rows: DataFrame, time: str) -> DataFrame:
     return rows.withColumn(DAY, day_number(time))
 
 
-def append_first_deliveries(table: Table, rows: DataFrame) -> None:
-    """Append the records that a ``daily_table`` lacks; doing so again adds nothing.
+def append_first_deliveries(table: Table, rows: DataFrame) -> list[int]:
+    """Append the records that a ``daily_table`` lacks, and return the days in ``rows``.
 
-    A redelivery is a copy and so has the day of its original: only the days in ``rows`` are read.
+    A redelivery is a copy and so has the day of its original: only these days are read. Appending
+    the same rows again adds nothing.
     """
-    stored = table.create(rows.schema).read()
-    table.append(gathered(not_yet_stored(rows.dropDuplicates(POSITION), stored, DAY, touched_by=rows), DAY))
+    stored, days = table.create(rows.schema).read(), distinct_values(rows, DAY)
+    if days:
+        table.append(gathered(not_yet_stored(rows.dropDuplicates(POSITION), stored, DAY, days), DAY))
+    return days
 
 
 def drop_redeliveries(

@@ -9,7 +9,6 @@ from starload.functions.addresses import is_assignable
 from starload.functions.epochs import DAY_MS, MINUTE_MS, hour_start
 from starload.functions.messages import LEASE_IP, LEASE_MAC
 from starload.functions.values import or_empty
-from starload.operators.columns import distinct_values
 from starload.operators.ordered import join_as_of
 from starload.operators.positions import POSITION
 from starload.operators.sessions import daily_sessions, whole_sessions
@@ -22,6 +21,7 @@ from starload.warehouse.updates import upsert
 
 HOST_EVENTS = "raw.host_events"
 HOURLY_COUNTS = "dw.hourly_host_counts"
+CLIENT_LEASES = "raw.client_leases"
 LEASE_SESSIONS = "dw.daily_lease_sessions"
 LEASES = "raw.leases"
 RELEASES = "raw.releases"
@@ -76,9 +76,9 @@ def track_sessions(records: DataFrame, warehouse: Warehouse, every: str | None =
         return daily_sessions(granted, ["mac"], "log_timestamp", DAY, SESSION_GAP_MS)
 
     def update(batch: DataFrame, warehouse: Warehouse, _: int) -> None:
-        batch, granted = checkpoint(batch), daily_table(warehouse, "raw.client_leases")
-        append_first_deliveries(granted, batch)
-        touched = granted.read().where(F.col(DAY).isin(distinct_values(batch, DAY)))
+        granted = daily_table(warehouse, CLIENT_LEASES)
+        days = append_first_deliveries(granted, checkpoint(batch))
+        touched = granted.read().where(F.col(DAY).isin(days))
         daily_table(warehouse, LEASE_SESSIONS).replace_partitions(gathered(sessions_of(touched), DAY))
 
     dated = with_day(lease_records(records).select(*POSITION, "mac", "log_timestamp"), "log_timestamp")
@@ -104,8 +104,7 @@ def pair_releases(records: DataFrame, warehouse: Warehouse, every: str | None =
 
         def store(name: str) -> list[int]:
             rows = checkpoint(with_day(arrivals[name].select(*POSITION, "ip", "mac", "log_timestamp"), "log_timestamp"))
-            append_first_deliveries(daily_table(warehouse, name), rows)
-            return distinct_values(rows, DAY)
+            return append_first_deliveries(daily_table(warehouse, name), rows)
 
         lease_days, release_days = concurrently(warehouse.spark, store, arrivals)
         days = {*release_days, *lease_days, *(day + 1 for day in lease_days)}

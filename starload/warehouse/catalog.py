@@ -9,16 +9,12 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from starload.functions.values import quoted
-from starload.session import create_folder, path_exists, qualified, scratch_folder
+from starload.functions.values import quoted, sql_literal
+from starload.session import create_folder, folder_size, path_exists, qualified, scratch_folder
 
 DATABASES = ("raw", "dw")
 
 
-def _literal(value: object) -> str:
-    return "NULL" if value is None else "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 @dataclass(frozen=True)
 class Table:
     """A catalog table over a folder of Parquet files; ``partition_by`` maps names to types.
@@ -42,7 +38,7 @@ class Table:
         found = path_exists(self.spark, self.location)
         self.spark.sql(
             f"CREATE TABLE {self.name} ({columns}) USING parquet OPTIONS (partitionOverwriteMode 'dynamic') "
-            f"{partitioning} LOCATION {_literal(self.location)}"
+            f"{partitioning} LOCATION {sql_literal(self.location)}"
         )
         if not found:
             create_folder(self.spark, self.location)
@@ -62,6 +58,9 @@ class Table:
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
         return {int(row[0].split("/")[0].partition("=")[2]) for row in listed}
 
+    def size_in_bytes(self) -> int:
+        return folder_size(self.spark, self.location)
+
     def append(self, rows: DataFrame) -> None:
         """Add rows, matching columns by name; creates the table if it is missing."""
         self._arranged(rows).write.insertInto(self.name)
@@ -80,7 +79,7 @@ class Table:
         """Replace the partitions with these values by no rows and forget them."""
         nulls = ", ".join("NULL" for name in self.read().columns if name not in self.partition_by)
         for values in partitions:
-            spec = ", ".join(f"{name} = {_literal(values[name])}" for name in self.partition_by)
+            spec = ", ".join(f"{name} = {sql_literal(values[name])}" for name in self.partition_by)
             self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({spec}) SELECT {nulls} WHERE false")
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({spec})")
 
@@ -119,7 +118,7 @@ class Warehouse:
     def create_databases(self) -> "Warehouse":
         for database in DATABASES:
             name, location = self.prefix + database, self.folder(database)
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_literal(location)}")
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {sql_literal(location)}")
             found = qualified(self.spark, unquote(self.spark.catalog.getDatabase(name).locationUri))
             if found != location:
                 raise ValueError(f"database {name} already exists at {found}, not at {location}")

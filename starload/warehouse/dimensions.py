@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starload.functions.values import value_digest
 from starload.operators.columns import one_row, stack
 from starload.operators.ordered import number_rows
 from starload.warehouse.catalog import Table, Warehouse
@@ -19,16 +20,16 @@ ADOPTED_LOAD = 0
 
 DIGEST = "value_digest"
 
+# A dimension of at least LARGE_BYTES is not shuffled for a load of at most FEW_VALUES values.
+# Their hashes, 16 MB at most, are broadcast instead and pick out the members during the scan.
+LARGE_BYTES = 256 * 1024 * 1024
+FEW_VALUES = 2_000_000
+
 
 def match_columns(dimension: Dimension, values: Sequence[str]) -> dict[str, Column]:
     """The stored columns that identify a member, each computed from the given value columns."""
     typed = [F.col(value).cast(kind) for value, kind in zip(values, dimension.columns.values())]
-    if not dimension.long_values:
-        return dict(zip(dimension.columns, typed))
-    # With the lengths in front, ('ab', 'c') and ('a', 'bc') are different texts.
-    texts = [value.cast("string") for value in typed]
-    framed = F.concat(*[F.concat(F.octet_length(text).cast("string"), F.lit(":"), text) for text in texts])
-    return {DIGEST: F.unhex(F.sha2(framed, 256))}
+    return {DIGEST: value_digest(*typed)} if dimension.long_values else dict(zip(dimension.columns, typed))
 
 
 def role_values(rows: DataFrame, roles: Sequence[Lookup]) -> DataFrame:
@@ -80,14 +81,13 @@ class DimensionTable:
         dimension, names, loads = self.dimension, list(self.dimension.columns), self.table.loads()
         values = role_values(rows, roles).where(dimension.is_member(names))
         if loads <= {DEFAULT_LOAD}:
-            new, highest = values.distinct(), 0
+            new = values.distinct()
         else:
-            stored, match = self.stored(), match_columns(dimension, names)
+            match = match_columns(dimension, names)
             candidates = values.withColumns(match).dropDuplicates(list(match))
-            new = candidates.join(stored.select(*match), list(match), "left_anti").select(names)
-            highest = max(stored.agg(F.max(dimension.key)).first()[0] or 0, 0)
-        order = dimension.order or names
-        numbered = number_rows(new.withColumns(dimension.attribute_columns()), order, dimension.key, after=highest)
+            new = candidates.join(self.stored_for(rows, roles).select(*match), list(match), "left_anti").select(names)
+        new = new.withColumns(dimension.attribute_columns())
+        numbered = number_rows(new, dimension.order or names, dimension.key, after=self._highest_key(loads))
         self.table.replace_partitions(self._as_stored(numbered, max(loads | {ADOPTED_LOAD}) + 1))
         return self
 
@@ -97,6 +97,17 @@ class DimensionTable:
         # decides whether this side of a join is small enough to broadcast.
         return self.table.read().where(F.col(LOAD_NO) >= DEFAULT_LOAD)
 
+    def stored_for(self, rows: DataFrame, roles: Sequence[Lookup]) -> DataFrame:
+        """The stored rows that values in ``rows`` can match, and perhaps others.
+
+        This keeps the shuffles of a small load, such as a micro-batch, from growing with the history.
+        """
+        if self.table.size_in_bytes() < LARGE_BYTES or rows.count() * len(roles) > FEW_VALUES:
+            return self.stored()
+        match = match_columns(self.dimension, list(self.dimension.columns))
+        wanted = role_values(rows, roles).select(F.xxhash64(*match.values()).alias("_wanted")).distinct()
+        return self.stored().join(F.broadcast(wanted), F.xxhash64(*match) == F.col("_wanted"), "left_semi")
+
     def members(self) -> DataFrame:
         """Key, values and attributes of all members, the default included."""
         return self.stored().drop(DIGEST, LOAD_NO)
@@ -105,6 +116,14 @@ class DimensionTable:
         """Whether no value can be stored under two keys, which only adopted members may be."""
         return ADOPTED_LOAD not in self.table.loads()
 
+    def _highest_key(self, loads: set[int]) -> int:
+        """The highest positive key, or 0. Keys rise with the loads, so the last one with members has it."""
+        for load_no in sorted(loads - {DEFAULT_LOAD}, reverse=True):
+            highest = self.table.read().where(F.col(LOAD_NO) == load_no).agg(F.max(self.dimension.key)).first()[0]
+            if highest is not None:
+                return max(highest, 0)
+        return 0
+
     def _default_member(self) -> DataFrame:
         columns, default = self.dimension.columns, self.dimension.default
         values = [F.lit(value).cast(kind).alias(name) for (name, kind), value in zip(columns.items(), default)]

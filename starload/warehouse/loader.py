@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,9 +56,10 @@ class StarLoader:
         """Run all steps of the first load; the switches skip what was prepared beforehand."""
         if create_databases:
             self.warehouse.create_databases()
+        first_steps = [partial(self.write_first_raw, rows)]
         if create_dimension_tables:
-            self.create_dimension_tables()
-        self.write_first_raw(rows)
+            first_steps.append(self.create_dimension_tables)
+        concurrently(self.warehouse.spark, lambda step: step(), first_steps)
         self.fill_dimensions()
         self.fill_facts()
 
@@ -87,7 +89,8 @@ class StarLoader:
     def fill_facts(self, load_no: int = 1) -> None:
         """Write one fact per stored raw row of a load, creating the fact table if it is missing."""
         log.info("Writing load %d to %s", load_no, self.fact_table.name)
-        keyed = look_up_keys(self._raw_of(load_no), self.star.lookups, self._keys(), self.unmatched)
+        rows = self._raw_of(load_no)
+        keyed = look_up_keys(rows, self.star.lookups, self._keys_for(rows), self.unmatched)
         facts = keyed.select(*self.star.fact_columns, LOAD_NO)
         if self.star.time:
             facts = gathered(facts.withColumn(FACT_DATE, utc_date(self.star.time)), FACT_DATE)
@@ -125,10 +128,11 @@ class StarLoader:
     def _raw_of(self, load_no: int) -> DataFrame:
         return self.raw_table.read().where(F.col(LOAD_NO) == load_no)
 
-    def _keys(self) -> dict[str, DataFrame]:
+    def _keys_for(self, rows: DataFrame) -> dict[str, DataFrame]:
         def keys_of(dimension: Dimension) -> DataFrame:
             table = self.dimension_table(dimension)
-            return table.stored() if table.is_unique() else lowest_keys(table.stored(), dimension)
+            members = table.stored_for(rows, self.star.roles(dimension))
+            return members if table.is_unique() else lowest_keys(members, dimension)
 
         names = [dimension.name for dimension in self.star.dimensions]
         return dict(zip(names, concurrently(self.warehouse.spark, keys_of, self.star.dimensions)))

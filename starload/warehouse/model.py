@@ -95,3 +95,17 @@ class Star:
     def carrying(self, *columns: str) -> "Star":
         """The same star with more raw columns at the front of its facts."""
         return replace(self, columns=(*columns, *self.columns))
+
+    def renamed(self, names: Mapping[str, str]) -> "Star":
+        """The same star over raw columns of other names, which facts and dimensions then use too."""
+
+        def new(name: str | None) -> str | None:
+            return names.get(name, name)
+
+        def renamed_lookup(lookup: Lookup) -> Lookup:
+            columns = {new(name): kind for name, kind in lookup.dimension.columns.items()}
+            dimension = replace(lookup.dimension, columns=columns, order=[*map(new, lookup.dimension.order)])
+            return replace(lookup, dimension=dimension, sources=[*map(new, lookup.sources)])
+
+        columns = [renamed_lookup(column) if isinstance(column, Lookup) else new(column) for column in self.columns]
+        return replace(self, columns=columns, time=new(self.time))

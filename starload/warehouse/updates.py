@@ -1,4 +1,4 @@
-"""Updates and deletions on Parquet tables, by rewriting only the partitions they touch."""
+"""Updates, deletions and compaction of Parquet tables, by rewriting only the partitions they touch."""
 
 from collections.abc import Callable, Sequence
 
@@ -12,6 +12,8 @@ from starload.warehouse.catalog import Table, gathered
 
 WRITTEN_BY = "written_by_batch"
 
+SMALL_FILE_BYTES = 8 * 1024 * 1024
+
 
 def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
     """Replace the stored rows with the keys of ``rows`` and add the rest; keys must not be null."""
@@ -39,7 +41,7 @@ def fold_in(table: Table, delta: DataFrame, batch_no: int, combine: Callable[[Da
 
 
 def delete_rows(table: Table, rows: DataFrame, condition: Column) -> None:
-    """Delete where ``condition`` holds; ``rows`` is the table, perhaps with helper columns."""
+    """Delete where ``condition`` holds; ``rows`` are whole partitions of the table, perhaps with more columns."""
     names, doomed = list(table.partition_by), F.coalesce(condition, F.lit(False))
     counts = rows.groupBy(*names).agg(F.count_if(doomed).alias("gone"), F.count_if(~doomed).alias("left"))
     affected = counts.where(F.col("gone") > 0).collect()
@@ -49,3 +51,23 @@ def delete_rows(table: Table, rows: DataFrame, condition: Column) -> None:
             rows = rows.where(is_among(name, {row[name] for row in shrunk}))
         table.replace_partitions(rows.where(~doomed).select(table.read().columns))
     table.clear_partitions([row.asDict() for row in affected if not row["left"]])
+
+
+def partition_sizes(table: Table) -> DataFrame:
+    """``records``, ``files`` and ``bytes`` of each partition; no data column is read."""
+    files = table.read().groupBy(*table.partition_by, "_metadata.file_path", "_metadata.file_size").count()
+    totals = F.sum("count").alias("records"), F.count("*").alias("files"), F.sum("file_size").alias("bytes")
+    return files.groupBy(*table.partition_by).agg(*totals)
+
+
+def compact(table: Table, small_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
+    """Rewrite the partitions with several files that are small on average; returns the sizes before.
+
+    A stream that reads the table's folder would take the new files for new rows.
+    """
+    [partition] = table.partition_by
+    sizes = checkpoint(partition_sizes(table))
+    is_scattered = (F.col("files") > 1) & (F.col("bytes") < F.col("files") * small_bytes)
+    if scattered := distinct_values(sizes.where(is_scattered), partition):
+        table.replace_partitions(gathered(table.read().where(is_among(partition, scattered)), partition))
+    return sizes

@@ -62,6 +62,10 @@ ODD_MEMBERS = [
     '"load": 2',
     '"odd name.`x`": true',
     '"\\u00e9": []',
+    '"~tilde": "~"',
+    '"7": "\\u0031"',
+    '"say \\"true\\"": "true"',
+    '"deep": "{\\"a\\": 1}"',
 ]
 
 

@@ -47,6 +47,18 @@ def test_load_of_another_layout_keeps_unknown_fields(spark, run, folders, capsys
     assert_same_rows(raw.select("dhcp_lease_mac_addr", "site.*"), [("aa:01", 3)])
 
 
+def test_sql_written_for_the_export_names_runs_on_the_star(spark, folders):
+    exports, warehouse = folders
+    deliver(exports / "a.csv", {1: "b", 2: None})
+    main(["load", str(exports), str(warehouse), "--export-names", "--null-keys"])
+    joined = spark.sql("""
+        SELECT f.offset, f.CreateTime = f.timestamp, f.level, f.host_id, k.partition, m.type, r.remoteAddress
+        FROM dw.fact_kafka_logs f JOIN dw.dim_kafka k USING (kafka_id) JOIN dw.dim_raw_msg m USING (raw_msg_id)
+        JOIN raw.raw_data r ON r.offset = f.offset AND r.rawMessage = m.raw_msg""")
+    sender = "10.0.0.2"
+    assert_same_rows(joined, [(1, True, 6, 1, 0, "RFC3164", sender), (2, True, 6, None, 0, "RFC3164", sender)])
+
+
 def test_a_scheduler_runs_each_step_on_its_own(spark, run, folders):
     exports, warehouse = folders
     deliver(exports / "a.csv", {1: "b", 2: "a"})

@@ -83,5 +83,6 @@ def test_a_cell_is_an_object_only_if_nothing_else_is_in_it(spark):
 
 
 def test_blank_and_null_values(spark):
-    found = evaluate(spark, [None, "", " "], is_filled("value"), F.coalesce(is_among("value", [None, " "]), F.lit(False)))
+    is_listed = F.coalesce(is_among("value", [None, " "]), F.lit(False))
+    found = evaluate(spark, [None, "", " "], is_filled("value"), is_listed)
     assert found == {None: (False, True), "": (False, False), " ": (True, True)}

@@ -21,6 +21,7 @@ from tests.compare import assert_matches_sql
 
 EXPECTED = {
     plans.csv_to_star_warehouse: plans_sql.FACTS_OF_CSV_FILES,
+    plans.star_with_export_names: plans_sql.FACTS_UNDER_EXPORT_NAMES,
     plans.read_multiline_csv: plans_sql.CSV_CELLS,
     plans.read_csv_in_splits: plans_sql.CSV_CELLS,
     plans.extract_csv_export: plans_sql.EXTRACTED_RECORDS,
@@ -43,13 +44,16 @@ EXPECTED = {
     quality.first_record_schema_loss: quality_sql.FIRST_RECORD_LOSSES,
     quality.flatten_inferred_columns: quality_sql.FLAT_COLUMN_FILL,
     quality.quarantine_bad_records: quality_sql.REJECTED_RECORDS,
+    quality.repair_quarantined_records: quality_sql.REPAIRED_RECORDS,
     quality.load_reconciliation: quality_sql.RECONCILIATION,
     quality.host_key_conflicts: quality_sql.HOST_CONFLICTS,
     quality.drop_empty_columns: quality_sql.COLUMN_FILL,
     quality.reparse_raw_messages: quality_sql.REPARSED_LEASES,
+    quality.check_header_priorities: quality_sql.HEADER_PRIORITIES,
     quality.lease_parse_coverage: quality_sql.PARSE_COVERAGE,
     quality.invalid_address_report: quality_sql.REJECTED_ADDRESSES,
     quality.default_key_counts: quality_sql.DEFAULT_KEY_SHARES,
+    quality.dimension_growth_by_batch: quality_sql.MEMBER_GROWTH,
     quality.stored_key_audit: quality_sql.FAULTY_MEMBERS,
     quality.kafka_offset_gaps: quality_sql.OFFSET_GAPS,
     quality.kafka_partition_health: quality_sql.PARTITION_HEALTH,
@@ -93,6 +97,7 @@ EXPECTED = {
 # These are measured against exact figures or by their accuracy in other test modules.
 TESTED_ELSEWHERE = {
     plans.extract_with_inferred_schema,
+    maintenance.compact_small_files,
     modelling.stateless_member_keys,
     modelling.suggest_star_model,
     analytics.cluster_clients,

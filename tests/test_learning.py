@@ -104,8 +104,8 @@ def test_learned_patterns_cover_every_event(spark, awkward_dir):
 def test_the_suggested_model_finds_the_planted_star(spark, tmp_path):
     rng, rows = random.Random(8), []
     for index in range(3000):
-        client, device = rng.randrange(400), rng.randrange(20)
-        message = lease_message(f"10.0.0.{rng.randrange(250)}", f"aa:{client:03}", f"box {client // 2}", f"{client // 3}")
+        client, device, address = rng.randrange(400), rng.randrange(20), f"10.0.0.{rng.randrange(250)}"
+        message = lease_message(address, f"aa:{client:03}", f"box {client // 2}", f"{client // 3}")
         rows.append(
             {
                 **{"message": message, "raw_message": f"<{index}> {message}", "log_level": rng.choice([3, 6, None])},

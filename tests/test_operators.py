@@ -20,7 +20,8 @@ SCHEMA = "key string, time bigint, value string"
 
 def uneven_rows(seed: int, count: int = 400) -> list[tuple]:
     rng = random.Random(seed)
-    return [(rng.choice(["hot"] * 7 + ["a", "z", ""]), rng.randint(-90, 90), rng.choice("xxxxxy")) for _ in range(count)]
+    keys = ["hot"] * 7 + ["a", "z", ""]
+    return [(rng.choice(keys), rng.randint(-90, 90), rng.choice("xxxxxy")) for _ in range(count)]
 
 
 def test_rows_are_numbered_by_code_point_without_gaps(spark):

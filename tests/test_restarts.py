@@ -1,5 +1,6 @@
 """Streams and summary tables count a record once, also when its batch is run a second time."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -87,3 +88,20 @@ def test_files_of_a_run_that_died_before_registering_them_load_once(warehouse, t
     assert_same_rows(loader.raw.read().select("kafka_offset"), [(1,), (2,), (3,)])
     entries = loader.register.read().select("status", "rows_loaded")
     assert_same_rows(entries, [("loaded", 2), ("duplicate", 0), ("loaded", 1)])
+
+
+def test_a_folder_is_loaded_in_portions_and_known_files_are_not_opened(warehouse, tmp_path):
+    def deliver(name: str, offset: int) -> None:
+        (tmp_path / name).write_text(csv_text([cells_of(log_record(offset))]))
+        os.utime(tmp_path / name, (0, 0))
+
+    for name, offset in {"a.csv": 1, "b's.csv": 2, "c.csv": 1}.items():
+        deliver(name, offset)
+    loader = FileLoader(warehouse, files_per_load=2)
+    loader.load_folder(tmp_path)
+    # The first file keeps its size and time, so only opening it would reveal the change.
+    deliver("a.csv", 7)
+    deliver("c.csv", 33)
+    loader.load_folder(tmp_path)
+    assert_same_rows(loader.raw.read().select("kafka_offset"), [(1,), (2,), (33,)])
+    assert_same_rows(loader.register.read().select("status"), [("loaded",)] * 3 + [("duplicate",)])

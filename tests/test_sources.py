@@ -1,14 +1,17 @@
 """The readers. The files are made up for the tests, and some are damaged on purpose."""
 
+import gzip
 import random
 from datetime import datetime, timezone
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from starload.plans.extract import MAIN_COLUMNS, decode_records
 from starload.sources.archive import archived_file_id, unpack_files
-from starload.sources.csv_files import CELL_COLUMNS, SPLIT_ABOVE_BYTES, read_csv_cells, read_header
+from starload.sources.csv_files import CELL_COLUMNS, content_digests, read_csv_cells, read_header
+from starload.sources.files import SPLIT_ABOVE_BYTES
 from starload.sources.kafka import kafka_cells
 from tests.awkward_data import csv_text
 from tests.compare import assert_same_rows
@@ -55,6 +58,31 @@ def test_records_may_straddle_any_number_of_splits(spark, tmp_path, settings, ma
         assert_same_rows(found, [(1, record_no, *record) for record_no, record in enumerate(records, start=1)])
 
 
+def test_numbering_carries_on_from_one_batch_of_rows_to_the_next(spark, tmp_path, settings):
+    records = [(str(number), "x") for number in range(1, 12)]
+    for file_id in range(20):
+        (tmp_path / f"{file_id}.csv").write_text(csv_text(records))
+    with settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        found = read_numbered(spark, tmp_path, SPLIT_ABOVE_BYTES)
+        assert_same_rows(found, [(file_id, int(record[0]), *record) for file_id in range(20) for record in records])
+
+
+def test_a_compressed_file_is_read_whole_whatever_its_size(spark, tmp_path):
+    records = [("a\nb", "c" * 500)] * 9
+    (tmp_path / "1.csv.gz").write_bytes(gzip.compress(csv_text(records).encode()))
+    assert_same_rows(read_csv_cells(spark, tmp_path, split_above=0).select(*CELL_COLUMNS), records)
+
+
+@pytest.mark.parametrize("split_above", [SPLIT_ABOVE_BYTES, 0], ids=["whole", "split"])
+def test_only_copies_have_the_same_digest(spark, tmp_path, split_above):
+    a, b = ("a", "x\ny"), ("b", None)
+    for file_id, records in enumerate([[a, b, b, a], [a, b, b, a], [b, a, a, b], [a, b], []]):
+        (tmp_path / f"{file_id}.csv").write_text(csv_text(records))
+    digests = content_digests(spark, tmp_path, split_above=split_above)
+    copies = digests.groupBy("digest").agg(F.sort_array(F.collect_list(archived_file_id())))
+    assert sorted(file_ids for _, file_ids in copies.collect()) == [[0, 1], [2], [3], [4]]
+
+
 def test_the_header_comes_from_a_file_that_has_all_of_it(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b"pay")
     (tmp_path / "b.csv").write_bytes(b'payload,"kafka info"\r\n{},{}\r\n')

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from starload.functions.epochs import DAY_MS
 from starload.maintenance.facts import delete_unused_members, expire_facts
+from starload.maintenance.jobs import compact_small_files
+from starload.plans import sql
 from starload.plans.incremental import IncrementalLoad
 from starload.plans.log_star import BY_HOST, BY_RAW_MSG, HOST, RAW_MSG
 from starload.warehouse.catalog import scratch_warehouse
@@ -16,7 +18,7 @@ from starload.warehouse.dimensions import DimensionTable
 from starload.warehouse.facts import BrokenStarError
 from starload.warehouse.loader import AlreadyLoadedError, StarLoader
 from starload.warehouse.model import Star
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rows_of, run_sql
 
 STAR = Star("raw.records", "dw.facts", ("kafka_offset", "create_time", BY_HOST), time="create_time")
 SCHEMA = "topic string, kafka_partition int, kafka_offset bigint, create_time bigint, host string"
@@ -113,6 +115,36 @@ def test_a_load_that_dies_at_any_write_is_completed_by_the_next_run(spark, wareh
     assert load.loader.raw().count() == 4
 
 
+def test_a_small_load_shuffles_only_its_own_members_of_a_large_dimension(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("starload.warehouse.dimensions.LARGE_BYTES", 0)
+    monkeypatch.setattr("starload.warehouse.dimensions.FEW_VALUES", 3)
+    history, small = records(spark, dict(enumerate("bcde"))), records(spark, {7: "d", 8: "a", 9: None})
+    load = IncrementalLoad(warehouse, STAR)
+    load.load(history, 1)
+    load.load(small, 2)
+
+    hosts = load.loader.dimension_table(HOST)
+    assert_same_rows(host_keys(load.loader).where("kafka_offset > 3"), [(7, 3), (8, 5), (9, -1)])
+    assert_same_rows(hosts.stored_for(small, [BY_HOST]).select("host"), [("a",), ("d",)])
+    assert hosts.stored_for(history, [BY_HOST]).count() == 6
+
+
+def test_keys_carry_on_when_the_members_of_the_last_load_have_expired(spark, warehouse):
+    loader = StarLoader(warehouse, STAR)
+    loader.load(records(spark, {1: "a"}))
+    loader.dimension_table(HOST).add_members(records(spark, {2: "unused"}), [BY_HOST])
+    delete_unused_members(loader, HOST)
+    hosts = DimensionTable(reopened(warehouse), HOST).add_members(records(spark, {3: "b"}), [BY_HOST])
+    assert_same_rows(hosts.members(), [(-1, ""), (1, "a"), (2, "b")])
+
+
+def test_compaction_leaves_one_file_per_day_and_every_record(spark, awkward_dir):
+    report = rows_of(compact_small_files(spark, awkward_dir))
+    per_day = f"WITH {sql.kept} SELECT {sql.utc_date('log_timestamp')}, count(*) FROM kept GROUP BY ALL"
+    assert_same_rows([row[:2] for row in report], run_sql(awkward_dir, per_day))
+    assert max(before for *_, before, _ in report) > 1 and {after for *_, after in report} == {1}
+
+
 def test_loads_run_in_turn(spark, warehouse):
     load, rows = IncrementalLoad(warehouse, STAR), records(spark, {1: "a"})
     with pytest.raises(ValueError, match="count from 1"):
