@@ -1,6 +1,6 @@
 """Decode JSON cells into flat, typed columns from a declared list of fields."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +20,12 @@ COLUMN_TYPES = {
 }
 
 # The kinds of JSON literals that each column type accepts, as schema_of_variant names them.
-_ACCEPTED = {"int": "^BIGINT", "bigint": "^BIGINT", "double": "^(BIGINT|DECIMAL|DOUBLE)", "boolean": "^BOOLEAN"}
+_ACCEPTED = {
+    "int": ["BIGINT"],
+    "bigint": ["BIGINT"],
+    "double": ["BIGINT", "DECIMAL", "DOUBLE"],
+    "boolean": ["BOOLEAN"],
+}
 
 
 @dataclass(frozen=True)
@@ -34,84 +39,65 @@ class Field:
 
 
 def decode_json(df: DataFrame, cells: Mapping[str, Sequence[Field]], diagnose: bool = False) -> DataFrame:
-    """Add a column for every field of every cell.
+    """Add a column for every field of every cell, from one parse of just these fields.
 
     A cell that is not exactly one JSON object gives null for all its fields. A value that does
     not fit its column is null and leaves the others alone; string columns take any value as
     its JSON text. Names are case-sensitive, and of a name given twice the last counts.
 
-    A sound cell is parsed once, straight into the columns' types. Only a cell on which that
-    parse reports an error is read again, value by value.
-
     ``diagnose`` adds ``<cell>_readable`` and ``<cell>_mistyped``, which tell why nulls appear.
     """
-    first_reading, objects = {}, {}
+    readings, findings = {}, {}
     columns = [F.col(quoted(name)) for name in df.columns]
     for cell, fields in cells.items():
-        parsed, sound, flawed = (f"_{stage}_{cell}" for stage in ("parsed", "sound", "flawed"))
-        first_reading[parsed] = parse_enclosed(cell, _object_type(fields, _own_type))
-        objects[sound] = _sound_object(F.col(parsed), fields)
-        objects[flawed] = _flawed_object(F.col(parsed), cell, fields)
+        parsed, whole = F.col(f"_parsed_{cell}"), F.col(f"_object_{cell}")
+        readings[f"_parsed_{cell}"] = parse_enclosed(cell, _object_type(fields))
+        # An error may be a mere misfit of one value, so only then is the syntax checked on its own.
+        found = F.when(~had_errors(parsed) | is_object(cell), enclosed_object(parsed))
+        findings[f"_object_{cell}"] = found.cast(_object_type(fields, numbered=True))
 
         faults = []
-        for field in fields:
-            salvaged, fault = _salvage(F.col(flawed), cell, fields, field)
-            columns.append(F.coalesce(_member(F.col(sound), fields, field), salvaged).alias(field.column))
+        for index, field in enumerate(fields):
+            holder = whole
+            if field.within is not None:
+                is_misfit = f"_misfit_{cell}_{index}"
+                findings[is_misfit] = had_errors(parsed) & _holds_no_object(cell, field.within)
+                holder = F.when(~F.col(is_misfit), whole[f"in_{field.within}"])
+                faults.append(F.col(is_misfit))
+            value, fault = _typed(holder[f"f{index}"], field.type)
+            columns.append(value.alias(field.column))
             faults.append(fault)
         if diagnose:
-            columns.append((F.col(sound).isNotNull() | F.col(flawed).isNotNull()).alias(f"{cell}_readable"))
-            columns.append((F.col(flawed).isNotNull() & any_of(faults)).alias(f"{cell}_mistyped"))
-    return with_columns_once(with_columns_once(df, first_reading), objects).select(columns)
-
-
-def _own_type(field: Field) -> T.DataType:
-    return COLUMN_TYPES[field.type]
-
+            columns.append(whole.isNotNull().alias(f"{cell}_readable"))
+            columns.append((whole.isNotNull() & any_of(faults)).alias(f"{cell}_mistyped"))
+    return with_columns_once(with_columns_once(df, readings), findings).select(columns)
 
-def _tolerant_type(field: Field) -> T.DataType:
-    # A variant takes any value and remembers its kind, so "6" and 6 can be told apart.
-    return T.StringType() if field.type == "string" else T.VariantType()
 
-
-def _object_type(
-    fields: Sequence[Field], leaf_type: Callable[[Field], T.DataType], numbered: bool = False
-) -> T.StructType:
+def _object_type(fields: Sequence[Field], numbered: bool = False) -> T.StructType:
     """The struct to parse into; ``numbered`` gives it names that cannot clash by case."""
     members: dict[str, T.DataType] = {}
     for index, field in enumerate(fields):
         name = f"f{index}" if numbered else field.name
+        # A variant takes any value and remembers its kind, so "6" and 6 can be told apart.
+        kind = T.StringType() if field.type == "string" else T.VariantType()
         if field.within is None:
-            members[name] = leaf_type(field)
+            members[name] = kind
         else:
-            holder = f"in_{field.within}" if numbered else field.within
-            members.setdefault(holder, T.StructType()).add(name, leaf_type(field))
+            members.setdefault(f"in_{field.within}" if numbered else field.within, T.StructType()).add(name, kind)
     return T.StructType([*(T.StructField(name, kind) for name, kind in members.items()), END_FIELD])
 
 
-def _sound_object(parsed: Column, fields: Sequence[Field]) -> Column:
-    """The cell if it is one object and all its values fit, else null."""
-    return F.when(~had_errors(parsed), enclosed_object(parsed)).cast(_object_type(fields, _own_type, numbered=True))
-
-
-def _flawed_object(parsed: Column, cell: str, fields: Sequence[Field]) -> Column:
-    """The cell if it is one object in which some value does not fit, else null."""
-    again = F.from_json(cell, _object_type(fields, _tolerant_type), STRICT)
-    return F.when(had_errors(parsed) & is_object(cell), again).cast(_object_type(fields, _tolerant_type, numbered=True))
-
-
-def _member(whole: Column, fields: Sequence[Field], field: Field) -> Column:
-    holder = whole if field.within is None else whole[f"in_{field.within}"]
-    return holder[f"f{fields.index(field)}"]
+def _holds_no_object(cell: str, name: str) -> Column:
+    """Whether the cell has a value under ``name`` that is neither an object nor null. Never null."""
+    value = F.from_json(cell, T.StructType().add(name, T.VariantType()), STRICT)[name]
+    return (~F.schema_of_variant(value).rlike("^(OBJECT|VOID)")).eqNullSafe(True)
 
 
-def _salvage(flawed: Column, cell: str, fields: Sequence[Field], field: Field) -> tuple[Column, Column]:
-    """A field's value in a flawed cell, and whether the cell holds something of another type there."""
-    raw, no_holder = _member(flawed, fields, field), F.lit(False)
-    if field.within is not None:
-        holder = F.from_json(cell, T.StructType().add(field.within, T.VariantType()), STRICT)[field.within]
-        no_holder = F.when(flawed.isNotNull(), ~F.schema_of_variant(holder).rlike("^(OBJECT|VOID)")).eqNullSafe(True)
-        raw = F.when(~no_holder, raw)
-    if field.type == "string":
-        return raw, no_holder
-    value = F.when(F.schema_of_variant(raw).rlike(_ACCEPTED[field.type]), raw.try_cast(field.type))
-    return value, no_holder | (raw.isNotNull() & ~F.is_variant_null(raw) & value.isNull())
+def _typed(parsed: Column, kind: str) -> tuple[Column, Column]:
+    """A parsed value as its column takes it, and whether the cell holds something of another type there."""
+    if kind == "string":
+        return parsed, F.lit(False)
+    fits = any_of(F.schema_of_variant(parsed).startswith(literal) for literal in _ACCEPTED[kind])
+    # Going through the literal's text is quicker than casting the variant itself.
+    value = F.when(fits, F.to_json(parsed).try_cast(kind))
+    return value, parsed.isNotNull() & ~F.is_variant_null(parsed) & value.isNull()

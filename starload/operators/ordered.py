@@ -8,7 +8,7 @@ slices. Each slice is processed on its own and then corrected by what the slices
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starload.functions.values import all_of, or_zero
@@ -23,24 +23,19 @@ _ROW_IN_SLICE = (1 << 33) - 1
 
 
 def sliced(df: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Sort into slices; adds ``SLICE`` and ``SEQUENCE``, which both rise with ``order``.
-
-    Rows that tie stay in one slice, so aggregate them first. The slices are checkpointed,
-    because their bounds come from a sample and might differ in a second evaluation.
-    """
-    in_order = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    return checkpoint(in_order.withColumns({SLICE: F.spark_partition_id(), SEQUENCE: F.monotonically_increasing_id()}))
+    """Sort into slices for ``with_earlier``; adds ``SLICE`` and ``SEQUENCE``, which both rise with ``order``."""
+    rows, slices = _sorted_slices(df, order)
+    # Left to a window's hashing, several slices of a hot key could meet in one task again.
+    return rows.withMetadata(SLICE, {"slices": slices}).repartitionById(slices, SLICE)
 
 
 def number_rows(df: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
     """Number all rows ``after + 1``, ``after + 2``, ... in ``order``, without gaps."""
-    rows = sliced(df, order)
-    slices = rows.rdd.getNumPartitions()
+    rows, slices = _sorted_slices(df, order)
     sizes = dict(rows.groupBy(SLICE).count().collect()) if slices > 1 else {}
     firsts = accumulate((sizes.get(index, 0) for index in range(slices - 1)), initial=after + 1)
     first_of_slice = F.expr(f"array({', '.join(f'{first}L' for first in firsts)})")[F.col(SLICE)]
-    number = first_of_slice + F.col(SEQUENCE).bitwiseAND(_ROW_IN_SLICE)
-    return rows.withColumn(name, number).drop(SLICE, SEQUENCE)
+    return rows.withColumn(name, first_of_slice + _row_in_slice()).drop(SLICE, SEQUENCE)
 
 
 def with_earlier(
@@ -53,39 +48,28 @@ def with_earlier(
     """Add aggregates over the earlier rows of the same key to rows ``sliced`` by key first.
 
     ``sums`` start at 0, ``maxima`` at null, and ``latest`` gives the last value that is not null.
+    The rows may have gained columns since they were sliced, but none of them may be missing.
     """
-    sums, latest = sums or {}, latest or {}
-    stamped = {name: F.when(v.isNotNull(), F.struct(SEQUENCE, v.alias("value"))) for name, v in latest.items()}
-    inputs = {**sums, **(maxima or {}), **stamped}
-    aggregate = {name: F.sum if name in sums else F.max for name in inputs}
-
-    def preceding(partition: Sequence[str], order: str):
-        return Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-
-    # A cut between two slices divides at most one key, so there are fewer carries than slices.
-    earlier_slices = preceding(keys, SLICE)
-    carries = (
-        rows.groupBy(SLICE, *keys)
-        .agg(*[aggregate[name](value).alias(name) for name, value in inputs.items()])
-        .select(
-            *[F.col(name).alias(f"_carry_{name}") for name in (SLICE, *keys)],
-            *[aggregate[name](name).over(earlier_slices).alias(f"_carry_{name}") for name in inputs],
-            F.count("*").over(earlier_slices).alias("_carry_slices"),
-        )
-        .where(F.col("_carry_slices") > 0)
+    sums, maxima, latest = sums or {}, maxima or {}, latest or {}
+    in_slice = _preceding([SLICE, *keys], SEQUENCE)
+    local = rows.withColumns(
+        {name: or_zero(F.sum(value).over(in_slice)) for name, value in sums.items()}
+        | {name: F.max(value).over(in_slice) for name, value in maxima.items()}
+        | {name: F.last(value, ignorenulls=True).over(in_slice) for name, value in latest.items()}
     )
-    in_slice = preceding([SLICE, *keys], SEQUENCE)
-    local = rows.withColumns({name: aggregate[name](value).over(in_slice) for name, value in inputs.items()})
-    same_piece = all_of(F.col(name).eqNullSafe(F.col(f"_carry_{name}")) for name in (SLICE, *keys))
-
-    def combined(name: str) -> Column:
-        if name in sums:
-            return or_zero(name) + or_zero(f"_carry_{name}")
-        greatest = F.greatest(name, f"_carry_{name}")
-        return greatest["value"] if name in latest else greatest
-
-    joined = local.join(F.broadcast(carries), same_piece, "left")
-    return joined.select(*rows.columns, *[combined(name).alias(name) for name in inputs])
+    if rows.schema[SLICE].metadata["slices"] == 1:
+        return local
+
+    carry = F.col("_carry")
+    corrected = (
+        {name: F.col(name) + or_zero(carry[name]) for name in sums}
+        | {name: F.greatest(name, carry[name]) for name in maxima}
+        | {name: F.coalesce(name, carry[name]["value"]) for name in latest}
+    )
+    stamped = {name: F.when(v.isNotNull(), F.struct(SEQUENCE, v.alias("value"))) for name, v in latest.items()}
+    carries = _carries(rows, keys, sums, {**maxima, **stamped})
+    joined = local.join(F.broadcast(carries), _equal_to(carry, [SLICE, *keys]), "left")
+    return joined.withColumns(corrected).drop("_carry")
 
 
 def runs(df: DataFrame, keys: Sequence[str], time: str, values: Sequence[str]) -> DataFrame:
@@ -94,25 +78,20 @@ def runs(df: DataFrame, keys: Sequence[str], time: str, values: Sequence[str]) -
     Gives the keys and values, ``run_no`` (from 1 per key), ``first_at``, ``last_at``, ``rows``
     and ``next_at``, the start of the following run or null.
     """
-    value = F.struct(*values)
-    steps = sliced(df.groupBy(*keys, time, *values).count(), [*keys, time, *values])
-    steps = with_earlier(steps, keys, latest={"previous": value})
-    steps = steps.withColumn("starts", (~value.eqNullSafe(F.col("previous"))).cast("bigint"))
+    steps = sliced(df.select(*keys, time, *values), [*keys, time, *values]).withColumn("_values", F.struct(*values))
+    steps = with_earlier(steps, keys, latest={"previous": F.col("_values")})
+    steps = steps.withColumn("starts", (~F.col("_values").eqNullSafe(F.col("previous"))).cast("bigint"))
     steps = with_earlier(steps, keys, sums={"runs_before": F.col("starts")})
 
     # Each step counts for its own run, and a run's first step also ends the run before.
-    own = {"run_no": F.col("runs_before") + F.col("starts"), "own": F.lit(True)}
-    ended = {"run_no": F.when(F.col("starts") == 1, F.col("runs_before")), "own": F.lit(False)}
-    parts = stack(steps, [own, ended], keep=[*keys, time, *values, "count"]).where(F.col("run_no") > 0)
-
-    def of_run(name: str) -> Column:
-        return F.when(F.col("own"), F.col(name))
-
-    return parts.groupBy(*keys, "run_no").agg(
-        *[F.max(of_run(name)).alias(name) for name in values],
-        F.min(of_run(time)).alias("first_at"),
-        F.max(of_run(time)).alias("last_at"),
-        F.sum(of_run("count")).alias("rows"),
+    own = {"run_no": F.col("runs_before") + F.col("starts"), "run": "_values", "own": F.lit(True)}
+    ended = {"run_no": F.when(F.col("starts") == 1, F.col("runs_before")), "run": "previous", "own": F.lit(False)}
+    parts = stack(steps, [own, ended], keep=[*keys, time]).where(F.col("run_no") > 0)
+    own_time = F.when(F.col("own"), F.col(time))
+    return parts.groupBy(*keys, "run_no", *[F.col("run")[name].alias(name) for name in values]).agg(
+        F.min(own_time).alias("first_at"),
+        F.max(own_time).alias("last_at"),
+        F.count_if("own").alias("rows"),
         F.max(F.when(~F.col("own"), F.col(time))).alias("next_at"),
     )
 
@@ -125,14 +104,54 @@ def join_as_of(left: DataFrame, right: DataFrame, keys: Sequence[str], time: str
     match nothing. Both sides are sorted together, so no pairs of rows are ever formed.
     """
     payload = [column for column in right.columns if column not in (*keys, time)]
-    offers = (
-        right.dropna(subset=[*keys, time])
-        .groupBy(*keys, time)
-        .agg(F.max(F.struct(time, *payload)).alias("_offer"))
-        .withColumn("_is_left", F.lit(False))
-    )
+    offer = F.struct(time, *payload).alias("_offer")
+    offers = right.dropna(subset=[*keys, time]).distinct().select(*keys, time, offer, F.lit(False).alias("_is_left"))
     both = offers.unionByName(left.withColumn("_is_left", F.lit(True)), allowMissingColumns=True)
-    # The remaining left columns break ties, so that even one key at one time can be divided.
-    tie_breakers = [column for column in left.columns if column not in (*keys, time)]
-    rows = sliced(both, [*keys, time, "_is_left", *tie_breakers])
+    rows = sliced(both, [*keys, time, "_is_left", "_offer"])
     return with_earlier(rows, keys, latest={name: F.col("_offer")}).where("_is_left").select(*left.columns, name)
+
+
+def _sorted_slices(df: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
+    """The rows with ``SLICE`` and ``SEQUENCE``, and the number of slices.
+
+    Ties are broken by the partition that a row comes from, so even equal rows spread over several
+    slices. These are checkpointed, because their bounds come from a sample and might differ in a
+    second evaluation.
+    """
+    ranges = df.withColumn("_source", F.spark_partition_id()).repartitionByRange(*order, "_source")
+    in_order = ranges.drop("_source").sortWithinPartitions(*order)
+    rows = checkpoint(in_order.withColumns({SLICE: F.spark_partition_id(), SEQUENCE: F.monotonically_increasing_id()}))
+    return rows, max(rows.rdd.getNumPartitions(), 1)
+
+
+def _carries(
+    rows: DataFrame, keys: Sequence[str], sums: Mapping[str, Column], maxima: Mapping[str, Column]
+) -> DataFrame:
+    """The struct ``_carry`` of a slice, a key and what earlier slices hold of that key.
+
+    Only the key with which a slice begins can have earlier rows elsewhere. So both these keys
+    and the result have at most one row per slice, and all other keys are left out at the scan.
+    """
+    aggregate = dict.fromkeys(sums, F.sum) | dict.fromkeys(maxima, F.max)
+    heads = rows.where(_row_in_slice() == 0).select(F.struct(*keys).alias("_head"))
+    pieces = (
+        rows.join(F.broadcast(heads), _equal_to(F.col("_head"), keys), "left_semi")
+        .groupBy(SLICE, *keys)
+        .agg(*[aggregate[name](value).alias(name) for name, value in {**sums, **maxima}.items()])
+    )
+    earlier = _preceding(keys, SLICE)
+    totals = {name: function(name).over(earlier) for name, function in aggregate.items()}
+    continued = pieces.withColumns({**totals, "_earlier": F.count("*").over(earlier)}).where(F.col("_earlier") > 0)
+    return continued.select(F.struct(SLICE, *keys, *totals).alias("_carry"))
+
+
+def _row_in_slice() -> Column:
+    return F.col(SEQUENCE).bitwiseAND(_ROW_IN_SLICE)
+
+
+def _preceding(partition: Sequence[str], order: str) -> WindowSpec:
+    return Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _equal_to(struct: Column, names: Sequence[str]) -> Column:
+    return all_of(F.col(name).eqNullSafe(struct[name]) for name in names)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starload.functions.epochs import DAY_MS, day_number
 from starload.operators.components import connected_components
 from starload.operators.groups import with_group_totals
-from starload.operators.ordered import SLICE, join_as_of, number_rows, runs, sliced
+from starload.operators.ordered import SLICE, join_as_of, number_rows, runs, sliced, with_earlier
 from starload.operators.sessions import daily_sessions, whole_sessions
 from tests.compare import assert_same_rows
 
@@ -83,3 +83,16 @@ def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
     edges = [*zip(chain, chain[1:]), *((200, leaf) for leaf in range(100, 160)), (300, 300)]
     found = connected_components(spark.createDataFrame(edges * 2, "a int, b int"), "a", "b")
     assert_same_rows(found, [(node, 0) for node in range(1, 30)] + [(node, 100) for node in [*range(101, 160), 200]])
+
+
+def test_equal_rows_span_many_slices_and_still_make_one_run(spark):
+    copies = spark.range(800, numPartitions=8).selectExpr("'hot' AS key", "5L AS time", "IF(id < 799, 'x', 'y') value")
+    assert max(size for _, size in sliced(copies, copies.columns).groupBy(SLICE).count().collect()) <= 200
+    expected = [("hot", 1, "x", 5, 5, 799, 5), ("hot", 2, "y", 5, 5, 1, None)]
+    assert_same_rows(runs(copies, ["key"], "time", ["value"]), expected)
+
+
+def test_every_slice_keeps_a_task_of_its_own(spark):
+    rows = sliced(spark.createDataFrame(uneven_rows(7), SCHEMA), ["key", "time"])
+    summed = with_earlier(rows, ["key"], sums={"before": F.col("time")}).withColumn("task", F.spark_partition_id())
+    assert all(row.task == row[SLICE] for row in summed.collect())
