@@ -5,17 +5,18 @@ import importlib
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
-from starload.plans.incremental import IncrementalLoad
+from starload.plans.incremental import IncrementalLoad, is_incremental
 from starload.plans.log_star import LOG_STAR
-from starload.plans.pipeline import cleaned_records, run_pipeline
+from starload.plans.pipeline import cleaned_records, log_star_loader, run_pipeline, sound_records
 from starload.session import build_session
 from starload.sources.csv_files import stream_csv_cells
 from starload.streaming.loads import load_star
+from starload.warehouse.audit import audit_star
 from starload.warehouse.catalog import Warehouse
-from starload.warehouse.loader import StarLoader
 from starload.warehouse.model import DEFAULT_KEY
 
 JOB_PACKAGES = ("plans", "quality", "maintenance", "modelling", "analytics", "streaming")
@@ -49,9 +50,8 @@ def build_parser() -> argparse.ArgumentParser:
     load = command("load", _load, "load CSV files into a new warehouse and show 20 facts", "input", "warehouse")
     load.add_argument("--no-create-databases", action="store_true", help="they are in the catalog already")
     load.add_argument("--no-create-dimension-tables", action="store_true", help="they are prepared already")
-    load.add_argument("--infer-schema", action="store_true", help="accept any CSV columns and keep unknown fields")
-    load.add_argument("--export-names", action="store_true", help="name columns as the JSON fields, like CreateTime")
-    load.add_argument("--null-keys", action="store_true", help="leave keys without a member null instead of -1")
+    reading = load.add_mutually_exclusive_group()
+    reading.add_argument("--infer-schema", action="store_true", help="accept any CSV columns and keep unknown fields")
 
     step = command("step", _step, "run one step of the first load, for a scheduler")
     step.add_argument("step", choices=STEPS)
@@ -61,6 +61,14 @@ def build_parser() -> argparse.ArgumentParser:
     append = command("append", _append, "add a delivery to an incremental warehouse", "input", "warehouse")
     append.add_argument("--load-no", type=int, required=True, help="from 1, ascending; repeat it to resume")
 
+    for sub in (reading, append):
+        sub.add_argument("--quarantine", action="store_true", help="set damaged records aside in raw.rejects")
+
+    verify = command("verify", _verify, "check a stored star; fails if it breaks a rule", "warehouse")
+    for sub in (load, verify):
+        sub.add_argument("--export-names", action="store_true", help="columns are named as the JSON fields")
+        sub.add_argument("--null-keys", action="store_true", help="keys without a member are null instead of -1")
+
     watch = command("watch", _watch, "load the CSV files that appear in a folder", "input", "warehouse")
     watch.add_argument("--every", help="keep running and look this often, such as '1 minute'")
 
@@ -96,6 +104,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
         create_databases=not args.no_create_databases,
         create_dimension_tables=not args.no_create_dimension_tables,
         infer_schema=args.infer_schema,
+        quarantine=args.quarantine,
         export_names=args.export_names,
         unmatched=None if args.null_keys else DEFAULT_KEY,
     )
@@ -103,7 +112,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _step(spark: SparkSession, args: argparse.Namespace) -> None:
     # Every step registers the databases, because its catalog may have started empty.
-    loader = StarLoader(_warehouse(spark, args), LOG_STAR)
+    loader = log_star_loader(_warehouse(spark, args))
     if args.step == "dimension-tables":
         loader.create_dimension_tables()
     elif args.step == "raw":
@@ -115,7 +124,25 @@ def _step(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _append(spark: SparkSession, args: argparse.Namespace) -> None:
-    IncrementalLoad(_warehouse(spark, args), LOG_STAR).load(cleaned_records(spark, args.input), args.load_no)
+    warehouse = _warehouse(spark, args)
+    load = IncrementalLoad(warehouse, LOG_STAR)
+    # A finished load is skipped, and so has to keep its rejects too.
+    if args.quarantine and not load.is_finished(args.load_no):
+        load.load(sound_records(warehouse, args.input, args.load_no), args.load_no)
+    else:
+        load.load(cleaned_records(spark, args.input), args.load_no)
+
+
+def _verify(spark: SparkSession, args: argparse.Namespace) -> None:
+    warehouse = _warehouse(spark, args)
+    loader = log_star_loader(warehouse, args.export_names, None if args.null_keys else DEFAULT_KEY)
+    if is_incremental(warehouse):
+        loader = replace(loader, raw_partitions=IncrementalLoad.RAW_PARTITIONS)
+    findings = audit_star(loader).collect()
+    for table, rule, checked, violations in findings:
+        print(f"{table} {rule}: {violations} violations in {checked}")
+    if any(finding.violations for finding in findings):
+        raise SystemExit("the star breaks its rules")
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -23,6 +23,11 @@ def subnet_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return subnets.subnet_usage(syslog_records(spark, data_dir), read_table(spark, data_dir, "subnets"))
 
 
+def address_pool_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many addresses of each /24 are in use at every full hour, to see pools run out."""
+    return subnets.addresses_in_use(syslog_records(spark, data_dir))
+
+
 def address_holding_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which client held each address from when to when."""
     return addresses.holding_periods(syslog_records(spark, data_dir))

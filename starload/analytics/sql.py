@@ -180,3 +180,21 @@ SELECT mac, count(*) AS leases, count(DISTINCT {base.floor_div("log_timestamp",
 FROM leases GROUP BY mac"""
 
 LEVELS_OF_EVENTS = f"WITH {events} SELECT {position}, log_level, batch_no, message FROM events_once"
+
+ADDRESSES_IN_USE = f"""
+WITH {leases},
+releases AS (
+    SELECT regexp_extract(message, 'DHCP_RELEASE": ([0-9.]+) from [0-9a-f:]+', 1) AS ip, log_timestamp FROM kept
+),
+freed AS (SELECT {_number("ip")} AS address, log_timestamp AS freed_at FROM releases WHERE {base.valid("ip")}),
+covered AS (
+    SELECT {_number("ip")} AS address, log_timestamp AS leased_at,
+        ({base.floor_div("log_timestamp", 3600000)} + unnest(range(25))) * 3600000 AS snapshot_at
+    FROM leases
+)
+SELECT concat_ws('.', address >> 24, (address >> 16) % 256, (address >> 8) % 256, 0) AS network, snapshot_at,
+    count(DISTINCT address) AS addresses
+FROM covered c
+WHERE snapshot_at - leased_at BETWEEN 0 AND 86399999
+    AND NOT EXISTS (FROM freed f WHERE f.address = c.address AND freed_at > leased_at AND freed_at <= snapshot_at)
+GROUP BY ALL"""

@@ -1,12 +1,12 @@
 """Leases by network: by leading bytes and by the subnets of the address plan."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.functions.addresses import address_number, is_valid
-from starload.functions.epochs import utc_date
-from starload.operators.columns import distinct_values, one_row
-from starload.plans.transform import leases
+from starload.functions.epochs import HOUR_MS, floor_div, utc_date
+from starload.operators.columns import distinct_values, one_row, union_all
+from starload.plans.transform import lease_records, leases, release_records
 
 PREFIX_BYTES = ["byte1", "byte2", "byte3"]
 
@@ -63,5 +63,30 @@ def subnet_usage(records: DataFrame, subnets: DataFrame) -> DataFrame:
     )
 
 
+def addresses_in_use(records: DataFrame, lease_hours: int = 24) -> DataFrame:
+    """An hourly snapshot: per /24 ``network`` and full hour ``snapshot_at``, the addresses then in use.
+
+    An address is in use if its latest lease is less than ``lease_hours`` old and no release of it
+    has followed. Hours in which a network has none give no row.
+    """
+    changes = [
+        rows.select(address_number("ip").alias("number"), "log_timestamp", F.lit(is_lease).alias("is_lease"))
+        for rows, is_lease in [(lease_records(records), True), (release_records(records).where(is_valid("ip")), False)]
+    ]
+    time = F.col("log_timestamp")
+    next_snapshot = floor_div(time, HOUR_MS) + (time % HOUR_MS != 0).cast("bigint")
+    # Only the last change before a snapshot counts, so even the busiest address has one row per hour.
+    states = union_all(changes).groupBy("number", next_snapshot.alias("hour"))
+    states = states.agg((F.max(F.when(F.col("is_lease"), time)) == F.max(time)).alias("is_leased"))
+    until = F.least(F.lead("hour").over(Window.partitionBy("number").orderBy("hour")), F.col("hour") + lease_hours)
+    spans = states.withColumn("until", until).where("is_leased")
+    counted = spans.groupBy(F.shiftright("number", 8).alias("prefix"), "hour", "until").count()
+    hourly = counted.withColumn("hour", F.explode(F.sequence("hour", F.col("until") - 1))).groupBy("prefix", "hour")
+    network = F.format_string("%d.%d.%d.0", *[F.shiftright("prefix", bits) % 256 for bits in (16, 8, 0)])
+    return hourly.agg(F.sum("count").alias("addresses")).select(
+        network.alias("network"), F.try_multiply("hour", F.lit(HOUR_MS)).alias("snapshot_at"), "addresses"
+    )
+
+
 def _prefix(number: Column) -> Column:
     return F.call_function("shiftright", number, 32 - F.col("prefix_len"))

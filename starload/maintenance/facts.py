@@ -77,7 +77,7 @@ def member_uses(loader: StarLoader, dimension: Dimension) -> DataFrame:
 def delete_unused_members(loader: StarLoader, dimension: Dimension) -> None:
     """Delete the members that no fact names, except the default; the others keep their keys."""
     unused = (F.col("facts") == 0) & (F.col(dimension.key) != DEFAULT_KEY)
-    delete_rows(loader.dimension_table(dimension).table, member_uses(loader, dimension), unused)
+    loader.dimension_table(dimension).delete_members(member_uses(loader, dimension), unused)
 
 
 def _pending(lookup: Lookup) -> list[str]:

@@ -6,15 +6,25 @@ from pyspark.sql import functions as F
 from starload.functions.epochs import DAY_MS, utc_date
 from starload.functions.messages import LEASE_IP, lease_fields
 from starload.maintenance import facts, members
+from starload.maintenance.duplicates import merge_faulty_members
+from starload.maintenance.evolution import EvolvingTable
 from starload.maintenance.file_register import FileLoader
 from starload.maintenance.summaries import CurrentLeases, DailySummary
 from starload.operators.positions import POSITION
+from starload.plans.extract import CELL_LABELS
 from starload.plans.log_star import BY_DHCP, BY_HOST, BY_LEASE_IP, BY_REMOTE_IP, DHCP, HOST, IP, LOG_STAR, RAW_MSG
 from starload.plans.pipeline import load_scratch_star
 from starload.plans.transform import events, transform
 from starload.session import checkpoint, concurrently
 from starload.sources.archive import archived_file_id, unpack_files
-from starload.sources.datasets import batches, export_files, stored_members, syslog_records
+from starload.sources.datasets import (
+    batches,
+    export_files,
+    kafka_export,
+    numbered_batches,
+    stored_members,
+    syslog_records,
+)
 from starload.warehouse.catalog import Warehouse, gathered, scratch_warehouse
 from starload.warehouse.dimensions import ADOPTED_LOAD, LOAD_NO, DimensionTable
 from starload.warehouse.model import DEFAULT_KEY, Dimension
@@ -66,6 +76,26 @@ def rekey_unmatched_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return repaired.select(*POSITION, *[lookup.key for lookup in lookups], facts.KEYS_REPAIRED)
 
 
+def merge_duplicate_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store facts against the existing dimensions, remove their faulty members, and return the facts."""
+    warehouse, lookups = scratch_warehouse(spark), [BY_HOST, BY_REMOTE_IP, BY_LEASE_IP, BY_DHCP]
+    stored, keys = stored_members(spark, data_dir), [lookup.key for lookup in lookups]
+    concurrently(spark, lambda d: DimensionTable(warehouse, d).create(adopt=stored[d.name]), [HOST, IP, DHCP])
+    keyed = members.look_up_stored(transform(syslog_records(spark, data_dir)), lookups, stored, unmatched=DEFAULT_KEY)
+    table = warehouse.table("dw.fact_event_keys", {"batch_no": "int"})
+    table.append(keyed.select(*POSITION, *keys, "batch_no"))
+    merge_faulty_members(warehouse, table, lookups)
+    return table.read()
+
+
+def evolve_raw_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load export after export into a flat table that grows with their JSON fields; returns its columns."""
+    table = EvolvingTable(scratch_warehouse(spark), "raw.all_fields", CELL_LABELS)
+    for load_no, cells in numbered_batches(kafka_export(spark, data_dir)):
+        table.load(cells, load_no)
+    return table.column_report().select("cell", "field", "data_type", F.col(LOAD_NO).alias("since_load"), "non_null")
+
+
 def expire_old_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep two weeks of facts and the raw messages they use; returns those messages."""
     loader = load_scratch_star(syslog_records(spark, data_dir))

@@ -2,6 +2,7 @@
 
 from starload.plans import sql as base
 from starload.plans.sql import events, kept, lease_triple, leases, position
+from starload.quality.sql import fields_of, is_filled
 
 
 def _after(table: str, key: str) -> str:
@@ -29,6 +30,11 @@ _stored_keys = """
     (SELECT min(ip_id) FROM stored_ips WHERE ip = r.remote_address) AS remote_ip_address_id,
     (SELECT min(ip_id) FROM stored_ips WHERE ip = r.dhcp_lease_ip_addr) AS dhcp_lease_ip_address_id"""
 
+_stored_lease_key = """(
+    SELECT min(dhcp_id) FROM stored_leases s WHERE s.dhcp_lease_mac_addr = r.dhcp_lease_mac_addr
+        AND s.dhcp_lease_client_name = r.dhcp_lease_client_name AND s.dhcp_lease_opt82 = r.dhcp_lease_opt82
+) AS dhcp_id"""
+
 MERGED_HOSTS = f"""
 WITH {kept}, {_new_hosts}
 SELECT host_id, host, 'stored' AS origin FROM stored_hosts
@@ -57,10 +63,30 @@ SELECT merged.*, last_seen FROM merged LEFT JOIN seen USING ({lease_triple})"""
 
 STORED_KEYS_OF_RECORDS = f"""
 WITH {kept}
-SELECT {position}, {_stored_keys},
-    (SELECT min(dhcp_id) FROM stored_leases s WHERE s.dhcp_lease_mac_addr = r.dhcp_lease_mac_addr
-        AND s.dhcp_lease_client_name = r.dhcp_lease_client_name AND s.dhcp_lease_opt82 = r.dhcp_lease_opt82) AS dhcp_id
-FROM kept r"""
+SELECT {position}, {_stored_keys}, {_stored_lease_key} FROM kept r"""
+
+FACTS_OF_SOUND_MEMBERS = f"""
+WITH {kept}, facts AS (SELECT *, {_stored_keys}, {_stored_lease_key} FROM kept r)
+SELECT {position}, coalesce(CASE WHEN host <> '' THEN host_id END, -1) AS host_id,
+    coalesce(CASE WHEN {base.assignable("remote_address")} THEN remote_ip_address_id END, -1) AS remote_ip_address_id,
+    coalesce(CASE WHEN {base.assignable("dhcp_lease_ip_addr")} THEN dhcp_lease_ip_address_id END, -1)
+        AS dhcp_lease_ip_address_id,
+    coalesce(CASE WHEN {base.has_triple} THEN dhcp_id END, -1) AS dhcp_id, batch_no
+FROM facts"""
+
+COLUMNS_BY_FIELD_AND_TYPE = f"""
+WITH {fields_of("kafka_export", "batch_no")},
+loads AS (SELECT batch_no, row_number() OVER (ORDER BY batch_no) AS load_no FROM kafka_export GROUP BY batch_no),
+typed AS (
+    SELECT batch_no, cell, field, count(*) AS filled,
+        CASE WHEN count({base.integer_of("item", "BIGINT")}) = count(*) THEN 'bigint'
+            WHEN bool_and(json_type(item) IN ('BIGINT', 'UBIGINT', 'DOUBLE')) THEN 'double'
+            WHEN bool_and(json_type(item) = 'BOOLEAN') THEN 'boolean'
+            ELSE 'string' END AS data_type
+    FROM fields WHERE {is_filled} GROUP BY batch_no, cell, field
+)
+SELECT cell, field, data_type, min(load_no)::INTEGER AS since_load, sum(filled)::BIGINT AS non_null
+FROM typed JOIN loads USING (batch_no) GROUP BY ALL"""
 
 REPAIRED_FACTS = f"""
 WITH {events}, {_new_hosts}, {_new_ips}, facts AS (SELECT *, {_stored_keys} FROM events_once r)

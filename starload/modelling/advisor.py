@@ -9,6 +9,7 @@ from pyspark.sql.types import NumericType, StringType
 
 from starload.functions.addresses import is_valid
 from starload.functions.values import is_filled, quoted
+from starload.operators.columns import small_frame
 from starload.operators.sketches import sketch_totals
 
 # A column filled in fewer rows than this is not worth modelling yet.
@@ -61,7 +62,7 @@ def suggest_model(rows: DataFrame) -> DataFrame:
     _group([column for column in texts if column.role == "dimension"], together)
 
     advice = [(c.name, c.data_type, c.filled_share, c.distinct, c.role, c.dimension, c.reason) for c in profiles]
-    return rows.sparkSession.createDataFrame(advice, _ADVICE_SCHEMA)
+    return small_frame(rows.sparkSession, advice, _ADVICE_SCHEMA)
 
 
 def _value_hash(name: str) -> Column:

@@ -4,8 +4,10 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from itertools import chain, count
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starload.functions.values import as_column, quoted
 
@@ -31,6 +33,13 @@ def one_row(spark: SparkSession, *columns: Column) -> DataFrame:
     return spark.range(1, numPartitions=1).select(*columns)
 
 
+def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few rows of metadata as one partition. They go by Arrow, so reading them starts no Python workers."""
+    struct = StructType.fromDDL(schema)
+    columns = {name: [row[index] for row in rows] for index, name in enumerate(struct.names)}
+    return spark.createDataFrame(pa.table(columns), struct).coalesce(1)
+
+
 def with_columns_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add costly columns so that each is computed once per row.
 

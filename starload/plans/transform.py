@@ -73,3 +73,11 @@ def lease_records(records: DataFrame) -> DataFrame:
 def leases(records: DataFrame, *columns: Column | str) -> DataFrame:
     """Position and ``columns`` of the leases, redeliveries counted once."""
     return once(lease_records(records), *columns)
+
+
+def release_records(records: DataFrame) -> DataFrame:
+    """The kept records with a device time that give an address back, with ``ip`` and ``mac``."""
+    message, pattern = F.col("message"), messages.RELEASE_PATTERN
+    released = kept(records).where(message.contains("DHCP_RELEASE") & message.rlike(pattern))
+    fields = {"ip": F.regexp_extract(message, pattern, 1), "mac": F.regexp_extract(message, pattern, 2)}
+    return released.dropna(subset="log_timestamp").withColumns(fields)

@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from starload.operators.columns import drop_columns
 from starload.plans.extract import SPARSE_COLUMNS
 from starload.plans.log_star import LOG_STAR
-from starload.plans.transform import transform
+from starload.plans.pipeline import load_scratch_star
+from starload.plans.transform import kept, transform
 from starload.quality import keys, offsets, parsing, records, schemas
 from starload.session import checkpoint, concurrently
 from starload.sources.archive import archived_file_id, unpack_files
 from starload.sources.csv_files import read_csv_cells
 from starload.sources.datasets import export_files, kafka_export, stored_members, syslog_records
+from starload.warehouse.audit import audit_star
 from starload.warehouse.catalog import scratch_warehouse
 
 
@@ -59,6 +61,11 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.reconcile(kafka_export(spark, data_dir))
 
 
+def position_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that loads skip as redeliveries although their content differs, and in which columns."""
+    return records.conflicting_deliveries(kafka_export(spark, data_dir))
+
+
 def host_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the host in the Kafka key differs from the one in the value that it replaces."""
     return records.conflicting_hosts(kafka_export(spark, data_dir))
@@ -109,6 +116,16 @@ def stored_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.audit_members(transform(syslog_records(spark, data_dir)), LOG_STAR, stored_members(spark, data_dir))
 
 
+def host_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hosts that split one device over several members by case or stray spaces."""
+    return keys.spelling_variants(kept(syslog_records(spark, data_dir)), "host")
+
+
+def audit_stored_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the star, then check its keys and that its facts say exactly what its raw rows say."""
+    return audit_star(load_scratch_star(syslog_records(spark, data_dir)))
+
+
 def kafka_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of offsets that have to be fetched again."""
     return offsets.offset_gaps(syslog_records(spark, data_dir))

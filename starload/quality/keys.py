@@ -81,3 +81,18 @@ def audit_members(cleaned: DataFrame, star: Star, stored: Mapping[str, DataFrame
         F.when(is_valid, F.col("lowest_id")).otherwise(DEFAULT_KEY).alias("keep_id"),
         "matching_rows",
     )
+
+
+def spelling_variants(rows: DataFrame, column: str) -> DataFrame:
+    """The values that become members of their own only through their case or the spaces around them.
+
+    ``usual_spelling`` is the commonest among such values, and of equally common ones the least.
+    """
+    spellings = rows.groupBy(column).agg(F.count("*").alias("records"))
+    spellings = spellings.withColumn("_folded", F.lower(F.trim(column))).where(F.col("_folded") != "")
+    commonest = {"_usual": F.min(F.struct((-F.col("records")).alias("rarity"), F.col(column).alias("spelling")))}
+    compared = with_group_totals(spellings, ["_folded"], commonest, spread_by=[column])
+    usual = F.col("_usual.spelling").alias("usual_spelling")
+    return compared.where(F.col(column) != usual).select(
+        column, "records", usual, (-F.col("_usual.rarity")).alias("usual_records")
+    )

@@ -4,7 +4,7 @@ from starload.plans import sql as base
 from starload.plans.sql import any_char, events, kept, lease_triple, position
 
 
-def _fields_of(rows: str, keep: str) -> str:
+def fields_of(rows: str, keep: str) -> str:
     """``cells`` with their ``document``, and ``fields``: its members, the last of each name."""
     return f"""
 cells AS MATERIALIZED (
@@ -22,18 +22,18 @@ def _last(document: str) -> str:
     return f"json_extract({document}, '$.*')[len({names}) + 1 - list_position(list_reverse({names}), field)]"
 
 
-_is_filled = "coalesce(json_type(item), 'NULL') <> 'NULL'"
+is_filled = "coalesce(json_type(item), 'NULL') <> 'NULL'"
 _is_integer = "regexp_full_match(item::VARCHAR, '-?[0-9]+')"
 
 JSON_SCHEMA = f"""
-WITH RECURSIVE {_fields_of("kafka_export", "row_id")},
+WITH RECURSIVE {fields_of("kafka_export", "row_id")},
 paths(cell, path, item) AS (
     SELECT cell, field, item FROM fields
     UNION ALL
     SELECT cell, path || '.' || field, {_last("item")}
     FROM (SELECT *, unnest(list_distinct(json_keys(item))) AS field FROM paths WHERE json_type(item) = 'OBJECT')
 ),
-typed AS (SELECT *, CASE WHEN {_is_filled} THEN json_type(item) END AS kind FROM paths)
+typed AS (SELECT *, CASE WHEN {is_filled} THEN json_type(item) END AS kind FROM paths)
 SELECT cell, path,
     CASE WHEN count(kind) = 0 THEN 'string'
         WHEN count({base.integer_of("item", "BIGINT")}) = count(kind) THEN 'bigint'
@@ -46,13 +46,13 @@ SELECT cell, path,
 FROM typed GROUP BY cell, path"""
 
 SCHEMA_DRIFT = f"""
-WITH {_fields_of("kafka_export", "batch_no")},
+WITH {fields_of("kafka_export", "batch_no")},
 kinds AS (
     SELECT batch_no, cell, field, string_agg(DISTINCT kind, ',' ORDER BY kind) AS kinds
     FROM (
         SELECT *, CASE WHEN {_is_integer} THEN 'integer' WHEN json_type(item) = 'DOUBLE' THEN 'fraction'
             WHEN json_type(item) = 'VARCHAR' THEN 'string' ELSE lower(json_type(item)) END AS kind
-        FROM fields WHERE {_is_filled}
+        FROM fields WHERE {is_filled}
     ) GROUP BY ALL
 ),
 steps AS (SELECT batch_no, lag(batch_no) OVER (ORDER BY batch_no) AS before_no FROM kafka_export GROUP BY batch_no),
@@ -67,14 +67,14 @@ SELECT *, CASE WHEN kinds_before = '' THEN 'added' WHEN kinds_after = '' THEN 'r
 FROM compared WHERE kinds_before <> kinds_after"""
 
 FIRST_RECORD_LOSSES = f"""
-WITH {base.csv_cells}, {_fields_of("csv_cells", "file_id, record_no")}
+WITH {base.csv_cells}, {fields_of("csv_cells", "file_id, record_no")}
 SELECT file_id, cell, field, sample.document IS NOT NULL AS sample_usable, count(*) AS lost_values
 FROM fields JOIN (SELECT * FROM cells WHERE record_no = 1) sample USING (file_id, cell)
-WHERE fields.record_no > 1 AND {_is_filled} AND NOT coalesce(list_contains(json_keys(sample.document), field), false)
+WHERE fields.record_no > 1 AND {is_filled} AND NOT coalesce(list_contains(json_keys(sample.document), field), false)
 GROUP BY ALL"""
 
 FLAT_COLUMN_FILL = f"""
-WITH {_fields_of("kafka_export", "row_id")},
+WITH {fields_of("kafka_export", "row_id")},
 flat AS (
     SELECT cell, field, item FROM fields
     WHERE NOT (cell = 'metadata' AND field = 'key')
@@ -84,7 +84,7 @@ flat AS (
     FROM fields WHERE cell = 'metadata' AND field = 'key'
 )
 SELECT if(count(DISTINCT cell) OVER (PARTITION BY lower(field)) > 1, cell || '_' || field, field) AS column_name,
-    cell, count(*) FILTER ({_is_filled}) AS non_null
+    cell, count(*) FILTER ({is_filled}) AS non_null
 FROM flat GROUP BY cell, field"""
 
 _integers = {
@@ -260,3 +260,30 @@ SELECT topic, kafka_partition, count(*) AS records, (sum(deliveries) - count(*))
     min(kafka_offset) AS min_offset, max(kafka_offset) AS max_offset, count(*) FILTER (is_late) AS out_of_order,
     count(*) / sum(count(*)) OVER (PARTITION BY topic) AS topic_share
 FROM offsets GROUP BY topic, kafka_partition"""
+
+_contents = ["create_time", "host", "log_type", "raw_message", "remote_address", "facility", "log_level"]
+_contents += ["log_timestamp", "message", *base.sparse_fields]
+_differences = ", ".join(f"if(r.{name} IS DISTINCT FROM l.{name}, '{name}', NULL)" for name in _contents)
+
+CONFLICTING_DELIVERIES = f"""
+WITH {base.kept_export}, {base.first_deliveries}
+SELECT r.row_id, r.batch_no, {position}, l.row_id AS loaded_row_id, concat_ws(',', {_differences}) AS differing_columns
+FROM kept r JOIN loaded l USING ({position})
+WHERE topic <> '' AND differing_columns <> ''"""
+
+HOST_SPELLINGS = f"""
+WITH {kept}
+SELECT host, records, first_value(host) OVER alike AS usual_spelling, first_value(records) OVER alike AS usual_records
+FROM (SELECT host, count(*) AS records FROM kept WHERE trim(host, ' ') <> '' GROUP BY host)
+WINDOW alike AS (PARTITION BY lower(trim(host, ' ')) ORDER BY records DESC, host)
+QUALIFY host <> usual_spelling"""
+
+FINDINGS_OF_SOUND_STAR = f"""
+SELECT table_name, rule, row_count * if(rule = 'keys_have_members', 6, 1) AS checked, 0::BIGINT AS violations
+FROM (
+    SELECT *, unnest(CASE table_name
+        WHEN 'raw.raw_data' THEN ['raw_rows_have_facts']
+        WHEN 'dw.fact_kafka_logs' THEN ['facts_have_raw_rows', 'keys_have_members']
+        ELSE ['one_default', 'unique_keys', 'unique_values'] END) AS rule
+    FROM ({base.TABLE_SIZES})
+)"""

@@ -29,6 +29,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Successive loads run the same generated code, more of it than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM does not compile longer methods, so very wide projections are faster in pieces.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 # Appends stage their files in a folder named after this number. If every application used the
@@ -88,6 +90,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def has_visible_entries(spark: SparkSession, path: str) -> bool:
+    """Whether the folder exists and holds more than markers and the hidden drafts of unfinished writes."""
+    file_system, location = _resolve(spark, path)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return any(not entry.getPath().getName().startswith((".", "_")) for entry in entries)
+
+
 def create_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _resolve(spark, path)
     file_system.mkdirs(location)

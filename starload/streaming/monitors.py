@@ -12,7 +12,7 @@ from starload.functions.values import or_empty
 from starload.operators.ordered import join_as_of
 from starload.operators.positions import POSITION
 from starload.operators.sessions import daily_sessions, whole_sessions
-from starload.plans.transform import kept, lease_records
+from starload.plans.transform import kept, lease_records, release_records
 from starload.session import checkpoint, concurrently
 from starload.streaming.deliveries import DAY, append_first_deliveries, daily_table, drop_redeliveries, with_day
 from starload.streaming.running import for_each_batch
@@ -30,9 +30,6 @@ CLIENT_ALERTS = "dw.unknown_client_alerts"
 
 SESSION_GAP_MS = 5 * MINUTE_MS
 
-# The format of a release message: its address and its MAC.
-RELEASE_PATTERN = r'DHCP_RELEASE": ([0-9.]+) from ([0-9a-f:]+)'
-
 
 def count_hourly(records: DataFrame, warehouse: Warehouse, every: str | None = None) -> list[StreamingQuery]:
     """Keep ``dw.hourly_host_counts`` up to date: events, errors and leases by device time.
@@ -100,7 +97,7 @@ def pair_releases(records: DataFrame, warehouse: Warehouse, every: str | None =
     """
 
     def update(batch: DataFrame, warehouse: Warehouse, _: int) -> None:
-        arrivals = {LEASES: lease_records(batch), RELEASES: _release_records(batch)}
+        arrivals = {LEASES: lease_records(batch), RELEASES: release_records(batch)}
 
         def store(name: str) -> list[int]:
             rows = checkpoint(with_day(arrivals[name].select(*POSITION, "ip", "mac", "log_timestamp"), "log_timestamp"))
@@ -115,13 +112,6 @@ def pair_releases(records: DataFrame, warehouse: Warehouse, every: str | None =
     return for_each_batch(records, warehouse, RELEASED_LEASES, update, every)
 
 
-def _release_records(records: DataFrame) -> DataFrame:
-    message = F.col("message")
-    released = kept(records).where(message.contains("DHCP_RELEASE") & message.rlike(RELEASE_PATTERN))
-    fields = {"ip": F.regexp_extract(message, RELEASE_PATTERN, 1), "mac": F.regexp_extract(message, RELEASE_PATTERN, 2)}
-    return released.dropna(subset="log_timestamp").withColumns(fields)
-
-
 def _ended_leases(releases: DataFrame, leases: DataFrame) -> DataFrame:
     holder, time = ["ip", "mac"], "log_timestamp"
     latest = F.col("lease")[time]

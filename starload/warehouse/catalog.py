@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starload.functions.values import quoted, sql_literal
-from starload.session import create_folder, folder_size, path_exists, qualified, scratch_folder
+from starload.session import create_folder, folder_size, has_visible_entries, path_exists, qualified, scratch_folder
 
 DATABASES = ("raw", "dw")
 
@@ -46,6 +46,17 @@ class Table:
             self.spark.catalog.recoverPartitions(self.name)
         return self
 
+    def add_columns(self, schema: StructType) -> "Table":
+        """Add the columns of ``schema`` that the table lacks; files without them read as null there."""
+        known = set(self.read().columns)
+        if missing := [column for column in schema if column.name not in known]:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({StructType(missing).toNullable().toDDL()})")
+        return self
+
+    def exists(self) -> bool:
+        """Whether a write to the table has ever been completed."""
+        return has_visible_entries(self.spark, self.location)
+
     def read(self) -> DataFrame:
         """The rows as they are now, including what other sessions have written."""
         self._attach()

@@ -1,4 +1,4 @@
-"""Stored dimensions: a default member, dense keys, and members that are only ever added."""
+"""Stored dimensions: a default member, and dense keys that never change and are never used again."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -11,6 +11,7 @@ from starload.operators.columns import one_row, stack
 from starload.operators.ordered import number_rows
 from starload.warehouse.catalog import Table, Warehouse
 from starload.warehouse.model import DEFAULT_KEY, Dimension, Lookup
+from starload.warehouse.updates import delete_rows
 
 # Every table of a star is partitioned by the load that wrote its rows. Loads count from 1; a
 # dimension counts only those that gave it members.
@@ -91,6 +92,15 @@ class DimensionTable:
         self.table.replace_partitions(self._as_stored(numbered, max(loads | {ADOPTED_LOAD}) + 1))
         return self
 
+    def delete_members(self, stored: DataFrame, condition: Column) -> None:
+        """Delete where ``condition`` holds; ``stored`` are whole loads of the table, perhaps with more columns.
+
+        The highest key is noted first, so that an old extract never finds another member under its keys.
+        """
+        highest = F.lit(self._highest_key(self.table.loads())).cast("bigint").alias("highest_key")
+        self._key_marks.append(one_row(self.warehouse.spark, F.current_timestamp().alias("noted_at"), highest))
+        delete_rows(self.table, stored, condition)
+
     def stored(self) -> DataFrame:
         """All rows with their bookkeeping columns."""
         # A condition on the partitions makes the planner use their real size, by which it
@@ -116,13 +126,19 @@ class DimensionTable:
         """Whether no value can be stored under two keys, which only adopted members may be."""
         return ADOPTED_LOAD not in self.table.loads()
 
+    @property
+    def _key_marks(self) -> Table:
+        return self.warehouse.table(f"{self.dimension.table}_key_marks", {"highest_key": "bigint"})
+
     def _highest_key(self, loads: set[int]) -> int:
-        """The highest positive key, or 0. Keys rise with the loads, so the last one with members has it."""
+        """The highest positive key ever handed out, or 0."""
+        noted = max(self._key_marks.loads(), default=0) if self._key_marks.exists() else 0
+        # Keys rise with the loads, so the last one with members has the highest.
         for load_no in sorted(loads - {DEFAULT_LOAD}, reverse=True):
             highest = self.table.read().where(F.col(LOAD_NO) == load_no).agg(F.max(self.dimension.key)).first()[0]
             if highest is not None:
-                return max(highest, 0)
-        return 0
+                return max(highest, noted)
+        return noted
 
     def _default_member(self) -> DataFrame:
         columns, default = self.dimension.columns, self.dimension.default

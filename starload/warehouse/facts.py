@@ -5,7 +5,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starload.functions.values import all_of
 from starload.operators.columns import stack, union_all
 from starload.session import checkpoint
 from starload.warehouse.dimensions import match_columns
@@ -73,8 +72,8 @@ def resolve_keys(facts: DataFrame, star: Star, members: Mapping[str, DataFrame])
     return facts.select(*carried, *[label for names in labels.values() for label in names])
 
 
-def broken_keys(facts: DataFrame, star: Star, members: Mapping[str, DataFrame]) -> DataFrame:
-    """The keys that facts use but that have no member or several, from one scan of the facts."""
+def key_uses(facts: DataFrame, star: Star, members: Mapping[str, DataFrame]) -> DataFrame:
+    """Per ``dimension`` and ``member_id``, how many ``facts`` name it and how many ``members`` have it."""
     used = stack(
         facts, [{"dimension": F.lit(lookup.dimension.name), "member_id": lookup.key} for lookup in star.lookups]
     ).withColumns({"facts": F.lit(1), "members": F.lit(0)})
@@ -88,5 +87,4 @@ def broken_keys(facts: DataFrame, star: Star, members: Mapping[str, DataFrame])
         for dimension in star.dimensions
     ]
     counts = union_all([used, *stored]).groupBy("dimension", "member_id")
-    totals = counts.agg(F.sum("facts").alias("facts"), F.sum("members").alias("members"))
-    return totals.where(all_of([F.col("facts") > 0, F.col("members") != 1]))
+    return counts.agg(F.sum("facts").alias("facts"), F.sum("members").alias("members"))

@@ -13,7 +13,7 @@ from starload.operators.columns import union_all
 from starload.session import concurrently
 from starload.warehouse.catalog import Table, Warehouse, gathered
 from starload.warehouse.dimensions import LOAD_NO, DimensionTable
-from starload.warehouse.facts import BrokenStarError, broken_keys, look_up_keys, lowest_keys, resolve_keys
+from starload.warehouse.facts import BrokenStarError, key_uses, look_up_keys, lowest_keys, resolve_keys
 from starload.warehouse.model import DEFAULT_KEY, Dimension, Star
 
 log = logging.getLogger(__name__)
@@ -68,10 +68,14 @@ class StarLoader:
 
     def write_first_raw(self, rows: DataFrame) -> None:
         """Store ``rows`` as load 1, but never in place of rows that are already there."""
-        if self.raw_table.create(rows.schema).loads():
-            raise AlreadyLoadedError(f"{self.raw_table.name} already holds rows")
+        self.raw_table.create(rows.schema)
+        self.check_not_loaded()
         self.write_raw(rows)
 
+    def check_not_loaded(self) -> None:
+        if self.raw_table.exists() and self.raw_table.loads():
+            raise AlreadyLoadedError(f"{self.raw_table.name} already holds rows")
+
     def write_raw(self, rows: DataFrame, load_no: int = 1) -> None:
         log.info("Writing load %d to %s", load_no, self.raw_table.name)
         self.raw_table.replace_partitions(rows.withColumn(LOAD_NO, F.lit(load_no)))
@@ -102,11 +106,14 @@ class StarLoader:
     def facts(self) -> DataFrame:
         return self.fact_table.read().select(*self.star.fact_columns)
 
+    def members(self) -> dict[str, DataFrame]:
+        """The members of each dimension, by its name."""
+        return {dimension.name: self.dimension_table(dimension).members() for dimension in self.star.dimensions}
+
     def flat_view(self) -> DataFrame:
         """The facts with values in place of keys, once every key is known to have one member."""
-        facts = self.facts()
-        members = {d.name: self.dimension_table(d).members() for d in self.star.dimensions}
-        broken = broken_keys(facts, self.star, members)
+        facts, members = self.facts(), self.members()
+        broken = key_uses(facts, self.star, members).where((F.col("facts") > 0) & (F.col("members") != 1))
         if self.unmatched is None:
             broken = broken.dropna(subset="member_id")
         if examples := broken.take(5):

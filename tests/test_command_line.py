@@ -76,6 +76,32 @@ def test_overlapping_deliveries_extend_the_star(spark, run, folders, command):
     assert_same_rows(host_keys(spark, warehouse), [(1, 1), (2, 2)])
 
 
+@pytest.mark.parametrize("command", [["load"], ["append", "--load-no", 1]], ids=["load", "append"])
+def test_damaged_records_can_be_set_aside_and_the_star_verified(spark, run, folders, capsys, command):
+    exports, warehouse = folders
+    sound, mistyped = cells_of(log_record(1)), cells_of(log_record(2, log_level="high"))
+    (exports / "a.csv").write_text(csv_text([sound, mistyped, ("{", sound[1])]))
+    run(*command, exports, warehouse, "--quarantine")
+    assert_same_rows(host_keys(spark, warehouse), [(1, 1)])
+    rejects = spark.read.parquet(str(warehouse / "raw" / "rejects")).where("file_path LIKE '%/a.csv'")
+    assert_same_rows(rejects.select("reason", "metadata_json"), [("bad_type", mistyped[0]), ("bad_json", "{")])
+
+    run("verify", warehouse)
+    assert "raw.raw_data raw_rows_have_facts: 0 violations in 1" in capsys.readouterr().out
+    [fact_file] = (warehouse / "dw" / "fact_kafka_logs").rglob("*.parquet")
+    fact_file.with_name("copy.parquet").write_bytes(fact_file.read_bytes())
+    with pytest.raises(SystemExit, match="breaks its rules"):
+        run("verify", warehouse)
+
+
+def test_a_first_load_that_was_killed_while_writing_can_be_run_again(spark, run, folders):
+    exports, warehouse = folders
+    deliver(exports / "a.csv", {1: "a"})
+    spark.range(1).write.parquet(str(warehouse / "raw" / "raw_data" / ".spark-staging-killed" / "load_no=1"))
+    run("load", exports, warehouse)
+    assert_same_rows(host_keys(spark, warehouse), [(1, 1)])
+
+
 def test_a_job_writes_its_result(spark, run, awkward_dir, tmp_path):
     run("job", "invalid_address_report", awkward_dir, "--output", tmp_path / "report")
     assert not spark.read.parquet(str(tmp_path / "report")).where("address = 'n/a'").isEmpty()

@@ -46,6 +46,7 @@ EXPECTED = {
     quality.quarantine_bad_records: quality_sql.REJECTED_RECORDS,
     quality.repair_quarantined_records: quality_sql.REPAIRED_RECORDS,
     quality.load_reconciliation: quality_sql.RECONCILIATION,
+    quality.position_conflicts: quality_sql.CONFLICTING_DELIVERIES,
     quality.host_key_conflicts: quality_sql.HOST_CONFLICTS,
     quality.drop_empty_columns: quality_sql.COLUMN_FILL,
     quality.reparse_raw_messages: quality_sql.REPARSED_LEASES,
@@ -55,6 +56,8 @@ EXPECTED = {
     quality.default_key_counts: quality_sql.DEFAULT_KEY_SHARES,
     quality.dimension_growth_by_batch: quality_sql.MEMBER_GROWTH,
     quality.stored_key_audit: quality_sql.FAULTY_MEMBERS,
+    quality.host_spelling_variants: quality_sql.HOST_SPELLINGS,
+    quality.audit_stored_star: quality_sql.FINDINGS_OF_SOUND_STAR,
     quality.kafka_offset_gaps: quality_sql.OFFSET_GAPS,
     quality.kafka_partition_health: quality_sql.PARTITION_HEALTH,
     maintenance.merge_dim_host: maintenance_sql.MERGED_HOSTS,
@@ -62,6 +65,8 @@ EXPECTED = {
     maintenance.merge_dim_dhcp: maintenance_sql.MERGED_LEASES,
     maintenance.lookup_stored_keys: maintenance_sql.STORED_KEYS_OF_RECORDS,
     maintenance.rekey_unmatched_facts: maintenance_sql.REPAIRED_FACTS,
+    maintenance.merge_duplicate_members: maintenance_sql.FACTS_OF_SOUND_MEMBERS,
+    maintenance.evolve_raw_schema: maintenance_sql.COLUMNS_BY_FIELD_AND_TYPE,
     maintenance.expire_old_facts: maintenance_sql.RETAINED_MESSAGES,
     maintenance.upsert_current_leases: maintenance_sql.CURRENT_LEASES,
     maintenance.restate_late_days: maintenance_sql.DAILY_SUMMARY,
@@ -74,6 +79,7 @@ EXPECTED = {
     modelling.link_outage_star: modelling_sql.LINK_OUTAGES,
     analytics.subnet_lease_rollup: analytics_sql.PREFIX_ROLLUP,
     analytics.subnet_daily_usage: analytics_sql.SUBNET_USAGE,
+    analytics.address_pool_snapshots: analytics_sql.ADDRESSES_IN_USE,
     analytics.address_holding_periods: analytics_sql.HOLDING_PERIODS,
     analytics.address_conflicts: analytics_sql.ADDRESS_CONFLICTS,
     analytics.attribute_failed_logins: analytics_sql.LOGIN_SOURCES,

@@ -8,11 +8,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from starload.functions.epochs import DAY_MS
+from starload.maintenance.duplicates import merge_faulty_members
+from starload.maintenance.evolution import EvolvingTable
 from starload.maintenance.facts import delete_unused_members, expire_facts
 from starload.maintenance.jobs import compact_small_files
 from starload.plans import sql
 from starload.plans.incremental import IncrementalLoad
 from starload.plans.log_star import BY_HOST, BY_RAW_MSG, HOST, RAW_MSG
+from starload.warehouse.audit import audit_star
 from starload.warehouse.catalog import scratch_warehouse
 from starload.warehouse.dimensions import DimensionTable
 from starload.warehouse.facts import BrokenStarError
@@ -129,13 +132,13 @@ def test_a_small_load_shuffles_only_its_own_members_of_a_large_dimension(spark,
     assert hosts.stored_for(history, [BY_HOST]).count() == 6
 
 
-def test_keys_carry_on_when_the_members_of_the_last_load_have_expired(spark, warehouse):
+def test_the_keys_of_deleted_members_are_not_handed_out_again(spark, warehouse):
     loader = StarLoader(warehouse, STAR)
     loader.load(records(spark, {1: "a"}))
     loader.dimension_table(HOST).add_members(records(spark, {2: "unused"}), [BY_HOST])
     delete_unused_members(loader, HOST)
     hosts = DimensionTable(reopened(warehouse), HOST).add_members(records(spark, {3: "b"}), [BY_HOST])
-    assert_same_rows(hosts.members(), [(-1, ""), (1, "a"), (2, "b")])
+    assert_same_rows(hosts.members(), [(-1, ""), (1, "a"), (3, "b")])
 
 
 def test_compaction_leaves_one_file_per_day_and_every_record(spark, awkward_dir):
@@ -181,3 +184,64 @@ def test_rows_are_appended_by_column_name(spark, warehouse):
     with pytest.raises(ValueError, match="has the columns"):
         table.append(spark.sql("SELECT 5 AS a"))
     assert_same_rows(table.read(), [(1, 2), (3, 4)])
+
+
+def test_a_started_load_cannot_be_finished_with_other_records(spark, warehouse):
+    load = IncrementalLoad(warehouse, STAR)
+    load.write_raw(records(spark, {1: "a"}), 1)
+    with pytest.raises(ValueError, match="started with other records"):
+        load.load(records(spark, {2: "b"}), 1)
+    load.load(records(spark, {1: "a", 2: "b"}), 1)
+    assert_same_rows(host_keys(load.loader), [(1, 1), (2, 2)])
+
+
+def violations(loader: StarLoader) -> dict[str, int]:
+    return {row.rule: row.violations for row in audit_star(loader).collect() if row.violations}
+
+
+def test_the_audit_finds_damage_to_facts_and_dimensions(spark, warehouse):
+    loader = StarLoader(warehouse, STAR)
+    loader.load(records(spark, {1: "a", 2: "b", 3: None, 4: "c"}))
+    assert violations(loader) == {}
+
+    # The damage is made up: one fact names the wrong member, one none at all, and one is there twice.
+    facts, hosts = loader.fact_table, loader.dimension_table(HOST)
+    facts.replace_partitions(facts.read().replace({1: 2, 3: 99}, subset=["host_id"]))
+    facts.append(facts.read().where("kafka_offset = 3"))
+    damage = {"keys_have_members": 1, "facts_have_raw_rows": 3, "raw_rows_have_facts": 2}
+    assert violations(loader) == damage
+
+    hosts.table.append(hosts.stored().where("host_id = 1"))
+    hosts.delete_members(hosts.stored(), F.col("host_id") == -1)
+    damage |= {"keys_have_members": 3, "one_default": 1, "unique_keys": 1, "unique_values": 1}
+    assert violations(loader) == damage
+
+
+def test_merging_members_moves_their_facts_and_survives_a_stop(spark, warehouse, failing_writes):
+    loader, hosts = StarLoader(warehouse, STAR), DimensionTable(warehouse, HOST)
+    hosts.create(adopt=spark.createDataFrame([(9, "a"), (4, "a"), (5, ""), (6, None)], "host_id int, host string"))
+    loader.load(records(spark, {1: "a", 2: "", 3: "b"}))
+    # As if an older tool had chosen the keys of the twice-listed and the blank host.
+    loader.fact_table.replace_partitions(loader.fact_table.read().replace({4: 9, -1: 5}, subset=["host_id"]))
+    files_before = set(loader.fact_table.read().inputFiles())
+
+    with failing_writes("dw.dim_host"), pytest.raises(OSError):
+        merge_faulty_members(warehouse, loader.fact_table, STAR.lookups)
+    merge_faulty_members(warehouse, loader.fact_table, STAR.lookups)
+    assert_same_rows(host_keys(loader), [(1, 4), (2, -1), (3, 10)])
+    assert_same_rows(hosts.members(), [(-1, ""), (4, "a"), (10, "b")])
+    assert len(files_before & set(loader.fact_table.read().inputFiles())) == 1
+    assert violations(loader) == {}
+
+
+def test_an_evolving_table_keeps_new_and_retyped_fields(spark, warehouse):
+    loads = {1: '{"a": 1, "gone": true}', 2: '{"a": "one", "A": "other", "b c": {"d": 2}}'}
+    for load_no in (1, 2, 2):
+        warehouse = reopened(warehouse)
+        cells = spark.createDataFrame([(loads[load_no],)], "text string")
+        EvolvingTable(warehouse, "raw.flat", {"v": "text"}).load(cells, load_no)
+    stored = EvolvingTable(reopened(warehouse), "raw.flat", {"v": "text"}).read().orderBy("load_no").collect()
+    assert [{name: value for name, value in row.asDict().items() if value is not None} for row in stored] == [
+        {"load_no": 1, "v_a_bigint": 1, "v_gone_boolean": True},
+        {"load_no": 2, "v_A_string": "other", "v_a_string_2": "one", "v_b c_string": '{"d":2}'},
+    ]
