@@ -11,6 +11,7 @@ from starload.plans.transform import kept
 from starload.session import concurrently
 from starload.streaming.running import for_each_batch
 from starload.warehouse.catalog import Table, Warehouse, gathered
+from starload.warehouse.narrowing import read_matching
 
 DAY = "day"
 
@@ -35,7 +36,7 @@ def append_first_deliveries(table: Table, rows: DataFrame) -> list[int]:
     A redelivery is a copy and so has the day of its original: only these days are read. Appending
     the same rows again adds nothing.
     """
-    stored, days = table.create(rows.schema).read(), distinct_values(rows, DAY)
+    stored, days = read_matching(table.create(rows.schema), rows, POSITION), distinct_values(rows, DAY)
     if days:
         table.append(gathered(not_yet_stored(rows.dropDuplicates(POSITION), stored, DAY, days), DAY))
     return days

@@ -17,6 +17,7 @@ from starload.session import checkpoint, concurrently
 from starload.streaming.deliveries import DAY, append_first_deliveries, daily_table, drop_redeliveries, with_day
 from starload.streaming.running import for_each_batch
 from starload.warehouse.catalog import Warehouse, gathered
+from starload.warehouse.narrowing import read_matching
 from starload.warehouse.updates import upsert
 
 HOST_EVENTS = "raw.host_events"
@@ -30,6 +31,8 @@ CLIENT_ALERTS = "dw.unknown_client_alerts"
 
 SESSION_GAP_MS = 5 * MINUTE_MS
 
+HOLDER = ["ip", "mac"]
+
 
 def count_hourly(records: DataFrame, warehouse: Warehouse, every: str | None = None) -> list[StreamingQuery]:
     """Keep ``dw.hourly_host_counts`` up to date: events, errors and leases by device time.
@@ -92,33 +95,37 @@ def bursts(warehouse: Warehouse, min_leases: int = 3) -> DataFrame:
 def pair_releases(records: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep ``dw.released_leases``: each release with the latest matching lease of the day before it.
 
-    Either may arrive first. Both are stored by day, and the days whose releases a micro-batch
-    can affect are matched again.
+    Either may arrive first. Both are stored by day, and the releases that a micro-batch can
+    affect, by their day, address and client, are matched again.
     """
 
     def update(batch: DataFrame, warehouse: Warehouse, _: int) -> None:
-        arrivals = {LEASES: lease_records(batch), RELEASES: release_records(batch)}
+        parsers = {LEASES: lease_records, RELEASES: release_records}
+
+        def store(name: str) -> tuple[DataFrame, list[int]]:
+            parsed = parsers[name](batch).select(*POSITION, *HOLDER, "log_timestamp")
+            rows = checkpoint(with_day(parsed, "log_timestamp"))
+            return rows, append_first_deliveries(daily_table(warehouse, name), rows)
 
-        def store(name: str) -> list[int]:
-            rows = checkpoint(with_day(arrivals[name].select(*POSITION, "ip", "mac", "log_timestamp"), "log_timestamp"))
-            return append_first_deliveries(daily_table(warehouse, name), rows)
+        def stored(name: str, holders: DataFrame, days: set[int]) -> DataFrame:
+            return read_matching(daily_table(warehouse, name), holders, HOLDER).where(F.col(DAY).isin(days))
 
-        lease_days, release_days = concurrently(warehouse.spark, store, arrivals)
+        (granted, lease_days), (released, release_days) = concurrently(warehouse.spark, store, parsers)
         days = {*release_days, *lease_days, *(day + 1 for day in lease_days)}
-        releases = daily_table(warehouse, RELEASES).read().where(F.col(DAY).isin(days))
-        leases = daily_table(warehouse, LEASES).read().where(F.col(DAY).isin(days | {day - 1 for day in days}))
-        daily_table(warehouse, RELEASED_LEASES).replace_partitions(gathered(_ended_leases(releases, leases), DAY))
+        releases = stored(RELEASES, granted.union(released), days)
+        leases = stored(LEASES, releases, days | {day - 1 for day in days})
+        upsert(daily_table(warehouse, RELEASED_LEASES), _ended_leases(releases, leases), POSITION)
 
     return for_each_batch(records, warehouse, RELEASED_LEASES, update, every)
 
 
 def _ended_leases(releases: DataFrame, leases: DataFrame) -> DataFrame:
-    holder, time = ["ip", "mac"], "log_timestamp"
+    time = "log_timestamp"
     latest = F.col("lease")[time]
     leased_at = F.when(F.try_subtract(time, latest) <= DAY_MS, latest)
-    return join_as_of(releases, leases.select(*holder, time), holder, time, "lease").select(
+    return join_as_of(releases, leases.select(*HOLDER, time), HOLDER, time, "lease").select(
         *POSITION,
-        *holder,
+        *HOLDER,
         F.col(time).alias("released_at"),
         leased_at.alias("leased_at"),
         (F.col(time) - leased_at).alias("held_ms"),

@@ -11,6 +11,7 @@ from starload.operators.columns import one_row, stack
 from starload.operators.ordered import number_rows
 from starload.warehouse.catalog import Table, Warehouse
 from starload.warehouse.model import DEFAULT_KEY, Dimension, Lookup
+from starload.warehouse.narrowing import read_matching
 from starload.warehouse.updates import delete_rows
 
 # Every table of a star is partitioned by the load that wrote its rows. Loads count from 1; a
@@ -21,11 +22,6 @@ ADOPTED_LOAD = 0
 
 DIGEST = "value_digest"
 
-# A dimension of at least LARGE_BYTES is not shuffled for a load of at most FEW_VALUES values.
-# Their hashes, 16 MB at most, are broadcast instead and pick out the members during the scan.
-LARGE_BYTES = 256 * 1024 * 1024
-FEW_VALUES = 2_000_000
-
 
 def match_columns(dimension: Dimension, values: Sequence[str]) -> dict[str, Column]:
     """The stored columns that identify a member, each computed from the given value columns."""
@@ -103,20 +99,12 @@ class DimensionTable:
 
     def stored(self) -> DataFrame:
         """All rows with their bookkeeping columns."""
-        # A condition on the partitions makes the planner use their real size, by which it
-        # decides whether this side of a join is small enough to broadcast.
-        return self.table.read().where(F.col(LOAD_NO) >= DEFAULT_LOAD)
+        return _with_real_size(self.table.read())
 
     def stored_for(self, rows: DataFrame, roles: Sequence[Lookup]) -> DataFrame:
-        """The stored rows that values in ``rows`` can match, and perhaps others.
-
-        This keeps the shuffles of a small load, such as a micro-batch, from growing with the history.
-        """
-        if self.table.size_in_bytes() < LARGE_BYTES or rows.count() * len(roles) > FEW_VALUES:
-            return self.stored()
+        """The stored rows that values in ``rows`` can match, and perhaps others."""
         match = match_columns(self.dimension, list(self.dimension.columns))
-        wanted = role_values(rows, roles).select(F.xxhash64(*match.values()).alias("_wanted")).distinct()
-        return self.stored().join(F.broadcast(wanted), F.xxhash64(*match) == F.col("_wanted"), "left_semi")
+        return _with_real_size(read_matching(self.table, role_values(rows, roles).withColumns(match), list(match)))
 
     def members(self) -> DataFrame:
         """Key, values and attributes of all members, the default included."""
@@ -152,3 +140,9 @@ class DimensionTable:
             .withColumns(dimension.attribute_columns())
             .withColumns({**match_columns(dimension, names), LOAD_NO: F.lit(load_no)})
         )
+
+
+def _with_real_size(stored: DataFrame) -> DataFrame:
+    # A condition on the partitions makes the planner use their real size, by which it decides
+    # whether this side of a join is small enough to broadcast.
+    return stored.where(F.col(LOAD_NO) >= DEFAULT_LOAD)

@@ -14,12 +14,15 @@ from starload.session import concurrently
 from starload.warehouse.catalog import Table, Warehouse, gathered
 from starload.warehouse.dimensions import LOAD_NO, DimensionTable
 from starload.warehouse.facts import BrokenStarError, key_uses, look_up_keys, lowest_keys, resolve_keys
-from starload.warehouse.model import DEFAULT_KEY, Dimension, Star
+from starload.warehouse.model import DEFAULT_KEY, Dimension, Lookup, Star
 
 log = logging.getLogger(__name__)
 
 FACT_DATE = "fact_date"
 
+# Up to this size Spark by default joins a table without a shuffle.
+_SMALL_BYTES = 10 * 1024 * 1024
+
 
 class AlreadyLoadedError(RuntimeError):
     """A first load found rows in the raw table."""
@@ -94,7 +97,7 @@ class StarLoader:
         """Write one fact per stored raw row of a load, creating the fact table if it is missing."""
         log.info("Writing load %d to %s", load_no, self.fact_table.name)
         rows = self._raw_of(load_no)
-        keyed = look_up_keys(rows, self.star.lookups, self._keys_for(rows), self.unmatched)
+        keyed = look_up_keys(rows, self._lookups_in_order(), self._keys_for(rows), self.unmatched)
         facts = keyed.select(*self.star.fact_columns, LOAD_NO)
         if self.star.time:
             facts = gathered(facts.withColumn(FACT_DATE, utc_date(self.star.time)), FACT_DATE)
@@ -135,6 +138,16 @@ class StarLoader:
     def _raw_of(self, load_no: int) -> DataFrame:
         return self.raw_table.read().where(F.col(LOAD_NO) == load_no)
 
+    def _lookups_in_order(self) -> list[Lookup]:
+        """Small dimensions first, then the others from the largest down.
+
+        Each lookup swaps values for a key, and Spark keeps outer joins in their order. This one
+        leaves the least text in the rows by the time they are shuffled.
+        """
+        sizes = {d.name: self.dimension_table(d).table.size_in_bytes() for d in self.star.dimensions}
+        turn = {name: (size > _SMALL_BYTES, -size) for name, size in sizes.items()}
+        return sorted(self.star.lookups, key=lambda lookup: turn[lookup.dimension.name])
+
     def _keys_for(self, rows: DataFrame) -> dict[str, DataFrame]:
         def keys_of(dimension: Dimension) -> DataFrame:
             table = self.dimension_table(dimension)

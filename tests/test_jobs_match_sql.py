@@ -149,3 +149,11 @@ def test_job_matches_its_sql(comparisons, job, data):
 
 def test_every_job_has_a_test():
     assert set(all_jobs().values()) == {*EXPECTED, *TESTED_ELSEWHERE}
+
+
+@pytest.mark.parametrize(
+    "job", [streaming.stream_drop_redeliveries, streaming.stream_lease_release_pairs], ids=lambda job: job.__name__
+)
+def test_reading_only_matching_rows_of_large_tables_changes_no_result(spark, awkward_dir, monkeypatch, job):
+    monkeypatch.setattr("starload.warehouse.narrowing.LARGE_BYTES", 0)
+    assert_matches_sql(job(spark, awkward_dir), awkward_dir, EXPECTED[job])

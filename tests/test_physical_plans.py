@@ -16,6 +16,7 @@ from starload.quality import jobs as quality
 from starload.sources.datasets import kafka_export
 from starload.warehouse.dimensions import DimensionTable
 from starload.warehouse.facts import look_up_keys
+from starload.warehouse.narrowing import read_matching
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -82,3 +83,12 @@ def test_lookups_split_hot_values_and_shuffle_no_long_text(spark, warehouse, set
         assert plan_of(keyed).count("Join(skew=true)") == 2
         shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(keyed, "formatted"))
     assert shuffled and not any(re.search("raw_message#|raw_msg#", columns) for columns in shuffled)
+
+
+def test_a_small_load_filters_a_large_table_in_the_scan_of_its_partitions(spark, warehouse, monkeypatch, plan_of):
+    monkeypatch.setattr("starload.warehouse.narrowing.LARGE_BYTES", 0)
+    table = warehouse.table("raw.numbers", {"day": "bigint"})
+    table.append(spark.range(100).withColumn("day", F.col("id") % 2))
+    matching = read_matching(table, spark.range(4).select(F.col("id").cast("int")), ["id"]).where("day = 1")
+    assert re.search(r"BroadcastHashJoin.*LeftSemi(?s:.*)PartitionFilters: \[.*day#\w+ = 1", plan_of(matching))
+    assert sorted(row.id for row in matching.collect()) == [1, 3]

@@ -119,8 +119,8 @@ def test_a_load_that_dies_at_any_write_is_completed_by_the_next_run(spark, wareh
 
 
 def test_a_small_load_shuffles_only_its_own_members_of_a_large_dimension(spark, warehouse, monkeypatch):
-    monkeypatch.setattr("starload.warehouse.dimensions.LARGE_BYTES", 0)
-    monkeypatch.setattr("starload.warehouse.dimensions.FEW_VALUES", 3)
+    monkeypatch.setattr("starload.warehouse.narrowing.LARGE_BYTES", 0)
+    monkeypatch.setattr("starload.warehouse.narrowing.FEW_VALUES", 3)
     history, small = records(spark, dict(enumerate("bcde"))), records(spark, {7: "d", 8: "a", 9: None})
     load = IncrementalLoad(warehouse, STAR)
     load.load(history, 1)
