@@ -41,7 +41,8 @@ def hot_values(rows: DataFrame, columns: Sequence[str], share: float = 0.0075) -
         F.count("*").alias("rows"),
         *[F.call_function("approx_top_k_accumulate", or_empty(c), F.lit(_TRACKED_VALUES)).alias(c) for c in columns],
     )
-    merged = lanes.agg(
+    # Combining no sketches at all is an error, so a constant key makes that case no group.
+    merged = lanes.groupBy(F.lit("all")).agg(
         F.sum("rows").alias("rows"),
         *[F.call_function("approx_top_k_combine", F.col(c), F.lit(_TRACKED_VALUES)).alias(c) for c in columns],
     )
@@ -49,7 +50,7 @@ def hot_values(rows: DataFrame, columns: Sequence[str], share: float = 0.0075) -
     most = F.lit(int(2 / share))
     tops = [{"column_name": F.lit(c), "top": F.call_function("approx_top_k_estimate", F.col(c), most)} for c in columns]
     return (
-        stack(merged.where(F.col("rows") > 0), tops, keep=["rows"])
+        stack(merged, tops, keep=["rows"])
         .select("column_name", "rows", F.inline("top"))
         .where((F.col("item") != "") & (F.col("count") >= share * F.col("rows")))
         .select("column_name", F.col("item").alias("hot_value"), F.col("count").alias("estimated_rows"))

@@ -9,6 +9,10 @@ from starload.plans.transform import events
 from starload.session import checkpoint
 
 WILDCARD = "<*>"
+LINES = "<lines>"
+
+# Three or more indented lines, such as a stack trace, are one field however many they are.
+_INDENTED_BLOCK = r"(?:\n[ \t][^\n]*+){3,}+"
 
 _BREAK = r'\s,()"='
 _WORD = rf"[^{_BREAK}]"
@@ -33,12 +37,13 @@ def templates(records: DataFrame) -> DataFrame:
 def learn_patterns(records: DataFrame, min_variants: int = 3) -> DataFrame:
     """One row per learned kind of message, with a regular expression that captures its fields.
 
-    Words with digits are variable from the start. Then, until nothing changes, a word becomes
-    variable where ``min_variants`` templates differ in it alone, or where it alone sets a
-    template apart from one that is variable there. ``fields`` names the groups of ``pattern``
-    after the word before each.
+    Words with digits and blocks of indented lines are variable from the start. Then, until
+    nothing changes, a word becomes variable where ``min_variants`` templates differ in it alone,
+    or where it alone sets a template apart from one that is variable there. ``fields`` names the
+    groups of ``pattern`` after the word before each.
     """
-    masked = F.regexp_replace("message", _WORD_WITH_DIGIT, WILDCARD).alias("template")
+    folded = F.regexp_replace("message", _INDENTED_BLOCK, f"\n{LINES}\n")
+    masked = F.regexp_replace(folded, _WORD_WITH_DIGIT, WILDCARD).alias("template")
     kinds = events(records, masked).groupBy("template").agg(F.count("*").alias("events"), F.lit(1).alias("variants"))
     kinds = checkpoint(kinds)
     while not (variable := checkpoint(_variable_places(kinds, min_variants))).isEmpty():
@@ -69,7 +74,7 @@ def _variable_places(kinds: DataFrame, min_variants: int) -> DataFrame:
         kinds.select(F.xxhash64("template").alias("template_id"), _tokens().alias("tokens"))
         .select("template_id", whole.alias("whole"), "tokens")
         .select("template_id", "whole", F.posexplode("tokens").alias("place", "token"))
-        .where(F.col("token").rlike(_WORD))
+        .where(F.col("token").rlike(_WORD) & (F.col("token") != LINES))
         .select(
             "template_id",
             "place",
@@ -86,7 +91,8 @@ def _variable_places(kinds: DataFrame, min_variants: int) -> DataFrame:
 def _pattern() -> Column:
     escaped = F.regexp_replace("template", r"[\\.\[\]{}()*+?^$|]", r"\\$0")
     phrases = F.regexp_replace(escaped, r"(?<=\w: )<\\\*>(?=,|\\\))", r'([^,()"=\\r\\n]+)')
-    return F.concat(F.lit("^"), F.replace(phrases, F.lit(r"<\*>"), F.lit(f"({_WORD}+)")), F.lit("$"))
+    words = F.replace(phrases, F.lit(r"<\*>"), F.lit(f"({_WORD}+)"))
+    return F.concat(F.lit("^"), F.replace(words, F.lit(f"\n{LINES}\n"), F.lit(f"({_INDENTED_BLOCK})")), F.lit("$"))
 
 
 def _field_names() -> Column:
@@ -94,5 +100,5 @@ def _field_names() -> Column:
         last_word = F.lower(extract_or_null(r"\b(\w++)\W*+\z", text_before))
         return F.concat_ws("_", last_word, (index + 1).cast("string"))
 
-    fixed_parts = F.split("template", r"<\*>")
+    fixed_parts = F.split("template", rf"<\*>|\n{LINES}\n")
     return F.array_join(F.transform(F.slice(fixed_parts, 1, F.size(fixed_parts) - 1), name), ",")

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from itertools import combinations
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +17,16 @@ from starload.operators.sketches import sketch_totals
 SPARSE_SHARE = 0.05
 # With more distinct values per filled row, a dimension grows about as fast as the facts.
 UNIQUE_SHARE = 0.5
-# Columns go into one dimension if that has at most this many times the members of the largest.
+# Columns go into one dimension if that has at most this many times the members of the largest,
 MAX_GROWTH = 1.5
+# and if the largest has at most this many times their own values. A much coarser column is
+# quicker to filter by in a dimension of its own.
+MAX_SPREAD = 4
+# Columns with at most this many values share one dimension of their combinations, up to a size.
+FLAG_VALUES = 10
+MAX_FLAG_COMBINATIONS = 1000
+# A text is redundant if another column holds it in this share of its rows, and it is over half of that.
+REDUNDANT_SHARE = 0.95
 # Columns share a dimension if this part of the smaller one's values occurs in the other.
 SHARED_SHARE = 0.5
 
@@ -34,6 +43,7 @@ class _Profile:
     is_number: bool
     filled_share: float
     distinct: int
+    mean_bytes: float
     is_address: bool
     is_nearly_unique: bool
     role: str = "dimension"
@@ -41,12 +51,24 @@ class _Profile:
     reason: str = ""
 
 
+class _Pair(NamedTuple):
+    """How a column relates to one with fewer values."""
+
+    combinations: int
+    common_values: int
+    enclosing_share: float
+
+
+_Pairs = dict[tuple[str, str], _Pair]
+
+
 def suggest_model(rows: DataFrame) -> DataFrame:
     """One row per column with its ``role``, its ``dimension`` and the ``reason``.
 
-    drop: empty, constant or sparse. fact: a number, which is as small as a key. dimension: a
-    text; columns that nearly determine each other get the same dimension. shared_dimension:
-    one of several columns with the same kind of values, which use one dimension in several roles.
+    drop: empty, constant, sparse or repeated within another column.
+    fact: a number, which is as small as a key.
+    dimension: a text; columns that nearly determine each other get the same dimension, as do mere flags.
+    shared_dimension: one of several columns with the same kind of values, which use one dimension in several roles.
     """
     profiles = _profile(rows)
     for column in profiles:
@@ -57,9 +79,15 @@ def suggest_model(rows: DataFrame) -> DataFrame:
         elif column.is_number:
             column.role, column.reason = "fact", "a number takes no more room than a key"
     texts = sorted((c for c in profiles if c.role == "dimension"), key=lambda c: (-c.distinct, c.name))
-    together, overlap = _compare(rows, texts)
-    _share(texts, overlap)
-    _group([column for column in texts if column.role == "dimension"], together)
+    pairs = _compare(rows, texts)
+
+    def undecided() -> list[_Profile]:
+        return [column for column in texts if not column.reason]
+
+    _drop_redundant(undecided(), pairs)
+    _share(undecided(), pairs)
+    _gather_flags(undecided())
+    _group(undecided(), pairs)
 
     advice = [(c.name, c.data_type, c.filled_share, c.distinct, c.role, c.dimension, c.reason) for c in profiles]
     return small_frame(rows.sparkSession, advice, _ADVICE_SCHEMA)
@@ -76,9 +104,10 @@ def _profile(rows: DataFrame) -> list[_Profile]:
         value = F.col(quoted(column.name))
         sketched[f"distinct_{index}"] = _value_hash(column.name)
         summed[f"filled_{index}"] = is_filled(value)
-        summed[f"addresses_{index}"] = is_valid(value) if isinstance(column.dataType, StringType) else F.lit(False)
+        if isinstance(column.dataType, StringType):
+            summed[f"addresses_{index}"], summed[f"bytes_{index}"] = is_valid(value), F.octet_length(value)
     estimates = {name: F.hll_sketch_estimate(name) for name in sketched}
-    totals = sketch_totals(rows, sketched, summed).withColumns(estimates).first()
+    totals = sketch_totals(rows, sketched, summed).withColumns(estimates).first().asDict()
     profiles = []
     for index, column in enumerate(rows.schema):
         filled, distinct = totals[f"filled_{index}"], totals[f"distinct_{index}"]
@@ -89,37 +118,71 @@ def _profile(rows: DataFrame) -> list[_Profile]:
                 is_number=isinstance(column.dataType, NumericType),
                 filled_share=filled / max(totals["rows"], 1),
                 distinct=distinct,
-                is_address=totals[f"addresses_{index}"] > 0.9 * filled,
+                mean_bytes=totals.get(f"bytes_{index}", 0) / max(filled, 1),
+                is_address=totals.get(f"addresses_{index}", 0) > 0.9 * filled,
                 is_nearly_unique=distinct > UNIQUE_SHARE * filled,
             )
         )
     return profiles
 
 
-def _compare(rows: DataFrame, texts: list[_Profile]) -> tuple[dict, dict]:
-    """Per pair of columns: their distinct combinations, and how many values they have in common."""
+def _compare(rows: DataFrame, texts: list[_Profile]) -> _Pairs:
+    """Measure all pairs of ``texts``, which are ordered from the most values to the fewest."""
     pairs = list(combinations(range(len(texts)), 2))
     if not pairs:
-        return {}, {}
-    hashes = rows.select([_value_hash(column.name).alias(f"h{index}") for index, column in enumerate(texts)])
-    sketched = {f"h{index}": F.col(f"h{index}") for index in range(len(texts))}
-    for a, b in pairs:
-        sketched[f"h{a}_{b}"] = F.when(is_filled(f"h{a}", f"h{b}"), F.xxhash64(f"h{a}", f"h{b}"))
-    estimates = sketch_totals(hashes, sketched, {}).select(
-        F.array(*[F.hll_sketch_estimate(f"h{a}_{b}") for a, b in pairs]),
-        F.array(*[F.hll_sketch_estimate(F.hll_union(f"h{a}", f"h{b}", True)) for a, b in pairs]),
-    )
-    combined, either = estimates.first()
-    names = [(texts[a].name, texts[b].name) for a, b in pairs]
-    common = [texts[a].distinct + texts[b].distinct - union for (a, b), union in zip(pairs, either)]
-    return dict(zip(names, combined)), dict(zip(names, common))
-
-
-def _share(texts: list[_Profile], overlap: dict) -> None:
+        return {}
+    values = [F.col(quoted(column.name)).cast("string") for column in texts]
+    hashes = {f"h{index}": _value_hash(column.name) for index, column in enumerate(texts)}
+    encloses = {
+        f"e{a}_{b}": F.lit(texts[a].mean_bytes < 2 * texts[b].mean_bytes) & _holds(values[a], values[b])
+        for a, b in pairs
+    }
+    measured = rows.select([value.alias(name) for name, value in {**hashes, **encloses}.items()])
+    sketched = {name: F.col(name) for name in hashes}
+    sketched |= {f"h{a}_{b}": F.when(_both_set(f"h{a}", f"h{b}"), F.xxhash64(f"h{a}", f"h{b}")) for a, b in pairs}
+    totals = sketch_totals(measured, sketched, {"rows": F.lit(1), **{name: F.col(name) for name in encloses}})
+    figures = [
+        F.struct(
+            F.hll_sketch_estimate(f"h{a}_{b}"),
+            texts[a].distinct + texts[b].distinct - F.hll_sketch_estimate(F.hll_union(f"h{a}", f"h{b}", True)),
+            F.col(f"e{a}_{b}") / (F.col("rows") * texts[b].filled_share),
+        )
+        for a, b in pairs
+    ]
+    found = totals.select(figures).first()
+    return {(texts[a].name, texts[b].name): _Pair(*pair) for (a, b), pair in zip(pairs, found)}
+
+
+def _holds(text: Column, part: Column) -> Column:
+    return is_filled(text, part) & text.contains(part)
+
+
+def _both_set(a: str, b: str) -> Column:
+    return F.col(a).isNotNull() & F.col(b).isNotNull()
+
+
+def _drop_redundant(texts: list[_Profile], pairs: _Pairs) -> None:
+    for larger, smaller in combinations(texts, 2):
+        if pairs[larger.name, smaller.name].enclosing_share >= REDUNDANT_SHARE:
+            smaller.role, smaller.reason = "drop", f"repeats most of {larger.name}"
+
+
+def _gather_flags(texts: list[_Profile]) -> None:
+    flags, size = [], 1
+    for column in reversed(texts):
+        size *= column.distinct
+        if column.distinct <= FLAG_VALUES and size <= MAX_FLAG_COMBINATIONS:
+            flags.append(column)
+    if len(flags) > 1:
+        for column in flags:
+            column.dimension, column.reason = "dim_flags", "too few values to be worth a key of its own"
+
+
+def _share(texts: list[_Profile], pairs: _Pairs) -> None:
     for larger, smaller in combinations(texts, 2):
         # Next to a far larger set, the sketches' error would pass for common values.
         measurable = smaller.distinct >= 0.1 * larger.distinct
-        overlaps = measurable and overlap[larger.name, smaller.name] >= SHARED_SHARE * smaller.distinct
+        overlaps = measurable and pairs[larger.name, smaller.name].common_values >= SHARED_SHARE * smaller.distinct
         addresses = larger.is_address and smaller.is_address
         if (overlaps or addresses) and smaller.role == "dimension":
             likeness = "holds addresses like" if addresses else "has many values in common with"
@@ -129,15 +192,17 @@ def _share(texts: list[_Profile], overlap: dict) -> None:
             smaller.role, smaller.dimension, smaller.reason = larger.role, larger.dimension, f"{likeness} {larger.name}"
 
 
-def _group(texts: list[_Profile], together: dict) -> None:
+def _group(texts: list[_Profile], pairs: _Pairs) -> None:
     """Let each column join the larger one that comes closest to determining it, if any does."""
     leaders: list[_Profile] = []
     for column in texts:
         # A nearly unique column determines everything, which says nothing about the model.
         growth = {
-            leader.name: together[leader.name, column.name] / leader.distinct
+            leader.name: members / leader.distinct
             for leader in leaders
-            if leader.is_nearly_unique == column.is_nearly_unique and together[leader.name, column.name]
+            if (members := pairs[leader.name, column.name].combinations)
+            and leader.is_nearly_unique == column.is_nearly_unique
+            and leader.distinct <= MAX_SPREAD * column.distinct
         }
         best = min(growth, key=growth.get, default=None)
         if best is not None and growth[best] <= MAX_GROWTH:

@@ -75,7 +75,10 @@ def drop_empty_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the records without their all-null columns and compare that with the fixed drop list."""
     rows = syslog_records(spark, data_dir)
     fill = checkpoint(records.column_fill(rows))
-    scratch_warehouse(spark).table("raw.filled_columns").append(drop_columns(rows, records.null_columns(fill)))
+    filled = drop_columns(rows, records.null_columns(fill))
+    # Without rows no column is left, and a table needs at least one.
+    if filled.columns:
+        scratch_warehouse(spark).table("raw.filled_columns").append(filled)
     return fill.withColumns(
         {"dropped": F.col("non_null") == 0, "on_fixed_list": F.col("column_name").isin(*SPARSE_COLUMNS)}
     )

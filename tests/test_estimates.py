@@ -90,3 +90,8 @@ def test_hot_keys(spark, data_dir):
     assert set() < {key for key, rows in exact.items() if rows >= 0.01 * total} <= set(estimates)
     for key, rows in estimates.items():
         assert exact[key] >= 0.005 * total and abs(rows - exact[key]) <= 0.001 * total
+
+
+def test_hot_keys_of_no_rows_and_with_empty_partitions(spark, tmp_path, awkward_dir, many_partitions):
+    assert jobs.approx_hot_keys(spark, write_table(tmp_path, "syslog_records", [], SYSLOG_SCHEMA)).collect() == []
+    assert ("host", "h1") in {row[:2] for row in rows_of(jobs.approx_hot_keys(spark, awkward_dir))}

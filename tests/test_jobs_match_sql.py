@@ -17,6 +17,7 @@ from starload.quality import jobs as quality
 from starload.quality import sql as quality_sql
 from starload.streaming import jobs as streaming
 from starload.streaming import sql as streaming_sql
+from tests.awkward_data import write_tables
 from tests.compare import assert_matches_sql
 
 EXPECTED = {
@@ -157,3 +158,8 @@ def test_every_job_has_a_test():
 def test_reading_only_matching_rows_of_large_tables_changes_no_result(spark, awkward_dir, monkeypatch, job):
     monkeypatch.setattr("starload.warehouse.narrowing.LARGE_BYTES", 0)
     assert_matches_sql(job(spark, awkward_dir), awkward_dir, EXPECTED[job])
+
+
+def test_an_empty_table_has_only_empty_columns(spark, tmp_path):
+    data_dir = write_tables(tmp_path, empty=True)
+    assert_matches_sql(quality.drop_empty_columns(spark, data_dir), data_dir, quality_sql.COLUMN_FILL)

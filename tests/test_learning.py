@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 
 from starload.analytics import jobs
+from starload.modelling.advisor import suggest_model
 from starload.modelling.jobs import suggest_star_model
 from starload.plans import sql
 from tests.awkward_data import DAY, HOUR, lease_message, write_log
@@ -93,6 +94,14 @@ def test_learned_patterns_capture_the_fields_of_unseen_messages(spark, tmp_path)
         assert [match.groups() for match in matches] == [unseen]
 
 
+def test_stack_traces_of_any_length_are_one_kind(spark, tmp_path):
+    traces = ["".join(f"\n\tat {'abc'[line % depth % 3]}" for line in range(depth)) for depth in (3, 4, 20_000, 7)]
+    *seen, unseen = [f"task crashed, trace follows:{trace}\nrestarting" for trace in traces]
+    [kind] = jobs.learn_message_patterns(spark, write_log(tmp_path, [{"message": text} for text in seen])).collect()
+    assert (kind.events, kind.fields) == (3, "follows_1")
+    assert re.search(kind.pattern, unseen).groups() == (traces[-1],)
+
+
 def test_learned_patterns_cover_every_event(spark, awkward_dir):
     learned = jobs.learn_message_patterns(spark, awkward_dir).collect()
     messages = [message for (message,) in run_sql(awkward_dir, f"WITH {sql.events} SELECT message FROM events_once")]
@@ -123,3 +132,15 @@ def test_the_suggested_model_finds_the_planted_star(spark, tmp_path):
     assert together_with("remote_address") == {"remote_address", "dhcp_lease_ip_addr"}
     assert together_with("dhcp_lease_opt82") == {"dhcp_lease_mac_addr", "dhcp_lease_client_name", "dhcp_lease_opt82"}
     assert together_with("host") == {"host"}
+    assert advice["message"].reason == "repeats most of raw_message"
+
+
+def test_coarse_columns_are_not_buried_in_a_dimension_that_determines_them(spark):
+    rows = spark.range(5000).selectExpr(
+        "concat('client ', id % 600) AS client",
+        "concat('s', id % 30) AS site",
+        "concat('t', id % 2) AS topic",
+        "concat('f', id % 3) AS format",
+    )
+    expected = [("client", "dim_client"), ("site", "dim_site"), ("topic", "dim_flags"), ("format", "dim_flags")]
+    assert_same_rows(suggest_model(rows).select("column_name", "dimension"), expected)
