@@ -6,6 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starload.operators.columns import distinct_values
 from starload.session import checkpoint, concurrently
 from starload.warehouse.dimensions import ADOPTED_LOAD, DEFAULT_LOAD, DIGEST, LOAD_NO, DimensionTable
 from starload.warehouse.facts import look_up_keys, lowest_keys
@@ -41,10 +42,12 @@ def tracking_last_seen(dimension: Dimension) -> Dimension:
 
 
 def upsert_last_seen(table: DimensionTable, rows: DataFrame, lookup: Lookup, time: str) -> None:
-    """Add the new members in ``rows`` and move ``last_seen`` forward for all members they use."""
+    """Add the new members in ``rows`` and move ``last_seen`` forward; loads without a change are not rewritten."""
     names = list(table.dimension.columns)
     latest = rows.groupBy(*lookup.sources).agg(F.max(time).alias("_seen"))
     seen = checkpoint(latest.where(table.dimension.is_member(lookup.sources)))
     table.add_members(seen, [lookup])
-    updated = table.stored().join(seen.toDF(*names, "_seen"), names, "left")
-    table.table.replace_partitions(updated.withColumn(LAST_SEEN, F.greatest(LAST_SEEN, "_seen")).drop("_seen"))
+    matched, last_seen = table.stored().join(seen.toDF(*names, "_seen"), names, "left"), F.greatest(LAST_SEEN, "_seen")
+    if touched := distinct_values(matched.where(~last_seen.eqNullSafe(F.col(LAST_SEEN))), LOAD_NO):
+        updated = matched.where(F.col(LOAD_NO).isin(touched)).withColumn(LAST_SEEN, last_seen)
+        table.table.replace_partitions(updated.drop("_seen"))

@@ -19,7 +19,14 @@ from starload.plans.pipeline import load_scratch_star, run_pipeline
 from starload.plans.transform import keep_parsed_leases, transform
 from starload.sources.archive import archived_file_id, unpack_files
 from starload.sources.csv_files import CELL_COLUMNS, read_csv_cells
-from starload.sources.datasets import export_files, kafka_export, numbered_batches, read_table, syslog_records
+from starload.sources.datasets import (
+    batch_numbers,
+    export_files,
+    kafka_export,
+    numbered_batches,
+    read_table,
+    syslog_records,
+)
 from starload.warehouse.catalog import scratch_warehouse
 from starload.warehouse.dimensions import DimensionTable
 from starload.warehouse.loader import StarLoader
@@ -130,9 +137,10 @@ def declared_star_for_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load overlapping exports one by one, the last of them twice, and return the stored facts."""
     load = IncrementalLoad(scratch_warehouse(spark), LOG_STAR.carrying("row_id", "batch_no"), first_by=["row_id"])
-    batches = numbered_batches(kafka_export(spark, data_dir))
-    for load_no, cells in batches + batches[-1:]:
-        load.load(_cleaned_export(cells), load_no)
+    cells = kafka_export(spark, data_dir)
+    cleaned, loads = _cleaned_export(cells), list(enumerate(batch_numbers(cells), start=1))
+    for load_no, batch_no in loads + loads[-1:]:
+        load.load(cleaned.where(F.col("batch_no") == batch_no), load_no)
     return load.loader.facts()
 
 

@@ -40,9 +40,14 @@ def stored_members(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {dimension: read_table(spark, data_dir, table) for dimension, table in tables.items()}
 
 
+def batch_numbers(rows: DataFrame) -> list[int]:
+    """The values of ``batch_no``, ascending. An empty table is one empty batch."""
+    return distinct_values(rows, "batch_no") or [0]
+
+
 def batches(rows: DataFrame) -> list[tuple[int, DataFrame]]:
-    """Each ``batch_no`` with its rows, ascending. An empty table is one empty batch."""
-    return [(no, rows.where(F.col("batch_no") == no)) for no in distinct_values(rows, "batch_no") or [0]]
+    """Each of the ``batch_numbers`` with its rows."""
+    return [(no, rows.where(F.col("batch_no") == no)) for no in batch_numbers(rows)]
 
 
 def numbered_batches(rows: DataFrame) -> list[tuple[int, DataFrame]]:

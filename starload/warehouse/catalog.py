@@ -1,5 +1,6 @@
 """The databases and Parquet tables under one warehouse path."""
 
+import logging
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -12,6 +13,8 @@ from pyspark.sql.types import StructType
 from starload.functions.values import quoted, sql_literal
 from starload.session import create_folder, folder_size, has_visible_entries, path_exists, qualified, scratch_folder
 
+log = logging.getLogger(__name__)
+
 DATABASES = ("raw", "dw")
 
 
@@ -150,4 +153,5 @@ class Warehouse:
 def scratch_warehouse(spark: SparkSession, create_databases: bool = True) -> Warehouse:
     """An empty warehouse in the shared folder, under names that no other run uses."""
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"), prefix=f"run_{uuid.uuid4().hex[:12]}_")
+    log.info("Storing tables under %s", warehouse.path)
     return warehouse.create_databases() if create_databases else warehouse

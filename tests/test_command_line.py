@@ -1,7 +1,9 @@
 """The commands, from CSV files on disk to the stored star. The records are made up for the tests."""
 
 import json
+import re
 import uuid
+from pathlib import Path
 
 import pytest
 
@@ -111,3 +113,8 @@ def test_every_job_is_listed_with_its_purpose(run, capsys):
     run("jobs")
     listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
     assert list(listed) == list(all_jobs()) and all(listed.values())
+
+
+def test_every_job_is_documented():
+    text = (Path(__file__).parent.parent / "JOBS.md").read_text()
+    assert re.findall(r"^\| `(\w+)` \|", text, re.MULTILINE) == list(all_jobs())

@@ -12,6 +12,7 @@ from starload.maintenance.duplicates import merge_faulty_members
 from starload.maintenance.evolution import EvolvingTable
 from starload.maintenance.facts import delete_unused_members, expire_facts
 from starload.maintenance.jobs import compact_small_files
+from starload.maintenance.members import tracking_last_seen, upsert_last_seen
 from starload.plans import sql
 from starload.plans.incremental import IncrementalLoad
 from starload.plans.log_star import BY_HOST, BY_RAW_MSG, HOST, RAW_MSG
@@ -245,3 +246,12 @@ def test_an_evolving_table_keeps_new_and_retyped_fields(spark, warehouse):
         {"load_no": 1, "v_a_bigint": 1, "v_gone_boolean": True},
         {"load_no": 2, "v_A_string": "other", "v_a_string_2": "one", "v_b c_string": '{"d":2}'},
     ]
+
+
+def test_last_seen_only_moves_forward_and_untouched_loads_keep_their_files(spark, warehouse):
+    hosts = DimensionTable(warehouse, tracking_last_seen(HOST)).create()
+    upsert_last_seen(hosts, records(spark, {5: "a"}), BY_HOST, "create_time")
+    files_before = set(hosts.table.read().inputFiles())
+    upsert_last_seen(hosts, records(spark, {2: "a", 3: "b"}), BY_HOST, "create_time")
+    assert_same_rows(hosts.members(), [(-1, "", None), (1, "a", 5 * DAY_MS), (2, "b", 3 * DAY_MS)])
+    assert files_before < set(hosts.table.read().inputFiles())
