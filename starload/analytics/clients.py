@@ -85,7 +85,8 @@ def cluster_by_habits(habits: DataFrame, clusters: int = 4, seed: int = 1) -> Da
 
     # Many clients have the very same habits; they are fitted as one weighted point.
     points = checkpoint(habits.groupBy("leases", "active_days", "evening_share").count())
-    if points.isEmpty():
+    # Spark's k-means fails on a single point, and there is nothing to tell apart then.
+    if len(points.take(2)) < 2:
         return habits.withColumn("cluster_no", F.lit(0))
     kmeans = KMeans(k=clusters, seed=seed, maxIter=100, weightCol="count", predictionCol="cluster_no")
     model = kmeans.fit(points.withColumn("features", vector))

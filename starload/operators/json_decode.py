@@ -1,5 +1,7 @@
 """Decode JSON cells into flat, typed columns from a declared list of fields."""
 
+import json
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starload.functions.json_text import END_FIELD, STRICT, enclosed_object, had_errors, is_object, parse_enclosed
-from starload.functions.values import any_of, quoted
+from starload.functions.values import any_of, quoted, sql_literal
 from starload.operators.columns import with_columns_once
 
 COLUMN_TYPES = {
@@ -27,6 +29,8 @@ _ACCEPTED = {
     "boolean": ["BOOLEAN"],
 }
 
+_FRACTION = r"\A-?[0-9]+\.[0-9]+(?:E-?[0-9]+)?\z"
+
 
 @dataclass(frozen=True)
 class Field:
@@ -38,7 +42,9 @@ class Field:
     within: str | None = None
 
 
-def decode_json(df: DataFrame, cells: Mapping[str, Sequence[Field]], diagnose: bool = False) -> DataFrame:
+def decode_json(
+    df: DataFrame, cells: Mapping[str, Sequence[Field]], diagnose: bool = False, tidy_fractions: bool = False
+) -> DataFrame:
     """Add a column for every field of every cell, from one parse of just these fields.
 
     A cell that is not exactly one JSON object gives null for all its fields. A value that does
@@ -46,6 +52,7 @@ def decode_json(df: DataFrame, cells: Mapping[str, Sequence[Field]], diagnose: b
     its JSON text. Names are case-sensitive, and of a name given twice the last counts.
 
     ``diagnose`` adds ``<cell>_readable`` and ``<cell>_mistyped``, which tell why nulls appear.
+    ``tidy_fractions`` lets string columns take 1.50 as '1.5' and 1e2 as '100.0'.
     """
     readings, findings = {}, {}
     columns = [F.col(quoted(name)) for name in df.columns]
@@ -70,7 +77,11 @@ def decode_json(df: DataFrame, cells: Mapping[str, Sequence[Field]], diagnose: b
         if diagnose:
             columns.append(whole.isNotNull().alias(f"{cell}_readable"))
             columns.append((whole.isNotNull() & any_of(faults)).alias(f"{cell}_mistyped"))
-    return with_columns_once(with_columns_once(df, readings), findings).select(columns)
+    decoded = with_columns_once(with_columns_once(df, readings), findings).select(columns)
+    if tidy_fractions:
+        return decoded
+    texts = [(cell, field) for cell, fields in cells.items() for field in fields if field.type == "string"]
+    return decoded.withColumns({field.column: _as_written(cell, field) for cell, field in texts})
 
 
 def _object_type(fields: Sequence[Field], numbered: bool = False) -> T.StructType:
@@ -101,3 +112,14 @@ def _typed(parsed: Column, kind: str) -> tuple[Column, Column]:
     # Going through the literal's text is quicker than casting the variant itself.
     value = F.when(fits, F.to_json(parsed).try_cast(kind))
     return value, parsed.isNotNull() & ~F.is_variant_null(parsed) & value.isNull()
+
+
+def _as_written(cell: str, field: Field) -> Column:
+    """A decoded string column with fractions spelled as in the cell; the parser makes 1.1 of version 1.10."""
+    text = quoted(field.column)
+    member = re.escape(json.dumps(field.name, ensure_ascii=False)) + r"\s*:\s*([-+.0-9eE]*)"
+    literal = f"try_element_at(regexp_extract_all({quoted(cell)}, {sql_literal(member)}), -1)"
+    # The comparison is far cheaper than the pattern and rules out all that starts with a letter.
+    is_fraction = f"{text} < ':' AND {text} RLIKE {sql_literal(_FRACTION)}"
+    same_number = f"try_cast({literal} AS double) = try_cast({text} AS double)"
+    return F.expr(f"if({is_fraction} AND {same_number}, {literal}, {text})")

@@ -25,8 +25,9 @@ _ROW_IN_SLICE = (1 << 33) - 1
 def sliced(df: DataFrame, order: Sequence[str]) -> DataFrame:
     """Sort into slices for ``with_earlier``; adds ``SLICE`` and ``SEQUENCE``, which both rise with ``order``."""
     rows, slices = _sorted_slices(df, order)
+    rows = rows.withMetadata(SLICE, {"slices": slices})
     # Left to a window's hashing, several slices of a hot key could meet in one task again.
-    return rows.withMetadata(SLICE, {"slices": slices}).repartitionById(slices, SLICE)
+    return rows.repartitionById(slices, SLICE) if slices > 1 else rows
 
 
 def number_rows(df: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:

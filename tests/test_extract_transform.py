@@ -17,6 +17,7 @@ def test_a_value_that_does_not_fit_costs_only_its_own_column(spark):
     expected = [
         ('{"n": 6, "s": "a\\"b", "o": {"x": "in"}}', 6, 'a"b', "in", True, False),
         ('{"n": "6", "s": 1.50}', None, "1.50", None, True, True),
+        ('{"s": 1.10, "s": "1.1", "o": {"x": -1e2}}', None, "1.1", "-1e2", True, False),
         ('{"n": 2147483648, "s": [1]}', None, "[1]", None, True, True),
         ('{"n": 1, "n": 2, "S": "other case"}', 2, None, None, True, False),
         ('{"o": "no object", "n": 3}', 3, None, None, True, True),
