@@ -1,10 +1,14 @@
 """The Spark session, its shared scratch folder and running independent steps side by side."""
 
+import io
 import tempfile
 import time
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -37,6 +41,8 @@ SETTINGS = {
 # default 0, a restarted one would commit the files that a killed one left there along with its own.
 _ATTEMPT_SETTING = "spark.hadoop.mapreduce.job.application.attempt.id"
 
+_applications_with_code: set[str] = set()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the settings the jobs are tuned for; ``settings`` override them."""
@@ -72,6 +78,22 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def share_code(spark: SparkSession) -> None:
+    """Let Python tasks import this package even where it is not installed."""
+    package, context = Path(__file__).parent, spark.sparkContext
+    # A package that runs from an archive was submitted with the application.
+    if context.applicationId in _applications_with_code or not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    path = scratch_folder(spark, package.name) + ".zip"
+    write_file(spark, path, content.getvalue())
+    context.addPyFile(path)
+    _applications_with_code.add(context.applicationId)
+
+
 def concurrently(spark: SparkSession, step: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run ``step`` for all items at once, so that small Spark jobs fill the gaps of large ones."""
     with ThreadPoolExecutor(max_workers=8) as pool:
@@ -102,6 +124,13 @@ def create_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file that does not exist yet."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def folder_size(spark: SparkSession, path: str) -> int:
     """The bytes in all files under ``path``."""
     file_system, location = _resolve(spark, path)
