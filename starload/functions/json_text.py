@@ -1,12 +1,27 @@
-"""Strict parsing of cells that should hold exactly one JSON object."""
+"""Strict parsing of cells that should hold exactly one JSON object, and reading values exactly as written."""
+
+import secrets
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
-END_FIELD = StructField("__end_of_cell__", StringType())
+from starload.functions.values import bound
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+TEXT_MAP = MapType(StringType(), StringType())
+
+# All marks are drawn anew in every run, so that no cell can hold one.
+_SECRET = secrets.token_hex(8)
+_CELLS, _LITERAL, _STRING = f"c{_SECRET}", f"l{_SECRET}", f"s{_SECRET}"
+END_FIELD = StructField(f"e{_SECRET}", StringType())
+
+# Group 2 is the next number or boolean outside strings, and group 1 all that comes before it.
+_NEXT_LITERAL = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^-"0-9tf]++)*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?|true|false)(?=\s*+[,}\]])"
+)
+_STRING_LIKE_CONTAINER = r'(:\s*+")(?=[{\[\\])'
 
 
 def parse_enclosed(text: Column | str, object_type: DataType) -> Column:
@@ -16,14 +31,14 @@ def parse_enclosed(text: Column | str, object_type: DataType) -> Column:
     mark is read only if the cell is one value and nothing else. ``object_type`` is a map, or a
     struct with ``END_FIELD``. Read the result with ``enclosed_object`` and ``had_errors``.
     """
-    enclosed = F.concat(F.lit('{"__cells__":['), text, F.lit(f',{{"{END_FIELD.name}":""}}]}}'))
-    schema = StructType().add("__cells__", ArrayType(object_type)).add("__errors__", StringType())
+    enclosed = F.concat(F.lit(f'{{"{_CELLS}":['), text, F.lit(f',{{"{END_FIELD.name}":""}}]}}'))
+    schema = StructType().add(_CELLS, ArrayType(object_type)).add("__errors__", StringType())
     return F.from_json(enclosed, schema, {**STRICT, "columnNameOfCorruptRecord": "__errors__"})
 
 
 def enclosed_object(parsed: Column) -> Column:
     """The object that ``parse_enclosed`` found, null if the cell held anything else."""
-    cells = parsed["__cells__"]
+    cells = parsed[_CELLS]
     return F.when((F.size(cells) == 2) & F.get(cells, 1)[END_FIELD.name].isNotNull(), F.get(cells, 0))
 
 
@@ -35,3 +50,45 @@ def had_errors(parsed: Column) -> Column:
 def is_object(text: Column | str) -> Column:
     """Whether a cell is exactly one well-formed JSON object. Never null."""
     return enclosed_object(parse_enclosed(text, StructType([END_FIELD]))).isNotNull()
+
+
+def marked_members(text: Column | str) -> Column:
+    """A map of the members of a cell, null unless it is exactly one object. Slow, but nothing is lost.
+
+    The parser rewrites numbers, and in a map of strings "6" looks like 6. So numbers and booleans are first turned
+    into marked strings, and strings that begin like an object or array get a mark too. A marked value therefore
+    starts with a bracket only if it is an object or array. Read it with ``as_written`` or ``literal_of``.
+    """
+    marked = F.regexp_replace(_mark_literals(text), _STRING_LIKE_CONTAINER, f"$1{_STRING}")
+    return bound(parse_enclosed(marked, TEXT_MAP), lambda parsed: F.when(~had_errors(parsed), enclosed_object(parsed)))
+
+
+def member(members: Column, name: str) -> Column:
+    """The value under ``name``; of a name given twice, the last."""
+    return F.try_element_at(F.filter(F.map_entries(members), lambda entry: entry.key == name), F.lit(-1)).value
+
+
+def inner_members(marked: Column) -> Column:
+    """The members of a marked value, null unless it is an object."""
+    return F.when(marked.startswith("{"), F.from_json(marked, TEXT_MAP))
+
+
+def as_written(marked: Column) -> Column:
+    """A marked string unescaped, and any other value as JSON text with its numbers spelled as in the cell."""
+    return F.regexp_replace(marked, f'"{_LITERAL}([^"]*+)"|{_LITERAL}|{_STRING}', "$1")
+
+
+def literal_of(marked: Column) -> Column:
+    """The text of a marked number or boolean, and null for any other value."""
+    return F.when(marked.startswith(_LITERAL), F.substr(marked, F.lit(len(_LITERAL) + 1)))
+
+
+def parse_nested(text: Column, kind: ArrayType | StructType) -> Column:
+    """JSON text as an array or struct. An array of strings takes any element, as written."""
+    if kind == ArrayType(StringType()):
+        return F.transform(F.from_json(_mark_literals(text), kind), as_written)
+    return F.from_json(text, kind, STRICT)
+
+
+def _mark_literals(text: Column | str) -> Column:
+    return F.regexp_replace(text, _NEXT_LITERAL, f'$1"{_LITERAL}$2"')

@@ -1,7 +1,7 @@
 """Blank values, quoted names, digests and combined conditions."""
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -43,6 +43,11 @@ def value_digest(*values: Column | str) -> Column:
     return F.unhex(F.sha2(framed, 256))
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used, even in a conditional branch."""
+    return F.transform(F.array(value), lambda argument: use(argument))[0]
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 

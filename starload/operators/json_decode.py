@@ -1,7 +1,5 @@
 """Decode JSON cells into flat, typed columns from a declared list of fields."""
 
-import json
-import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -9,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starload.functions.json_text import END_FIELD, STRICT, enclosed_object, had_errors, is_object, parse_enclosed
-from starload.functions.values import any_of, quoted, sql_literal
+from starload.functions import json_text
+from starload.functions.json_text import END_FIELD, enclosed_object, had_errors, parse_enclosed
+from starload.functions.values import any_of, bound, quoted
 from starload.operators.columns import with_columns_once
 
 COLUMN_TYPES = {
@@ -29,59 +28,56 @@ _ACCEPTED = {
     "boolean": ["BOOLEAN"],
 }
 
-_FRACTION = r"\A-?[0-9]+\.[0-9]+(?:E-?[0-9]+)?\z"
+# How the parser writes a number that the cell may spell otherwise: alone, or within an object or array.
+_NUMBER = r'(?:-?[0-9]++\.[0-9]++(?:E-?[0-9]++)?|0|"-?Infinity")'
+_REWRITTEN = rf"\A(?:{_NUMBER}\z|(?=[{{\[])(?s:.*?)[:,\[]{_NUMBER}[,}}\]])"
+
+_MISFIT = "misfit"
 
 
 @dataclass(frozen=True)
 class Field:
-    """Column ``column`` takes the JSON field ``name``, found in the object ``within`` if given."""
+    """Column ``column`` takes the JSON field ``name``, found in the object ``within`` if given.
+
+    ``type`` is one of the ``COLUMN_TYPES`` by name, or an array or struct type.
+    """
 
     column: str
     name: str
-    type: str = "string"
+    type: str | T.ArrayType | T.StructType = "string"
     within: str | None = None
 
+    @property
+    def data_type(self) -> T.DataType:
+        return COLUMN_TYPES.get(self.type, self.type)
 
-def decode_json(
-    df: DataFrame, cells: Mapping[str, Sequence[Field]], diagnose: bool = False, tidy_fractions: bool = False
-) -> DataFrame:
+
+def decode_json(df: DataFrame, cells: Mapping[str, Sequence[Field]], diagnose: bool = False) -> DataFrame:
     """Add a column for every field of every cell, from one parse of just these fields.
 
     A cell that is not exactly one JSON object gives null for all its fields. A value that does
     not fit its column is null and leaves the others alone; string columns take any value as
-    its JSON text. Names are case-sensitive, and of a name given twice the last counts.
+    its JSON text, numbers as they are spelled. Names are case-sensitive, and of a name given twice
+    the last counts. The rare cells in which the parser stumbles or rewrites a number are read again.
 
     ``diagnose`` adds ``<cell>_readable`` and ``<cell>_mistyped``, which tell why nulls appear.
-    ``tidy_fractions`` lets string columns take 1.50 as '1.5' and 1e2 as '100.0'.
     """
     readings, findings = {}, {}
     columns = [F.col(quoted(name)) for name in df.columns]
     for cell, fields in cells.items():
         parsed, whole = F.col(f"_parsed_{cell}"), F.col(f"_object_{cell}")
         readings[f"_parsed_{cell}"] = parse_enclosed(cell, _object_type(fields))
-        # An error may be a mere misfit of one value, so only then is the syntax checked on its own.
-        found = F.when(~had_errors(parsed) | is_object(cell), enclosed_object(parsed))
-        findings[f"_object_{cell}"] = found.cast(_object_type(fields, numbered=True))
+        findings[f"_object_{cell}"] = _checked_object(cell, parsed, fields)
 
-        faults = []
+        faults = [whole[_MISFIT].isNotNull()]
         for index, field in enumerate(fields):
-            holder = whole
-            if field.within is not None:
-                is_misfit = f"_misfit_{cell}_{index}"
-                findings[is_misfit] = had_errors(parsed) & _holds_no_object(cell, field.within)
-                holder = F.when(~F.col(is_misfit), whole[f"in_{field.within}"])
-                faults.append(F.col(is_misfit))
-            value, fault = _typed(holder[f"f{index}"], field.type)
+            value, fault = _typed(_slot(whole, index, field), field)
             columns.append(value.alias(field.column))
             faults.append(fault)
         if diagnose:
             columns.append(whole.isNotNull().alias(f"{cell}_readable"))
             columns.append((whole.isNotNull() & any_of(faults)).alias(f"{cell}_mistyped"))
-    decoded = with_columns_once(with_columns_once(df, readings), findings).select(columns)
-    if tidy_fractions:
-        return decoded
-    texts = [(cell, field) for cell, fields in cells.items() for field in fields if field.type == "string"]
-    return decoded.withColumns({field.column: _as_written(cell, field) for cell, field in texts})
+    return with_columns_once(with_columns_once(df, readings), findings).select(columns)
 
 
 def _object_type(fields: Sequence[Field], numbered: bool = False) -> T.StructType:
@@ -90,36 +86,63 @@ def _object_type(fields: Sequence[Field], numbered: bool = False) -> T.StructTyp
     for index, field in enumerate(fields):
         name = f"f{index}" if numbered else field.name
         # A variant takes any value and remembers its kind, so "6" and 6 can be told apart.
-        kind = T.StringType() if field.type == "string" else T.VariantType()
+        kind = T.VariantType() if field.type in _ACCEPTED else T.StringType()
         if field.within is None:
             members[name] = kind
         else:
             members.setdefault(f"in_{field.within}" if numbered else field.within, T.StructType()).add(name, kind)
-    return T.StructType([*(T.StructField(name, kind) for name, kind in members.items()), END_FIELD])
+    last = T.StructField(_MISFIT, T.StringType()) if numbered else END_FIELD
+    return T.StructType([*(T.StructField(name, kind) for name, kind in members.items()), last])
 
 
-def _holds_no_object(cell: str, name: str) -> Column:
-    """Whether the cell has a value under ``name`` that is neither an object nor null. Never null."""
-    value = F.from_json(cell, T.StructType().add(name, T.VariantType()), STRICT)[name]
-    return (~F.schema_of_variant(value).rlike("^(OBJECT|VOID)")).eqNullSafe(True)
+def _slot(whole: Column, index: int, field: Field) -> Column:
+    return (whole if field.within is None else whole[f"in_{field.within}"])[f"f{index}"]
 
 
-def _typed(parsed: Column, kind: str) -> tuple[Column, Column]:
-    """A parsed value as its column takes it, and whether the cell holds something of another type there."""
-    if kind == "string":
-        return parsed, F.lit(False)
-    fits = any_of(F.schema_of_variant(parsed).startswith(literal) for literal in _ACCEPTED[kind])
-    # Going through the literal's text is quicker than casting the variant itself.
-    value = F.when(fits, F.to_json(parsed).try_cast(kind))
-    return value, parsed.isNotNull() & ~F.is_variant_null(parsed) & value.isNull()
+def _checked_object(cell: str, parsed: Column, fields: Sequence[Field]) -> Column:
+    """The parsed cell as a numbered struct, from a second reading if the first is in doubt."""
+
+    def check(first: Column) -> Column:
+        texts = [_slot(first, index, field) for index, field in enumerate(fields) if field.type not in _ACCEPTED]
+        in_doubt = had_errors(parsed) | F.exists(F.array(*texts, F.lit("")), _may_be_rewritten)
+        second = bound(json_text.marked_members(cell), lambda members: _from_members(members, fields))
+        return F.when(in_doubt, second).otherwise(first)
+
+    return bound(enclosed_object(parsed).cast(_object_type(fields, numbered=True)), check)
+
 
+def _may_be_rewritten(text: Column) -> Column:
+    # The comparisons are far cheaper than the pattern and rule out all that starts with a letter.
+    return ((text < ":") | text.startswith("{") | text.startswith("[")) & text.rlike(_REWRITTEN)
 
-def _as_written(cell: str, field: Field) -> Column:
-    """A decoded string column with fractions spelled as in the cell; the parser makes 1.1 of version 1.10."""
-    text = quoted(field.column)
-    member = re.escape(json.dumps(field.name, ensure_ascii=False)) + r"\s*:\s*([-+.0-9eE]*)"
-    literal = f"try_element_at(regexp_extract_all({quoted(cell)}, {sql_literal(member)}), -1)"
-    # The comparison is far cheaper than the pattern and rules out all that starts with a letter.
-    is_fraction = f"{text} < ':' AND {text} RLIKE {sql_literal(_FRACTION)}"
-    same_number = f"try_cast({literal} AS double) = try_cast({text} AS double)"
-    return F.expr(f"if({is_fraction} AND {same_number}, {literal}, {text})")
+
+def _from_members(members: Column, fields: Sequence[Field]) -> Column:
+    """The numbered struct from ``marked_members``; its last field is set if an expected object is something else."""
+    slots: dict[str, list[Column]] = {}
+    misfits = {}
+    for index, field in enumerate(fields):
+        holder = members
+        if field.within is not None:
+            outer = json_text.member(members, field.within)
+            holder, misfits[f"in_{field.within}"] = json_text.inner_members(outer), ~outer.startswith("{")
+        marked = json_text.member(holder, field.name)
+        value = bound(marked, _as_variant) if field.type in _ACCEPTED else json_text.as_written(marked)
+        slots.setdefault(f"in_{field.within}" if field.within else f"f{index}", []).append(value.alias(f"f{index}"))
+    values = [F.struct(*inner).alias(name) if name in misfits else inner[0] for name, inner in slots.items()]
+    return F.when(members.isNotNull(), F.struct(*values, F.when(any_of(misfits.values()), "").alias(_MISFIT)))
+
+
+def _as_variant(marked: Column) -> Column:
+    """A number or boolean as such, and any other value as a string, which no typed column accepts."""
+    literal = F.try_parse_json(json_text.literal_of(marked))
+    return F.coalesce(literal, marked.cast("variant"))
+
+
+def _typed(parsed: Column, field: Field) -> tuple[Column, Column]:
+    """A parsed value as its column takes it, and whether the cell holds something of another type there."""
+    if field.type not in _ACCEPTED:
+        return parsed if field.type == "string" else json_text.parse_nested(parsed, field.type), F.lit(False)
+    fits = any_of(F.schema_of_variant(parsed).startswith(literal) for literal in _ACCEPTED[field.type])
+    # For integers, going through the literal's text is quicker than casting the variant itself.
+    value = F.when(fits, (parsed if field.type == "double" else F.to_json(parsed)).try_cast(field.type))
+    return value, parsed.isNotNull() & ~F.is_variant_null(parsed) & value.isNull()
