@@ -184,9 +184,16 @@ LEVELS_OF_EVENTS = f"WITH {events} SELECT {position}, log_level, batch_no, messa
 ADDRESSES_IN_USE = f"""
 WITH {leases},
 releases AS (
-    SELECT regexp_extract(message, 'DHCP_RELEASE": ([0-9.]+) from [0-9a-f:]+', 1) AS ip, log_timestamp FROM kept
+    SELECT unnest(regexp_extract(message, 'DHCP_RELEASE": ([0-9.]+) from ([0-9a-f:]+)', ['ip', 'mac'])), log_timestamp
+    FROM kept
+),
+holders AS (SELECT {_number("ip")} AS address, log_timestamp AS since, max(mac) AS holder FROM leases GROUP BY ALL),
+freed AS (
+    SELECT r.address, freed_at
+    FROM (SELECT {_number("ip")} AS address, log_timestamp AS freed_at, mac FROM releases WHERE {base.valid("ip")}) r
+    ASOF JOIN holders h ON h.address = r.address AND freed_at >= since
+    WHERE mac = holder
 ),
-freed AS (SELECT {_number("ip")} AS address, log_timestamp AS freed_at FROM releases WHERE {base.valid("ip")}),
 covered AS (
     SELECT {_number("ip")} AS address, log_timestamp AS leased_at,
         ({base.floor_div("log_timestamp", 3600000)} + unnest(range(25))) * 3600000 AS snapshot_at

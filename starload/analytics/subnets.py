@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from starload.functions.addresses import address_number, is_valid
 from starload.functions.epochs import HOUR_MS, floor_div, utc_date
 from starload.operators.columns import distinct_values, one_row, union_all
+from starload.operators.ordered import join_as_of
 from starload.plans.transform import lease_records, leases, release_records
+from starload.session import checkpoint
 
 PREFIX_BYTES = ["byte1", "byte2", "byte3"]
 
@@ -66,13 +68,17 @@ def subnet_usage(records: DataFrame, subnets: DataFrame) -> DataFrame:
 def addresses_in_use(records: DataFrame, lease_hours: int = 24) -> DataFrame:
     """An hourly snapshot: per /24 ``network`` and full hour ``snapshot_at``, the addresses then in use.
 
-    An address is in use if its latest lease is less than ``lease_hours`` old and no release of it
-    has followed. Hours in which a network has none give no row.
+    An address is in use if its latest lease is less than ``lease_hours`` old and that client has not
+    released it since; of simultaneous leases the greatest MAC holds it. Hours in which a network has
+    no such address give no row.
     """
-    changes = [
-        rows.select(address_number("ip").alias("number"), "log_timestamp", F.lit(is_lease).alias("is_lease"))
-        for rows, is_lease in [(lease_records(records), True), (release_records(records).where(is_valid("ip")), False)]
-    ]
+    granted, released = (
+        rows.select(address_number("ip").alias("number"), "log_timestamp", "mac")
+        for rows in (lease_records(records), release_records(records).where(is_valid("ip")))
+    )
+    granted = checkpoint(granted)
+    freed = join_as_of(released, granted, ["number"], "log_timestamp", "held").where(F.col("mac") == F.col("held.mac"))
+    changes = [granted.withColumn("is_lease", F.lit(True)), freed.withColumn("is_lease", F.lit(False))]
     time = F.col("log_timestamp")
     next_snapshot = floor_div(time, HOUR_MS) + (time % HOUR_MS != 0).cast("bigint")
     # Only the last change before a snapshot counts, so even the busiest address has one row per hour.

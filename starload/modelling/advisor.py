@@ -22,6 +22,8 @@ MAX_GROWTH = 1.5
 # and if the largest has at most this many times their own values. A much coarser column is
 # quicker to filter by in a dimension of its own.
 MAX_SPREAD = 4
+# A member needs all its values, so of the rows that fill one of its columns this share must fill the other too.
+TOGETHER_SHARE = 0.9
 # Columns with at most this many values share one dimension of their combinations, up to a size.
 FLAG_VALUES = 10
 MAX_FLAG_COMBINATIONS = 1000
@@ -57,6 +59,7 @@ class _Pair(NamedTuple):
     combinations: int
     common_values: int
     enclosing_share: float
+    filled_together: bool
 
 
 _Pairs = dict[tuple[str, str], _Pair]
@@ -86,7 +89,7 @@ def suggest_model(rows: DataFrame) -> DataFrame:
 
     _drop_redundant(undecided(), pairs)
     _share(undecided(), pairs)
-    _gather_flags(undecided())
+    _gather_flags(undecided(), pairs)
     _group(undecided(), pairs)
 
     advice = [(c.name, c.data_type, c.filled_share, c.distinct, c.role, c.dimension, c.reason) for c in profiles]
@@ -140,12 +143,14 @@ def _compare(rows: DataFrame, texts: list[_Profile]) -> _Pairs:
     measured = rows.select([value.alias(name) for name, value in {**hashes, **encloses}.items()])
     sketched = {name: F.col(name) for name in hashes}
     sketched |= {f"h{a}_{b}": F.when(_both_set(f"h{a}", f"h{b}"), F.xxhash64(f"h{a}", f"h{b}")) for a, b in pairs}
-    totals = sketch_totals(measured, sketched, {"rows": F.lit(1), **{name: F.col(name) for name in encloses}})
+    summed = {name: F.col(name) for name in encloses} | {f"b{a}_{b}": _both_set(f"h{a}", f"h{b}") for a, b in pairs}
+    totals = sketch_totals(measured, sketched, {"rows": F.lit(1), **summed})
     figures = [
         F.struct(
             F.hll_sketch_estimate(f"h{a}_{b}"),
             texts[a].distinct + texts[b].distinct - F.hll_sketch_estimate(F.hll_union(f"h{a}", f"h{b}", True)),
             F.col(f"e{a}_{b}") / (F.col("rows") * texts[b].filled_share),
+            F.col(f"b{a}_{b}") >= F.col("rows") * TOGETHER_SHARE * max(texts[a].filled_share, texts[b].filled_share),
         )
         for a, b in pairs
     ]
@@ -167,12 +172,13 @@ def _drop_redundant(texts: list[_Profile], pairs: _Pairs) -> None:
             smaller.role, smaller.reason = "drop", f"repeats most of {larger.name}"
 
 
-def _gather_flags(texts: list[_Profile]) -> None:
+def _gather_flags(texts: list[_Profile], pairs: _Pairs) -> None:
     flags, size = [], 1
     for column in reversed(texts):
-        size *= column.distinct
-        if column.distinct <= FLAG_VALUES and size <= MAX_FLAG_COMBINATIONS:
+        is_flag = column.distinct <= FLAG_VALUES and size * column.distinct <= MAX_FLAG_COMBINATIONS
+        if is_flag and all(pairs[column.name, flag.name].filled_together for flag in flags):
             flags.append(column)
+            size *= column.distinct
     if len(flags) > 1:
         for column in flags:
             column.dimension, column.reason = "dim_flags", "too few values to be worth a key of its own"
@@ -201,6 +207,7 @@ def _group(texts: list[_Profile], pairs: _Pairs) -> None:
             leader.name: members / leader.distinct
             for leader in leaders
             if (members := pairs[leader.name, column.name].combinations)
+            and pairs[leader.name, column.name].filled_together
             and leader.is_nearly_unique == column.is_nearly_unique
             and leader.distinct <= MAX_SPREAD * column.distinct
         }

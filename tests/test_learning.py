@@ -3,11 +3,13 @@
 The messages in this module are made up for the tests.
 """
 
+import os
 import random
 import re
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from starload.analytics import jobs
 from starload.modelling.advisor import suggest_model
@@ -144,3 +146,11 @@ def test_coarse_columns_are_not_buried_in_a_dimension_that_determines_them(spark
     )
     expected = [("client", "dim_client"), ("site", "dim_site"), ("topic", "dim_flags"), ("format", "dim_flags")]
     assert_same_rows(suggest_model(rows).select("column_name", "dimension"), expected)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
+def test_the_host_is_not_tied_to_columns_that_many_of_its_rows_lack(spark, scale):
+    advice = suggest_star_model(spark, os.path.join(os.environ["TEST_DATA_DIR"], scale))
+    dimensions = dict(advice.select("column_name", "dimension").collect())
+    assert [name for name, dimension in dimensions.items() if dimension == dimensions["host"]] == ["host"]
+    assert dimensions["dhcp_lease_mac_addr"] == dimensions["dhcp_lease_opt82"]
