@@ -6,15 +6,16 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import SparkSession
 
+from starload.operators.structs import MAX_FIELDS
+from starload.plans.folder_load import FolderLoad
 from starload.plans.incremental import IncrementalLoad, is_incremental
-from starload.plans.log_star import LOG_STAR
-from starload.plans.pipeline import cleaned_records, log_star_loader, run_pipeline, sound_records
+from starload.plans.pipeline import LoadOptions, first_delivery, run_pipeline
 from starload.session import build_session
-from starload.sources.csv_files import stream_csv_cells
-from starload.streaming.loads import load_star
+from starload.streaming.loads import watch_into_star
 from starload.warehouse.audit import audit_star
 from starload.warehouse.catalog import Warehouse
 from starload.warehouse.model import DEFAULT_KEY
@@ -50,27 +51,23 @@ def build_parser() -> argparse.ArgumentParser:
     load = command("load", _load, "load CSV files into a new warehouse and show 20 facts", "input", "warehouse")
     load.add_argument("--no-create-databases", action="store_true", help="they are in the catalog already")
     load.add_argument("--no-create-dimension-tables", action="store_true", help="they are prepared already")
-    reading = load.add_mutually_exclusive_group()
-    reading.add_argument("--infer-schema", action="store_true", help="accept any CSV columns and keep unknown fields")
 
-    step = command("step", _step, "run one step of the first load, for a scheduler")
+    step = command("step", _step, "run one step of a load, for a scheduler")
     step.add_argument("step", choices=STEPS)
     step.add_argument("warehouse")
     step.add_argument("--input", help="the CSV files; the step raw needs them")
+    step.add_argument("--load-no", type=int, help="make it a step of this load into an incremental warehouse")
 
-    append = command("append", _append, "add a delivery to an incremental warehouse", "input", "warehouse")
-    append.add_argument("--load-no", type=int, required=True, help="from 1, ascending; repeat it to resume")
-
-    for sub in (reading, append):
-        sub.add_argument("--quarantine", action="store_true", help="set damaged records aside in raw.rejects")
-
-    verify = command("verify", _verify, "check a stored star; fails if it breaks a rule", "warehouse")
-    for sub in (load, verify):
-        sub.add_argument("--export-names", action="store_true", help="columns are named as the JSON fields")
-        sub.add_argument("--null-keys", action="store_true", help="keys without a member are null instead of -1")
+    append = command("append", _append, "add the new CSV files to an incremental warehouse", "input", "warehouse")
+    append.add_argument("--load-no", type=int, help="from 1, ascending; by default the next")
 
     watch = command("watch", _watch, "load the CSV files that appear in a folder", "input", "warehouse")
     watch.add_argument("--every", help="keep running and look this often, such as '1 minute'")
+    watch.add_argument("--checkpoint", default="folder", help="its name; another folder needs another one")
+
+    verify = command("verify", _verify, "check a stored star; fails if it breaks a rule", "warehouse")
+    for sub in (load, step, append, watch, verify):
+        _add_load_options(sub)
 
     job = command("job", _job, "run a job on a folder of Parquet tables")
     job.add_argument("name", choices=all_jobs(), metavar="name", help="see the command jobs")
@@ -95,47 +92,68 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.run(build_session(settings={"spark.sql.catalogImplementation": "hive"} if args.hive else None), args)
 
 
+def _add_load_options(command: argparse.ArgumentParser) -> None:
+    reading = command.add_mutually_exclusive_group()
+    reading.add_argument("--infer-schema", action="store_true", help="accept any CSV columns and keep unknown fields")
+    reading.add_argument("--quarantine", action="store_true", help="set damaged records aside in raw.rejects")
+    command.add_argument("--max-fields", type=int, default=MAX_FIELDS, help="the most JSON fields to infer")
+    command.add_argument("--export-names", action="store_true", help="columns are named as the JSON fields")
+    command.add_argument("--null-keys", action="store_true", help="keys without a member are null instead of -1")
+    command.add_argument("--keep-origin", action="store_true", help="rows tell their file and record number")
+
+
+def _options(args: argparse.Namespace) -> LoadOptions:
+    return LoadOptions(
+        infer_schema=args.infer_schema,
+        max_fields=args.max_fields,
+        quarantine=args.quarantine,
+        export_names=args.export_names,
+        unmatched=None if args.null_keys else DEFAULT_KEY,
+        keep_origin=args.keep_origin,
+    )
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     run_pipeline(
         spark,
         args.input,
         args.warehouse,
         args.prefix,
+        _options(args),
         create_databases=not args.no_create_databases,
         create_dimension_tables=not args.no_create_dimension_tables,
-        infer_schema=args.infer_schema,
-        quarantine=args.quarantine,
-        export_names=args.export_names,
-        unmatched=None if args.null_keys else DEFAULT_KEY,
     )
 
 
 def _step(spark: SparkSession, args: argparse.Namespace) -> None:
     # Every step registers the databases, because its catalog may have started empty.
-    loader = log_star_loader(_warehouse(spark, args))
+    warehouse, options = _warehouse(spark, args), _options(args)
+    if args.load_no is None:
+        load = loader = options.loader(warehouse)
+        load_no = 1
+    else:
+        load = FolderLoad(warehouse, options)
+        loader, load_no = load.loader, args.load_no
+
     if args.step == "dimension-tables":
         loader.create_dimension_tables()
+    elif args.step == "raw" and args.load_no is None:
+        loader.write_first_raw(first_delivery(loader, args.input, options))
     elif args.step == "raw":
-        loader.write_first_raw(cleaned_records(spark, args.input))
+        load.write_raw(args.input, load_no)
     elif args.step == "dimensions":
-        loader.fill_dimensions()
+        load.fill_dimensions(load_no)
     elif args.step == "facts":
-        loader.fill_facts()
+        load.fill_facts(load_no)
 
 
 def _append(spark: SparkSession, args: argparse.Namespace) -> None:
-    warehouse = _warehouse(spark, args)
-    load = IncrementalLoad(warehouse, LOG_STAR)
-    # A finished load is skipped, and so has to keep its rejects too.
-    if args.quarantine and not load.is_finished(args.load_no):
-        load.load(sound_records(warehouse, args.input, args.load_no), args.load_no)
-    else:
-        load.load(cleaned_records(spark, args.input), args.load_no)
+    FolderLoad(_warehouse(spark, args), _options(args)).load(args.input, args.load_no)
 
 
 def _verify(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse = _warehouse(spark, args)
-    loader = log_star_loader(warehouse, args.export_names, None if args.null_keys else DEFAULT_KEY)
+    loader = _options(args).loader(warehouse)
     if is_incremental(warehouse):
         loader = replace(loader, raw_partitions=IncrementalLoad.RAW_PARTITIONS)
     findings = audit_star(loader).collect()
@@ -146,8 +164,8 @@ def _verify(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
-    cells = stream_csv_cells(spark, args.input).drop("file_path")
-    load_star(cells, _warehouse(spark, args), every=args.every).awaitTermination()
+    open_load = partial(FolderLoad, options=_options(args))
+    watch_into_star(args.input, _warehouse(spark, args), open_load, args.every, args.checkpoint).awaitTermination()
 
 
 def _job(spark: SparkSession, args: argparse.Namespace) -> None:

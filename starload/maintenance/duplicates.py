@@ -9,8 +9,9 @@ from starload.functions.values import any_of, is_among
 from starload.operators.columns import distinct_values
 from starload.operators.groups import with_group_totals
 from starload.session import checkpoint, concurrently
-from starload.warehouse.catalog import Table, Warehouse, gathered
-from starload.warehouse.dimensions import ADOPTED_LOAD, LOAD_NO, DimensionTable
+from starload.warehouse.catalog import LOAD_NO, Table, Warehouse, gathered
+from starload.warehouse.dimensions import ADOPTED_LOAD, DimensionTable
+from starload.warehouse.facts import join_on_key
 from starload.warehouse.model import DEFAULT_KEY, Lookup
 
 
@@ -50,7 +51,7 @@ def _repoint(facts: Table, lookups: Sequence[Lookup], successors: Mapping[str, D
     """Rewrite the partitions in which some fact names a faulty member."""
     moved = stored = facts.read()
     for lookup in lookups:
-        moved = moved.join(successors[lookup.dimension.name].toDF(lookup.key, f"_new_{lookup.key}"), lookup.key, "left")
+        moved = join_on_key(moved, successors[lookup.dimension.name].toDF(lookup.key, f"_new_{lookup.key}"), lookup.key)
     changed = moved.where(any_of(F.col(f"_new_{lookup.key}").isNotNull() for lookup in lookups))
     touched = checkpoint(changed.select(*facts.partition_by).distinct())
     for name in facts.partition_by:

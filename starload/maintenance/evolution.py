@@ -11,8 +11,7 @@ from starload.operators.columns import distinct_names, small_frame
 from starload.operators.json_decode import COLUMN_TYPES, Field, decode_json
 from starload.operators.json_profile import infer_fields
 from starload.operators.structs import collect_fields
-from starload.warehouse.catalog import Warehouse
-from starload.warehouse.dimensions import LOAD_NO
+from starload.warehouse.catalog import LOAD_NO, Warehouse
 
 _REGISTER_SCHEMA = f"cell string, field string, data_type string, column_name string, {LOAD_NO} int"
 

@@ -6,15 +6,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starload.functions.messages import is_kept
 from starload.plans.extract import MAIN_COLUMNS, decode_records
 from starload.plans.transform import transform
 from starload.session import checkpoint
-from starload.sources.csv_files import content_digests, read_csv_cells
-from starload.sources.files import file_versions
-from starload.warehouse.catalog import Warehouse
-from starload.warehouse.dimensions import LOAD_NO
+from starload.sources.csv_files import read_csv_cells
+from starload.sources.files import FILE_VERSION, file_versions
+from starload.sources.lines import content_digests
+from starload.warehouse.catalog import LOAD_NO, Warehouse
 
-_VERSION = ["file_path", "file_size", "modified_at"]
 _REGISTER_SCHEMA = (
     "file_path string, file_size bigint, modified_at bigint, digest string, "
     "status string, first_path string, records_read bigint, rows_loaded bigint"
@@ -48,7 +48,7 @@ class FileLoader:
         """Register the folder's unknown files and load those whose content is new."""
         versions, is_done = file_versions(self._spark, folder), False
         while not is_done:
-            unknown = versions.join(self.register.read(), _VERSION, "left_anti")
+            unknown = versions.join(self.register.read(), FILE_VERSION, "left_anti")
             next_files = checkpoint(unknown.orderBy(self._arrival).limit(self._files_per_load))
             if paths := [row.file_path for row in next_files.collect()]:
                 self._load(folder, checkpoint(self._classify(folder, next_files, paths)))
@@ -57,24 +57,22 @@ class FileLoader:
     def _classify(self, folder: str, files: DataFrame, paths: Sequence[str]) -> DataFrame:
         """Add each file's ``digest``, the ``first_path`` that had this content, and its ``status``."""
         digested = files.join(content_digests(self._spark, folder, paths), "file_path", "left")
-        digested = digested.withColumn("digest", F.coalesce("digest", F.sha2(F.lit(""), 256)))
+        digested = digested.withColumn("digest", F.coalesce("digest", F.lit("empty")))
         # The window holds at most files_per_load rows, and the register one loaded file per digest.
         earliest = F.min(self._arrival).over(Window.partitionBy("digest"))["file_path"]
         known = self.register.read().where(F.col("status") == "loaded").select("digest", "first_path")
         compared = digested.withColumn("earliest", earliest).join(known, "digest", "left")
         is_new = F.col("first_path").isNull() & (F.col("file_path") == F.col("earliest"))
         status = F.when(is_new, "loaded").otherwise("duplicate").alias("status")
-        return compared.select(*_VERSION, "digest", status, F.coalesce("first_path", "earliest").alias("first_path"))
+        first_path = F.coalesce("first_path", "earliest").alias("first_path")
+        return compared.select(*FILE_VERSION, "digest", status, first_path)
 
     def _load(self, folder: str, files: DataFrame) -> None:
         load_no = max(self.register.loads(), default=0) + 1
         new_paths = [row.file_path for row in files.collect() if row.status == "loaded"]
-        cells = read_csv_cells(self._spark, folder, only=new_paths)
-        cleaned = transform(decode_records(cells, MAIN_COLUMNS))
-        self.raw.replace_partitions(cleaned.withColumn(LOAD_NO, F.lit(load_no)))
+        records = checkpoint(decode_records(read_csv_cells(self._spark, folder, only=new_paths), MAIN_COLUMNS))
+        self.raw.replace_partitions(transform(records).withColumn(LOAD_NO, F.lit(load_no)))
 
-        read = cells.groupBy("file_path").agg(F.count("*").alias("records_read"))
-        stored = self.raw.read().where(F.col(LOAD_NO) == load_no)
-        loaded = stored.groupBy("file_path").agg(F.count("*").alias("rows_loaded"))
-        entries = files.join(read, "file_path", "left").join(loaded, "file_path", "left").fillna(0)
+        counts = F.count("*").alias("records_read"), F.count_if(is_kept()).alias("rows_loaded")
+        entries = files.join(records.groupBy("file_path").agg(*counts), "file_path", "left").fillna(0)
         self.register.replace_partitions(entries.withColumn(LOAD_NO, F.lit(load_no)))

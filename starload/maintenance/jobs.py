@@ -6,27 +6,45 @@ from pyspark.sql import functions as F
 from starload.functions.epochs import DAY_MS, utc_date
 from starload.functions.messages import LEASE_IP, lease_fields
 from starload.maintenance import facts, members
+from starload.maintenance.consolidation import merge_star
 from starload.maintenance.duplicates import merge_faulty_members
 from starload.maintenance.evolution import EvolvingTable
 from starload.maintenance.file_register import FileLoader
 from starload.maintenance.summaries import CurrentLeases, DailySummary
+from starload.maintenance.withdrawal import withdraw_batch
 from starload.operators.positions import POSITION
-from starload.plans.extract import CELL_LABELS
-from starload.plans.log_star import BY_DHCP, BY_HOST, BY_LEASE_IP, BY_REMOTE_IP, DHCP, HOST, IP, LOG_STAR, RAW_MSG
+from starload.plans.extract import MAIN_COLUMNS, decode_records
+from starload.plans.incremental import IncrementalLoad
+from starload.plans.log_star import (
+    ADOPTED_STAR,
+    BY_DHCP,
+    BY_HOST,
+    BY_LEASE_IP,
+    BY_REMOTE_IP,
+    DHCP,
+    HOST,
+    IP,
+    LOG_STAR,
+    RAW_MSG,
+)
 from starload.plans.pipeline import load_scratch_star
 from starload.plans.transform import events, transform
 from starload.session import checkpoint, concurrently
 from starload.sources.archive import archived_file_id, unpack_files
+from starload.sources.csv_files import CELL_LABELS
 from starload.sources.datasets import (
+    batch_numbers,
     batches,
     export_files,
     kafka_export,
     numbered_batches,
+    stored_facts,
     stored_members,
     syslog_records,
 )
-from starload.warehouse.catalog import Warehouse, gathered, scratch_warehouse
-from starload.warehouse.dimensions import ADOPTED_LOAD, LOAD_NO, DimensionTable
+from starload.warehouse.catalog import LOAD_NO, Warehouse, gathered, scratch_warehouse
+from starload.warehouse.dimensions import ADOPTED_LOAD, DimensionTable
+from starload.warehouse.loader import FACT_DATE
 from starload.warehouse.model import DEFAULT_KEY, Dimension
 from starload.warehouse.updates import compact, partition_sizes
 
@@ -77,15 +95,33 @@ def rekey_unmatched_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_duplicate_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store facts against the existing dimensions, remove their faulty members, and return the facts."""
-    warehouse, lookups = scratch_warehouse(spark), [BY_HOST, BY_REMOTE_IP, BY_LEASE_IP, BY_DHCP]
-    stored, keys = stored_members(spark, data_dir), [lookup.key for lookup in lookups]
-    concurrently(spark, lambda d: DimensionTable(warehouse, d).create(adopt=stored[d.name]), [HOST, IP, DHCP])
-    keyed = members.look_up_stored(transform(syslog_records(spark, data_dir)), lookups, stored, unmatched=DEFAULT_KEY)
-    table = warehouse.table("dw.fact_event_keys", {"batch_no": "int"})
-    table.append(keyed.select(*POSITION, *keys, "batch_no"))
-    merge_faulty_members(warehouse, table, lookups)
-    return table.read()
+    """Take over the facts and dimensions of earlier loads, remove the faulty members, and return the facts."""
+    warehouse, stored = scratch_warehouse(spark), stored_members(spark, data_dir)
+    concurrently(spark, lambda d: DimensionTable(warehouse, d).create(adopt=stored[d.name]), ADOPTED_STAR.dimensions)
+    table = warehouse.table(ADOPTED_STAR.fact_table, {FACT_DATE: "date"})
+    table.append(gathered(stored_facts(spark, data_dir).withColumn(FACT_DATE, utc_date("create_time")), FACT_DATE))
+    merge_faulty_members(warehouse, table, ADOPTED_STAR.lookups)
+    return table.read().select(*ADOPTED_STAR.fact_columns)
+
+
+def consolidate_warehouses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the flat records and the export into separate stars, merge the second into the first, return its facts."""
+    feeds = [syslog_records(spark, data_dir), decode_records(kafka_export(spark, data_dir), MAIN_COLUMNS)]
+    main, other = concurrently(spark, load_scratch_star, feeds)
+    origin = F.when(F.col(LOAD_NO) == merge_star(main, other), "other").otherwise("main")
+    return main.fact_table.read().select(origin.alias("origin"), *LOG_STAR.fact_columns)
+
+
+def withdraw_loaded_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all exports, back the second one out again, and return the facts with the readmitted ones marked."""
+    star = LOG_STAR.carrying("row_id", "batch_no")
+    load = IncrementalLoad(scratch_warehouse(spark), star, first_by=["batch_no", "row_id"])
+    cells = kafka_export(spark, data_dir)
+    cleaned, batch_nos = checkpoint(transform(decode_records(cells, MAIN_COLUMNS))), batch_numbers(cells)
+    for load_no, batch_no in enumerate(batch_nos, start=1):
+        load.load(cleaned.where(F.col("batch_no") == batch_no), load_no)
+    readmitted = F.col(LOAD_NO) == withdraw_batch(load, cleaned, batch_nos[1]) if batch_nos[1:] else F.lit(False)
+    return load.loader.fact_table.read().select(*star.fact_columns, readmitted.alias("readmitted"))
 
 
 def evolve_raw_schema(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from starload.operators.columns import distinct_values
 from starload.session import checkpoint, concurrently
-from starload.warehouse.dimensions import ADOPTED_LOAD, DEFAULT_LOAD, DIGEST, LOAD_NO, DimensionTable
-from starload.warehouse.facts import look_up_keys, lowest_keys
+from starload.warehouse.catalog import LOAD_NO
+from starload.warehouse.dimensions import ADOPTED_LOAD, DEFAULT_LOAD, DIGEST, DimensionTable, lowest_keys
+from starload.warehouse.facts import look_up_keys
 from starload.warehouse.model import Dimension, Lookup
 
 LAST_SEEN = "last_seen"

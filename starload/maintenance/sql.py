@@ -65,14 +65,44 @@ STORED_KEYS_OF_RECORDS = f"""
 WITH {kept}
 SELECT {position}, {_stored_keys}, {_stored_lease_key} FROM kept r"""
 
+
+def _successor(fact_key: str, table: str, key: str, values: str, is_valid: str) -> str:
+    kept_key = f"if({is_valid}, min({key}) OVER (PARTITION BY {values}), -1)"
+    successors = f"SELECT {key} AS old_key, {kept_key} AS new_key FROM {table}"
+    return f"""coalesce(
+        (SELECT new_key FROM ({successors}) WHERE old_key = f.{fact_key} AND old_key <> -1), f.{fact_key}
+    ) AS {fact_key}"""
+
+
 FACTS_OF_SOUND_MEMBERS = f"""
-WITH {kept}, facts AS (SELECT *, {_stored_keys}, {_stored_lease_key} FROM kept r)
-SELECT {position}, coalesce(CASE WHEN host <> '' THEN host_id END, -1) AS host_id,
-    coalesce(CASE WHEN {base.assignable("remote_address")} THEN remote_ip_address_id END, -1) AS remote_ip_address_id,
-    coalesce(CASE WHEN {base.assignable("dhcp_lease_ip_addr")} THEN dhcp_lease_ip_address_id END, -1)
-        AS dhcp_lease_ip_address_id,
-    coalesce(CASE WHEN {base.has_triple} THEN dhcp_id END, -1) AS dhcp_id, batch_no
-FROM facts"""
+SELECT fact_id, {_successor("host_id", "stored_hosts", "host_id", "host", "host <> ''")},
+    {_successor("remote_ip_address_id", "stored_ips", "ip_id", "ip", base.assignable("ip"))},
+    {_successor("dhcp_lease_ip_address_id", "stored_ips", "ip_id", "ip", base.assignable("ip"))},
+    {_successor("dhcp_id", "stored_leases", "dhcp_id", lease_triple, base.has_triple)}
+FROM stored_facts f"""
+
+FACTS_OF_BOTH_STARS = f"""
+WITH {base.decoded_from("kafka_export")},
+feeds AS (
+    SELECT 'main' AS origin, {base.record_columns}, message FROM syslog_records
+    UNION ALL SELECT 'other', {base.record_columns}, message FROM decoded
+),
+{base.kept_from("feeds")}, {base.star_from("kept", "origin")}
+SELECT origin, {base.fact_columns} FROM facts"""
+
+FACTS_AFTER_WITHDRAWAL = f"""
+WITH {base.kept_export}, {base.first_deliveries},
+withdrawn AS (SELECT DISTINCT batch_no FROM kafka_export ORDER BY batch_no LIMIT 1 OFFSET 1),
+staying AS (
+    SELECT * FROM kept ANTI JOIN withdrawn USING (batch_no)
+    QUALIFY NOT {base.has_position} OR row_number() OVER (PARTITION BY {position} ORDER BY batch_no, row_id) = 1
+),
+ever_loaded AS MATERIALIZED (
+    SELECT *, batch_no::BIGINT AS turn, false AS readmitted FROM loaded
+    UNION ALL SELECT *, 4294967296, true FROM staying ANTI JOIN loaded USING (row_id)
+),
+{base.star_from("ever_loaded", "turn")}
+SELECT row_id, batch_no, {base.fact_columns}, readmitted FROM facts ANTI JOIN withdrawn USING (batch_no)"""
 
 COLUMNS_BY_FIELD_AND_TYPE = f"""
 WITH {fields_of("kafka_export", "batch_no")},

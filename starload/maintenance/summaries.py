@@ -1,8 +1,12 @@
 """Summary tables that take one batch of records at a time, however late its events are.
 
-Redeliveries are copies and so arrive in the batch of their original.
+Redeliveries are copies and so arrive in the batch of their original. A batch may come again and is then skipped.
+One that comes out of order, or with other content under a used number, is refused.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,37 +15,39 @@ from starload.functions.messages import is_error
 from starload.functions.values import or_empty
 from starload.operators.positions import POSITION
 from starload.plans.transform import events, leases
+from starload.session import checkpoint
 from starload.warehouse.catalog import Warehouse
+from starload.warehouse.journal import Journal, fingerprint
+from starload.warehouse.layers import LayeredTable
 from starload.warehouse.updates import WRITTEN_BY, fold_in
 
 LEASE_DETAILS = ["ip", "client_name", "opt82", "host"]
 
 
 class CurrentLeases:
-    """``dw.current_leases``: every client's latest lease, in ``buckets`` partitions by MAC."""
+    """``dw.current_leases``: every client's latest lease. A batch adds a layer with just its own clients."""
 
-    def __init__(self, warehouse: Warehouse, buckets: int = 8):
-        self.table = warehouse.table("dw.current_leases", {"bucket": "int"})
-        self._buckets = buckets
+    def __init__(self, warehouse: Warehouse):
+        self.layers = LayeredTable(warehouse, "dw.current_leases", self._per_client)
+        self._journal = Journal(warehouse, "dw.current_leases_batches")
 
     def merge(self, records: DataFrame, batch_no: int) -> None:
         granted = leases(records, "mac", "log_timestamp", *LEASE_DETAILS).select(
-            F.pmod(F.hash("mac"), F.lit(self._buckets)).alias("bucket"),
             "mac",
             F.struct("log_timestamp", *POSITION, *LEASE_DETAILS).alias("latest"),
             F.col("log_timestamp").alias("first_seen"),
             F.lit(1).alias("leases"),
         )
-        fold_in(self.table, self._per_client(granted), batch_no, self._per_client)
+        _apply_once(self._journal, self._per_client(granted), batch_no, self.layers.add)
 
     def read(self) -> DataFrame:
         details = [F.col("latest")[name].alias(name) for name in LEASE_DETAILS]
         last_seen = F.col("latest.log_timestamp").alias("last_seen")
-        return self.table.read().select("mac", *details, "first_seen", last_seen, "leases")
+        return self.layers.read().select("mac", *details, "first_seen", last_seen, "leases")
 
     @staticmethod
     def _per_client(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("bucket", "mac").agg(
+        return rows.groupBy("mac").agg(
             F.max("latest").alias("latest"), F.min("first_seen").alias("first_seen"), F.sum("leases").alias("leases")
         )
 
@@ -51,6 +57,7 @@ class DailySummary:
 
     def __init__(self, warehouse: Warehouse):
         self.table = warehouse.table("dw.daily_host_summary", {"log_date": "date"})
+        self._journal = Journal(warehouse, "dw.daily_host_summary_batches")
 
     def apply(self, records: DataFrame, batch_no: int) -> None:
         """Restate the days that the batch has events on and leave all others as they are."""
@@ -60,7 +67,8 @@ class DailySummary:
             or_empty("host").alias("host"),
             F.when(is_error(), 1).otherwise(0).alias("errors"),
         ).withColumn("events", F.lit(1))
-        fold_in(self.table, self._per_day(counted), batch_no, self._per_day)
+        restate = partial(fold_in, self.table, combine=self._per_day)
+        _apply_once(self._journal, self._per_day(counted), batch_no, restate)
 
     def read(self) -> DataFrame:
         return self.table.read().select("log_date", "host", "events", "errors", WRITTEN_BY)
@@ -68,3 +76,11 @@ class DailySummary:
     @staticmethod
     def _per_day(rows: DataFrame) -> DataFrame:
         return rows.groupBy("log_date", "host").agg(F.sum("events").alias("events"), F.sum("errors").alias("errors"))
+
+
+def _apply_once(journal: Journal, delta: DataFrame, batch_no: int, apply: Callable[[DataFrame, int], None]) -> None:
+    delta = checkpoint(delta)
+    content = delta.agg(fingerprint(delta)).first()[0]
+    if not journal.is_repeat(batch_no, content, journal.finished()):
+        apply(delta, batch_no)
+        journal.add(batch_no, content)

@@ -61,7 +61,9 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def distinct_values(df: DataFrame, column: Column | str) -> list:
-    """The values of a column that names loads or table partitions, ascending with None first."""
-    values = [row[0] for row in df.select(column).distinct().collect()]
+def distinct_values(df: DataFrame, column: Column | str, at_most: int = 1_000_000) -> list:
+    """The values of a column that names loads or table partitions, ascending with None first; more are an error."""
+    values = [row[0] for row in df.select(column).distinct().coalesce(1).take(at_most + 1)]
+    if len(values) > at_most:
+        raise ValueError(f"{column} has more than {at_most} values")
     return sorted(values, key=lambda value: (value is not None, value))

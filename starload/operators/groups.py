@@ -25,6 +25,18 @@ def with_group_totals(
     return salted.join(per_salt, [*keys, "_salt"]).select(*df.columns, *totals)
 
 
+def left_join_spreading(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], is_hot: Column, spread_by: Sequence[str]
+) -> DataFrame:
+    """A left join that deals the rows of known hot keys to many tasks; ``is_hot`` is a condition on the ``keys``.
+
+    Those rows are salted by ``spread_by``, and only the entries of ``table`` for such keys are copied to each salt.
+    """
+    salt = F.when(is_hot, F.pmod(F.hash(*spread_by), F.lit(SALTS))).otherwise(0)
+    salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0)))
+    return rows.withColumn("_salt", salt).join(table.withColumn("_salt", salts), [*keys, "_salt"], "left").drop("_salt")
+
+
 def first_per_group(
     df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int = 1, place: str = "place"
 ) -> DataFrame:

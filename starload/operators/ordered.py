@@ -39,6 +39,11 @@ def number_rows(df: DataFrame, order: Sequence[str], name: str, after: int = 0)
     return rows.withColumn(name, first_of_slice + _row_in_slice()).drop(SLICE, SEQUENCE)
 
 
+def number_in_one_task(df: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
+    """``number_rows`` without its sample, shuffle and checkpoint, for rows that are known to be few."""
+    return df.coalesce(1).sortWithinPartitions(*order).withColumn(name, F.monotonically_increasing_id() + after + 1)
+
+
 def with_earlier(
     rows: DataFrame,
     keys: Sequence[str],

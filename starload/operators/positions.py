@@ -1,10 +1,10 @@
 """Kafka positions: topic, partition and offset identify a record across redeliveries."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 
-from starload.functions.values import is_among, is_filled
+from starload.functions.values import is_among, is_filled, quoted
 
 POSITION = ["topic", "kafka_partition", "kafka_offset"]
 
@@ -13,7 +13,9 @@ def has_position() -> Column:
     return is_filled(*POSITION)
 
 
-def not_yet_stored(rows: DataFrame, stored: DataFrame, partition: str, touched: Iterable) -> DataFrame:
+def not_yet_stored(
+    rows: DataFrame, stored: DataFrame, partition: str, touched: Iterable, position: Sequence[str] = POSITION
+) -> DataFrame:
     """The rows whose position ``stored`` lacks.
 
     ``partition`` is a partition column of the stored table on which the deliveries of a
@@ -21,4 +23,4 @@ def not_yet_stored(rows: DataFrame, stored: DataFrame, partition: str, touched:
     so the cost follows the size of the delivery and not that of the history.
     """
     nearby = stored.where(is_among(partition, touched))
-    return rows.join(nearby.select(POSITION), POSITION, "left_anti").select(rows.columns)
+    return rows.join(nearby.select(*position), list(position), "left_anti").select(*map(quoted, rows.columns))

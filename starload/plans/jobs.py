@@ -12,13 +12,14 @@ from starload.functions.messages import LEASE_PATTERNS, TEST_MARKER
 from starload.operators.positions import POSITION
 from starload.plans import log_star
 from starload.plans.events_star import EVENTS_STAR, flatten_events
-from starload.plans.extract import MAIN_COLUMNS, decode_records, extract, extract_inferred
+from starload.plans.extract import MAIN_COLUMNS, decode_records, extract
 from starload.plans.incremental import IncrementalLoad
+from starload.plans.inferred import extract_inferred
 from starload.plans.log_star import FLAT_COLUMNS, LOG_STAR
-from starload.plans.pipeline import load_scratch_star, run_pipeline
+from starload.plans.pipeline import LoadOptions, load_scratch_star, run_pipeline
 from starload.plans.transform import keep_parsed_leases, transform
 from starload.sources.archive import archived_file_id, unpack_files
-from starload.sources.csv_files import CELL_COLUMNS, read_csv_cells
+from starload.sources.csv_files import CELL_COLUMNS, read_csv_cells, read_csv_records
 from starload.sources.datasets import (
     batch_numbers,
     export_files,
@@ -42,19 +43,20 @@ def csv_to_star_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_with_export_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole pipeline for SQL that expects the export's field names, and null for keys without a member."""
     warehouse, folder = scratch_warehouse(spark, create_databases=False), unpack_files(export_files(spark, data_dir))
-    return run_pipeline(spark, folder, warehouse.path, warehouse.prefix, export_names=True, unmatched=None, show=0)
+    options = LoadOptions(export_names=True, unmatched=None)
+    return run_pipeline(spark, folder, warehouse.path, warehouse.prefix, options, show=0)
 
 
 def read_multiline_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the CSV files as a table of unparsed cells, each with its file and record number."""
-    records = read_csv_cells(spark, unpack_files(export_files(spark, data_dir)), numbered=True)
-    return _land(records)
+    folder = unpack_files(export_files(spark, data_dir))
+    return _land(read_csv_cells(spark, folder, numbered=True, by_header=False))
 
 
 def read_csv_in_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the same cells with the reader for files that are too large for one task."""
-    records = read_csv_cells(spark, unpack_files(export_files(spark, data_dir)), numbered=True, split_above=0)
-    return _land(records)
+    folder = unpack_files(export_files(spark, data_dir))
+    return _land(read_csv_cells(spark, folder, numbered=True, by_header=False, split_above=0))
 
 
 def extract_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +66,7 @@ def extract_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_with_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extract step without a declared schema: one column per JSON field that any record has."""
-    return extract_inferred(spark, unpack_files(export_files(spark, data_dir)))
+    return extract_inferred(read_csv_records(spark, unpack_files(export_files(spark, data_dir))))
 
 
 def transform_log_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,3 +57,6 @@ FLAT_COLUMNS = (
     *("create_time", "kafka_offset", "facility", "log_level", "log_timestamp", "host", "kafka_partition", "topic"),
     *("raw_msg", "log_type", "remote_ip", "lease_ip", "mac", "client_name", "opt82"),
 )
+
+# The facts of earlier loads, which were keyed elsewhere and have no raw rows here.
+ADOPTED_STAR = Star("raw.raw_data", "dw.stored_facts", ("fact_id", BY_HOST, BY_REMOTE_IP, BY_LEASE_IP, BY_DHCP))

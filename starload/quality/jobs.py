@@ -3,18 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.operators.columns import drop_columns
+from starload.operators.columns import drop_columns, union_all
+from starload.operators.json_arrays import find_arrays, typed_arrays, unnest
 from starload.plans.extract import SPARSE_COLUMNS
-from starload.plans.log_star import LOG_STAR
+from starload.plans.log_star import ADOPTED_STAR, LOG_STAR
 from starload.plans.pipeline import load_scratch_star
 from starload.plans.transform import kept, transform
 from starload.quality import keys, offsets, parsing, records, schemas
 from starload.session import checkpoint, concurrently
 from starload.sources.archive import archived_file_id, unpack_files
-from starload.sources.csv_files import read_csv_cells
-from starload.sources.datasets import export_files, kafka_export, stored_members, syslog_records
-from starload.warehouse.audit import audit_star
+from starload.sources.csv_files import CELL_LABELS, read_csv_cells
+from starload.sources.datasets import export_files, kafka_export, stored_facts, stored_members, syslog_records
+from starload.warehouse.audit import audit_keys, audit_star
 from starload.warehouse.catalog import scratch_warehouse
+from starload.warehouse.dimensions import DimensionTable
 
 
 def infer_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +44,14 @@ def flatten_inferred_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return schemas.filled_counts(table.read(), planned)
 
 
+def extract_typed_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the export's JSON arrays as typed columns and return them with one row per element."""
+    cells, table = kafka_export(spark, data_dir), scratch_warehouse(spark).table("raw.export_arrays")
+    arrays = find_arrays(cells, CELL_LABELS)
+    table.append(typed_arrays(cells, CELL_LABELS, arrays))
+    return unnest(table.read(), arrays, keep=["row_id"])
+
+
 def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store sound records in ``raw.accepted`` and the others in ``raw.rejects``, which is returned."""
     warehouse, validated = scratch_warehouse(spark), checkpoint(records.validate(kafka_export(spark, data_dir)))
@@ -125,8 +135,15 @@ def host_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_stored_star(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the star, then check its keys and that its facts say exactly what its raw rows say."""
-    return audit_star(load_scratch_star(syslog_records(spark, data_dir)))
+    """Check the keys of the star that earlier loads left, and a newly loaded one also against its raw rows."""
+    warehouse, stored = scratch_warehouse(spark), stored_members(spark, data_dir)
+    tables = concurrently(spark, lambda d: DimensionTable(warehouse, d).create(stored[d.name]), ADOPTED_STAR.dimensions)
+    members = {table.dimension.name: table.members() for table in tables}
+    findings = {
+        "adopted": audit_keys(stored_facts(spark, data_dir), ADOPTED_STAR, members),
+        "loaded": audit_star(load_scratch_star(syslog_records(spark, data_dir))),
+    }
+    return union_all(found.select(F.lit(star).alias("star"), "*") for star, found in findings.items())
 
 
 def kafka_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

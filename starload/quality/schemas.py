@@ -8,17 +8,16 @@ from pyspark.sql import functions as F
 from starload.functions.values import or_empty, quoted
 from starload.operators.columns import distinct_names, distinct_values, stack
 from starload.operators.json_decode import Field, decode_json
-from starload.operators.json_profile import infer_fields, json_fields, json_objects
+from starload.operators.json_profile import field_kinds, field_types, infer_fields, json_fields, json_objects
 from starload.operators.structs import collect_fields
-from starload.plans.extract import CELL_LABELS
+from starload.sources.csv_files import CELL_LABELS
 
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
 def schema_report(cells: DataFrame) -> DataFrame:
     """Every field path of both cells with its type and how often it is present and filled."""
-    fields = infer_fields(cells, CELL_LABELS)
-    return fields.select("cell", F.array_join("names", ".").alias("path"), "data_type", "present", "non_null")
+    return field_types(field_kinds(cells, CELL_LABELS), F.array_join("names", ".").alias("path"))
 
 
 def schema_drift(cells: DataFrame) -> DataFrame:

@@ -25,15 +25,17 @@ def _last(document: str) -> str:
 is_filled = "coalesce(json_type(item), 'NULL') <> 'NULL'"
 _is_integer = "regexp_full_match(item::VARCHAR, '-?[0-9]+')"
 
-JSON_SCHEMA = f"""
-WITH RECURSIVE {fields_of("kafka_export", "row_id")},
-paths(cell, path, item) AS (
-    SELECT cell, field, item FROM fields
+_paths = f"""{fields_of("kafka_export", "row_id")},
+paths(row_id, cell, path, item) AS (
+    SELECT row_id, cell, field, item FROM fields
     UNION ALL
-    SELECT cell, path || '.' || field, {_last("item")}
+    SELECT row_id, cell, path || '.' || field, {_last("item")}
     FROM (SELECT *, unnest(list_distinct(json_keys(item))) AS field FROM paths WHERE json_type(item) = 'OBJECT')
-),
-typed AS (SELECT *, CASE WHEN {is_filled} THEN json_type(item) END AS kind FROM paths)
+)"""
+
+
+def _types_of(items: str) -> str:
+    return f"""
 SELECT cell, path,
     CASE WHEN count(kind) = 0 THEN 'string'
         WHEN count({base.integer_of("item", "BIGINT")}) = count(kind) THEN 'bigint'
@@ -43,7 +45,25 @@ SELECT cell, path,
         WHEN bool_and(kind = 'OBJECT') THEN 'struct'
         ELSE 'string' END AS data_type,
     count(*) AS present, count(kind) AS non_null
-FROM typed GROUP BY cell, path"""
+FROM (SELECT *, CASE WHEN {is_filled} THEN json_type(item) END AS kind FROM {items}) GROUP BY cell, path"""
+
+
+JSON_SCHEMA = f"WITH RECURSIVE {_paths} {_types_of('paths')}"
+
+ARRAY_ELEMENTS = f"""
+WITH RECURSIVE {_paths},
+arrays AS (
+    SELECT row_id, cell, path, json_extract(item, '$[*]') AS items
+    FROM paths JOIN ({_types_of("paths")}) USING (cell, path) WHERE data_type = 'array' AND {is_filled}
+),
+elements AS (
+    SELECT row_id, cell, path, element_no, items[element_no] AS item
+    FROM (SELECT *, unnest(range(least(len(items), 1), len(items) + 1))::INTEGER AS element_no FROM arrays)
+)
+SELECT row_id, cell, path, element_no, data_type AS element_type,
+    CASE WHEN data_type <> 'double' THEN {base.text_of("item")} END AS text_value,
+    CASE WHEN data_type = 'double' THEN {base.text_of("item")}::DOUBLE END AS number_value
+FROM elements JOIN ({_types_of("elements")}) USING (cell, path)"""
 
 SCHEMA_DRIFT = f"""
 WITH {fields_of("kafka_export", "batch_no")},
@@ -278,12 +298,33 @@ FROM (SELECT host, count(*) AS records FROM kept WHERE trim(host, ' ') <> '' GRO
 WINDOW alike AS (PARTITION BY lower(trim(host, ' ')) ORDER BY records DESC, host)
 QUALIFY host <> usual_spelling"""
 
-FINDINGS_OF_SOUND_STAR = f"""
-SELECT table_name, rule, row_count * if(rule = 'keys_have_members', 6, 1) AS checked, 0::BIGINT AS violations
+
+def _adopted_findings(dimension: str, table: str, key: str, values: str, default: str) -> str:
+    return f"""
+SELECT 'adopted', 'dw.dim_{dimension}', unnest(['one_default', 'unique_keys', 'unique_values']), count(*),
+    unnest([0, 0, count(*) - count(DISTINCT [{values}])])
+FROM (SELECT {values} FROM {table} UNION ALL SELECT {default} WHERE -1 NOT IN (SELECT {key} FROM {table}))"""
+
+
+def _dangling(fact_key: str, table: str, key: str) -> str:
+    return f"count(*) FILTER (({fact_key} = -1 OR {fact_key} IN (SELECT {key} FROM {table})) IS NOT TRUE)"
+
+
+STAR_FINDINGS = f"""
+SELECT 'loaded' AS star, table_name, rule, row_count * if(rule = 'keys_have_members', 6, 1) AS checked,
+    0::BIGINT AS violations
 FROM (
     SELECT *, unnest(CASE table_name
         WHEN 'raw.raw_data' THEN ['raw_rows_have_facts']
         WHEN 'dw.fact_kafka_logs' THEN ['facts_have_raw_rows', 'keys_have_members']
         ELSE ['one_default', 'unique_keys', 'unique_values'] END) AS rule
     FROM ({base.TABLE_SIZES})
-)"""
+)
+UNION ALL {_adopted_findings("host", "stored_hosts", "host_id", "host", "''")}
+UNION ALL {_adopted_findings("ip", "stored_ips", "ip_id", "ip", "'0.0.0.0'")}
+UNION ALL {_adopted_findings("dhcp", "stored_leases", "dhcp_id", lease_triple, "'', '', ''")}
+UNION ALL SELECT 'adopted', 'dw.stored_facts', 'keys_have_members', 4 * count(*),
+    {_dangling("host_id", "stored_hosts", "host_id")} + {_dangling("remote_ip_address_id", "stored_ips", "ip_id")}
+    + {_dangling("dhcp_lease_ip_address_id", "stored_ips", "ip_id")}
+    + {_dangling("dhcp_id", "stored_leases", "dhcp_id")}
+FROM stored_facts"""

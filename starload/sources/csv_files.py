@@ -1,118 +1,84 @@
-"""CSV exports: a header, then one record per Kafka message with two quoted JSON cells."""
+"""CSV exports: a header, then one record per Kafka message with quoted JSON cells."""
 
-from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from starload.functions.values import all_of, quoted
-from starload.sources.files import SPLIT_ABOVE_BYTES, is_among_files, is_to_be_split, list_files
+from starload.sources.csv_grammar import RECORD, with_cells
+from starload.sources.files import SPLIT_ABOVE_BYTES, is_among_files, is_read_by_lines, list_files
+from starload.sources.lines import read_lines
 from starload.sources.split_csv import read_in_splits
 
-CELL_COLUMNS = ("metadata_json", "value_json")
+# The two names in an export's header, with the columns that take their cells.
+CELL_LABELS = {"metadata": "metadata_json", "value": "value_json"}
+CELL_COLUMNS = tuple(CELL_LABELS.values())
 
-# Left to itself the reader guesses one line ending per file and rewrites it inside cells too.
-# Ending records at LF keeps the cells as they are; _cells drops what is left of a CRLF.
-_FORMAT = {"header": True, "multiLine": True, "escape": '"', "lineSep": "\n"}
+
+def read_csv_records(
+    spark: SparkSession, path: str, only: Collection[str] | None = None, split_above: int = SPLIT_ABOVE_BYTES
+) -> DataFrame:
+    """One row per record of the files at ``path``: ``file_path``, ``record_no``, ``header`` and ``cells``.
+
+    ``record_no`` counts from 1 in each file, and empty lines are no records. ``header`` lists the names in the first
+    record of that very file, trimmed and in lower case; a repeated name gets its column's number. If ``only`` lists
+    values of ``file_path``, no other file is opened.
+
+    A file of up to ``split_above`` bytes is cut into records in one piece, and a larger one by many tasks.
+    Both follow ``csv_grammar``, so the size decides the plan and never the rows.
+    """
+    files, is_wanted, by_lines = list_files(spark, path), is_among_files(only), is_read_by_lines(split_above)
+    text = F.col("content").cast("string")
+    text = F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
+    small = files.where(is_wanted & ~by_lines)
+    small = small.select("_metadata.file_path", F.regexp_extract_all(text, F.lit(RECORD), 0).alias("records"))
+    small = _with_names(small.withColumn("header", F.get("records", 0)))
+    records = small.select("file_path", "header", F.posexplode_outer("records").alias("record_no", "record"))
+    records = records.where(F.col("record_no") > 0).withColumn("record_no", F.col("record_no").cast("bigint"))
+    if not files.where(is_wanted & by_lines).select("length").isEmpty():
+        records = records.unionByName(_with_names(read_in_splits(read_lines(spark, path, is_wanted & by_lines))))
+    return with_cells(records, "record", "cells").select("file_path", "record_no", "header", "cells")
 
 
 def read_csv_cells(
     spark: SparkSession,
     path: str,
-    columns: Sequence[str] = CELL_COLUMNS,
     numbered: bool = False,
-    split_above: int = SPLIT_ABOVE_BYTES,
+    by_header: bool = True,
     only: Collection[str] | None = None,
+    split_above: int = SPLIT_ABOVE_BYTES,
 ) -> DataFrame:
-    """One row per record of the files at ``path``: ``file_path`` and the unparsed cells as ``columns``.
+    """The ``export_cells`` of ``read_csv_records``; ``numbered`` keeps ``record_no``."""
+    cells = export_cells(read_csv_records(spark, path, only, split_above), by_header)
+    return cells if numbered else cells.drop("record_no")
+
 
-    Empty and missing cells are null, further cells are ignored and empty lines are no records.
-    ``numbered`` adds ``record_no``, which counts from 1 in each file. If ``only`` lists values of
-    ``file_path``, no other file is opened.
+def export_cells(records: DataFrame, by_header: bool = True) -> DataFrame:
+    """Replace ``header`` and ``cells`` by the ``CELL_COLUMNS``; empty and missing cells are null, others ignored.
 
-    Spark reads a CSV file with line breaks in its cells in one task, so files of more than
-    ``split_above`` bytes go to a reader that shares them among many.
+    Each file's header says which cell is which, and a record under a header without both names fails the read.
+    Without ``by_header`` the first two cells are taken, whatever they are called.
     """
-    is_wanted, is_large = is_among_files(only), is_to_be_split(split_above)
-    records = _cells(spark.read.schema(_schema(columns)).options(**_FORMAT).csv(str(path)).where(is_wanted & ~is_large))
-    if numbered:
-        records = _number_records(records)
-    if not list_files(spark, path).where(is_wanted & is_large).select("length").isEmpty():
-        lines = spark.read.text(str(path), lineSep="\n").where(is_wanted & is_large)
-        records = records.unionByName(read_in_splits(lines, columns).select(*map(quoted, records.columns)))
-    return records
+    if not by_header:
+        cells = {name: F.nullif(F.get("cells", index), F.lit("")) for index, name in enumerate(CELL_COLUMNS)}
+        return records.withColumns(cells).drop("header", "cells")
 
+    def required(label: str) -> Column:
+        refusal = F.concat("file_path", F.lit(f" has no column {label}; other layouts need an inferred schema"))
+        return F.when(F.array_contains("header", label), cell_named(label)).otherwise(F.raise_error(refusal))
 
-def stream_csv_cells(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The records of the files that appear in ``folder``, as a stream; each file is one task."""
-    # By default the source ignores files that are a week older than the newest one it has seen.
-    reader = spark.readStream.schema(_schema(CELL_COLUMNS)).options(**_FORMAT, maxFileAge="36500d")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return _cells(reader.csv(str(folder)))
+    return records.withColumns({name: required(label) for label, name in CELL_LABELS.items()}).drop("header", "cells")
 
 
-def read_header(spark: SparkSession, path: str) -> list[str]:
-    """The column names of the largest file at ``path``, whose header is least likely to be cut off."""
-    largest = list_files(spark, path).agg(F.max_by("path", "length")).first()[0]
-    return spark.read.csv(largest, header=True, escape='"').columns if largest else []
+def cell_named(label: str) -> Column:
+    """A record's cell under this name in its header; null if it is empty or the file has no such column."""
+    return F.nullif(F.get("cells", F.array_position("header", label).cast("int") - 1), F.lit(""))
 
 
-def content_digests(
-    spark: SparkSession, path: str, only: Collection[str] | None = None, split_above: int = SPLIT_ABOVE_BYTES
-) -> DataFrame:
-    """``file_path`` and a ``digest`` of the content, for the files at ``path`` that are not empty.
+def _with_names(rows: DataFrame) -> DataFrame:
+    def distinct(name: Column, index: Column) -> Column:
+        return F.when(F.array_position("header", name) > index, name).otherwise(F.concat_ws("_", name, index + 1))
 
-    A file that is too large to hash in one task is known by its size and by the hashes of its
-    numbered records, which can be combined in any order.
-    """
-    files, is_large = list_files(spark, path).where(is_among_files(only)), is_to_be_split(split_above)
-    digests = files.where(~is_large).select("_metadata.file_path", F.sha2("content", 256).alias("digest"))
-    large = files.where(is_large).select("_metadata.file_path", "length")
-    if not (large_paths := [row.file_path for row in large.collect()]):
-        return digests
-    records = read_csv_cells(spark, path, numbered=True, split_above=split_above, only=large_paths)
-    hashed = records.select("file_path", F.sha2(F.to_json(F.struct("record_no", *CELL_COLUMNS)), 256).alias("hash"))
-    words = [F.bit_xor(F.conv(F.substring("hash", start, 15), 16, 10).cast("bigint")) for start in range(1, 60, 15)]
-    combined = large.join(hashed.groupBy("file_path").agg(F.array(*words).alias("words")), "file_path", "left")
-    return digests.union(combined.select("file_path", F.sha2(F.to_json(F.struct("length", "words")), 256)))
-
-
-def _schema(columns: Sequence[str]) -> str:
-    return ", ".join(f"{quoted(name)} string" for name in columns)
-
-
-def _cells(records: DataFrame) -> DataFrame:
-    first, *others = cells = [F.col(quoted(name)) for name in records.columns]
-    is_empty_line = first.eqNullSafe("\r") & all_of(cell.isNull() for cell in others)
-    tidied = [_tidy(cell).alias(name) for name, cell in zip(records.columns, cells)]
-    return records.where(~is_empty_line).select("_metadata.file_path", *tidied)
-
-
-def _tidy(cell: Column) -> Column:
-    # Only an unquoted cell takes in the CR of a CRLF, and it cannot hold a quote, comma or LF.
-    cell = F.when(cell.endswith("\r"), F.regexp_replace(cell, r'\A([^",\n]*)\r\z', "$1")).otherwise(cell)
-    # The reader hands over the opening quote if the file is cut off right after it.
-    return F.when(~cell.isin("", '"'), cell)
-
-
-def _number_records(records: DataFrame) -> DataFrame:
-    """Count each file's records in the task that reads it; a window would shuffle all the text."""
-
-    def number(batches):
-        seen = Counter()
-        for batch in batches:
-            files = pc.run_end_encode(batch["file_path"])
-            numbers, start = np.empty(batch.num_rows, np.int64), 0
-            for path, end in zip(files.values.to_pylist(), files.run_ends.to_pylist()):
-                numbers[start:end] = seen[path] + 1 + np.arange(end - start)
-                seen[path] += end - start
-                start = end
-            yield batch.append_column("record_no", pa.array(numbers))
-
-    return records.mapInArrow(number, StructType(list(records.schema)).add("record_no", "long"))
+    rows = with_cells(rows, "header", "header")
+    rows = rows.withColumn("header", F.transform("header", lambda name: F.lower(F.trim(name))))
+    return rows.withColumn("header", F.transform("header", distinct))

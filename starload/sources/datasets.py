@@ -40,6 +40,11 @@ def stored_members(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {dimension: read_table(spark, data_dir, table) for dimension, table in tables.items()}
 
 
+def stored_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts of earlier loads; their keys may name faulty members or none."""
+    return read_table(spark, data_dir, "stored_facts")
+
+
 def batch_numbers(rows: DataFrame) -> list[int]:
     """The values of ``batch_no``, ascending. An empty table is one empty batch."""
     return distinct_values(rows, "batch_no") or [0]

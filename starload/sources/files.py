@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from starload.functions.values import sql_literal
 
-# A file of more than this is too much for one task.
-SPLIT_ABOVE_BYTES = 128 * 1024 * 1024
+FILE_VERSION = ["file_path", "file_size", "modified_at"]
+
+# A file of more than this is too much to hold in one row.
+SPLIT_ABOVE_BYTES = 32 * 1024 * 1024
 
 # The endings by which Spark recognises compressed files.
 _COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
@@ -23,12 +25,18 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
 def file_versions(spark: SparkSession, path: str) -> DataFrame:
     """``file_path``, ``file_size`` and ``modified_at`` of all files; both numbers are 0 for an empty one."""
     files = list_files(spark, path)
-    modified_at = F.unix_millis("modificationTime").alias("modified_at")
-    filled = files.select("_metadata.file_path", F.col("length").alias("file_size"), modified_at)
     # The source gives no row for an empty file, but its listing has them.
     paths = [uri.replace(":///", ":/", 1) for uri in files.inputFiles()]
     listed = spark.createDataFrame(pa.table({"file_path": pa.array(paths, pa.string())}))
-    return listed.join(filled, "file_path", "left").fillna(0)
+    return listed.join(_versions(files), "file_path", "left").fillna(0)
+
+
+def stream_file_versions(spark: SparkSession, folder: str, files_per_batch: int = 20_000) -> DataFrame:
+    """The ``file_versions`` of the files that appear in ``folder`` and are not empty, as a stream; none is opened."""
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    # By default the source ignores files that are a week older than the newest one it has seen.
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return _versions(reader.load(str(folder), "binaryFile", schema))
 
 
 def is_among_files(paths: Collection[str] | None) -> Column:
@@ -39,6 +47,10 @@ def is_among_files(paths: Collection[str] | None) -> Column:
     return F.expr(f"_metadata.file_path IN ({', '.join(map(sql_literal, paths))})")
 
 
-def is_to_be_split(above_bytes: int) -> Column:
-    """Whether a row of a file source comes from a large file that can be read from any position."""
-    return (F.col("_metadata.file_size") > above_bytes) & ~F.col("_metadata.file_name").rlike(_COMPRESSED)
+def is_read_by_lines(above_bytes: int) -> Column:
+    """Whether a row of a file source comes from a large file, or a compressed one, whose size is unknown."""
+    return (F.col("_metadata.file_size") > above_bytes) | F.col("_metadata.file_name").rlike(_COMPRESSED)
+
+
+def _versions(files: DataFrame) -> DataFrame:
+    return files.select("_metadata.file_path", "length", F.unix_millis("modificationTime")).toDF(*FILE_VERSION)

@@ -4,7 +4,7 @@ No record may be lost for being late, so nothing here uses a watermark. What has
 without limit lives in tables, partitioned so that a micro-batch reads only what lies near it, and
 every write can be repeated. A restart from the checkpoint thus neither loses nor doubles a row.
 
-Every function takes a streaming DataFrame and a warehouse. With ``every``, an interval such as
+Every function takes a streaming DataFrame or a folder, and a warehouse. With ``every``, an interval such as
 "1 minute", it returns the running query. Without, it works off what is available and returns
 once the query has stopped.
 """

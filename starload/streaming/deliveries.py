@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starload.functions.epochs import HOUR_MS, day_number
-from starload.operators.columns import distinct_values
+from starload.operators.columns import distinct_values, small_frame
 from starload.operators.positions import POSITION, not_yet_stored
 from starload.plans.transform import kept
 from starload.session import concurrently
@@ -66,9 +66,7 @@ def divert_late_events(
     """
 
     def route(batch: DataFrame, warehouse: Warehouse, _: int) -> None:
-        highs = warehouse.table(BATCH_HIGHS)
-        highs.append(batch.groupBy("batch_no").agg(F.max("create_time").alias("high")))
-        behind = F.try_subtract(_frontier(highs.read()), "log_timestamp")
+        behind = F.try_subtract(_frontier(_advance_highs(warehouse, batch)), "log_timestamp")
         measured = with_day(kept(batch), "create_time").withColumn("behind_ms", behind)
         is_late = F.coalesce(F.col("behind_ms") > allowed_ms, F.lit(False))
         routes = {LATE_EVENTS: measured.where(is_late), ON_TIME_EVENTS: measured.where(~is_late)}
@@ -84,10 +82,33 @@ def divert_late_events(
     return for_each_batch(records, warehouse, LATE_EVENTS, route, every)
 
 
-def _frontier(highs: DataFrame) -> Column:
-    """The frontier of a row's ``batch_no``, from one collected number per batch."""
+def _advance_highs(warehouse: Warehouse, batch: DataFrame) -> dict[int, int]:
+    """The latest send time of each batch in a micro-batch, and of all earlier batches as one.
+
+    That is all a repeat of this micro-batch or any later one needs. It is stored in two slots by turns, so the
+    table never grows and a write that dies leaves the other slot.
+    """
+    table, schema = warehouse.table(BATCH_HIGHS, {"slot": "int"}), "batch_no int, high bigint, version bigint, slot int"
+    arrived = batch.groupBy("batch_no").max("create_time").collect()
+    stored = table.read().collect() if table.exists() else []
+    version = max((row.version for row in stored), default=0)
+    known = [(row.batch_no, row.high) for row in stored if row.version == version]
+
+    first = min((row.batch_no for row in arrived), default=None)
+    earlier = [batch_no for batch_no, _ in known if first is not None and batch_no < first]
+    highs: dict[int, int] = {}
+    for batch_no, high in [*known, *arrived]:
+        batch_no = max(earlier) if batch_no in earlier else batch_no
+        highs[batch_no] = max(high, highs.get(batch_no, high))
+    entries = [(*entry, version + 1, version % 2) for entry in highs.items()]
+    table.replace_partitions(small_frame(warehouse.spark, entries, schema))
+    return highs
+
+
+def _frontier(highs: dict[int, int]) -> Column:
+    """The frontier of a row's ``batch_no``."""
     frontiers, frontier = [], None
-    for batch_no, high in sorted(highs.groupBy("batch_no").max("high").collect()):
+    for batch_no, high in sorted(highs.items()):
         frontiers.append(f"{batch_no}, {'NULL' if frontier is None else frontier}")
         frontier = high if frontier is None else max(frontier, high)
     return F.try_element_at(F.expr(f"CAST(map({', '.join(frontiers)}) AS map<int, bigint>)"), "batch_no")

@@ -4,17 +4,20 @@ A job replays its table as a stream in two waves, with a restart from the checkp
 them, and returns what is stored at the end.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.messages import LEASE_MAC
 from starload.operators.positions import POSITION
+from starload.plans.folder_load import FolderLoad
 from starload.plans.incremental import IncrementalLoad
 from starload.plans.log_star import DHCP, FLAT_COLUMNS, LOG_STAR
+from starload.plans.pipeline import ORIGIN, LoadOptions
 from starload.session import scratch_folder
 from starload.sources.archive import archived_file_id, unpack_files
-from starload.sources.csv_files import CELL_COLUMNS, stream_csv_cells
-from starload.sources.datasets import export_files, kafka_export, stored_members, syslog_records
+from starload.sources.datasets import export_files, kafka_export, numbered_batches, stored_members, syslog_records
 from starload.streaming import deliveries, loads, monitors
 from starload.streaming.deliveries import DAY, daily_table
 from starload.streaming.running import in_waves, replay
@@ -32,9 +35,28 @@ def stream_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch a folder and append the cleaned records of each new CSV file to the raw table."""
     warehouse, folder = scratch_warehouse(spark), scratch_folder(spark, "watched")
     for files in in_waves(export_files(spark, data_dir)):
-        cells = stream_csv_cells(spark, unpack_files(files, folder))
-        loads.load_raw(cells.select(archived_file_id().alias("file_id"), *CELL_COLUMNS), warehouse)
-    return warehouse.table(loads.RAW_TABLE).read()
+        loads.watch_into_raw(unpack_files(files, folder), warehouse)
+    return loads.WITH_ORIGIN.loader(warehouse).raw().select(archived_file_id().alias("file_id"), "*").drop(*ORIGIN)
+
+
+def backfill_then_watch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill a star step by step, then hand it to a watcher; returns the facts with their unknown fields' names."""
+    warehouse, folder = scratch_warehouse(spark), scratch_folder(spark, "watched")
+    open_load = partial(FolderLoad, options=LoadOptions(infer_schema=True, keep_origin=True), arrival=archived_file_id)
+    *earlier, (_, latest) = numbered_batches(export_files(spark, data_dir))
+    # An empty first load creates the tables, which a watcher that sees no file would not.
+    for load_no, files in earlier or [(1, latest.where(F.lit(False)))]:
+        open_load(warehouse).write_raw(unpack_files(files, folder), load_no)
+        open_load(warehouse).fill_dimensions(load_no)
+        open_load(warehouse).fill_facts(load_no)
+    unpack_files(latest, folder)
+    for checkpoint_name in ("handover", "restart"):
+        loads.watch_into_star(folder, warehouse, open_load, checkpoint_name=checkpoint_name)
+
+    load = open_load(warehouse)
+    filled = load.raw().select(*ORIGIN, load.unknown_fields.filled_names().alias("extra_fields"))
+    facts = load.loader.flat_view().join(filled, list(ORIGIN))
+    return facts.select(archived_file_id().alias("file_id"), "record_no", *FLAT_COLUMNS, "extra_fields")
 
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +79,7 @@ def stream_host_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly events, errors and leases per host by device time, late records included."""
     warehouse = scratch_warehouse(spark)
     replay(_messages(spark, data_dir), lambda stream: monitors.count_hourly(stream, warehouse))
-    return daily_table(warehouse, monitors.HOURLY_COUNTS).read().drop(DAY)
+    return monitors.hourly_counts(warehouse).read()
 
 
 def stream_client_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +93,7 @@ def stream_lease_release_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each release with the lease that it ends, whichever of the two arrived first."""
     warehouse = scratch_warehouse(spark)
     replay(_messages(spark, data_dir), lambda stream: monitors.pair_releases(stream, warehouse))
-    return daily_table(warehouse, monitors.RELEASED_LEASES).read().drop(DAY)
+    return monitors.released_leases(warehouse).read().drop(DAY)
 
 
 def stream_unknown_clients(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,26 +1,61 @@
 """Load the raw table and the star continuously."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from starload.plans.extract import MAIN_COLUMNS, decode_records
+from starload.plans.folder_load import FolderLoad, LoadedFiles
 from starload.plans.incremental import IncrementalLoad
 from starload.plans.log_star import LOG_STAR
+from starload.plans.pipeline import Delivery, LoadOptions
 from starload.plans.transform import transform
-from starload.streaming.running import for_each_batch, prepared, settled
+from starload.sources.files import stream_file_versions
+from starload.streaming.running import for_each_batch
 from starload.warehouse.catalog import Warehouse
 from starload.warehouse.model import Star
 
-RAW_TABLE = LOG_STAR.raw_table
+WITH_ORIGIN = LoadOptions(keep_origin=True)
 
 
-def load_raw(cells: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Append the cleaned records of a stream of JSON cells to ``raw.raw_data``, each exactly once."""
-    cleaned = transform(decode_records(cells, MAIN_COLUMNS))
-    table = warehouse.table(RAW_TABLE).create(cleaned.schema)
-    return settled(prepared(cleaned.writeStream, warehouse, "raw", every).toTable(table.name), every)
+def watch_into_raw(folder: str, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """Append the cleaned records of the CSV files that appear in ``folder`` to ``raw.raw_data``, each file once.
+
+    The stream holds only the list of files. They go through the batch reader, which shares large ones among tasks.
+    """
+
+    def cleaned(warehouse: Warehouse, paths: list[str]) -> DataFrame:
+        return Delivery.read(warehouse.spark, folder, WITH_ORIGIN, only=paths).cleaned
+
+    def load(files: DataFrame, warehouse: Warehouse, _: int) -> None:
+        # The files are noted last, so a micro-batch that dies before is written again under the same number.
+        loaded = LoadedFiles(warehouse)
+        load_no = max(loaded.table.loads(), default=0) + 1
+        files, paths = loaded.new_for(files, load_no)
+        if paths:
+            WITH_ORIGIN.loader(warehouse).write_raw(cleaned(warehouse, paths), load_no)
+            loaded.add(files, load_no)
+
+    raw = WITH_ORIGIN.loader(warehouse).raw_table
+    if not raw.exists():
+        raw.create(cleaned(warehouse, []).schema)
+    return for_each_batch(stream_file_versions(warehouse.spark, folder), warehouse, "raw", load, every)
+
+
+def watch_into_star(
+    folder: str,
+    warehouse: Warehouse,
+    open_load: Callable[[Warehouse], FolderLoad] = FolderLoad,
+    every: str | None = None,
+    checkpoint_name: str = "folder",
+) -> StreamingQuery:
+    """Make the CSV files of every micro-batch one ``FolderLoad``, which ``open_load`` sets up."""
+
+    def load(files: DataFrame, warehouse: Warehouse, _: int) -> None:
+        open_load(warehouse).load(folder, files=files)
+
+    return for_each_batch(stream_file_versions(warehouse.spark, folder), warehouse, checkpoint_name, load, every)
 
 
 def load_star(
@@ -29,10 +64,17 @@ def load_star(
     star: Star = LOG_STAR,
     first_by: Sequence[str] = (),
     every: str | None = None,
+    checkpoint_name: str = "star",
 ) -> StreamingQuery:
-    """Make every micro-batch of JSON cells one ``IncrementalLoad`` of the star."""
+    """Make every micro-batch of JSON cells the next ``IncrementalLoad`` of the star.
+
+    The journal notes the query and micro-batch of each load. So a repeated micro-batch keeps its number, while a
+    query that follows batch loads, or has a new checkpoint, goes on after them.
+    """
 
     def load(batch: DataFrame, warehouse: Warehouse, batch_id: int) -> None:
-        IncrementalLoad(warehouse, star, first_by).load(batch, batch_id + 1)
+        query_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        star_load, source = IncrementalLoad(warehouse, star, first_by), f"micro-batch {batch_id} of {query_id}"
+        star_load.load(batch, star_load.number_for(source), source)
 
-    return for_each_batch(transform(decode_records(cells, MAIN_COLUMNS)), warehouse, "star", load, every)
+    return for_each_batch(transform(decode_records(cells, MAIN_COLUMNS)), warehouse, checkpoint_name, load, every)

@@ -1,12 +1,14 @@
 """Figures and alerts that follow the stream of log records, however late its events are."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starload.functions import messages
 from starload.functions.addresses import is_assignable
-from starload.functions.epochs import DAY_MS, MINUTE_MS, hour_start
+from starload.functions.epochs import DAY_MS, MINUTE_MS, day_number, hour_start
 from starload.functions.messages import LEASE_IP, LEASE_MAC
 from starload.functions.values import or_empty
 from starload.operators.ordered import join_as_of
@@ -14,11 +16,11 @@ from starload.operators.positions import POSITION
 from starload.operators.sessions import daily_sessions, whole_sessions
 from starload.plans.transform import kept, lease_records, release_records
 from starload.session import checkpoint, concurrently
-from starload.streaming.deliveries import DAY, append_first_deliveries, daily_table, drop_redeliveries, with_day
+from starload.streaming.deliveries import DAY, append_first_deliveries, daily_table, with_day
 from starload.streaming.running import for_each_batch
-from starload.warehouse.catalog import Warehouse, gathered
-from starload.warehouse.narrowing import read_matching
-from starload.warehouse.updates import upsert
+from starload.warehouse.catalog import Table, Warehouse
+from starload.warehouse.layers import LAYER, LayeredTable, latest_by
+from starload.warehouse.narrowing import are_few, narrowed, read_matching
 
 HOST_EVENTS = "raw.host_events"
 HOURLY_COUNTS = "dw.hourly_host_counts"
@@ -32,70 +34,88 @@ CLIENT_ALERTS = "dw.unknown_client_alerts"
 SESSION_GAP_MS = 5 * MINUTE_MS
 
 HOLDER = ["ip", "mac"]
+CLIENT_DAY = ["mac", DAY]
+
+
+def hourly_counts(warehouse: Warehouse) -> LayeredTable:
+    """Events, errors and leases per host and hour of device time; the layers add up."""
+    return LayeredTable(warehouse, HOURLY_COUNTS, _per_hour)
+
+
+def lease_sessions(warehouse: Warehouse) -> LayeredTable:
+    """The list of ``sessions`` per client and day."""
+    return LayeredTable(warehouse, LEASE_SESSIONS, latest_by(CLIENT_DAY))
+
+
+def released_leases(warehouse: Warehouse) -> LayeredTable:
+    """Each release with the latest matching lease of the day before it."""
+    return LayeredTable(warehouse, RELEASED_LEASES, latest_by([*POSITION, DAY]))
 
 
-def count_hourly(records: DataFrame, warehouse: Warehouse, every: str | None = None) -> list[StreamingQuery]:
-    """Keep ``dw.hourly_host_counts`` up to date: events, errors and leases by device time.
+def count_hourly(records: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """Keep ``hourly_counts`` up to date: every micro-batch adds the counts of its first deliveries.
 
-    One query removes redeliveries into a table. A second follows that table with a stateful
-    aggregation, whose state is one row per host and hour, and upserts the counts that changed.
+    Those are stored with the number of the layer that will count them. If a micro-batch dies before it has written
+    that layer, its repeat gets the same number and counts them; after that, it finds nothing new.
     """
+
+    def add_counts(batch: DataFrame, warehouse: Warehouse, _: int) -> None:
+        events, counts = daily_table(warehouse, HOST_EVENTS), hourly_counts(warehouse)
+        layer = counts.next_layer()
+        days = append_first_deliveries(events, batch.withColumn(LAYER, F.lit(layer)))
+        counts.add(_per_hour(events.read().where(F.col(DAY).isin(days) & (F.col(LAYER) == layer))), layer)
+
     fields = messages.lease_fields()
     flagged = kept(records).dropna(subset="log_timestamp").select(
         *POSITION,
-        "create_time",
-        "log_timestamp",
+        day_number("create_time").alias(DAY),
         or_empty("host").alias("host"),
-        messages.is_error().alias("is_error"),
-        (is_assignable(fields[LEASE_IP]) & (fields[LEASE_MAC] != "")).alias("is_lease"),
-    )
-    deduplicating = drop_redeliveries(flagged, warehouse, HOST_EVENTS, every)
-
-    once = daily_table(warehouse, HOST_EVENTS)
-    first_deliveries = warehouse.spark.readStream.schema(once.read().schema).parquet(once.location)
-    hours = with_day(first_deliveries, "log_timestamp").withColumn("hour_start", hour_start("log_timestamp"))
-    counts = hours.groupBy("host", "hour_start", DAY).agg(
-        F.count("*").alias("events"), F.count_if("is_error").alias("errors"), F.count_if("is_lease").alias("leases")
+        hour_start("log_timestamp").alias("hour_start"),
+        F.lit(1).alias("events"),
+        F.when(messages.is_error(), 1).otherwise(0).alias("errors"),
+        F.when(is_assignable(fields[LEASE_IP]) & (fields[LEASE_MAC] != ""), 1).otherwise(0).alias("leases"),
     )
+    hourly_counts(warehouse).create(_per_hour(flagged).schema)
+    return for_each_batch(flagged, warehouse, HOURLY_COUNTS, add_counts, every)
 
-    def store(changed: DataFrame, warehouse: Warehouse, _: int) -> None:
-        upsert(daily_table(warehouse, HOURLY_COUNTS), changed, ["host", "hour_start"])
 
-    daily_table(warehouse, HOURLY_COUNTS).create(counts.schema)
-    return [deduplicating, for_each_batch(counts, warehouse, HOURLY_COUNTS, store, every, mode="update")]
+def _per_hour(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("host", "hour_start").agg(*[F.sum(name).alias(name) for name in ("events", "errors", "leases")])
 
 
 def track_sessions(records: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep each client's sessions of closely spaced leases; read them with ``bursts``.
 
-    A late lease can extend or merge sessions, so the days that a micro-batch touches are worked
-    out again from their stored leases.
+    A late lease can extend or merge sessions, so a client's day is worked out again from its stored
+    leases whenever a micro-batch brings one for it. Other clients and days are left alone.
     """
 
     def sessions_of(granted: DataFrame) -> DataFrame:
-        return daily_sessions(granted, ["mac"], "log_timestamp", DAY, SESSION_GAP_MS)
+        sessions = daily_sessions(granted, ["mac"], "log_timestamp", DAY, SESSION_GAP_MS)
+        listed = F.collect_list(F.struct("first_at", "last_at", "events"))
+        return sessions.groupBy(CLIENT_DAY).agg(listed.alias("sessions"))
 
     def update(batch: DataFrame, warehouse: Warehouse, _: int) -> None:
-        granted = daily_table(warehouse, CLIENT_LEASES)
-        days = append_first_deliveries(granted, checkpoint(batch))
-        touched = granted.read().where(F.col(DAY).isin(days))
-        daily_table(warehouse, LEASE_SESSIONS).replace_partitions(gathered(sessions_of(touched), DAY))
+        granted, batch = daily_table(warehouse, CLIENT_LEASES), checkpoint(batch)
+        days = append_first_deliveries(granted, batch)
+        lease_sessions(warehouse).add(sessions_of(_stored_like(granted, batch, CLIENT_DAY, days)))
 
     dated = with_day(lease_records(records).select(*POSITION, "mac", "log_timestamp"), "log_timestamp")
-    daily_table(warehouse, LEASE_SESSIONS).create(sessions_of(dated).schema)
+    lease_sessions(warehouse).create(sessions_of(dated).schema)
     return for_each_batch(dated, warehouse, LEASE_SESSIONS, update, every)
 
 
 def bursts(warehouse: Warehouse, min_leases: int = 3) -> DataFrame:
     """The tracked sessions of at least ``min_leases`` leases, open ones included."""
-    sessions = whole_sessions(daily_table(warehouse, LEASE_SESSIONS).read(), ["mac"], SESSION_GAP_MS)
+    daily = lease_sessions(warehouse).read().select("mac", F.inline("sessions"))
+    sessions = whole_sessions(daily, ["mac"], SESSION_GAP_MS)
     return sessions.withColumnRenamed("events", "leases").where(F.col("leases") >= min_leases)
 
 
 def pair_releases(records: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Keep ``dw.released_leases``: each release with the latest matching lease of the day before it.
+    """Keep ``released_leases`` up to date.
 
-    Either may arrive first. Both are stored by day, and the releases that a micro-batch can
+    Lease or release may arrive first. Both are stored by day, and the releases that a micro-batch can
     affect, by their day, address and client, are matched again.
     """
 
@@ -107,18 +127,21 @@ def pair_releases(records: DataFrame, warehouse: Warehouse, every: str | None =
             rows = checkpoint(with_day(parsed, "log_timestamp"))
             return rows, append_first_deliveries(daily_table(warehouse, name), rows)
 
-        def stored(name: str, holders: DataFrame, days: set[int]) -> DataFrame:
-            return read_matching(daily_table(warehouse, name), holders, HOLDER).where(F.col(DAY).isin(days))
-
         (granted, lease_days), (released, release_days) = concurrently(warehouse.spark, store, parsers)
         days = {*release_days, *lease_days, *(day + 1 for day in lease_days)}
-        releases = stored(RELEASES, granted.union(released), days)
-        leases = stored(LEASES, releases, days | {day - 1 for day in days})
-        upsert(daily_table(warehouse, RELEASED_LEASES), _ended_leases(releases, leases), POSITION)
+        releases = checkpoint(_stored_like(daily_table(warehouse, RELEASES), granted.union(released), HOLDER, days))
+        leases = _stored_like(daily_table(warehouse, LEASES), releases, HOLDER, days | {day - 1 for day in days})
+        released_leases(warehouse).add(_ended_leases(releases, leases))
 
     return for_each_batch(records, warehouse, RELEASED_LEASES, update, every)
 
 
+def _stored_like(table: Table, rows: DataFrame, keys: list[str], days: Collection[int]) -> DataFrame:
+    """The rows of a ``daily_table`` on these days whose ``keys`` occur in ``rows``."""
+    stored = read_matching(table, rows, keys).where(F.col(DAY).isin(*days))
+    return stored.join(rows.select(keys).distinct(), keys, "left_semi")
+
+
 def _ended_leases(releases: DataFrame, leases: DataFrame) -> DataFrame:
     time = "log_timestamp"
     latest = F.col("lease")[time]
@@ -148,8 +171,10 @@ def alert_unknown_clients(
         return granted.groupBy("mac").agg(first_lease).select("mac", *[f"lease.{name}" for name in details])
 
     def alert(batch: DataFrame, warehouse: Warehouse, _: int) -> None:
-        alerts = warehouse.table(CLIENT_ALERTS)
-        alerts.append(firsts(batch).join(alerts.read().select("mac").union(known_macs), "mac", "left_anti"))
+        alerts, clients = warehouse.table(CLIENT_ALERTS), checkpoint(firsts(batch))
+        settled = alerts.read().select("mac").union(known_macs)
+        settled = narrowed(settled, clients, ["mac"]) if are_few(clients) else settled
+        alerts.append(clients.join(settled, "mac", "left_anti"))
 
     granted = lease_records(records).select("mac", *POSITION, *details)
     warehouse.table(CLIENT_ALERTS).create(firsts(granted).schema)

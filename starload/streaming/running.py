@@ -5,40 +5,34 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from starload.operators.columns import distinct_values
 from starload.session import scratch_folder
 from starload.warehouse.catalog import Warehouse
 
 
-def prepared(writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str | None) -> DataStreamWriter:
-    """Set the trigger, and a checkpoint that lies with the tables it belongs to."""
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", warehouse.folder("checkpoints", name)).trigger(**trigger)
-
-
-def settled(query: StreamingQuery, every: str | None) -> StreamingQuery:
-    if not every:
-        query.awaitTermination()
-    return query
-
-
 def for_each_batch(
     stream: DataFrame,
     warehouse: Warehouse,
     name: str,
     step: Callable[[DataFrame, Warehouse, int], None],
     every: str | None,
-    mode: str = "append",
 ) -> StreamingQuery:
-    """Run ``step`` on each micro-batch, with the warehouse as the batch's own session sees it."""
+    """Run ``step`` on each micro-batch, with the warehouse as the batch's own session sees it.
+
+    The checkpoint, called ``name``, lies with the tables it belongs to.
+    """
 
     def run(batch: DataFrame, batch_id: int) -> None:
         step(batch, replace(warehouse, spark=batch.sparkSession), batch_id)
 
-    writer = stream.writeStream.outputMode(mode).foreachBatch(run)
-    return settled(prepared(writer, warehouse, name, every).start(), every)
+    writer = stream.writeStream.foreachBatch(run).option("checkpointLocation", warehouse.folder("checkpoints", name))
+    if every:
+        return writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    return query
 
 
 def in_waves(rows: DataFrame, waves: int = 2) -> list[DataFrame]:

@@ -2,6 +2,7 @@
 
 from starload.plans import sql as base
 from starload.plans.sql import events, leases, position
+from starload.quality.sql import fields_of, is_filled
 
 FLAT_FIRST_DELIVERIES = f"""
 WITH {base.kept_export}, {base.first_deliveries}
@@ -61,3 +62,24 @@ WITH {leases}
 SELECT mac, batch_no, create_time, host, ip, opt82
 FROM leases ANTI JOIN stored_leases s ON s.dhcp_lease_mac_addr = mac
 QUALIFY row_number() OVER (PARTITION BY mac ORDER BY batch_no, create_time, {position}) = 1"""
+
+_known_fields = [
+    *(f"metadata.{name}" for name in ("offset", "partition", "topic", "CreateTime", "key")),
+    *(f"value.{name}" for name in ("type", "message", "rawMessage", "remoteAddress", "facility", "level", "timestamp")),
+    *(f"value.{name}" for name in ("host", *base.sparse_fields.values())),
+]
+
+FLAT_FILES_WITH_UNKNOWN_FIELDS = f"""
+WITH {base.kept_files},
+loaded AS MATERIALIZED (
+    SELECT kept.* FROM kept JOIN export_files USING (file_id)
+    QUALIFY NOT {base.has_position}
+        OR row_number() OVER (PARTITION BY {base.position} ORDER BY batch_no, file_id, record_no) = 1
+),
+{fields_of("loaded", "file_id, record_no")},
+unknown AS (
+    SELECT file_id, record_no, string_agg(cell || '.' || field, ',' ORDER BY cell, field) AS names
+    FROM fields WHERE {is_filled} AND NOT list_contains({_known_fields}, cell || '.' || field) GROUP BY ALL
+)
+SELECT file_id, record_no, {base.flat_columns}, coalesce(names, '') AS extra_fields
+FROM loaded LEFT JOIN unknown USING (file_id, record_no)"""

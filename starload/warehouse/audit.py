@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from starload.functions.values import or_zero
 from starload.operators.columns import stack, union_all
-from starload.warehouse.dimensions import LOAD_NO
-from starload.warehouse.facts import key_uses
+from starload.warehouse.catalog import LOAD_NO
+from starload.warehouse.facts import join_on_key, key_uses
 from starload.warehouse.loader import StarLoader
 from starload.warehouse.model import DEFAULT_KEY, Dimension, Star
 
@@ -23,8 +23,17 @@ def audit_star(loader: StarLoader) -> DataFrame:
         says what one raw row of its load says, and the other way round. Expired facts count as missing.
     """
     members = loader.members()
-    dimensions = [_dimension_findings(dimension, members[dimension.name]) for dimension in loader.star.dimensions]
-    return union_all([*dimensions, _key_findings(loader, members), _content_findings(loader, members)])
+    keys = audit_keys(loader.facts(), loader.star, members, allow_null=loader.unmatched is None)
+    return keys.union(_content_findings(loader, members))
+
+
+def audit_keys(facts: DataFrame, star: Star, members: Mapping[str, DataFrame], allow_null: bool = False) -> DataFrame:
+    """The findings of ``audit_star`` that need no raw table, for facts and members from anywhere."""
+    dimensions = [_dimension_findings(dimension, members[dimension.name]) for dimension in star.dimensions]
+    uses = key_uses(facts, star, members)
+    uses = uses.dropna(subset="member_id") if allow_null else uses
+    dangling = F.sum(F.when(F.col("members") == 0, F.col("facts")))
+    return union_all([*dimensions, _findings(uses, [(star.fact_table, "keys_have_members", F.sum("facts"), dangling)])])
 
 
 def _dimension_findings(dimension: Dimension, members: DataFrame) -> DataFrame:
@@ -38,14 +47,6 @@ def _dimension_findings(dimension: Dimension, members: DataFrame) -> DataFrame:
     return _findings(members, [(dimension.table, rule, rows, count) for rule, count in violations.items()])
 
 
-def _key_findings(loader: StarLoader, members: Mapping[str, DataFrame]) -> DataFrame:
-    uses = key_uses(loader.facts(), loader.star, members)
-    if loader.unmatched is None:
-        uses = uses.dropna(subset="member_id")
-    dangling = F.sum(F.when(F.col("members") == 0, F.col("facts")))
-    return _findings(uses, [(loader.star.fact_table, "keys_have_members", F.sum("facts"), dangling)])
-
-
 def _content_findings(loader: StarLoader, members: Mapping[str, DataFrame]) -> DataFrame:
     """Compare both tables as multisets of row hashes, so no text is shuffled and copies add up first."""
     star = loader.star
@@ -80,7 +81,7 @@ def _facts_with_hashes(facts: DataFrame, star: Star, members: Mapping[str, DataF
         hashes = members[dimension.name].select(
             F.col(dimension.key).alias(lookup.key), _member_hash(dimension, list(dimension.columns)).alias("_hash")
         )
-        facts = facts.join(hashes, lookup.key, "left").withColumn(lookup.key, F.col("_hash")).drop("_hash")
+        facts = join_on_key(facts, hashes, lookup.key).withColumn(lookup.key, F.col("_hash")).drop("_hash")
     return facts
 
 

@@ -8,6 +8,7 @@ from functools import cached_property
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starload.functions.values import quoted, sql_literal
@@ -17,11 +18,15 @@ log = logging.getLogger(__name__)
 
 DATABASES = ("raw", "dw")
 
+# Most tables are partitioned by the load that wrote their rows. Loads count from 1.
+LOAD_NO = "load_no"
+
 
 @dataclass(frozen=True)
 class Table:
     """A catalog table over a folder of Parquet files; ``partition_by`` maps names to types.
 
+    ``bucket_by`` is a column and a number of buckets, by which a join can read the table without a shuffle.
     The folder is all that has to last: a session whose catalog does not know the table yet
     registers what it finds there. Each table takes one writer at a time.
     """
@@ -30,6 +35,7 @@ class Table:
     name: str
     location: str
     partition_by: Mapping[str, str] = field(default_factory=dict)
+    bucket_by: tuple[str, int] | None = None
 
     def create(self, schema: StructType) -> "Table":
         """Register the table, with any rows already in its folder, unless the catalog has it."""
@@ -38,6 +44,8 @@ class Table:
         data_columns = StructType([column for column in schema if column.name not in self.partition_by]).toNullable()
         columns = ", ".join([data_columns.toDDL(), *(f"{name} {kind}" for name, kind in self.partition_by.items())])
         partitioning = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
+        if self.bucket_by:
+            partitioning += " CLUSTERED BY ({}) INTO {} BUCKETS".format(*self.bucket_by)
         found = path_exists(self.spark, self.location)
         self.spark.sql(
             f"CREATE TABLE {self.name} ({columns}) USING parquet OPTIONS (partitionOverwriteMode 'dynamic') "
@@ -56,6 +64,12 @@ class Table:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({StructType(missing).toNullable().toDDL()})")
         return self
 
+    def widened(self, rows: DataFrame) -> DataFrame:
+        """Add the columns of ``rows`` that the table lacks, and return them with null in those that they lack."""
+        self._attach()
+        stored = self.create(rows.schema).add_columns(rows.schema).read().schema
+        return rows.withColumns({f.name: F.lit(None).cast(f.dataType) for f in stored if f.name not in rows.columns})
+
     def exists(self) -> bool:
         """Whether a write to the table has ever been completed."""
         return has_visible_entries(self.spark, self.location)
@@ -66,14 +80,22 @@ class Table:
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
-    def loads(self) -> set[int]:
-        """The numbers in the first partition column, without reading any data."""
+    def partitions(self) -> list[dict[str, str]]:
+        """The values of every partition, as text, without reading any data."""
+        if not self.exists():
+            return []
         self._attach()
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return {int(row[0].split("/")[0].partition("=")[2]) for row in listed}
+        return [dict(part.split("=") for part in row[0].split("/")) for row in listed]
+
+    def loads(self) -> set[int]:
+        """The numbers in the first partition column."""
+        return {int(partition[next(iter(self.partition_by))]) for partition in self.partitions()}
 
-    def size_in_bytes(self) -> int:
-        return folder_size(self.spark, self.location)
+    def size_in_bytes(self, load: int | None = None) -> int:
+        """The size of the table, or of one of its ``loads``."""
+        folder = self.location if load is None else f"{self.location}/{next(iter(self.partition_by))}={load}"
+        return folder_size(self.spark, folder) if path_exists(self.spark, folder) else 0
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, matching columns by name; creates the table if it is missing."""
@@ -91,11 +113,13 @@ class Table:
 
     def clear_partitions(self, partitions: Sequence[Mapping[str, object]]) -> None:
         """Replace the partitions with these values by no rows and forget them."""
-        nulls = ", ".join("NULL" for name in self.read().columns if name not in self.partition_by)
-        for values in partitions:
-            spec = ", ".join(f"{name} = {sql_literal(values[name])}" for name in self.partition_by)
-            self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({spec}) SELECT {nulls} WHERE false")
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({spec})")
+        specs = [", ".join(f"{name} = {sql_literal(one[name])}" for name in self.partition_by) for one in partitions]
+        if not specs:
+            return
+        nothing = ", ".join("NULL" for name in self.read().columns if name not in self.partition_by)
+        for spec in specs:
+            self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({spec}) SELECT {nothing} WHERE false")
+        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(f'PARTITION ({spec})' for spec in specs)}")
 
     def _attach(self) -> None:
         if not self.spark.catalog.tableExists(self.name) and path_exists(self.spark, self.location):

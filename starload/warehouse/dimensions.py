@@ -1,31 +1,31 @@
 """Stored dimensions: a default member, and dense keys that never change and are never used again."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.functions.values import value_digest
+from starload.functions.values import as_column, value_digest
 from starload.operators.columns import one_row, stack
-from starload.operators.ordered import number_rows
-from starload.warehouse.catalog import Table, Warehouse
+from starload.operators.ordered import number_in_one_task, number_rows
+from starload.session import checkpoint
+from starload.warehouse.catalog import LOAD_NO, Table, Warehouse
 from starload.warehouse.model import DEFAULT_KEY, Dimension, Lookup
-from starload.warehouse.narrowing import read_matching
+from starload.warehouse.narrowing import are_few, is_large, narrowed
 from starload.warehouse.updates import delete_rows
 
-# Every table of a star is partitioned by the load that wrote its rows. Loads count from 1; a
-# dimension counts only those that gave it members.
-LOAD_NO = "load_no"
+# A dimension counts only the loads that gave it members. These two come before them.
 DEFAULT_LOAD = -1
 ADOPTED_LOAD = 0
 
 DIGEST = "value_digest"
+INDEX_BUCKETS = 1024
 
 
-def match_columns(dimension: Dimension, values: Sequence[str]) -> dict[str, Column]:
+def match_columns(dimension: Dimension, values: Sequence[Column | str]) -> dict[str, Column]:
     """The stored columns that identify a member, each computed from the given value columns."""
-    typed = [F.col(value).cast(kind) for value, kind in zip(values, dimension.columns.values())]
+    typed = [as_column(value).cast(kind) for value, kind in zip(values, dimension.columns.values())]
     return {DIGEST: value_digest(*typed)} if dimension.long_values else dict(zip(dimension.columns, typed))
 
 
@@ -42,6 +42,17 @@ def role_values(rows: DataFrame, roles: Sequence[Lookup]) -> DataFrame:
     return stack(rows, values)
 
 
+def lowest_keys(members: DataFrame, dimension: Dimension) -> DataFrame:
+    """One row per value of a dimension that may list values twice, with its lowest key.
+
+    The result is checkpointed: Spark splits the hot keys of a join only if neither side comes
+    straight from an aggregation on those keys.
+    """
+    match = match_columns(dimension, list(dimension.columns))
+    members = members.withColumns({name: value for name, value in match.items() if name not in members.columns})
+    return checkpoint(members.groupBy(*match).agg(F.min(dimension.key).alias(dimension.key)))
+
+
 @dataclass(frozen=True)
 class DimensionTable:
     warehouse: Warehouse
@@ -69,25 +80,27 @@ class DimensionTable:
                 table.replace_partitions(default)
         return self
 
-    def add_members(self, rows: DataFrame, roles: Sequence[Lookup]) -> "DimensionTable":
+    def add_members(self, rows: DataFrame, roles: Sequence[Lookup], few_rows: bool = False) -> "DimensionTable":
         """Append the members in ``rows`` that are not stored yet, numbered after the highest key.
 
         They arrive as one new partition, so a run that dies while writing has added none of them
-        and the next one hands out the same keys.
+        and the next one hands out the same keys. ``few_rows`` says that one task can number them.
         """
-        dimension, names, loads = self.dimension, list(self.dimension.columns), self.table.loads()
-        values = role_values(rows, roles).where(dimension.is_member(names))
-        if loads <= {DEFAULT_LOAD}:
-            new = values.distinct()
-        else:
-            match = match_columns(dimension, names)
-            candidates = values.withColumns(match).dropDuplicates(list(match))
-            new = candidates.join(self.stored_for(rows, roles).select(*match), list(match), "left_anti").select(names)
-        new = new.withColumns(dimension.attribute_columns())
-        numbered = number_rows(new, dimension.order or names, dimension.key, after=self._highest_key(loads))
-        self.table.replace_partitions(self._as_stored(numbered, max(loads | {ADOPTED_LOAD}) + 1))
+        self._extend(rows, roles, self.table.loads(), few_rows)
         return self
 
+    def keys_for(
+        self, rows: DataFrame, roles: Sequence[Lookup], add_missing: bool = False, few_rows: bool = False
+    ) -> DataFrame:
+        """The key and ``match_columns`` of the members that ``rows`` name, and perhaps of others, unique by value.
+
+        ``add_missing`` does ``add_members`` on the way, from the same single match against what is stored.
+        """
+        loads = self.table.loads()
+        keys = self._extend(rows, roles, loads, few_rows) if add_missing else self.stored_for(rows, roles, loads)
+        # Only adopted members can hold a value twice.
+        return lowest_keys(keys, self.dimension) if ADOPTED_LOAD in loads else keys
+
     def delete_members(self, stored: DataFrame, condition: Column) -> None:
         """Delete where ``condition`` holds; ``stored`` are whole loads of the table, perhaps with more columns.
 
@@ -95,24 +108,73 @@ class DimensionTable:
         """
         highest = F.lit(self._highest_key(self.table.loads())).cast("bigint").alias("highest_key")
         self._key_marks.append(one_row(self.warehouse.spark, F.current_timestamp().alias("noted_at"), highest))
+        # From the last load back, so that what a stop leaves of the index has no gap.
+        for load_no in sorted(self._index.loads(), reverse=True):
+            self._index.clear_partitions([{LOAD_NO: load_no}])
         delete_rows(self.table, stored, condition)
 
     def stored(self) -> DataFrame:
         """All rows with their bookkeeping columns."""
         return _with_real_size(self.table.read())
 
-    def stored_for(self, rows: DataFrame, roles: Sequence[Lookup]) -> DataFrame:
-        """The stored rows that values in ``rows`` can match, and perhaps others."""
+    def stored_for(self, rows: DataFrame, roles: Sequence[Lookup], loads: set[int] | None = None) -> DataFrame:
+        """The key and ``match_columns`` of the stored rows that values in ``rows`` can match, and perhaps of others.
+
+        A large table is filtered in its scan for a small load. For a large load, a dimension of long values, which
+        grows with the facts, is read through its index. Neither shuffles the stored side.
+        """
         match = match_columns(self.dimension, list(self.dimension.columns))
-        return _with_real_size(read_matching(self.table, role_values(rows, roles).withColumns(match), list(match)))
+        last_load = max(self.table.loads() if loads is None else loads, default=DEFAULT_LOAD)
+        stored, values = self._keys_of(F.col(LOAD_NO) <= last_load), role_values(rows, roles).withColumns(match)
+        if not is_large(self.table):
+            return stored
+        if are_few(values):
+            return checkpoint(narrowed(stored, values, list(match)))
+        return checkpoint(self.indexed(values, last_load)) if self.dimension.long_values else stored
+
+    def indexed(self, values: DataFrame, last_load: int) -> DataFrame:
+        """The stored keys of the digests in ``values``, from a copy of keys and digests that is bucketed by digest.
+
+        The index first takes in the loads that it lacks, so each member is shuffled once in its life.
+        """
+        index, covered = self._index, max(self._index.loads(), default=DEFAULT_LOAD - 1)
+        if covered < last_load:
+            missing = self._keys_of(F.col(LOAD_NO).between(covered + 1, last_load))
+            index.replace_partitions(missing.repartition(INDEX_BUCKETS, DIGEST).withColumn(LOAD_NO, F.lit(last_load)))
+        wanted = values.select(DIGEST).distinct().repartition(INDEX_BUCKETS, DIGEST)
+        return index.read().join(wanted, DIGEST, "left_semi").drop(LOAD_NO)
 
     def members(self) -> DataFrame:
         """Key, values and attributes of all members, the default included."""
         return self.stored().drop(DIGEST, LOAD_NO)
 
-    def is_unique(self) -> bool:
-        """Whether no value can be stored under two keys, which only adopted members may be."""
-        return ADOPTED_LOAD not in self.table.loads()
+    def _extend(self, rows: DataFrame, roles: Sequence[Lookup], loads: set[int], few_rows: bool) -> DataFrame:
+        """Add the missing members and return ``stored_for`` with them."""
+        dimension, names = self.dimension, list(self.dimension.columns)
+        values, known = role_values(rows, roles).where(dimension.is_member(names)), self.stored_for(rows, roles, loads)
+        values = values.coalesce(1) if few_rows else values
+        if loads <= {DEFAULT_LOAD}:
+            new = values.distinct()
+        else:
+            match = match_columns(dimension, names)
+            candidates = values.withColumns(match).dropDuplicates(list(match))
+            new = candidates.join(known.select(*match), list(match), "left_anti").select(names)
+
+        new, order = new.withColumns(dimension.attribute_columns()), dimension.order or names
+        highest, load_no = self._highest_key(loads), max(loads | {ADOPTED_LOAD}) + 1
+        numbered = (number_in_one_task if few_rows else number_rows)(new, order, dimension.key, after=highest)
+        self.table.replace_partitions(self._as_stored(numbered, load_no))
+        return known.unionByName(self._keys_of(F.col(LOAD_NO) == load_no))
+
+    def _keys_of(self, condition: Column) -> DataFrame:
+        match = match_columns(self.dimension, list(self.dimension.columns))
+        return self.table.read().where(condition).select(self.dimension.key, *match)
+
+    @property
+    def _index(self) -> Table:
+        """Each partition holds the loads up to its number that earlier ones lack."""
+        table = self.warehouse.table(f"{self.dimension.table}_index_{INDEX_BUCKETS}", {LOAD_NO: "int"})
+        return replace(table, bucket_by=(DIGEST, INDEX_BUCKETS))
 
     @property
     def _key_marks(self) -> Table:
@@ -120,12 +182,12 @@ class DimensionTable:
 
     def _highest_key(self, loads: set[int]) -> int:
         """The highest positive key ever handed out, or 0."""
-        noted = max(self._key_marks.loads(), default=0) if self._key_marks.exists() else 0
+        noted = max(self._key_marks.loads(), default=0)
         # Keys rise with the loads, so the last one with members has the highest.
         for load_no in sorted(loads - {DEFAULT_LOAD}, reverse=True):
-            highest = self.table.read().where(F.col(LOAD_NO) == load_no).agg(F.max(self.dimension.key)).first()[0]
-            if highest is not None:
-                return max(highest, noted)
+            keys = self.table.read().where(F.col(LOAD_NO) == load_no).select(self.dimension.key)
+            if highest := keys.orderBy(F.desc(self.dimension.key)).first():
+                return max(highest[0], noted)
         return noted
 
     def _default_member(self) -> DataFrame:

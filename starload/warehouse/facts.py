@@ -2,11 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starload.functions.values import all_of, is_filled
 from starload.operators.columns import stack, union_all
-from starload.session import checkpoint
+from starload.operators.groups import left_join_spreading
 from starload.warehouse.dimensions import match_columns
 from starload.warehouse.model import DEFAULT_KEY, Dimension, Lookup, Star
 
@@ -15,14 +16,9 @@ class BrokenStarError(RuntimeError):
     """A key does not name exactly one member."""
 
 
-def lowest_keys(members: DataFrame, dimension: Dimension) -> DataFrame:
-    """One row per value of a dimension that may list values twice, with its lowest key.
-
-    The result is checkpointed: Spark splits the hot keys of a join only if neither side comes
-    straight from an aggregation on those keys.
-    """
-    match = match_columns(dimension, list(dimension.columns))
-    return checkpoint(members.withColumns(match).groupBy(*match).agg(F.min(dimension.key).alias(dimension.key)))
+def join_on_key(facts: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    """A left join on a key, in which the many facts with the default key, or none, do not meet in one task."""
+    return left_join_spreading(facts, members, [key], F.coalesce(key, F.lit(DEFAULT_KEY)) == DEFAULT_KEY, ["*"])
 
 
 def look_up_keys(
@@ -35,8 +31,8 @@ def look_up_keys(
 
     ``members`` maps dimension names to rows that are unique by value, so no row is added or
     lost. Nothing is broadcast by force: Spark broadcasts the dimensions whose measured size
-    allows it. For the others it shuffles, and adaptive execution divides a partition that holds
-    a hot or blank value among several tasks.
+    allows it. For the others it shuffles; blank and default values are then salted, and adaptive
+    execution divides a partition that holds any other hot value among several tasks.
     """
     # Long values shrink to their digests before the first shuffle.
     wanted = {
@@ -47,19 +43,28 @@ def look_up_keys(
         for lookup in lookups
     }
     keyed = rows.withColumns({alias: value for match in wanted.values() for alias, (_, value) in match.items()})
+    keyed = keyed.withColumn("_row_hash", F.hash("*"))
     for lookup in lookups:
         match = wanted[lookup.key]
         keys = members[lookup.dimension.name].select(
             F.col(lookup.dimension.key).alias(lookup.key), *[F.col(name).alias(a) for a, (name, _) in match.items()]
         )
-        keyed = keyed.join(keys, list(match), "left")
+        is_hot = _is_blank_or_default(lookup.dimension, list(match))
+        keyed = left_join_spreading(keyed, keys, list(match), is_hot, spread_by=["_row_hash"])
     return keyed.select(
         *rows.columns, *[F.coalesce(lookup.key, F.lit(unmatched)).alias(lookup.key) for lookup in lookups]
     )
 
 
-def resolve_keys(facts: DataFrame, star: Star, members: Mapping[str, DataFrame]) -> DataFrame:
-    """The facts with every key replaced by the values of its member."""
+def resolve_keys(facts: DataFrame, star: Star, members: Mapping[str, DataFrame], allow_null: bool = False) -> DataFrame:
+    """The facts with every key replaced by the values of its member.
+
+    A key that two members have raises ``BrokenStarError`` at once. One without a member fails the query that reads
+    the fact, so no further pass over the facts is needed. A null key gives nulls if ``allow_null`` is set.
+    """
+    keys = union_all(members[d.name].select(F.lit(d.table), d.key).toDF("table", "key") for d in star.dimensions)
+    if examples := keys.groupBy("table", "key").count().where(F.col("count") > 1).take(5):
+        raise BrokenStarError(f"keys with more than one member: {examples}")
     carried = [column for column in star.columns if isinstance(column, str)]
     labels = {lookup.key: lookup.labels or list(lookup.dimension.columns) for lookup in star.lookups}
     # Long values join last, so that they pass through no further shuffle.
@@ -68,7 +73,10 @@ def resolve_keys(facts: DataFrame, star: Star, members: Mapping[str, DataFrame])
             F.col(lookup.dimension.key).alias(lookup.key),
             *[F.col(name).alias(label) for name, label in zip(lookup.dimension.columns, labels[lookup.key])],
         )
-        facts = facts.join(values, lookup.key, "left")
+        key = F.col(lookup.key)
+        complaint = F.raise_error(F.format_string(f"the fact key {lookup.key} = %s has no member", key))
+        is_sound = F.when(F.col("_found") | key.isNull() & allow_null, True).otherwise(complaint)
+        facts = join_on_key(facts, values.withColumn("_found", F.lit(True)), lookup.key).where(is_sound).drop("_found")
     return facts.select(*carried, *[label for names in labels.values() for label in names])
 
 
@@ -88,3 +96,8 @@ def key_uses(facts: DataFrame, star: Star, members: Mapping[str, DataFrame]) ->
     ]
     counts = union_all([used, *stored]).groupBy("dimension", "member_id")
     return counts.agg(F.sum("facts").alias("facts"), F.sum("members").alias("members"))
+
+
+def _is_blank_or_default(dimension: Dimension, match: Sequence[str]) -> Column:
+    default = match_columns(dimension, [F.lit(value) for value in dimension.default]).values()
+    return ~is_filled(*match) | all_of(F.col(name) == value for name, value in zip(match, default))

@@ -1,7 +1,8 @@
 """Load a declared star: raw rows first, then the dimensions, then the facts."""
 
 import logging
-from collections.abc import Mapping
+import math
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -11,10 +12,11 @@ from pyspark.sql import functions as F
 from starload.functions.epochs import utc_date
 from starload.operators.columns import union_all
 from starload.session import concurrently
-from starload.warehouse.catalog import Table, Warehouse, gathered
-from starload.warehouse.dimensions import LOAD_NO, DimensionTable
-from starload.warehouse.facts import BrokenStarError, key_uses, look_up_keys, lowest_keys, resolve_keys
+from starload.warehouse.catalog import LOAD_NO, Table, Warehouse, gathered
+from starload.warehouse.dimensions import DimensionTable
+from starload.warehouse.facts import look_up_keys, resolve_keys
 from starload.warehouse.model import DEFAULT_KEY, Dimension, Lookup, Star
+from starload.warehouse.narrowing import is_large
 
 log = logging.getLogger(__name__)
 
@@ -22,6 +24,8 @@ FACT_DATE = "fact_date"
 
 # Up to this size Spark by default joins a table without a shuffle.
 _SMALL_BYTES = 10 * 1024 * 1024
+# The members of a load whose raw rows take no more than this are found and numbered by one task per dimension.
+ONE_TASK_BYTES = 16 * 1024 * 1024
 
 
 class AlreadyLoadedError(RuntimeError):
@@ -63,8 +67,7 @@ class StarLoader:
         if create_dimension_tables:
             first_steps.append(self.create_dimension_tables)
         concurrently(self.warehouse.spark, lambda step: step(), first_steps)
-        self.fill_dimensions()
-        self.fill_facts()
+        self.fill_star()
 
     def create_dimension_tables(self) -> None:
         concurrently(self.warehouse.spark, lambda d: self.dimension_table(d).create(), self.star.dimensions)
@@ -76,7 +79,7 @@ class StarLoader:
         self.write_raw(rows)
 
     def check_not_loaded(self) -> None:
-        if self.raw_table.exists() and self.raw_table.loads():
+        if self.raw_table.loads():
             raise AlreadyLoadedError(f"{self.raw_table.name} already holds rows")
 
     def write_raw(self, rows: DataFrame, load_no: int = 1) -> None:
@@ -86,19 +89,21 @@ class StarLoader:
     def fill_dimensions(self, load_no: int = 1) -> None:
         """Add the members that the stored raw rows of a load bring."""
         log.info("Adding the members of load %d", load_no)
-        rows = self._raw_of(load_no)
+        self._for_each_dimension(DimensionTable.add_members, load_no)
 
-        def fill(dimension: Dimension) -> None:
-            self.dimension_table(dimension).add_members(rows, self.star.roles(dimension))
+    def fill_facts(self, load_no: int = 1, add_members: bool = False) -> None:
+        """Write one fact per stored raw row of a load, creating the fact table if it is missing."""
+        keys = self._for_each_dimension(partial(DimensionTable.keys_for, add_missing=add_members), load_no)
+        rows = self._raw_of(load_no).select(*self.star.raw_columns)
+        self.write_facts(look_up_keys(rows, self._lookups_in_order(), keys, self.unmatched), load_no)
 
-        concurrently(self.warehouse.spark, fill, self.star.dimensions)
+    def fill_star(self, load_no: int = 1) -> None:
+        """Both of these steps in one, which matches the load against each dimension only once."""
+        self.fill_facts(load_no, add_members=True)
 
-    def fill_facts(self, load_no: int = 1) -> None:
-        """Write one fact per stored raw row of a load, creating the fact table if it is missing."""
+    def write_facts(self, keyed: DataFrame, load_no: int) -> None:
         log.info("Writing load %d to %s", load_no, self.fact_table.name)
-        rows = self._raw_of(load_no)
-        keyed = look_up_keys(rows, self._lookups_in_order(), self._keys_for(rows), self.unmatched)
-        facts = keyed.select(*self.star.fact_columns, LOAD_NO)
+        facts = keyed.select(*self.star.fact_columns, F.lit(load_no).alias(LOAD_NO))
         if self.star.time:
             facts = gathered(facts.withColumn(FACT_DATE, utc_date(self.star.time)), FACT_DATE)
         self.fact_table.replace_partitions(facts)
@@ -114,14 +119,8 @@ class StarLoader:
         return {dimension.name: self.dimension_table(dimension).members() for dimension in self.star.dimensions}
 
     def flat_view(self) -> DataFrame:
-        """The facts with values in place of keys, once every key is known to have one member."""
-        facts, members = self.facts(), self.members()
-        broken = key_uses(facts, self.star, members).where((F.col("facts") > 0) & (F.col("members") != 1))
-        if self.unmatched is None:
-            broken = broken.dropna(subset="member_id")
-        if examples := broken.take(5):
-            raise BrokenStarError(f"fact keys without exactly one member: {examples}")
-        return resolve_keys(facts, self.star, members)
+        """The facts with values in place of keys; a key without exactly one member is an error."""
+        return resolve_keys(self.facts(), self.star, self.members(), allow_null=self.unmatched is None)
 
     def describe(self) -> DataFrame:
         """One row per table of the star with its number of rows and, for dimensions, range of keys."""
@@ -144,15 +143,21 @@ class StarLoader:
         Each lookup swaps values for a key, and Spark keeps outer joins in their order. This one
         leaves the least text in the rows by the time they are shuffled.
         """
-        sizes = {d.name: self.dimension_table(d).table.size_in_bytes() for d in self.star.dimensions}
-        turn = {name: (size > _SMALL_BYTES, -size) for name, size in sizes.items()}
-        return sorted(self.star.lookups, key=lambda lookup: turn[lookup.dimension.name])
+        tables = {dimension.name: self.dimension_table(dimension).table for dimension in self.star.dimensions}
+        sizes = {name: math.inf if is_large(table) else table.size_in_bytes() for name, table in tables.items()}
+
+        def turn(lookup: Lookup) -> tuple:
+            size = sizes[lookup.dimension.name]
+            return size > _SMALL_BYTES, -size, not lookup.dimension.long_values
+
+        return sorted(self.star.lookups, key=turn)
+
+    def _for_each_dimension(self, step: Callable, load_no: int) -> dict:
+        """Run a method of ``DimensionTable`` on a load for all dimensions at once; the results go by their names."""
+        rows, few_rows = self._raw_of(load_no), self.raw_table.size_in_bytes(load_no) <= ONE_TASK_BYTES
 
-    def _keys_for(self, rows: DataFrame) -> dict[str, DataFrame]:
-        def keys_of(dimension: Dimension) -> DataFrame:
-            table = self.dimension_table(dimension)
-            members = table.stored_for(rows, self.star.roles(dimension))
-            return members if table.is_unique() else lowest_keys(members, dimension)
+        def run(dimension: Dimension):
+            return step(self.dimension_table(dimension), rows, self.star.roles(dimension), few_rows=few_rows)
 
         names = [dimension.name for dimension in self.star.dimensions]
-        return dict(zip(names, concurrently(self.warehouse.spark, keys_of, self.star.dimensions)))
+        return dict(zip(names, concurrently(self.warehouse.spark, run, self.star.dimensions)))

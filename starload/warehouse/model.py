@@ -88,6 +88,12 @@ class Star:
     def fact_columns(self) -> list[str]:
         return [column.key if isinstance(column, Lookup) else column for column in self.columns]
 
+    @property
+    def raw_columns(self) -> list[str]:
+        """The columns of the raw table that the facts are made from."""
+        used = [column.sources if isinstance(column, Lookup) else [column] for column in self.columns]
+        return list(dict.fromkeys(name for names in used for name in names))
+
     def roles(self, dimension: Dimension) -> list[Lookup]:
         """The lookups that share a dimension."""
         return [lookup for lookup in self.lookups if lookup.dimension.name == dimension.name]

@@ -12,12 +12,27 @@ from starload.warehouse.catalog import Table
 LARGE_BYTES = 256 * 1024 * 1024
 FEW_VALUES = 2_000_000
 
+_large_locations: set[str] = set()
+
+
+def is_large(table: Table) -> bool:
+    """Whether the table has ever measured ``LARGE_BYTES``; from then on its files are not listed again."""
+    if table.location not in _large_locations and table.size_in_bytes() >= LARGE_BYTES:
+        _large_locations.add(table.location)
+    return table.location in _large_locations
+
+
+def are_few(rows: DataFrame) -> bool:
+    return rows.count() <= FEW_VALUES
+
 
 def read_matching(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``table`` whose ``keys`` occur in ``rows``, and perhaps any others."""
-    stored = table.read()
-    if table.size_in_bytes() < LARGE_BYTES or rows.count() > FEW_VALUES:
-        return stored
+    return narrowed(table.read(), rows, keys) if is_large(table) and are_few(rows) else table.read()
+
+
+def narrowed(stored: DataFrame, few_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Filter ``stored`` in its scan by the hashed keys of rows for which ``are_few`` holds."""
     key_hash = F.xxhash64(*[F.col(key).cast(stored.schema[key].dataType) for key in keys])
-    wanted = rows.select(key_hash.alias("_wanted")).distinct()
+    wanted = few_rows.select(key_hash.alias("_wanted")).distinct()
     return stored.join(F.broadcast(wanted), key_hash == F.col("_wanted"), "left_semi")

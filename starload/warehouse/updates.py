@@ -1,6 +1,6 @@
 """Updates, deletions and compaction of Parquet tables, by rewriting only the partitions they touch."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,33 +9,28 @@ from starload.functions.values import is_among
 from starload.operators.columns import distinct_values
 from starload.session import checkpoint
 from starload.warehouse.catalog import Table, gathered
+from starload.warehouse.journal import DeliveryError
 
 WRITTEN_BY = "written_by_batch"
 
 SMALL_FILE_BYTES = 8 * 1024 * 1024
 
 
-def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
-    """Replace the stored rows with the keys of ``rows`` and add the rest; keys must not be null."""
-    [partition] = table.partition_by
-    rows = checkpoint(rows)
-    touched = table.create(rows.schema).read().where(is_among(partition, distinct_values(rows, partition)))
-    table.replace_partitions(gathered(touched.join(rows, list(keys), "left_anti").unionByName(rows), partition))
-
-
 def fold_in(table: Table, delta: DataFrame, batch_no: int, combine: Callable[[DataFrame], DataFrame]) -> None:
     """Combine a batch's aggregates with the stored ones of the partitions that it touches.
 
-    ``combine`` gets stored and new rows together. Each partition records the batch that last
+    ``delta`` is read twice. ``combine`` gets stored and new rows together. Each partition records the batch that last
     wrote it and takes only later ones, so a batch counts once however often it is applied, even
-    after a run that stopped half-way. Batches must therefore come in ascending order.
+    after a run that stopped half-way. A batch that meets a partition of a later one is refused.
     """
     [partition] = table.partition_by
-    delta = checkpoint(delta.withColumn(WRITTEN_BY, F.lit(batch_no)))
+    delta = delta.withColumn(WRITTEN_BY, F.lit(batch_no))
     touched = distinct_values(delta, partition)
     stored = table.create(delta.schema).read().where(is_among(partition, touched))
-    done = distinct_values(stored.where(F.col(WRITTEN_BY) >= batch_no), partition)
-    if pending := [value for value in touched if value not in done]:
+    written_by = dict(stored.groupBy(partition).max(WRITTEN_BY).collect())
+    if (latest := max(written_by.values(), default=batch_no)) > batch_no:
+        raise DeliveryError(f"batches must ascend, so batch {batch_no} cannot follow batch {latest}")
+    if pending := [value for value in touched if written_by.get(value) != batch_no]:
         merged = combine(stored.unionByName(delta).where(is_among(partition, pending)))
         table.replace_partitions(gathered(merged.withColumn(WRITTEN_BY, F.lit(batch_no)), partition))
 
@@ -65,9 +60,8 @@ def compact(table: Table, small_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
 
     A stream that reads the table's folder would take the new files for new rows.
     """
-    [partition] = table.partition_by
-    sizes = checkpoint(partition_sizes(table))
+    sizes, partition = checkpoint(partition_sizes(table)), F.to_json(F.struct(*table.partition_by))
     is_scattered = (F.col("files") > 1) & (F.col("bytes") < F.col("files") * small_bytes)
     if scattered := distinct_values(sizes.where(is_scattered), partition):
-        table.replace_partitions(gathered(table.read().where(is_among(partition, scattered)), partition))
+        table.replace_partitions(gathered(table.read().where(is_among(partition, scattered)), *table.partition_by))
     return sizes

@@ -58,6 +58,8 @@ ODD_MEMBERS = [
     '"version": false',
     '"deep": {"a": {"b": {"c": 1, "c": "x"}}, "e": {}}',
     '"deep": 3',
+    '"deep": {"sizes": [1, null, 2.5], "flags": [true]}',
+    '"tags": ["a", 1, null, {"b": [2]}], "hops": [{"n": 1}, {}]',
     '"load": 2.5',
     '"load": 2',
     '"odd name.`x`": true',
@@ -211,7 +213,11 @@ def tables(seed: int = 7) -> dict[str, pa.Table]:
         (n // 2, rng.choice([None, -1, 0, 10, 9]), rng.choice(["b", "B", "", None]), rng.choice([None, 1.5]), prop)
         for n, prop in enumerate((props + BROKEN_CELLS) * 2)
     ]
+    keys = {"host_id": hosts, "remote_ip_address_id": ips, "dhcp_lease_ip_address_id": ips, "dhcp_id": leases}
+    choices = [[-1, None, 999, *(member[0] for member in members)] for members in keys.values()]
+    facts = [(fact_id, rng.choice([None, 0, DAY, 2**62]), *map(rng.choice, choices)) for fact_id in range(80)]
     return {
+        "stored_facts": table(facts, fact_id=long, create_time=long, **dict.fromkeys(keys, long)),
         "syslog_records": pa.Table.from_pylist(rows, SYSLOG_SCHEMA),
         "kafka_export": table(exported, row_id=long, batch_no=integer, metadata_json=text, value_json=text),
         "export_files": table(_file_rows(rng, exported), file_id=long, batch_no=integer, file_name=text, csv_text=text),

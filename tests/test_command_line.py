@@ -8,6 +8,10 @@ from pathlib import Path
 import pytest
 
 from starload.__main__ import STEPS, all_jobs, main
+from starload.plans.incremental import IncrementalLoad
+from starload.plans.log_star import LOG_STAR
+from starload.streaming.loads import load_star
+from starload.warehouse.journal import DeliveryError
 from tests.awkward_data import cells_of, csv_text, log_record
 from tests.compare import assert_same_rows
 
@@ -78,6 +82,47 @@ def test_overlapping_deliveries_extend_the_star(spark, run, folders, command):
     assert_same_rows(host_keys(spark, warehouse), [(1, 1), (2, 2)])
 
 
+def test_steps_take_the_options_of_a_load_and_build_the_same_star(spark, run, folders, tmp_path):
+    (exports, stepwise), options = folders, ["--export-names", "--null-keys", "--infer-schema"]
+    deliver(exports / "a.csv", {1: "b", 2: None})
+    run("load", exports, tmp_path / "at once", *options)
+    for step in STEPS:
+        run("step", step, stepwise, "--input", exports, *options)
+    for table in [path.relative_to(stepwise) for path in stepwise.glob("*/*")]:
+        built, expected = (spark.read.parquet(str(root / table)) for root in (stepwise, tmp_path / "at once"))
+        assert built.dtypes == expected.dtypes and built.exceptAll(expected).isEmpty()
+        assert built.count() == expected.count() > 0
+
+
+def test_a_watcher_takes_over_from_appends_and_no_delivery_is_lost_or_doubled(spark, run, folders):
+    (exports, warehouse), options = folders, ["--export-names", "--infer-schema"]
+
+    def send(name: str, offset: int, extra: str) -> None:
+        records = [cells_of(log_record(offset)), cells_of(log_record(-offset, topic=""))]
+        (exports / name).write_text(csv_text([(metadata, f"{{{extra}, {value[1:]}") for metadata, value in records]))
+
+    send("1.csv", 1, '"vlan": 7')
+    run("append", exports, warehouse, "--load-no", 1, *options)
+    send("2.csv", 2, '"vlan": "seven", "new": true')
+    with pytest.raises(DeliveryError, match="other records"):
+        run("append", exports / "2.csv", warehouse, "--load-no", 1, *options)
+    for checkpoint in ("first", "new"):
+        run("watch", exports, warehouse, "--checkpoint", checkpoint, *options)
+
+    raw = spark.read.option("mergeSchema", True).parquet(str(warehouse / "raw" / "raw_data"))
+    expected = [(1, 7, None, None), (2, None, "seven", True)] * 2
+    assert_same_rows(raw.selectExpr("abs(offset)", "vlan", "value_vlan", "new"), expected)
+    assert spark.read.parquet(str(warehouse / "dw" / "fact_kafka_logs")).count() == 4
+
+
+def test_a_stream_with_a_new_checkpoint_goes_on_after_the_earlier_loads(spark, warehouse, tmp_path):
+    schema = "metadata_json string, value_json string"
+    for offset in (1, 2):
+        spark.createDataFrame([cells_of(log_record(offset))], schema).write.mode("append").parquet(str(tmp_path))
+        load_star(spark.readStream.schema(schema).parquet(str(tmp_path)), warehouse, checkpoint_name=f"run{offset}")
+    assert_same_rows(IncrementalLoad(warehouse, LOG_STAR).loader.facts().select("kafka_offset"), [(1,), (2,)])
+
+
 @pytest.mark.parametrize("command", [["load"], ["append", "--load-no", 1]], ids=["load", "append"])
 def test_damaged_records_can_be_set_aside_and_the_star_verified(spark, run, folders, capsys, command):
     exports, warehouse = folders

@@ -5,10 +5,14 @@ import json
 import pytest
 
 from starload.operators.columns import distinct_names, drop_columns
+from starload.operators.json_arrays import find_arrays, typed_arrays, unnest
 from starload.operators.json_decode import Field, decode_json
 from starload.operators.structs import flatten_structs, infer_schemas, parse_json_columns, promote_field
+from starload.plans.inferred import extract_any_layout
 from starload.plans.jobs import extract_with_inferred_schema
 from starload.plans.transform import transform
+from starload.quality.schemas import schema_report
+from starload.sources.csv_files import read_csv_records
 from tests.awkward_data import csv_text, lease_message, write_table
 from tests.compare import assert_same_rows
 
@@ -22,6 +26,16 @@ def test_a_value_that_does_not_fit_costs_only_its_own_column(spark):
         ('{"n": 1, "n": 2, "S": "other case"}', 2, None, None, True, False),
         ('{"o": "no object", "n": 3}', 3, None, None, True, True),
         ('{"n": null, "o": null}', None, None, None, True, False),
+        ('{"n": {"a": 1, "a": 2}, "s": "after"}', None, "after", None, True, True),
+        ('{"s": "own", "n": [{"a": {"a": 1, "a": 2}, "s": "inner"}]}', None, "own", None, True, True),
+        ('{"o": [{"x": 1, "x": 2}]}', None, None, None, True, True),
+        ('{"s": {"q": 12345678901234567890.123}}', None, '{"q":12345678901234567890.123}', None, True, False),
+        ('{"s": 1e999, "n": 4, "o": {"x": -0}}', 4, "1e999", "-0", True, False),
+        ('{"s": 1.10, "o": {"s": 2, "x": [true, {"a": "{1.0,"}]}}', None, "1.10", '[true,{"a":"{1.0,"}]', True, False),
+        ('{"s": "x"},{"__end_of_cell__":""}]} junk', None, None, None, False, False),
+        ('{"n": 1}],"__cells__":[{"s": "x"}', None, None, None, False, False),
+        ('{"s": 1.0, "n": 01}', None, None, None, False, False),
+        ('{"s": 1.0, 1: 2}', None, None, None, False, False),
         ('{"n": 6, "s": "cut', None, None, None, False, False),
         (None, None, None, None, False, False),
     ]
@@ -34,7 +48,7 @@ def test_inference_over_all_rows_finds_what_the_first_row_lacks(spark):
     texts = ['{"a": null, "b": 1}', '{"a": 5, "b": 1.5, "c": {"d": true}, "e": [1]}', "no json"]
     cells = spark.createDataFrame([(text,) for text in texts], "cell string")
     from_all, from_first = infer_schemas(cells, ["cell"]), infer_schemas(cells, ["cell"], first_row_only=True)
-    assert from_all["cell"].simpleString() == "struct<a:bigint,b:double,c:struct<d:boolean>,e:string>"
+    assert from_all["cell"].simpleString() == "struct<a:bigint,b:double,c:struct<d:boolean>,e:array<bigint>>"
     assert from_first["cell"].simpleString() == "struct<a:string,b:bigint>"
 
 
@@ -54,21 +68,69 @@ def test_a_promoted_field_replaces_the_column_of_its_name(spark):
 
 def test_inferred_extract_returns_every_field_that_was_written(spark, tmp_path):
     documents = [
-        ({"offset": 1, "topic": "a", "key": {"host": "h1"}}, {"host": "other", "message": 'two\n"lines"'}),
+        ({"offset": 1, "topic": "a", "key": {"host": "h1", "rack": 7}}, {"host": "other", "message": 'two\n"lines"'}),
         ({"offset": 2**40, "key": "no object"}, {"topic": "b", "load": 2.5, "geo": {"site": "x"}, "ok": True}),
     ]
     records = [tuple(json.dumps(cell, indent=1) for cell in cells) for cells in documents]
     texts = ["", csv_text(records[:1]), csv_text([*records[1:], ('{"offset": 3} x', None)], "\r\n")]
     write_table(tmp_path, "export_files", [{"file_id": index, "csv_text": text} for index, text in enumerate(texts)])
 
+    def offset_of(row: dict) -> int:
+        return row.get("offset", 0)
+
     rows = [row.asDict(recursive=True) for row in extract_with_inferred_schema(spark, tmp_path).collect()]
-    assert sorted(({k: v for k, v in row.items() if v is not None} for row in rows), key=len) == [
+    assert sorted(({k: v for k, v in row.items() if v is not None} for row in rows), key=offset_of) == [
         {},
-        {"offset": 1, "metadata_topic": "a", "host": "h1", "message": 'two\n"lines"'},
+        {"offset": 1, "metadata_topic": "a", "host": "h1", "key_rack": 7, "message": 'two\n"lines"'},
         {"offset": 2**40, "value_topic": "b", "load": 2.5, "geo": {"site": "x"}, "ok": True},
     ]
 
 
+def test_files_of_any_column_order_keep_all_records_and_fields(spark, tmp_path):
+    def deliver(name: str, header: str, *documents: dict) -> None:
+        (tmp_path / name).write_text(csv_text([tuple(map(json.dumps, documents))]).replace("metadata,value", header, 1))
+
+    deliver("a.csv", "metadata,value", {"offset": 1.5, "key": {"host": "h", "rack": "r1"}}, {"message": "a" * 500})
+    deliver("b.csv", "value,audit,metadata", {"tags": [1, 2]}, {"offset": 0, "by": "x"}, {"offset": 2**53 + 1})
+    rows = extract_any_layout(read_csv_records(spark, tmp_path)).drop("file_path", "record_no").collect()
+    assert sorted(({k: v for k, v in row.asDict().items() if v is not None} for row in rows), key=len) == [
+        {"host": "h", "key_rack": "r1", "message": "a" * 500},
+        {"kafka_offset": 2**53 + 1, "tags": [1, 2], "offset": 0, "by": "x"},
+    ]
+
+
+def test_the_limit_on_inferred_fields_is_a_parameter(spark):
+    with pytest.raises(ValueError, match="raise max_fields"):
+        infer_schemas(spark.createDataFrame([('{"a": 1, "b": 2}',)], "cell string"), ["cell"], max_fields=1)
+
+
+def test_a_name_with_a_dot_and_a_nested_field_are_one_path(spark):
+    rows = [('{"a.b": 1}', None), ('{"a": {"b": "x"}}', None)]
+    report = schema_report(spark.createDataFrame(rows, "metadata_json string, value_json string"))
+    assert_same_rows(report, [("metadata", "a", "struct", 1, 1), ("metadata", "a.b", "string", 2, 2)])
+
+
+def test_arrays_are_stored_with_their_element_types(spark):
+    texts = ['{"n": [1, null], "o": {"d": [1, 2.5]}, "m": [1.50, "x"], "s": [{"a": null}], "not": [1]}']
+    texts += ['{"n": [9], "n": [], "o": "mixed", "s": [{"a": 2}, {}], "not": "[1]"}', '{"n": [3]']
+    cells, labels = spark.createDataFrame(list(enumerate(texts)), "id int, text string"), {"c": "text"}
+    arrays = find_arrays(cells, labels)
+    typed = typed_arrays(cells, labels, arrays)
+    kinds = {"c_n": "bigint", "c_o.d": "double", "c_m": "string", "c_s": "struct<a:bigint>", "c_s_text": "string"}
+    assert dict(typed.drop("id").dtypes) == {name: f"array<{kind}>" for name, kind in kinds.items()}
+    assert_same_rows(
+        unnest(typed, arrays, ["id"]).drop("cell"),
+        [
+            *[(0, "n", 1, "bigint", "1", None), (0, "n", 2, "bigint", None, None), (1, "n", 0, "bigint", None, None)],
+            *[(0, "o.d", 1, "double", None, 1.0), (0, "o.d", 2, "double", None, 2.5)],
+            *[(0, "m", 1, "string", "1.50", None), (0, "m", 2, "string", "x", None)],
+            *[(0, "s", 1, "struct", '{"a":null}', None), (1, "s", 1, "struct", '{"a":2}', None)],
+            (1, "s", 2, "struct", "{}", None),
+        ],
+    )
+    assert unnest(typed_arrays(cells, labels, []), [], ["id"]).isEmpty()
+
+
 def test_transform_takes_its_columns_and_marker_as_parameters(spark):
     texts = [lease_message("10.0.0.1", "aa:01"), "a drill", "A Drill", "test message", None]
     records = spark.createDataFrame([(i, text, 0) for i, text in enumerate(texts)], "id int, `log.text` string, x int")

@@ -44,6 +44,7 @@ EXPECTED = {
     quality.schema_drift_by_batch: quality_sql.SCHEMA_DRIFT,
     quality.first_record_schema_loss: quality_sql.FIRST_RECORD_LOSSES,
     quality.flatten_inferred_columns: quality_sql.FLAT_COLUMN_FILL,
+    quality.extract_typed_arrays: quality_sql.ARRAY_ELEMENTS,
     quality.quarantine_bad_records: quality_sql.REJECTED_RECORDS,
     quality.repair_quarantined_records: quality_sql.REPAIRED_RECORDS,
     quality.load_reconciliation: quality_sql.RECONCILIATION,
@@ -58,7 +59,7 @@ EXPECTED = {
     quality.dimension_growth_by_batch: quality_sql.MEMBER_GROWTH,
     quality.stored_key_audit: quality_sql.FAULTY_MEMBERS,
     quality.host_spelling_variants: quality_sql.HOST_SPELLINGS,
-    quality.audit_stored_star: quality_sql.FINDINGS_OF_SOUND_STAR,
+    quality.audit_stored_star: quality_sql.STAR_FINDINGS,
     quality.kafka_offset_gaps: quality_sql.OFFSET_GAPS,
     quality.kafka_partition_health: quality_sql.PARTITION_HEALTH,
     maintenance.merge_dim_host: maintenance_sql.MERGED_HOSTS,
@@ -67,6 +68,8 @@ EXPECTED = {
     maintenance.lookup_stored_keys: maintenance_sql.STORED_KEYS_OF_RECORDS,
     maintenance.rekey_unmatched_facts: maintenance_sql.REPAIRED_FACTS,
     maintenance.merge_duplicate_members: maintenance_sql.FACTS_OF_SOUND_MEMBERS,
+    maintenance.consolidate_warehouses: maintenance_sql.FACTS_OF_BOTH_STARS,
+    maintenance.withdraw_loaded_batch: maintenance_sql.FACTS_AFTER_WITHDRAWAL,
     maintenance.evolve_raw_schema: maintenance_sql.COLUMNS_BY_FIELD_AND_TYPE,
     maintenance.expire_old_facts: maintenance_sql.RETAINED_MESSAGES,
     maintenance.upsert_current_leases: maintenance_sql.CURRENT_LEASES,
@@ -93,6 +96,7 @@ EXPECTED = {
     analytics.message_templates: analytics_sql.MESSAGE_TEMPLATES,
     streaming.stream_star_load: streaming_sql.FLAT_FIRST_DELIVERIES,
     streaming.stream_csv_folder: streaming_sql.RAW_ROWS_OF_FILES,
+    streaming.backfill_then_watch: streaming_sql.FLAT_FILES_WITH_UNKNOWN_FIELDS,
     streaming.stream_drop_redeliveries: streaming_sql.FIRST_DELIVERIES,
     streaming.stream_late_events: streaming_sql.LATE_EVENTS,
     streaming.stream_host_window_counts: streaming_sql.HOURLY_COUNTS,

@@ -10,12 +10,12 @@ from starload.analytics import jobs as analytics
 from starload.maintenance import jobs as maintenance
 from starload.plans import jobs as plans
 from starload.plans.extract import MAIN_COLUMNS, decode_records
-from starload.plans.log_star import BY_HOST, BY_RAW_MSG, HOST, RAW_MSG
+from starload.plans.log_star import BY_DHCP, BY_HOST, BY_LEASE_IP, BY_RAW_MSG, HOST, RAW_MSG
 from starload.plans.transform import transform
 from starload.quality import jobs as quality
 from starload.sources.datasets import kafka_export
 from starload.warehouse.dimensions import DimensionTable
-from starload.warehouse.facts import look_up_keys
+from starload.warehouse.facts import join_on_key, look_up_keys
 from starload.warehouse.narrowing import read_matching
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -92,3 +92,27 @@ def test_a_small_load_filters_a_large_table_in_the_scan_of_its_partitions(spark,
     matching = read_matching(table, spark.range(4).select(F.col("id").cast("int")), ["id"]).where("day = 1")
     assert re.search(r"BroadcastHashJoin.*LeftSemi(?s:.*)PartitionFilters: \[.*day#\w+ = 1", plan_of(matching))
     assert sorted(row.id for row in matching.collect()) == [1, 3]
+
+
+def test_a_large_load_does_not_shuffle_the_stored_messages(spark, warehouse, settings, monkeypatch, plan_of):
+    monkeypatch.setattr("starload.warehouse.dimensions.INDEX_BUCKETS", 4)
+    rows = spark.range(100).selectExpr("string(id) AS raw_message", "'CEF' AS log_type")
+    messages = DimensionTable(warehouse, RAW_MSG).create().add_members(rows, [BY_RAW_MSG])
+    with settings(NO_BROADCAST):
+        matching = messages.indexed(messages.stored().where("raw_msg_id > 90").checkpoint(), last_load=1)
+        stored_side = plan_of(matching).partition("dim_raw_msg_index")
+        assert "Exchange" not in stored_side[0] and "Bucketed: true" in stored_side[2]
+        assert matching.count() == 10
+
+
+@pytest.mark.parametrize("lookup", [BY_LEASE_IP, BY_DHCP], ids=lambda lookup: lookup.key)
+def test_blank_values_and_default_keys_spread_evenly_without_adaptive_execution(spark, settings, lookup):
+    dimension, blanks = lookup.dimension, dict.fromkeys(lookup.sources, F.lit(""))
+    members = spark.range(7, 8).toDF(dimension.key).withColumns(dict.fromkeys(dimension.columns, F.lit("")))
+    with settings({**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"}):
+        keyed = look_up_keys(spark.range(8000).withColumns(blanks), [lookup], {dimension.name: members})
+        default = spark.sql(f"SELECT -1 AS key, 7 AS {lookup.key}")
+        for joined in (keyed, join_on_key(spark.range(8000).withColumn("key", F.lit(-1)), default, "key")):
+            per_task = joined.groupBy(F.spark_partition_id(), lookup.key).count().collect()
+            assert {row[1] for row in per_task} == {7} and sum(row[2] for row in per_task) == 8000
+            assert max(row[2] for row in per_task) < 1600

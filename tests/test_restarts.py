@@ -7,12 +7,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from starload.maintenance.file_register import FileLoader
-from starload.maintenance.summaries import DailySummary
+from starload.maintenance.summaries import CurrentLeases, DailySummary
 from starload.sources.datasets import batches, syslog_records
 from starload.streaming import deliveries, monitors
 from starload.streaming.deliveries import daily_table
 from starload.streaming.running import for_each_batch, replay
-from tests.awkward_data import DAY, HOUR, MINUTE, cells_of, csv_text, log_record, write_log
+from starload.warehouse.journal import DeliveryError
+from starload.warehouse.layers import LayeredTable
+from tests.awkward_data import DAY, HOUR, MINUTE, cells_of, csv_text, lease_message, log_record, write_log
 from tests.compare import assert_same_rows
 
 
@@ -30,7 +32,7 @@ def test_a_micro_batch_that_dies_after_its_write_counts_once(
     with failing_writes(failing_table, after=True), pytest.raises(StreamingQueryException):
         monitors.count_hourly(stream, warehouse)
     monitors.count_hourly(stream, warehouse)
-    assert_same_rows(daily_table(warehouse, monitors.HOURLY_COUNTS).read(), [("h1", DAY, 2, 1, 2, 1)])
+    assert_same_rows(monitors.hourly_counts(warehouse).read(), [("h1", DAY, 2, 1, 2)])
 
 
 def test_a_redelivery_is_recognised_in_a_later_micro_batch(warehouse, log):
@@ -50,7 +52,7 @@ def test_a_release_waits_for_a_lease_of_the_day_before(warehouse, log):
     release = {"message": 'Event "DHCP_RELEASE": 10.0.0.1 from aa:01', "log_timestamp": DAY + HOUR}
     records = log([release, {"batch_no": 2, "log_timestamp": HOUR}])
     replay(records, lambda stream: monitors.pair_releases(stream, warehouse))
-    pairs = daily_table(warehouse, monitors.RELEASED_LEASES).read()
+    pairs = monitors.released_leases(warehouse).read()
     assert_same_rows(pairs.select("leased_at", "held_ms"), [(HOUR, DAY)])
 
 
@@ -78,6 +80,64 @@ def test_the_daily_summary_rewrites_only_touched_days(warehouse, log):
     assert_same_rows(summary.read().select("events", "written_by_batch"), [(1, 1), (2, 2), (1, 2)])
 
 
+@pytest.mark.parametrize("table", [CurrentLeases, DailySummary])
+def test_a_batch_out_of_turn_or_under_a_used_number_is_refused(warehouse, log, table):
+    (_, fourth), (_, fifth) = batches(log([{"batch_no": 4, "log_timestamp": 9 * DAY}, {"batch_no": 5}]))
+    summary = table(warehouse)
+    apply = summary.merge if table is CurrentLeases else summary.apply
+    apply(fifth, 5)
+    before = summary.read().collect()
+    for batch_no, complaint in [(4, "must ascend"), (5, "other records")]:
+        with pytest.raises(DeliveryError, match=complaint):
+            apply(fourth, batch_no)
+    assert summary.read().collect() == before
+
+
+@pytest.mark.parametrize(
+    ("monitor", "layers"),
+    [
+        (monitors.count_hourly, monitors.hourly_counts),
+        (monitors.track_sessions, monitors.lease_sessions),
+        (monitors.pair_releases, monitors.released_leases),
+    ],
+)
+def test_a_small_micro_batch_writes_only_what_it_changes(warehouse, log, monitor, layers):
+    def visit(client: int, batch_no: int) -> list[dict]:
+        texts = lease_message("10.0.0.1", f"aa:0{client}"), f'Event "DHCP_RELEASE": 10.0.0.1 from aa:0{client}'
+        return [{"message": text, "host": f"h{client}", "batch_no": batch_no} for text in texts]
+
+    def consume(stream) -> None:
+        monitor(stream, warehouse)
+        files.append(set(layers(warehouse).table.read().inputFiles()))
+
+    files = []
+    replay(log([*visit(1, 1), *visit(2, 1), *visit(3, 1), visit(2, 2)[0]]), consume)
+    assert files[0] < files[1] and layers(warehouse).read().count() == 3
+    assert_same_rows(layers(warehouse).table.read().groupBy("layer").count(), [(1, 3), (2, 1)])
+
+
+def test_layers_are_compacted_and_a_stop_on_the_way_counts_nothing_twice(spark, warehouse, failing_writes):
+    totals = LayeredTable(warehouse, "dw.totals", lambda rows: rows.groupBy("id").sum("n").toDF("id", "n"), 3)
+    update = spark.range(2).selectExpr("id", "1L AS n")
+    totals.add(update)
+    with failing_writes("dw.totals", after=True), pytest.raises(OSError):
+        totals.compact()
+    assert_same_rows(totals.read(), [(0, 1), (1, 1)])
+    for _ in range(3):
+        totals.add(update)
+    assert_same_rows(totals.read(), [(0, 4), (1, 4)])
+    assert len(totals.table.read().inputFiles()) == 1
+
+
+def test_the_frontier_survives_restarts_in_a_table_that_does_not_grow(warehouse, log):
+    sent = [5 * DAY, DAY, DAY, DAY]
+    records = log([{"batch_no": batch_no, "create_time": time} for batch_no, time in enumerate(sent)])
+    replay(records, lambda stream: deliveries.divert_late_events(stream, warehouse), waves=4)
+    late = daily_table(warehouse, deliveries.LATE_EVENTS).read()
+    assert_same_rows(late.select("batch_no", "behind_ms"), [(1, 4 * DAY), (2, 4 * DAY), (3, 4 * DAY)])
+    assert warehouse.table(deliveries.BATCH_HIGHS).read().count() == 4
+
+
 def test_files_of_a_run_that_died_before_registering_them_load_once(warehouse, tmp_path, failing_writes):
     for name, offsets in {"a.csv": [1, 2], "b copy.csv": [1, 2], "c.csv": [3]}.items():
         (tmp_path / name).write_text(csv_text([cells_of(log_record(offset)) for offset in offsets]))

@@ -1,18 +1,23 @@
 """The readers. The files are made up for the tests, and some are damaged on purpose."""
 
+import csv
 import gzip
+import io
 import random
 from datetime import datetime, timezone
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from starload.plans.extract import MAIN_COLUMNS, decode_records
 from starload.sources.archive import archived_file_id, unpack_files
-from starload.sources.csv_files import CELL_COLUMNS, content_digests, read_csv_cells, read_header
+from starload.sources.csv_files import CELL_COLUMNS, read_csv_cells, read_csv_records
 from starload.sources.files import SPLIT_ABOVE_BYTES
 from starload.sources.kafka import kafka_cells
+from starload.sources.lines import content_digests
+from starload.sources.split_csv import MAX_RECORD_BYTES
 from tests.awkward_data import csv_text
 from tests.compare import assert_same_rows
 
@@ -28,6 +33,11 @@ FILES = {
     f'{HEADER}\n"a","open\nto the end,\r': [("a", "open\nto the end,\r")],
     f'{HEADER}\n"a","': [("a", None)],
     f"{HEADER}\n{HEADER}\n#x,é\n": [("metadata", "value"), ("#x", "é")],
+    f'{HEADER}\na,5" disk\nb,c\n"d","e"\n': [("a", '5" disk'), ("b", "c"), ("d", "e")],
+    f'{HEADER}\n"a" ,c\n"a"b"",c\n': [("a ", "c"), ('ab""', "c")],
+    f'{HEADER}\n"""",x\n"abc\r",x\n"a","b"\r': [('"', "x"), ("abc\r", "x"), ("a", "b")],
+    f'\ufeff\n{HEADER}\na,"open\n\n': [("a", "open\n\n")],
+    'other, Value ,"metadata"\nx,v,m': [("m", "v")],
 }
 
 
@@ -74,19 +84,46 @@ def test_a_compressed_file_is_read_whole_whatever_its_size(spark, tmp_path):
 
 
 @pytest.mark.parametrize("split_above", [SPLIT_ABOVE_BYTES, 0], ids=["whole", "split"])
-def test_only_copies_have_the_same_digest(spark, tmp_path, split_above):
+def test_random_damage_reads_as_in_pythons_csv_module(spark, tmp_path, settings, split_above):
+    rng, expected = random.Random(5), []
+    for file_id in range(24):
+        pieces = ["x", "é", " ", '"', '""', ",", ',"', '"\n', "\n", "\r\n"]
+        text = "".join(rng.choices(pieces, k=rng.choice([8, 60, 400])))
+        (tmp_path / f"{file_id}.csv").write_bytes(text.encode())
+        records = [cells for cells in csv.reader(io.StringIO(text, newline="")) if cells]
+        expected += [(file_id, record_no, cells) for record_no, cells in enumerate(records) if record_no]
+    with settings({"spark.sql.files.maxPartitionBytes": "200", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        found = read_csv_records(spark, tmp_path, split_above=split_above)
+        assert sorted(map(tuple, found.select(archived_file_id(), "record_no", "cells").collect())) == expected
+
+
+def test_a_quote_that_would_swallow_a_large_file_is_an_error(spark, tmp_path):
+    (tmp_path / "1.csv").write_text(f'{HEADER}\n"' + ("x" * 1023 + "\n") * (MAX_RECORD_BYTES // 1024 + 1))
+    with pytest.raises(ValueError, match="longer than .* in .*1.csv"):
+        read_csv_cells(spark, tmp_path)
+
+
+def test_only_copies_have_the_same_digest_however_they_are_split(spark, tmp_path, settings):
     a, b = ("a", "x\ny"), ("b", None)
-    for file_id, records in enumerate([[a, b, b, a], [a, b, b, a], [b, a, a, b], [a, b], []]):
-        (tmp_path / f"{file_id}.csv").write_text(csv_text(records))
-    digests = content_digests(spark, tmp_path, split_above=split_above)
+    texts = [csv_text(records) for records in ([a, b, b, a], [a, b, b, a], [b, a, a, b], [(*a, "1")], [(*a, "2")], [])]
+    for file_id, text in enumerate([*texts, texts[-1].rstrip()]):
+        (tmp_path / f"{file_id}.csv").write_text(text)
+    digests = content_digests(spark, tmp_path)
     copies = digests.groupBy("digest").agg(F.sort_array(F.collect_list(archived_file_id())))
-    assert sorted(file_ids for _, file_ids in copies.collect()) == [[0, 1], [2], [3], [4]]
+    assert sorted(file_ids for _, file_ids in copies.collect()) == [[0, 1], [2], [3], [4], [5], [6]]
+    whole = sorted(digests.collect())
+    with settings({"spark.sql.files.maxPartitionBytes": "20", "spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        assert sorted(content_digests(spark, tmp_path).collect()) == whole
 
 
-def test_the_header_comes_from_a_file_that_has_all_of_it(spark, tmp_path):
+def test_every_record_has_the_header_of_its_own_file(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b"pay")
     (tmp_path / "b.csv").write_bytes(b'payload,"kafka info"\r\n{},{}\r\n')
-    assert read_header(spark, tmp_path) == ["payload", "kafka info"]
+    (tmp_path / "c.csv").write_bytes(b"value,Value\n{},{}")
+    headers = sorted(row.header for row in read_csv_records(spark, tmp_path).collect())
+    assert headers == [["payload", "kafka info"], ["value", "value_2"]]
+    with pytest.raises(SparkRuntimeException, match="b.csv has no column metadata"):
+        read_csv_cells(spark, tmp_path / "b.csv").collect()
 
 
 def test_archived_files_come_back_byte_for_byte(spark, tmp_path):

@@ -4,24 +4,28 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
 from starload.functions.epochs import DAY_MS
+from starload.maintenance.consolidation import merge_star
 from starload.maintenance.duplicates import merge_faulty_members
 from starload.maintenance.evolution import EvolvingTable
 from starload.maintenance.facts import delete_unused_members, expire_facts
 from starload.maintenance.jobs import compact_small_files
 from starload.maintenance.members import tracking_last_seen, upsert_last_seen
+from starload.maintenance.withdrawal import withdraw_batch
 from starload.plans import sql
 from starload.plans.incremental import IncrementalLoad
 from starload.plans.log_star import BY_HOST, BY_RAW_MSG, HOST, RAW_MSG
 from starload.warehouse.audit import audit_star
-from starload.warehouse.catalog import scratch_warehouse
+from starload.warehouse.catalog import Table, scratch_warehouse
 from starload.warehouse.dimensions import DimensionTable
 from starload.warehouse.facts import BrokenStarError
+from starload.warehouse.journal import DeliveryError
 from starload.warehouse.loader import AlreadyLoadedError, StarLoader
 from starload.warehouse.model import Star
+from starload.warehouse.updates import compact, partition_sizes
 from tests.compare import assert_same_rows, rows_of, run_sql
 
 STAR = Star("raw.records", "dw.facts", ("kafka_offset", "create_time", BY_HOST), time="create_time")
@@ -89,6 +93,14 @@ def test_the_flat_view_refuses_a_key_with_two_members(spark, warehouse):
         loader.flat_view()
 
 
+def test_the_flat_view_fails_on_a_key_without_a_member(spark, warehouse):
+    loader = StarLoader(warehouse, STAR)
+    loader.load(records(spark, {1: "a"}))
+    loader.fact_table.append(loader.fact_table.read().withColumn("host_id", F.lit(99)))
+    with pytest.raises(SparkRuntimeException, match="host_id = 99 has no member"):
+        loader.flat_view().count()
+
+
 def test_adopted_members_keep_their_keys_and_the_lowest_counts(spark, warehouse):
     loader = StarLoader(warehouse, STAR)
     loader.dimension_table(HOST).create(adopt=spark.createDataFrame([(9, "a"), (4, "a")], "host_id int, host string"))
@@ -158,6 +170,78 @@ def test_loads_run_in_turn(spark, warehouse):
         load.load(rows, 2)
 
 
+def test_other_records_under_a_finished_number_are_refused(spark, warehouse):
+    load, first = IncrementalLoad(warehouse, STAR), {1: "a", 2: "b"}
+    load.load(records(spark, first), 2)
+    load = IncrementalLoad(reopened(warehouse), STAR)
+    load.load(records(spark, dict(reversed(first.items()))), 2)
+    for load_no, complaint in [(2, "other records"), (1, "must ascend")]:
+        with pytest.raises(DeliveryError, match=complaint):
+            load.load(records(spark, {1: "a", 2: "changed"}), load_no)
+    assert_same_rows(host_keys(load.loader), [(1, 1), (2, 2)])
+
+
+def test_a_load_lists_the_partitions_of_each_table_at_most_once(spark, warehouse, monkeypatch):
+    load, listed, partitions = IncrementalLoad(warehouse, STAR), [], Table.partitions
+    load.load(records(spark, {1: "a"}), 1)
+    monkeypatch.setattr(Table, "partitions", lambda table: listed.append(table.name) or partitions(table))
+    load.load(records(spark, {2: "b"}), 2)
+    assert listed and len(listed) == len(set(listed))
+
+
+def test_large_loads_find_long_values_through_the_index_also_after_deletions(spark, warehouse, monkeypatch):
+    limits = {"narrowing.LARGE_BYTES": 0, "narrowing.FEW_VALUES": 0, "loader.ONE_TASK_BYTES": 0}
+    for name, value in {**limits, "dimensions.INDEX_BUCKETS": 3}.items():
+        monkeypatch.setattr(f"starload.warehouse.{name}", value)
+    star = Star("raw.records", "dw.facts", ("kafka_offset", replace(BY_RAW_MSG, sources=["host", "topic"])))
+    load = IncrementalLoad(warehouse, star)
+    load.load(records(spark, {1: "m", 2: "gone"}), 1)
+    load.load(records(spark, {3: "m", 4: "z"}), 2)
+    messages = load.loader.dimension_table(RAW_MSG)
+    messages.delete_members(messages.stored(), F.col("raw_msg") == "gone")
+
+    load = IncrementalLoad(reopened(warehouse), star)
+    load.load(records(spark, {5: "gone", 6: "z", 7: ""}), 3)
+    assert_same_rows(load.loader.facts(), [(1, 2), (2, 1), (3, 2), (4, 3), (5, 4), (6, 3), (7, -1)])
+
+
+def test_compaction_takes_two_partition_columns_and_leaves_sound_partitions_alone(spark, warehouse):
+    table = warehouse.table("raw.numbers", {"a": "int", "b": "int"})
+    rows = spark.sql("VALUES (0, 1, 1), (0, 1, NULL), (0, 2, 1), (0, 2, NULL) AS t(n, a, b)").coalesce(1)
+    table.append(rows)
+    before = set(table.read().inputFiles())
+    table.append(rows.where("a = 1 AND b = 1 OR a = 2 AND b IS NULL"))
+    compact(table)
+    assert_same_rows(partition_sizes(table).select("records", "files"), [(1, 1), (1, 1), (2, 1), (2, 1)])
+    assert len(before & set(table.read().inputFiles())) == 2
+
+
+def test_merging_a_star_rekeys_its_facts_once(spark, warehouse):
+    main, other = StarLoader(warehouse, STAR), StarLoader(scratch_warehouse(spark), STAR)
+    main.load(records(spark, {1: "b", 2: "d"}))
+    other.load(records(spark, {2: "d", 3: "B", 4: "a", 5: None}))
+    assert merge_star(main, other) == merge_star(main, other)
+    assert_same_rows(host_keys(main), [(1, 1), (2, 2), (2, 2), (3, 3), (4, 4), (5, -1)])
+    assert_same_rows(main.dimension_table(HOST).members(), [(-1, ""), (1, "b"), (2, "d"), (3, "B"), (4, "a")])
+    assert_same_rows(host_keys(other), [(2, 3), (3, 1), (4, 2), (5, -1)])
+
+
+def test_a_withdrawal_readmits_displaced_records_and_survives_a_stop(spark, warehouse, failing_writes):
+    hosts = {1: {1: "a"}, 2: {1: "repeat", 2: "bad", 3: "shared"}, 3: {2: "good", 4: "shared"}}
+    batches = {no: records(spark, rows).withColumn("batch_no", F.lit(no)) for no, rows in hosts.items()}
+    load = IncrementalLoad(warehouse, STAR.carrying("batch_no"), first_by=["batch_no"])
+    for batch_no, rows in batches.items():
+        load.load(rows, batch_no)
+
+    delivered = batches[1].union(batches[2]).union(batches[3])
+    with failing_writes("dw.dim_host"), pytest.raises(OSError):
+        withdraw_batch(load, delivered, 2)
+    assert withdraw_batch(load, delivered, 2) == withdraw_batch(load, delivered, 2) == 4
+    assert_same_rows(host_keys(load.loader), [(1, 1), (2, 4), (4, 3)])
+    assert_same_rows(load.loader.dimension_table(HOST).members(), [(-1, ""), (1, "a"), (3, "shared"), (4, "good")])
+    assert violations(load.loader) == {}
+
+
 def test_expiry_keeps_the_cutoff_and_all_keys_and_lasts(spark, warehouse):
     loader = StarLoader(warehouse, STAR)
     loader.load(records(spark, {1: "a", 2: "b", 3: "b", 5: "c"}))
