@@ -68,15 +68,9 @@ class Forest:
                 heapq.heappush(queue, (cost + margin * margin, tree, node ^ 1))
             yield tree * width + node - width
 
-    def probes_for(self, recall: float, sample: np.ndarray, k: int, queries: int = 128) -> int:
-        """How many leaves a search must open to find this share of the ``k`` nearest, measured within the sample."""
-        leaves, needed = self.leaves_of(sample), [np.array([len(self.offsets)])]
-        squares = np.einsum("ij,ij->i", sample, sample)
-        for row in np.unique(np.linspace(0, len(sample) - 1, queries).astype(int)):
-            nearest = np.argsort(squares - 2 * (sample @ sample[row]))[: k + 1]
-            opened_as = np.argsort(np.fromiter(self.search(sample[row]), np.int64)) + 1
-            needed.append(opened_as[leaves[nearest[nearest != row]]].min(axis=1))
-        return int(np.quantile(np.concatenate(needed), recall, method="higher"))
+    def turns(self, query: np.ndarray) -> np.ndarray:
+        """For each leaf, how many leaves a search for this query has opened once it has opened that one."""
+        return np.argsort(np.fromiter(self.search(query), np.int64)).astype(np.int32) + 1
 
 
 def _random_direction(vectors: np.ndarray, random: np.random.Generator) -> np.ndarray:

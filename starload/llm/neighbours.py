@@ -8,7 +8,9 @@ dealt to several. A task holds one block and streams its queries past it.
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -27,7 +29,7 @@ from starload.operators.groups import first_per_group
 from starload.session import share_code
 
 _RESULT = "query_id bigint, rank int, vec_id bigint, score double"
-_QUERIES_AT_ONCE = 256
+_ROWS_AT_ONCE = 256
 # Squared distances by matrix product are within this share of the squared lengths of the exact ones.
 _ROUNDING = 1e-10
 
@@ -36,12 +38,14 @@ _ROUNDING = 1e-10
 class Search:
     """The forest has ``trees`` trees, fitted to at most ``sample_size`` rows, ``leaf_size`` of which share a leaf.
 
-    A query opens as many leaves as give ``recall`` within that sample, and more if they hold fewer than
-    ``min_candidates`` rows. All other rows only make the neighbours nearer, and so easier to find.
+    A query opens as many leaves as give ``recall``, and more if they hold fewer than ``min_candidates`` rows. That
+    number is measured while the rows are indexed, on ``trials`` vectors of the sample and their true neighbours among
+    all rows. So the search is as short as the data allows: clustered vectors need few leaves, uniform noise many.
     """
 
     k: int = 10
     recall: float = 0.95
+    trials: int = 128
     trees: int = 4
     sample_size: int = 32_768
     leaf_size: int = 16
@@ -63,6 +67,19 @@ class _Index:
     blocks: np.ndarray
 
 
+class _Census(NamedTuple):
+    """Rows per leaf, and per trial the nearest rows with the turns at which its search finds them."""
+
+    sizes: np.ndarray
+    distances: np.ndarray
+    turns: np.ndarray
+
+    def merged(self, other: "_Census", k: int) -> "_Census":
+        distances, turns = np.hstack([self.distances, other.distances]), np.hstack([self.turns, other.turns])
+        nearest = np.argpartition(distances, k - 1)[:, :k]
+        return _Census(self.sizes + other.sizes, *(np.take_along_axis(each, nearest, 1) for each in (distances, turns)))
+
+
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, search: Search = Search()) -> DataFrame:
     """For each query the ``k`` nearest rows found: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
@@ -108,17 +125,31 @@ def _build_index(vectors: DataFrame, count: int, search: Search) -> _Index:
     sample = thinned.orderBy("draw", "id").limit(search.sample_size).toArrow() or drawn.limit(1).toArrow()
     sample = np.unique(_matrix(sample["vector"].combine_chunks()), axis=0)
     forest = Forest.fit(sample, search.trees, search.leaf_size, search.seed)
-    shared = vectors.sparkSession.sparkContext.broadcast(forest)
+    trials = np.random.default_rng(search.seed).permutation(sample)[: search.trials]
+    census = _take_census(vectors, forest, trials, search.k)
+    needed = np.append(census.turns[np.isfinite(census.distances)], search.trees)
+    probes = int(np.quantile(needed, search.recall, method="higher"))
+    return _Index(forest, probes, census.sizes, *_pack_leaves(census.sizes, search.block_rows))
 
-    def count_leaves(batches):
-        sizes = np.zeros(shared.value.leaves, np.int64)
-        for batch in batches:
-            sizes += np.bincount(shared.value.leaves_of(_matrix(batch["vector"])).ravel(), minlength=len(sizes))
-        return sizes
 
-    sizes = summarise(vectors, count_leaves, np.add, splits_per_task=4)
-    probes = forest.probes_for(search.recall, sample, search.k)
-    return _Index(forest, probes, sizes, *_pack_leaves(sizes, search.block_rows))
+def _take_census(vectors: DataFrame, forest: Forest, trials: np.ndarray, k: int) -> _Census:
+    shared = vectors.sparkSession.sparkContext.broadcast((forest, np.array([forest.turns(trial) for trial in trials])))
+
+    def of_task(batches):
+        trees, turns = shared.value
+        unfilled = np.full((len(trials), k), np.inf)
+        census = _Census(np.zeros(trees.leaves, np.int64), unfilled, unfilled)
+        for batch in _in_pieces(batches):
+            rows = _matrix(batch["vector"])
+            leaves, squares = trees.leaves_of(rows), _squares(trials)[:, None] + _squares(rows)
+            distances = squares - 2 * (trials @ rows.T)
+            # A trial's own row and its copies are always found, and would flatter the search.
+            distances[distances <= _ROUNDING * squares] = np.inf
+            sizes = np.bincount(leaves.ravel(), minlength=trees.leaves)
+            census = census.merged(_Census(sizes, distances, turns[:, leaves.T].min(axis=1)), k)
+        return census
+
+    return summarise(vectors, of_task, partial(_Census.merged, k=k), splits_per_task=4)
 
 
 def _pack_leaves(sizes: np.ndarray, block_rows: int) -> tuple[np.ndarray, np.ndarray]:
@@ -205,7 +236,7 @@ class _Block:
         entries = entries[entries.groupby(["leaf", "vector"], sort=False).cumcount() <= k]
         self._ids, self._vectors = entries["id"].to_numpy(), vectors[entries.index]
         self._leaves, self._leaf_of_row = np.unique(entries["leaf"], return_inverse=True)
-        self._squares = np.einsum("ij,ij->i", self._vectors, self._vectors)
+        self._squares = _squares(self._vectors)
         # A block may span trees, and so hold an id more than once.
         self._wanted = min(k * entries["id"].value_counts().iloc[0], len(entries))
 
@@ -218,7 +249,7 @@ class _Block:
 
         # One matrix product rules out most candidates; the others are measured exactly.
         rough = np.where(is_candidate, self._squares - 2 * (vectors @ self._vectors.T), np.inf)
-        slack = _ROUNDING * (self._squares.max() + np.einsum("ij,ij->i", vectors, vectors))
+        slack = _ROUNDING * (self._squares.max() + _squares(vectors))
         limit = np.partition(rough, self._wanted - 1, axis=1)[:, self._wanted - 1] + slack
         query, row = np.nonzero(is_candidate & ~(rough > limit[:, None]))
         scores = np.sqrt(np.square(vectors[query] - self._vectors[row]).sum(axis=1))
@@ -235,7 +266,11 @@ def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _in_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield from (batch.slice(start, _QUERIES_AT_ONCE) for start in range(0, batch.num_rows, _QUERIES_AT_ONCE))
+        yield from (batch.slice(start, _ROWS_AT_ONCE) for start in range(0, batch.num_rows, _ROWS_AT_ONCE))
+
+
+def _squares(vectors: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", vectors, vectors)
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:

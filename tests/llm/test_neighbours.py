@@ -49,7 +49,9 @@ def test_the_queue_opens_the_own_leaves_first_and_needs_few_others():
     forest = Forest.fit(sample, trees=4, leaf_size=16, seed=0)
     order = list(forest.search(sample[0]))
     assert order[:4] == forest.leaves_of(sample[:1])[0].tolist() and sorted(order) == list(range(forest.leaves))
-    assert forest.probes_for(0.95, sample, k=10) < forest.leaves / 25
+    nearest = [np.argsort(np.linalg.norm(sample - query, axis=1))[1:11] for query in sample[:100]]
+    turns = [forest.turns(query)[forest.leaves_of(sample[rows])].min(axis=1) for query, rows in zip(sample, nearest)]
+    assert np.quantile(turns, 0.95) < forest.leaves / 25
 
 
 def test_a_crowd_of_equal_vectors_is_split_and_ties_go_to_the_smaller_id(spark):
