@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.functions.values import quoted
+from starload.functions.values import as_column, quoted
 from starload.operators.groups import SALTS
 
 # A word is a run of anything but ASCII white space.
@@ -48,6 +48,7 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: Column | str
     size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
     if (size or 0) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), key, "left")
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
+    # Maps cannot be hashed, but their text can.
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(as_column(spread_by).cast("string")), F.lit(SALTS)))
     copies = salted.select(key, "salt").distinct().join(table, key)
     return salted.join(copies, [key, "salt"], "left").drop("salt")

@@ -58,7 +58,8 @@ def test_a_result_replaces_a_kept_column_of_its_name(spark):
 
 def test_a_large_lookup_spreads_a_hot_key(spark, no_broadcasts, many_partitions):
     rows = spark.range(8000).withColumn("key", F.when(F.col("id") < 7999, 0).otherwise(1))
-    found = look_up(rows, spark.createDataFrame([(0, "hot")], "key int, value string"), "key", spread_by="id")
+    table = spark.createDataFrame([(0, "hot")], "key int, value string")
+    found = look_up(rows, table, "key", spread_by=F.create_map("id", "id"))
     per_task = found.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("value")).collect()
     assert max(row[1] for row in per_task) < 1600
     assert [sum(row[i] for row in per_task) for i in (1, 2)] == [8000, 7999]
