@@ -4,12 +4,18 @@ See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The n
 never grows and the number of passes is logarithmic in the longest chain.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.operators.columns import stack
 from starload.operators.groups import with_group_totals
-from starload.session import checkpoint
+from starload.session import checkpoint, written
+
+# A checkpoint inherits the planner's estimate of its size, and every pass raises that to the fourth power. After a
+# dozen passes, merely multiplying such numbers would take hours; a written table starts afresh.
+_PASSES_PER_WRITE = 4
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
@@ -17,9 +23,11 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     pairs = edges.where(F.col(left) != F.col(right))
     pairs = pairs.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("root"))
     links = checkpoint(pairs.distinct())
-    while not _are_stars(links):
-        links = checkpoint(_small_star(checkpoint(_large_star(links))))
-    return links
+    for pass_no in count(1):
+        if _are_stars(links):
+            return links
+        links = _small_star(checkpoint(_large_star(links)))
+        links = checkpoint(links) if pass_no % _PASSES_PER_WRITE else written(links, "links")
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -78,6 +78,13 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet files, which stay and whose size the planner measures instead of guessing."""
+    folder = scratch_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def share_code(spark: SparkSession) -> None:
     """Let Python tasks import this package even where it is not installed."""
     package, context = Path(__file__).parent, spark.sparkContext

@@ -85,6 +85,11 @@ def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
     assert_same_rows(found, [(node, 0) for node in range(1, 30)] + [(node, 100) for node in [*range(101, 160), 200]])
 
 
+def test_a_chain_that_takes_over_a_dozen_passes_does_not_choke_the_planner(spark):
+    found = connected_components(spark.range(10_000).selectExpr("id AS a", "id + 1 AS b"), "a", "b")
+    assert_same_rows(found.groupBy("root").count(), [(0, 10_000)])
+
+
 def test_equal_rows_span_many_slices_and_still_make_one_run(spark):
     copies = spark.range(800, numPartitions=8).selectExpr("'hot' AS key", "5L AS time", "IF(id < 799, 'x', 'y') value")
     assert max(size for _, size in sliced(copies, copies.columns).groupBy(SLICE).count().collect()) <= 200
