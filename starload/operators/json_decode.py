@@ -62,12 +62,13 @@ def decode_json(df: DataFrame, cells: Mapping[str, Sequence[Field]], diagnose: b
 
     ``diagnose`` adds ``<cell>_readable`` and ``<cell>_mistyped``, which tell why nulls appear.
     """
-    readings, findings = {}, {}
+    readings, firsts, checked = {}, {}, {}
     columns = [F.col(quoted(name)) for name in df.columns]
     for cell, fields in cells.items():
-        parsed, whole = F.col(f"_parsed_{cell}"), F.col(f"_object_{cell}")
+        parsed, first, whole = (F.col(f"_{step}_{cell}") for step in ("parsed", "first", "once_checked"))
         readings[f"_parsed_{cell}"] = parse_enclosed(cell, _object_type(fields))
-        findings[f"_object_{cell}"] = _checked_object(cell, parsed, fields)
+        firsts[f"_first_{cell}"] = enclosed_object(parsed).cast(_object_type(fields, numbered=True))
+        checked[f"_checked_{cell}"] = _checked_object(cell, parsed, first, fields)
 
         faults = [whole[_MISFIT].isNotNull()]
         for index, field in enumerate(fields):
@@ -77,7 +78,9 @@ def decode_json(df: DataFrame, cells: Mapping[str, Sequence[Field]], diagnose: b
         if diagnose:
             columns.append(whole.isNotNull().alias(f"{cell}_readable"))
             columns.append((whole.isNotNull() & any_of(faults)).alias(f"{cell}_mistyped"))
-    return with_columns_once(with_columns_once(df, readings), findings).select(columns)
+    # Spark compiles a projection but interprets a generator's input, so the objects are complete before they pass one.
+    objects = with_columns_once(df, readings).withColumns(firsts).withColumns(checked)
+    return with_columns_once(objects, {f"_once{name}": F.col(name) for name in checked}).select(columns)
 
 
 def _object_type(fields: Sequence[Field], numbered: bool = False) -> T.StructType:
@@ -99,16 +102,11 @@ def _slot(whole: Column, index: int, field: Field) -> Column:
     return (whole if field.within is None else whole[f"in_{field.within}"])[f"f{index}"]
 
 
-def _checked_object(cell: str, parsed: Column, fields: Sequence[Field]) -> Column:
-    """The parsed cell as a numbered struct, from a second reading if the first is in doubt."""
-
-    def check(first: Column) -> Column:
-        texts = [_slot(first, index, field) for index, field in enumerate(fields) if field.type not in _ACCEPTED]
-        in_doubt = had_errors(parsed) | F.exists(F.array(*texts, F.lit("")), _may_be_rewritten)
-        second = bound(json_text.marked_members(cell), lambda members: _from_members(members, fields))
-        return F.when(in_doubt, second).otherwise(first)
-
-    return bound(enclosed_object(parsed).cast(_object_type(fields, numbered=True)), check)
+def _checked_object(cell: str, parsed: Column, first: Column, fields: Sequence[Field]) -> Column:
+    """The ``first`` reading of a cell as a numbered struct, or a second one if that is in doubt."""
+    texts = [_slot(first, index, field) for index, field in enumerate(fields) if field.type not in _ACCEPTED]
+    second = bound(json_text.marked_members(cell), lambda members: _from_members(members, fields))
+    return F.when(had_errors(parsed) | any_of(map(_may_be_rewritten, texts)), second).otherwise(first)
 
 
 def _may_be_rewritten(text: Column) -> Column:
