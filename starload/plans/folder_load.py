@@ -23,10 +23,10 @@ class LoadedFiles:
         self.table = warehouse.table("raw.loaded_files", {LOAD_NO: "int"})
 
     def new_for(self, files: DataFrame, load_no: int) -> tuple[DataFrame, list[str]]:
-        """The ``file_versions`` that no earlier load has taken, and their paths."""
+        """The ``file_versions`` that no other load has taken, and their paths."""
         if self.table.exists():
-            earlier = read_matching(self.table, files, FILE_VERSION).where(F.col(LOAD_NO) < load_no)
-            files = files.join(earlier, FILE_VERSION, "left_anti")
+            taken = read_matching(self.table, files, FILE_VERSION).where(F.col(LOAD_NO) != load_no)
+            files = files.join(taken, FILE_VERSION, "left_anti")
         files = checkpoint(files)
         return files, [row.file_path for row in files.collect()]
 

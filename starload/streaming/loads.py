@@ -7,13 +7,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starload.plans.extract import MAIN_COLUMNS, decode_records
 from starload.plans.folder_load import FolderLoad, LoadedFiles
-from starload.plans.incremental import IncrementalLoad
+from starload.plans.incremental import IncrementalLoad, is_incremental
 from starload.plans.log_star import LOG_STAR
 from starload.plans.pipeline import Delivery, LoadOptions
 from starload.plans.transform import transform
+from starload.session import create_folder, path_exists
 from starload.sources.files import stream_file_versions
 from starload.streaming.running import for_each_batch
 from starload.warehouse.catalog import Warehouse
+from starload.warehouse.loader import AlreadyLoadedError
 from starload.warehouse.model import Star
 
 WITH_ORIGIN = LoadOptions(keep_origin=True)
@@ -37,9 +39,12 @@ def watch_into_raw(folder: str, warehouse: Warehouse, every: str | None = None)
             WITH_ORIGIN.loader(warehouse).write_raw(cleaned(warehouse, paths), load_no)
             loaded.add(files, load_no)
 
-    raw = WITH_ORIGIN.loader(warehouse).raw_table
+    raw, listed = WITH_ORIGIN.loader(warehouse).raw_table, LoadedFiles(warehouse).table
     if not raw.exists():
         raw.create(cleaned(warehouse, []).schema)
+        create_folder(warehouse.spark, listed.location)
+    elif is_incremental(warehouse) or not path_exists(warehouse.spark, listed.location):
+        raise AlreadyLoadedError(f"{raw.name} holds the rows of a star; extend that instead")
     return for_each_batch(stream_file_versions(warehouse.spark, folder), warehouse, "raw", load, every)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from starload.operators.groups import first_per_group
 from starload.warehouse.catalog import Table, Warehouse, gathered
+from starload.warehouse.journal import DeliveryError
 
 LAYER, IS_BASE = "layer", "is_base"
 
@@ -39,9 +40,12 @@ class LayeredTable:
 
     def add(self, rows: DataFrame, layer: int | None = None) -> None:
         """Store an update as the next layer, or in place of the given one."""
-        self._write(rows, self.next_layer() if layer is None else layer, is_base=False)
         base, updates = self._visible()
-        if len(updates) >= self.min_layers:
+        layer = max(updates, default=base or 0) + 1 if layer is None else layer
+        if base is not None and layer < base:
+            raise DeliveryError(f"layers must ascend, so layer {layer} of {self.name} cannot follow layer {base}")
+        self._write(rows, layer, is_base=False)
+        if len({*updates, layer}) >= self.min_layers:
             base_bytes = 0 if base is None else self.table.size_in_bytes(base)
             if self.table.size_in_bytes() >= 2 * base_bytes:
                 self.compact()

@@ -10,8 +10,9 @@ import pytest
 from starload.__main__ import STEPS, all_jobs, main
 from starload.plans.incremental import IncrementalLoad
 from starload.plans.log_star import LOG_STAR
-from starload.streaming.loads import load_star
+from starload.streaming.loads import load_star, watch_into_raw
 from starload.warehouse.journal import DeliveryError
+from starload.warehouse.loader import AlreadyLoadedError, StarLoader
 from tests.awkward_data import cells_of, csv_text, log_record
 from tests.compare import assert_same_rows
 
@@ -115,6 +116,14 @@ def test_a_watcher_takes_over_from_appends_and_no_delivery_is_lost_or_doubled(sp
     assert spark.read.parquet(str(warehouse / "dw" / "fact_kafka_logs")).count() == 4
 
 
+def test_the_rows_of_a_single_load_are_not_extended_or_replaced_by_a_stream(spark, warehouse, tmp_path):
+    StarLoader(warehouse, LOG_STAR).write_first_raw(spark.range(1))
+    with pytest.raises(AlreadyLoadedError):
+        watch_into_raw(tmp_path, warehouse)
+    with pytest.raises(DeliveryError, match="single load"):
+        IncrementalLoad(warehouse, LOG_STAR)
+
+
 def test_a_stream_with_a_new_checkpoint_goes_on_after_the_earlier_loads(spark, warehouse, tmp_path):
     schema = "metadata_json string, value_json string"
     for offset in (1, 2):
