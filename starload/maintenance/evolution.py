@@ -10,7 +10,7 @@ from starload.functions.values import quoted
 from starload.operators.columns import distinct_names, small_frame
 from starload.operators.json_decode import COLUMN_TYPES, Field, decode_json
 from starload.operators.json_profile import infer_fields
-from starload.operators.structs import collect_fields
+from starload.operators.structs import MAX_FIELDS, collect_fields
 from starload.warehouse.catalog import LOAD_NO, Warehouse
 
 _REGISTER_SCHEMA = f"cell string, field string, data_type string, column_name string, {LOAD_NO} int"
@@ -32,11 +32,12 @@ class EvolvingTable:
         self._register = warehouse.table(f"{name}_columns", {LOAD_NO: "int"})
         self._register.create(StructType.fromDDL(_REGISTER_SCHEMA))
 
-    def load(self, rows: DataFrame, load_no: int) -> None:
+    def load(self, rows: DataFrame, load_no: int, max_fields: int = MAX_FIELDS) -> None:
         """Store one load. Its columns are registered before its rows, so it is safe to repeat."""
+        filled = infer_fields(rows, self._cells, nested=False).where(F.col("non_null") > 0)
         found = [
             (row.cell, row.names[0], row.data_type if row.data_type in COLUMN_TYPES else "string")
-            for row in collect_fields(infer_fields(rows, self._cells, nested=False).where(F.col("non_null") > 0))
+            for row in collect_fields(filled, max_fields)
         ]
         names = {(row.cell, row.field, row.data_type): row.column_name for row in self._columns()}
         if new := [origin for origin in found if origin not in names]:

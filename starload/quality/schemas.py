@@ -9,7 +9,7 @@ from starload.functions.values import or_empty, quoted
 from starload.operators.columns import distinct_names, distinct_values, stack
 from starload.operators.json_decode import Field, decode_json
 from starload.operators.json_profile import field_kinds, field_types, infer_fields, json_fields, json_objects
-from starload.operators.structs import collect_fields
+from starload.operators.structs import MAX_FIELDS, collect_fields
 from starload.sources.csv_files import CELL_LABELS
 
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -66,7 +66,7 @@ def first_record_losses(records: DataFrame, file: str) -> DataFrame:
     )
 
 
-def plan_flat_columns(cells: DataFrame, reserved: list[str]) -> dict[str, list[Field]]:
+def plan_flat_columns(cells: DataFrame, reserved: list[str], max_fields: int = MAX_FIELDS) -> dict[str, list[Field]]:
     """Per cell label, one field for each top-level name in the data, under distinct column names.
 
     The Kafka key gives way to its host, which also replaces the host in the value. A name that
@@ -74,7 +74,7 @@ def plan_flat_columns(cells: DataFrame, reserved: list[str]) -> dict[str, list[F
     Nested values and mixed kinds are kept as JSON text.
     """
     found = {label: {} for label in CELL_LABELS}
-    for row in collect_fields(infer_fields(cells, CELL_LABELS, nested=False)):
+    for row in collect_fields(infer_fields(cells, CELL_LABELS, nested=False), max_fields):
         kind = row.data_type if row.data_type in ("bigint", "double", "boolean") else "string"
         found[row.cell][row.names[0]] = (kind, None)
     if found["metadata"].pop("key", None):
