@@ -71,17 +71,20 @@ def summarise(
     def first_step(batches):
         yield as_row(of_task(batches))
 
+    def merged(batches):
+        summaries = (pickle.loads(cell.as_buffer()) for batch in batches for cell in batch["summary"])
+        # Spark starts no Python for a partition without rows, so there may be no summary at all.
+        first = next(summaries, None)
+        return of_task(iter([])) if first is None else reduce(merge, summaries, first)
+
     def later_step(batches):
-        yield as_row(reduce(merge, (pickle.loads(cell.as_buffer()) for batch in batches for cell in batch["summary"])))
+        yield as_row(merged(batches))
 
-    splits = rows.rdd.getNumPartitions()
-    if not splits:
-        return of_task(iter([]))
-    tasks = min(splits, max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(splits / splits_per_task)))
-    rows = rows.coalesce(tasks)
+    splits, cores = rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism
+    rows = rows.coalesce(max(cores, math.ceil(splits / splits_per_task)))
     summaries, tasks = rows.mapInArrow(first_step, schema), rows.rdd.getNumPartitions()
     while tasks > FAN_IN:
         tasks = math.ceil(tasks / FAN_IN)
         gathered = summaries.repartitionById(tasks, F.col("task") % tasks).sortWithinPartitions("task")
         summaries = gathered.mapInArrow(later_step, schema)
-    return reduce(merge, (pickle.loads(cell.as_buffer()) for cell in summaries.toArrow()["summary"]))
+    return merged(summaries.toArrow().to_batches())

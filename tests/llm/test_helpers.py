@@ -2,6 +2,7 @@ import operator
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from starload.llm import batches
@@ -43,11 +44,13 @@ def test_slices_are_bounded_and_lose_no_row(monkeypatch):
     assert [part["text"].to_pylist() for part in cut] == [["ab", "", "cd"], ["a long one"], ["e"]]
 
 
-def test_summaries_of_many_tasks_are_merged_in_a_tree(spark):
+@pytest.mark.parametrize(("count", "total"), [(1000, 499_500), (3, 3), (0, 0)])
+def test_summaries_of_many_tasks_are_merged_in_a_tree_also_if_few_have_rows(spark, count, total):
     def add_ids(parts):
         return sum(part["id"].to_numpy().sum() for part in parts)
 
-    assert batches.summarise(spark.range(1000, numPartitions=70), add_ids, operator.add, splits_per_task=1) == 499_500
+    rows = spark.range(1000, numPartitions=70).where(F.col("id") < count)
+    assert batches.summarise(rows, add_ids, operator.add, splits_per_task=1) == total
 
 
 def test_a_result_replaces_a_kept_column_of_its_name(spark):
