@@ -233,25 +233,25 @@ class _Block:
         vectors = _matrix(rows["vector"])
         keys = {"id": rows["id"].to_numpy(), "leaf": rows["leaves"].flatten().to_numpy()}
         entries = pd.DataFrame(keys | {"vector": [vector.tobytes() for vector in vectors]}).drop_duplicates()
-        entries = entries[entries.groupby(["leaf", "vector"], sort=False).cumcount() <= k]
+        entries = entries[entries.groupby(["leaf", "vector"], sort=False).cumcount() <= k].sort_values("leaf")
         self._ids, self._vectors = entries["id"].to_numpy(), vectors[entries.index]
-        self._leaves, self._leaf_of_row = np.unique(entries["leaf"], return_inverse=True)
-        self._squares = _squares(self._vectors)
+        self._leaves, self._squares = entries["leaf"].to_numpy(), _squares(self._vectors)
         # A block may span trees, and so hold an id more than once.
         self._wanted = min(k * entries["id"].value_counts().iloc[0], len(entries))
 
     def nearest(self, queries: pa.RecordBatch) -> pa.RecordBatch:
         ids, vectors, leaves = queries["id"].to_numpy(), _matrix(queries["vector"]), queries["leaves"]
-        asking, asked = pc.list_parent_indices(leaves).to_numpy(), leaves.flatten().to_numpy()
-        is_open, is_here = np.zeros((len(ids), len(self._leaves)), bool), np.isin(asked, self._leaves)
-        is_open[asking[is_here], np.searchsorted(self._leaves, asked[is_here])] = True
-        is_candidate = is_open[:, self._leaf_of_row] & (ids[:, None] != self._ids)
-
-        # One matrix product rules out most candidates; the others are measured exactly.
-        rough = np.where(is_candidate, self._squares - 2 * (vectors @ self._vectors.T), np.inf)
+        asking, asked = pc.list_parent_indices(leaves).to_numpy(), leaves.flatten().to_pandas()
+
+        # A matrix product per leaf rules out most of its candidates; the others are measured exactly.
+        rough = np.full((len(ids), len(self._ids)), np.inf)
+        for leaf, requests in asked.groupby(asked).indices.items():
+            visitors, rows = asking[requests], slice(*self._leaves.searchsorted([leaf, leaf + 1]))
+            rough[visitors, rows] = self._squares[rows] - 2 * (vectors[visitors] @ self._vectors[rows].T)
+        rough[ids[:, None] == self._ids] = np.inf
         slack = _ROUNDING * (self._squares.max() + _squares(vectors))
         limit = np.partition(rough, self._wanted - 1, axis=1)[:, self._wanted - 1] + slack
-        query, row = np.nonzero(is_candidate & ~(rough > limit[:, None]))
+        query, row = np.nonzero((rough <= limit[:, None]) & (rough < np.inf))
         scores = np.sqrt(np.square(vectors[query] - self._vectors[row]).sum(axis=1))
         return pa.record_batch({"query_id": ids[query], "vec_id": self._ids[row], "score": scores})
 
