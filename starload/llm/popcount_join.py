@@ -23,6 +23,9 @@ from starload.session import checkpoint, share_code
 
 # A cell of more fingerprints is cut into blocks of about this size, and each pair of blocks is a tile of its own.
 BLOCK_ROWS = 512
+# A row is copied once per block of its cell, so beyond this many the blocks grow instead, up to a bound.
+_FEW_BLOCKS = 16
+_MAX_BLOCK_ROWS = 16_384
 # Shuffling one row takes about as long as comparing this many pairs.
 _PAIRS_PER_ROW = 100
 _MAX_GRIDS = 2000
@@ -81,7 +84,8 @@ def _starts(segment_bits: int) -> range:
 
 def _tiles(cells: DataFrame) -> DataFrame:
     """``tile``, ``embedding`` and ``fingerprint``, such that any two rows of a cell meet in a tile of bounded size."""
-    sizes = cells.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
+    small, large = (F.ceil(F.count("*") / rows) for rows in (BLOCK_ROWS, _MAX_BLOCK_ROWS))
+    sizes = cells.groupBy("cell").agg(F.greatest(F.least(small, F.lit(_FEW_BLOCKS)), large).alias("blocks"))
     cells = look_up(cells, checkpoint(sizes.where(F.col("blocks") > 2)), "cell", spread_by="fingerprint")
     cells = cells.withColumn("own", F.pmod(F.xxhash64("cell", "fingerprint"), "blocks"))
     others = F.array_except(F.sequence(F.lit(0), F.col("blocks") - 1), F.array("own"))
