@@ -54,7 +54,8 @@ def filter_urls(
 
     The longest rule that fits decides, and of equally long ones a blocking one. Without a rule, a page is blocked if
     its host's distrust is above both its trust and ``min_distrust``, where 1 is the average host. ``links`` has a
-    ``url`` and a ``target_url`` per link; by default they are the ``page_links`` of the column ``html``.
+    ``url`` and a ``target_url`` per link; by default they are the ``page_links`` of the column ``html``. The rules
+    become one expression, so keep them to hundreds; a long list of hosts can be the seeds of ``propagate``.
 
     A URL that is null or has no ``://`` has an empty host and path, no rule and scores of 0, and is allowed. So is a
     host that no seed reaches. Repeated rows count and come back as often as they occur.
