@@ -65,34 +65,26 @@ def apply_host_rules(
     Texts are measured whole. A null or empty one has no words and is too short. Null is a host like any other, and
     repeated rows count and come back as often as they occur.
     """
-    rows = docs.select(carry(keep), F.struct(column(host).alias("name")).alias("host"), text_of(text))
-    rows = checkpoint(map_column(rows, _measure, ", ".join(f"{name} bigint" for name in MEASURES)))
-    failures = rules.failures()
-    rows = rows.withColumns(
-        {
-            "base_failed": failures["short"] | failures["repetitive"],
-            "failed_rules": F.concat_ws(",", *[F.when(failed, name) for name, failed in failures.items()]),
-        }
-    )
-    rows = look_up(rows, _host_rates(rows), "host", spread_by=CARRIED)
-    rows = rows.withColumn("host_kept", F.col("host_failure_rate") <= rules.max_host_failure_rate)
+    rows = checkpoint(_with_failures(docs.select(carry(keep), _host(host), text_of(text)), rules))
+    rows = look_up(rows, _host_verdicts(rows, rules), "host", spread_by=CARRIED)
     rows = rows.withColumn("kept", F.col("host_kept") & ~F.col("base_failed"))
     return with_carried(rows, [*MEASURES, "base_failed", "kept", "failed_rules", "host_failure_rate", "host_kept"])
 
 
 def drop_low_quality(
-    docs: DataFrame,
-    rules: QualityRules = QualityRules(),
-    host: str = "source",
-    text: str = "text",
-    id_column: str = "doc_id",
+    docs: DataFrame, rules: QualityRules = QualityRules(), host: str = "source", text: str = "text"
 ) -> DataFrame:
-    """The rows of ``docs``, unchanged, that ``apply_host_rules`` keeps; their ids may be null or repeated."""
-    content = F.xxhash64(text_of(text), column(host))
-    identity = F.struct(column(id_column).alias("id"), content.alias("content")).alias("identity")
-    rows = docs.select(carry(docs.columns), identity, column(host).alias("host"), text_of(text))
-    rejected = apply_host_rules(rows, rules, "host", keep=["identity"]).where(~F.col("kept")).select("identity")
-    return with_carried(rows.join(rejected.distinct(), "identity", "left_anti"), [])
+    """The rows of ``docs``, unchanged, that ``apply_host_rules`` keeps; they need no id.
+
+    One scan rates the hosts. A second measures each text again and filters it where it is read, because joining
+    the first scan's findings back by document would shuffle all the text.
+    """
+    hosts = _host_verdicts(_with_failures(docs.select(_host(host), text_of(text)), rules), rules)
+    rejected = hosts.where(~F.col("host_kept")).select("host", "host_kept")
+    rows = look_up(docs.select(carry(docs.columns), _host(host)), rejected, "host", spread_by=CARRIED)
+    rows = with_carried(rows.where(F.col("host_kept").isNull()), [])
+    measured = _with_failures(rows.select(carry(docs.columns), text_of(text)), rules)
+    return with_carried(measured.where(~F.col("base_failed")), [])
 
 
 def fit_beta_prior(hosts: DataFrame) -> tuple[float, float]:
@@ -113,12 +105,29 @@ def fit_beta_prior(hosts: DataFrame) -> tuple[float, float]:
     return mean * strength, (1 - mean) * strength
 
 
-def _host_rates(rows: DataFrame) -> DataFrame:
+def _host(name: str) -> Column:
+    """In a struct, a null host joins like any other."""
+    return F.struct(column(name).alias("name")).alias("host")
+
+
+def _with_failures(rows: DataFrame, rules: QualityRules) -> DataFrame:
+    """Replace ``text`` by the ``MEASURES``, ``base_failed`` and ``failed_rules``."""
+    failures = rules.failures()
+    return map_column(rows, _measure, ", ".join(f"{name} bigint" for name in MEASURES)).withColumns(
+        {
+            "base_failed": failures["short"] | failures["repetitive"],
+            "failed_rules": F.concat_ws(",", *[F.when(failed, name) for name, failed in failures.items()]),
+        }
+    )
+
+
+def _host_verdicts(rows: DataFrame, rules: QualityRules) -> DataFrame:
     counts = F.count("*").alias("documents"), F.count_if(F.col("failed_rules") != "").alias("failed")
     hosts = checkpoint(rows.groupBy("host").agg(*counts))
     alpha, beta = fit_beta_prior(hosts)
     shrunk = (F.col("failed") + alpha) / (F.col("documents") + alpha + beta)
-    return hosts.select("host", shrunk.alias("host_failure_rate"))
+    is_kept = shrunk <= rules.max_host_failure_rate
+    return hosts.select("host", shrunk.alias("host_failure_rate"), is_kept.alias("host_kept"))
 
 
 def _measure(texts: pa.Array) -> list[np.ndarray]:

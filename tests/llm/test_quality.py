@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from starload.llm import jobs
 from starload.llm.quality import MEASURES, apply_host_rules, drop_low_quality, fit_beta_prior
 from tests.compare import assert_same_rows
-from tests.llm.corpus import ODD_TEXTS, documents, frame, prose, stored, words
+from tests.llm.corpus import ODD_TEXTS, documents, frame, plan_of, prose, stored, words
 
 
 def measured(text):
@@ -39,7 +39,9 @@ def test_a_failing_host_loses_its_sound_pages_but_a_small_one_gets_the_benefit_o
     pages = {"spam": (2, 38), None: (1, 29), "small": (1, 2)} | {f"good{i}": (19, 1) for i in range(12)}
     sources = [host for host, counts in pages.items() for _ in range(sum(counts))]
     texts = [text for sound, bad in pages.values() for text in [prose(0)] * sound + ["too short"] * bad]
-    rows = apply_host_rules(documents(spark, texts, sources), keep=["source"]).collect()
+    docs = documents(spark, texts, sources)
+    rows = apply_host_rules(docs, keep=["source"]).collect()
+    assert_same_rows(drop_low_quality(docs).select("source"), [(row.source,) for row in rows if row.kept])
     assert {row.source for row in rows if not row.host_kept} == {"spam", None}
     assert Counter(row.source for row in rows if row.kept) == {"small": 1} | {f"good{i}": 19 for i in range(12)}
 
@@ -62,8 +64,10 @@ def test_the_prior_is_recovered_from_hosts_drawn_from_it(spark):
 
 def test_filtering_keeps_rows_whole_with_null_and_repeated_ids(spark):
     texts = [prose(1), prose(1), "short", prose(2), None, prose(3)]
-    docs = documents(spark, texts, ids=[1, 1, 1, None, None, 2]).withColumns({"kept": F.lit(0), "identity": F.lit(1)})
-    assert_same_rows(drop_low_quality(docs), [tuple(row) for row in docs.collect() if row.n_chars > 50])
+    docs = documents(spark, texts, ids=[1, 1, 1, None, None, 2]).withColumns({"kept": F.lit(0), "host": F.lit(1)})
+    filtered = drop_low_quality(docs)
+    assert "Exchange hashpartitioning" not in plan_of(filtered)
+    assert_same_rows(filtered, [tuple(row) for row in docs.collect() if row.n_chars > 50])
 
 
 def test_an_empty_table_gives_no_rows(spark):
