@@ -27,7 +27,8 @@ MAX_SHARDS = 1 << 18
 # A position is a coordinate followed by as many bits of the row's hash, which part rows of equal value.
 _BITS = 31
 _LAST = (1 << _BITS) - 1
-_BINS = 4096
+# A task sends, and the task that decides on a node gets, at most this many sums per node.
+_BINS = 256
 
 
 @dataclass
