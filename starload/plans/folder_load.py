@@ -9,7 +9,6 @@ from starload.operators.positions import POSITION
 from starload.plans.incremental import IncrementalLoad
 from starload.plans.inferred import FieldRegister
 from starload.plans.pipeline import Delivery, LoadOptions
-from starload.session import checkpoint
 from starload.sources.files import FILE_VERSION, file_versions
 from starload.warehouse.catalog import LOAD_NO, Warehouse
 from starload.warehouse.journal import DeliveryError, Journal
@@ -23,12 +22,12 @@ class LoadedFiles:
         self.table = warehouse.table("raw.loaded_files", {LOAD_NO: "int"})
 
     def new_for(self, files: DataFrame, load_no: int) -> tuple[DataFrame, list[str]]:
-        """The ``file_versions`` that no other load has taken, and their paths."""
+        """The ``file_versions`` that no other load has taken, and their paths, which a scan of them lists anyway."""
         if self.table.exists():
             taken = read_matching(self.table, files, FILE_VERSION).where(F.col(LOAD_NO) != load_no)
             files = files.join(taken, FILE_VERSION, "left_anti")
-        files = checkpoint(files)
-        return files, [row.file_path for row in files.collect()]
+        listed = files.toArrow()
+        return files.sparkSession.createDataFrame(listed), listed["file_path"].to_pylist()
 
     def add(self, files: DataFrame, load_no: int) -> None:
         self.table.replace_partitions(files.coalesce(1).withColumn(LOAD_NO, F.lit(load_no)))
