@@ -6,7 +6,8 @@ one, so the Manhattan distance of two embeddings is a lower bound of their Hammi
 A single grid over so many dimensions would have to probe thousands of neighbouring cells. Instead the dimensions are
 dealt into ``g`` bands: embeddings within distance ``d`` differ in at most ``d`` bands, so they share a cell in the
 grid over some ``g - d`` of them. There is one such grid for each choice of bands. Within a cell, pairs are held
-against the Manhattan bound and then verified bit by bit. No pair within the distance is missed.
+against the Manhattan bound and then verified bit by bit. In a crowded cell, rows that are already known to be connected
+are not compared. No connection within the distance is missed.
 """
 
 import math
@@ -29,6 +30,9 @@ _MAX_BLOCK_ROWS = 16_384
 # Shuffling one row takes about as long as comparing this many pairs.
 _PAIRS_PER_ROW = 100
 _MAX_GRIDS = 2000
+# The grids are too fine for chance to fill a tile with more rows than this, so such a tile holds near copies.
+CROWDED_ROWS = 512
+_PAIRS_AT_ONCE = 1 << 16
 
 
 def near_links(fingerprints: DataFrame, max_distance: int, segment_bits: int) -> DataFrame:
@@ -109,22 +113,55 @@ def _link_tiles(
     """Link every fingerprint to the least one that it is connected with in these tiles."""
     values, nodes = np.unique(fingerprints, return_inverse=True)
     embeddings, fingerprints = embeddings.view(np.uint64), fingerprints.view(np.uint64)
-    roots, left = np.arange(len(values)), np.arange(len(tiles))
-    later_in_tile = np.searchsorted(tiles, tiles, "right") - left - 1
-    for gap in range(1, later_in_tile.max(initial=0) + 1):
+    starts, ends = (np.searchsorted(tiles, tiles, side) for side in ("left", "right"))
+    rows, is_crowded = np.arange(len(tiles)), ends - starts > CROWDED_ROWS
+
+    firsts = rows.copy()
+    for start in np.unique(starts[is_crowded]):
+        tile = slice(start, ends[start])
+        firsts[tile] = start + _flood(embeddings[tile], fingerprints[tile], max_distance)
+    roots = _unite(np.arange(len(values)), nodes, nodes[firsts])
+
+    left, later_in_tile = rows[~is_crowded], ends - rows - 1
+    for gap in range(1, later_in_tile[left].max(initial=0) + 1):
         left = left[later_in_tile[left] >= gap]
-        in_range = left[np.bitwise_count(embeddings[left] ^ embeddings[left + gap]) <= max_distance]
-        near = in_range[np.bitwise_count(fingerprints[in_range] ^ fingerprints[in_range + gap]) <= max_distance]
+        in_range = left[_within(embeddings[left], embeddings[left + gap], max_distance)]
+        near = in_range[_within(fingerprints[in_range], fingerprints[in_range + gap], max_distance)]
         roots = _unite(roots, nodes[near], nodes[near + gap])
     linked = np.flatnonzero(roots != np.arange(len(values)))
     return values[linked], values[roots[linked]]
 
 
+def _flood(embeddings: np.ndarray, fingerprints: np.ndarray, max_distance: int) -> np.ndarray:
+    """For each row of one tile, the first row that it is connected with.
+
+    A group grows breadth first and is held only against the rows that it has not reached yet, so the work on a dense
+    group is about linear in its size.
+    """
+    firsts, unreached = np.arange(len(embeddings)), np.arange(len(embeddings))
+    while len(unreached):
+        first, waiting, unreached = unreached[0], unreached[:1], unreached[1:]
+        while len(waiting) and len(unreached):
+            at_once = max(_PAIRS_AT_ONCE // len(unreached), 1)
+            left, right = np.nonzero(_within(embeddings[waiting[:at_once], None], embeddings[unreached], max_distance))
+            near = right[_within(fingerprints[waiting[left]], fingerprints[unreached[right]], max_distance)]
+            waiting = waiting[at_once:]
+            if len(near):
+                is_reached = np.bincount(near, minlength=len(unreached)) > 0
+                firsts[unreached[is_reached]] = first
+                waiting, unreached = np.append(waiting, unreached[is_reached]), unreached[~is_reached]
+    return firsts
+
+
+def _within(left: np.ndarray, right: np.ndarray, max_distance: int) -> np.ndarray:
+    return np.bitwise_count(left ^ right) <= max_distance
+
+
 def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Each node's least connected node, once these pairs are connected too."""
     while (apart := roots[left] != roots[right]).any():
         ends = roots[left[apart]], roots[right[apart]]
-        roots[np.maximum(*ends)] = np.minimum(*ends)
+        np.minimum.at(roots, np.maximum(*ends), np.minimum(*ends))
         while not np.array_equal(roots, higher := roots[roots]):
             roots = higher
     return roots

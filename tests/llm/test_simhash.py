@@ -70,6 +70,43 @@ def test_the_range_join_misses_no_link_in_chains_or_crowded_cells(spark, setting
     assert components(prints, links) == brute_force(prints, distance)
 
 
+def near_copies(seed, count, most_flips):
+    draw = random.Random(seed)
+    centre = draw.getrandbits(64)
+    flipped = (draw.sample(range(64), draw.randint(0, most_flips)) for _ in range(count))
+    return list(dict.fromkeys(centre ^ sum(1 << bit for bit in bits) for bits in flipped))
+
+
+def links_in_tiles(tiles):
+    """Link tiles of unsigned fingerprints as a task does, with segments of two bits."""
+    values = np.array([value for tile in tiles for value in tile], np.uint64)
+    low, high = values & 0x5555_5555_5555_5555, values >> 1 & 0x5555_5555_5555_5555
+    embeddings, numbers = (low | high) | (low & high) << 1, np.repeat(np.arange(len(tiles)), list(map(len, tiles)))
+    left, right = popcount_join._link_tiles(numbers, embeddings.view(np.int64), values.view(np.int64), 4)
+    return list(zip(left.tolist(), right.tolist()))
+
+
+@pytest.mark.parametrize("crowded_rows", [0, 100, 10_000])
+def test_crowded_and_small_tiles_give_the_groups_of_all_pairs(monkeypatch, crowded_rows):
+    monkeypatch.setattr(popcount_join, "CROWDED_ROWS", crowded_rows)
+    chain = [(1 << bits) - 1 for bits in random.Random(0).sample(range(0, 65, 4), 17)]
+    tiles = [near_copies(1, 40, 6), near_copies(2, 700, 7) + chain + near_copies(3, 300, 3), near_copies(4, 1, 0)]
+    prints = {signed(value): value for tile in tiles for value in tile}
+    assert components(prints, links_in_tiles(tiles)) == brute_force(prints)
+
+
+def test_a_dense_group_is_linked_without_comparing_all_its_pairs(monkeypatch):
+    compared, within, group = [], popcount_join._within, near_copies(5, 30_000, 4)
+
+    def counting(left, right, distance):
+        compared.append(np.broadcast(left, right).size)
+        return within(left, right, distance)
+
+    monkeypatch.setattr(popcount_join, "_within", counting)
+    assert len(links_in_tiles([group])) == len(group) - 1 > 10_000
+    assert sum(compared) < 100 * len(group)
+
+
 def test_the_embedding_counts_the_bits_of_each_segment(spark):
     row = spark.range(1).select(F.lit(signed(0xF0A0_0000_0000_0E08)).alias("value"))
     assert row.select(popcount_join.embed("value", 4)).first()[0] == signed(0xF030_0000_0000_0701)
