@@ -13,11 +13,29 @@ from starload.operators.structs import MAX_FIELDS, collect_fields
 from starload.sources.csv_files import CELL_LABELS
 
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+# Found in all JSON that has a dot in a name, written plainly or as an escape, and in little else.
+_DOTTED_NAME = r'\.[^".]*+(?:"\s*:|(?<=\\)")|\\u002[eE]'
 
 
 def schema_report(cells: DataFrame) -> DataFrame:
-    """Every field path of both cells with its type and how often it is present and filled."""
-    return field_types(field_kinds(cells, CELL_LABELS), F.array_join("names", ".").alias("path"))
+    """Every field path of both cells with its type and in how many cells it is present and filled.
+
+    A name with a dot can spell the same path as a nested field. Where that happens, a second scan tells apart the rows
+    with such names, so that a cell with both spellings counts once. Both of its values decide the type.
+    """
+    path = F.array_join("names", ".")
+    kinds = field_kinds(cells, CELL_LABELS).withColumn("path", path)
+    spellings = kinds.groupBy("cell", "path").agg(F.size(F.collect_set("names")).alias("count"))
+    if spellings.where(F.col("count") > 1).isEmpty():
+        return field_types(kinds, "path")
+
+    texts = list(CELL_LABELS.values())
+    content = F.when(F.concat_ws(" ", *texts).rlike(_DOTTED_NAME), F.sha2(F.to_json(F.struct(*texts)), 256))
+    kinds = field_kinds(cells.withColumn("content", content), CELL_LABELS, by=["content"]).withColumn("path", path)
+    filled_first = Window.partitionBy("content", "cell", "path").orderBy(F.col("kind").isNull())
+    once = F.when(F.row_number().over(filled_first) == 1, F.col("cells")).otherwise(0)
+    dotted = kinds.where(F.col("content").isNotNull()).withColumn("cells", once)
+    return field_types(kinds.where(F.col("content").isNull()).unionByName(dotted), "path")
 
 
 def schema_drift(cells: DataFrame) -> DataFrame:

@@ -110,6 +110,14 @@ def test_a_name_with_a_dot_and_a_nested_field_are_one_path(spark):
     assert_same_rows(report, [("metadata", "a", "struct", 1, 1), ("metadata", "a.b", "string", 2, 2)])
 
 
+def test_a_cell_that_spells_a_path_in_two_ways_counts_once(spark):
+    texts = ['{"a.b": 1, "a": {"b": 2.5}}'] * 2 + ['{"a": {"b": 3}}', '{"a.b" : null, "a": {"b": null}}']
+    texts += [r'{"a\u002eb": null, "a": {"b": 4}}', r'{"q.\"": true, "q": {"\"": true}}']
+    report = schema_report(spark.createDataFrame([(None, t) for t in texts], "metadata_json string, value_json string"))
+    expected = [("a", "struct", 5, 5), ("a.b", "double", 5, 4), ("q", "struct", 1, 1), ('q."', "boolean", 1, 1)]
+    assert_same_rows(report, [("value", *row) for row in expected])
+
+
 def test_arrays_are_stored_with_their_element_types(spark):
     texts = ['{"n": [1, null], "o": {"d": [1, 2.5]}, "m": [1.50, "x"], "s": [{"a": null}], "not": [1]}']
     texts += ['{"n": [9], "n": [], "o": "mixed", "s": [{"a": 2}, {}], "not": "[1]"}', '{"n": [3]']
