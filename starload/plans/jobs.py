@@ -141,8 +141,7 @@ def incremental_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     load = IncrementalLoad(scratch_warehouse(spark), LOG_STAR.carrying("row_id", "batch_no"), first_by=["row_id"])
     cells = kafka_export(spark, data_dir)
     cleaned, loads = _cleaned_export(cells), list(enumerate(batch_numbers(cells), start=1))
-    for load_no, batch_no in loads + loads[-1:]:
-        load.load(cleaned.where(F.col("batch_no") == batch_no), load_no)
+    load.load_all((load_no, cleaned.where(F.col("batch_no") == batch_no)) for load_no, batch_no in loads + loads[-1:])
     return load.loader.facts()
 
 

@@ -170,6 +170,21 @@ def test_loads_run_in_turn(spark, warehouse):
         load.load(rows, 2)
 
 
+def test_a_series_of_loads_stops_at_the_first_failure_and_can_be_run_again(spark, warehouse, failing_writes):
+    deliveries = list(enumerate((records(spark, hosts) for hosts in ({1: "m"}, {1: "x", 2: "a"}, {3: "m"})), start=1))
+    # A made-up delivery that fails when it is read.
+    unreadable = deliveries[1][1].withColumn("host", F.raise_error(F.lit("unreadable")).cast("string"))
+    load = IncrementalLoad(warehouse, STAR)
+    with pytest.raises(Exception, match="unreadable"):
+        load.load_all([deliveries[0], (2, unreadable), deliveries[2]])
+    assert load.journal.finished() == {1}
+    with failing_writes("dw.facts"), pytest.raises(OSError):
+        load.load_all(deliveries)
+    assert load.journal.finished() == {1} and load.loader.raw_table.loads() == {1, 2}
+    load.load_all(deliveries)
+    assert_same_rows(host_keys(load.loader), [(1, 1), (2, 2), (3, 1)])
+
+
 def test_other_records_under_a_finished_number_are_refused(spark, warehouse):
     load, first = IncrementalLoad(warehouse, STAR), {1: "a", 2: "b"}
     load.load(records(spark, first), 2)
