@@ -13,7 +13,7 @@ from starload.llm.pieces import encode_documents
 from starload.llm.quality import drop_low_quality
 from starload.llm.simhash import drop_near_duplicates
 from starload.session import scratch_folder
-from starload.sources.datasets import read_table
+from starload.sources.datasets import on_all_cores, read_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,6 +48,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents`` in ``sf_dir`` and return the stored result of the last."""
     folder, docs = scratch_folder(spark, "corpus"), read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        stage(spark, on_all_cores(docs), sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
