@@ -92,7 +92,9 @@ def hashes_of(texts: pa.Array) -> np.ndarray:
 def add_counts(tables: Sequence[pa.Table]) -> pa.Table:
     """One row per value of the tables' first column, with the sums of the others."""
     key, *counts = names = tables[0].column_names
-    totals = pa.concat_tables(tables).group_by(key, use_threads=False).aggregate([(name, "sum") for name in counts])
+    # An empty batch comes out of a pickle with unaligned buffers, about which Arrow warns.
+    filled = pa.Table.from_batches([part for table in tables for part in table.to_batches() if part], tables[0].schema)
+    totals = filled.group_by(key, use_threads=False).aggregate([(name, "sum") for name in counts])
     return totals.select([key, *[f"{name}_sum" for name in counts]]).rename_columns(names)
 
 

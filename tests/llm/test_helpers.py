@@ -1,14 +1,16 @@
 import operator
+import pickle
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
 from starload.llm import batches
 from starload.llm.frames import carry, look_up, with_carried
 from starload.llm.hash_table import MISSING, HashCache, HashTable
-from starload.llm.text import hashes_of, words_of
+from starload.llm.text import add_counts, hashes_of, words_of
 from tests.llm.corpus import ODD_TEXTS, documents, words
 
 TEXTS = [text or "" for text in ODD_TEXTS]
@@ -24,6 +26,14 @@ def test_hashes_in_tasks_equal_those_in_sql(spark):
     assert hashes_of(pa.array(TEXTS)).tolist() == [row[0] for row in in_sql]
 
 
+def test_counts_add_up_without_a_warning_about_empty_summaries(capfd):
+    counts = pa.table({"word": ["a", "b", "a"], "count": [1, 2, 4]})
+    nothing = pickle.loads(pickle.dumps(counts.filter(pc.field("count") > 4)))
+    assert add_counts([nothing, counts]).sort_by("word").to_pydict() == {"word": ["a", "b"], "count": [5, 2]}
+    assert add_counts([nothing]) == nothing
+    assert "poorly aligned" not in capfd.readouterr().err
+
+
 def test_a_hash_table_finds_keys_that_share_a_slot():
     keys = np.arange(50) << 20
     table = HashTable(keys, np.arange(50))
