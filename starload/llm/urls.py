@@ -46,6 +46,7 @@ def filter_urls(
     pages: DataFrame,
     rules: Sequence[Rule],
     links: DataFrame | None = None,
+    listed: DataFrame | None = None,
     min_distrust: float = 1.0,
     url: str = "url",
     keep: Sequence[str] = ("page_id",),
@@ -54,8 +55,11 @@ def filter_urls(
 
     The longest rule that fits decides, and of equally long ones a blocking one. Without a rule, a page is blocked if
     its host's distrust is above both its trust and ``min_distrust``, where 1 is the average host. ``links`` has a
-    ``url`` and a ``target_url`` per link; by default they are the ``page_links`` of the column ``html``. The rules
-    become one expression, so keep them to hundreds; a long list of hosts can be the seeds of ``propagate``.
+    ``url`` and a ``target_url`` per link; by default they are the ``page_links`` of the column ``html``.
+
+    The rules become one expression, so keep them to hundreds. Lists of any length go into ``listed``, as ``host`` and
+    ``verdict``. Such a host seeds the graph as if all its pages had that verdict, or half of them if it is listed with
+    both, and is then judged like any other. Entries with a null or an unknown verdict are ignored.
 
     A URL that is null or has no ``://`` has an empty host and path, no rule and scores of 0, and is allowed. So is a
     host that no seed reaches. Repeated rows count and come back as often as they occur.
@@ -69,8 +73,10 @@ def filter_urls(
     rows = rows.withColumn("fit", F.coalesce(*fitting, F.lit(None).cast("array<string>")))
     rule, ruled = F.col("fit")[0], F.col("fit")[1]
 
-    shares = {walk: F.count_if(ruled == said) / F.count("*") for walk, said in (("trust", ALLOW), ("distrust", BLOCK))}
-    seeds = rows.groupBy("host").agg(*[share.alias(walk) for walk, share in shares.items()])
+    seeds = _seeds(rows.select("host", ruled.alias("verdict")))
+    if listed is not None:
+        entries = listed.select(_lower(F.col("host")).alias("host"), "verdict")
+        seeds = seeds.union(_seeds(entries.where(F.col("verdict").isin(ALLOW, BLOCK)).distinct()))
     links = page_links(pages, url) if links is None else links
     edges = links.select(
         host_of(F.col("url")).alias("source"), host_of(F.col("target_url")).alias("target"), F.lit(1).alias("weight")
@@ -99,5 +105,11 @@ def path_of(url: Column) -> Column:
     return or_empty(F.regexp_extract(url.cast("string"), _HOST_AND_PATH, 2))
 
 
+def _seeds(verdicts: DataFrame) -> DataFrame:
+    """Per ``host``, the shares of its rows whose ``verdict`` allows and blocks, as ``trust`` and ``distrust``."""
+    trust, distrust = (F.count_if(F.col("verdict") == verdict) / F.count("*") for verdict in (ALLOW, BLOCK))
+    return verdicts.groupBy("host").agg(trust.alias("trust"), distrust.alias("distrust"))
+
+
 def _lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
