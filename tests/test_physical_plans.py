@@ -60,6 +60,13 @@ def test_no_single_partition_and_no_product(spark, awkward_dir, settings, plan_o
         assert not re.search("SinglePartition|CartesianProduct|NestedLoop", plan_of(job(spark, awkward_dir)))
 
 
+def test_conflicting_deliveries_are_not_broadcast_however_small_they_seem(spark, awkward_dir, settings, plan_of):
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "1g"}):
+        conflicts = quality.position_conflicts(spark, awkward_dir)
+        conflicts.collect()
+        assert "Broadcast" not in plan_of(conflicts)
+
+
 def test_lookups_split_hot_values_and_shuffle_no_long_text(spark, warehouse, settings, plan_of):
     value = F.when(F.col("id") % 2 == 0, "hot").otherwise(F.concat(F.lit("v"), (F.col("id") % 500).cast("string")))
     rows = spark.range(20_000, numPartitions=8).select(
