@@ -55,12 +55,17 @@ def watch_into_star(
     every: str | None = None,
     checkpoint_name: str = "folder",
 ) -> StreamingQuery:
-    """Make the CSV files of every micro-batch one ``FolderLoad``, which ``open_load`` sets up."""
+    """Make the CSV files of every micro-batch one ``FolderLoad``, which ``open_load`` sets up.
+
+    Like a scheduled run, a micro-batch takes all files that are waiting. Portions would be cut by the files' times, and
+    so let a record win over one that comes first in the load's order of arrival.
+    """
 
     def load(files: DataFrame, warehouse: Warehouse, _: int) -> None:
         open_load(warehouse).load(folder, files=files)
 
-    return for_each_batch(stream_file_versions(warehouse.spark, folder), warehouse, checkpoint_name, load, every)
+    waiting = stream_file_versions(warehouse.spark, folder, files_per_batch=None)
+    return for_each_batch(waiting, warehouse, checkpoint_name, load, every)
 
 
 def load_star(
