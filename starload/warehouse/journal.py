@@ -47,6 +47,10 @@ class Journal:
     def add(self, load_no: int, content: str, source: str | None = None) -> None:
         self.table.replace_partitions(self._entry(load_no, content, source))
 
+    def remove(self, load_no: int) -> None:
+        if load_no in self.finished():
+            self.table.clear_partitions([{LOAD_NO: load_no}])
+
     def _entry(self, load_no: int, content: str, source: str | None) -> DataFrame:
         values = F.current_timestamp(), F.lit(content), F.lit(source).cast("string"), F.lit(load_no)
         return one_row(self.table.spark, *values).toDF("noted_at", "fingerprint", "source", LOAD_NO)
